@@ -1,0 +1,55 @@
+"""Wide prescription-by-drug tables, one per cohort, for tools that expect a column per drug."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial, reduce
+from urllib.parse import quote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rxweave.operators.baskets import item_dictionary
+from rxweave.operators.groups import MAX_GROUPS
+from rxweave.operators.vectors import COLUMN_TOTALS, bit_vectors, column_totals, incidence_matrix
+from rxweave.runtime import few_values, materialize, run_together
+from rxweave.sources.tables import write_table
+
+MAX_COLUMNS = 20_000
+
+
+@contextmanager
+def case_sensitive(spark: SparkSession) -> Iterator[None]:
+    """Tell column names apart by case, as is needed to write or read a stored matrix."""
+    before = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", before)
+
+
+def matrix_path(output: str, cohort: str) -> str:
+    return f"{output}/matrix-{quote(cohort, safe='')}"
+
+
+def store_incidence_matrices(tx: DataFrame, output: str) -> DataFrame:
+    """Write each cohort's matrix and return the totals of every stored drug column.
+
+    A cohort with more than `MAX_COLUMNS` drugs is an error; bit vectors have no such limit.
+    """
+    spark, by = tx.sparkSession, ["cohort"]
+    dictionary = materialize(item_dictionary(tx.select(*by, "item").distinct(), by))
+    vectors = materialize(bit_vectors(tx, dictionary, by).sortWithinPartitions(*by))
+
+    def store(cohort: str) -> DataFrame:
+        chosen = F.col("cohort") == cohort
+        drugs = few_values(dictionary.where(chosen), "item", MAX_COLUMNS)
+        matrix = incidence_matrix(vectors.where(chosen), drugs, key="prescription_id")
+        stored = write_table(matrix, matrix_path(output, cohort))
+        return materialize(column_totals(stored).withColumn("cohort", F.lit(cohort)))
+
+    cohorts = few_values(dictionary, "cohort", MAX_GROUPS)
+    with case_sensitive(spark):
+        totals = run_together(spark, *(partial(store, cohort) for cohort in cohorts))
+    none = spark.createDataFrame([], f"cohort STRING, {COLUMN_TOTALS}").limit(0)
+    return reduce(DataFrame.unionByName, totals, none)
