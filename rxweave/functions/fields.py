@@ -1,7 +1,5 @@
 """Splitting text lines into fields and reading typed values from them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,16 +24,24 @@ def loose_fields(line: Column | str, last: int) -> Column:
     return F.split(trim_blanks(line), LOOSE_SEPARATOR, last + 2)
 
 
-def quoted_fields(line: Column, separator: str, names: Sequence[str]) -> Column:
-    """A struct of a line's unquoted fields, or null if the line is malformed.
+def quoted_fields(line: Column, separator: str) -> Column:
+    """A line's fields, still quoted; null unless each is free of quotes or wholly quoted.
 
-    A line must have exactly one field per name, each free of quotes or wholly quoted. Spark's
-    parser alone would guess at stray quotes. Empty fields are null.
+    Spark's CSV parser would guess at stray quotes, and is many times slower than the plain split
+    that suffices for lines without any.
     """
-    field = f'(?:"(?:[^"]++|"")*+"|[^"{separator}]*+)'
-    well_formed = line.rlike(rf"^{field}(?:{separator}{field}){{{len(names) - 1}}}\z")
-    schema = ", ".join(f"{name} STRING" for name in names)
-    return F.when(well_formed, F.from_csv(line, schema, csv_options(separator)))
+    field = f'("(?:[^"]++|"")*+"|[^"{separator}]*+){separator}'
+    ended = F.concat(line, F.lit(separator))
+    return F.when(~line.contains('"'), F.split(line, separator)).when(
+        ended.rlike(rf"^(?:{field})*+\z"), F.regexp_extract_all(ended, F.lit(field))
+    )
+
+
+def unquoted(fields: str, index: int) -> Column:
+    """One of the `quoted_fields` without its outer quotes and with doubled quotes made single."""
+    field = f"get({fields}, {index})"
+    inside = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return F.expr(f"""IF(startswith({field}, '"'), {inside}, {field})""")
 
 
 def once(value: Column) -> Column:

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxweave.operators.baskets import members
+from rxweave.operators.groups import top_per_group
 from rxweave.operators.rules import Thresholds, count_pairs, filter_rules
 from rxweave.sources.tables import write_table
 
@@ -48,19 +50,24 @@ class CompletionModel:
 
     def complete(self, baskets: DataFrame, count: int = 5) -> DataFrame:
         """Add `suggestions`, best first, and as a `baseline` the commonest drugs not yet held."""
-        keys = ["tid", *(name for name in baskets.columns if name != "tid")]
-        voted = (
-            baskets.selectExpr("*", "explode_outer(items) AS item")
-            .join(self.companions, ["cohort", "item"], "left")
-            .groupBy(*keys, "companion")
+        basket = ["tid", "cohort"]
+        scores = (
+            members(baskets)
+            .join(self.companions, ["cohort", "item"])
+            .where("NOT array_contains(items, companion)")
+            .groupBy(*basket, "companion")
             .agg(F.expr("sum(weight) AS score"))
-            .groupBy(*keys)
-            .agg(F.expr("sort_array(collect_list(struct(-score, companion))).companion AS voted"))
+        )
+        voted = (
+            top_per_group(scores, basket, [F.desc("score"), "companion"], count)
+            .groupBy(*basket)
+            .agg(F.expr("sort_array(collect_list(struct(place, companion))).companion AS voted"))
         )
         absent = f"array_except(slice(nvl(commonest, array()), 1, size(items) + {count}), items)"
-        ranked = "array_except(array_compact(voted) || baseline, items)"
+        ranked = "array_union(nvl(voted, array()), baseline)"
         return (
-            voted.join(self.commonest, "cohort", "left")
+            baskets.join(voted, basket, "left")
+            .join(self.commonest, "cohort", "left")
             .selectExpr("*", f"slice({absent}, 1, {count}) AS baseline")
             .selectExpr(*baskets.columns, f"slice({ranked}, 1, {count}) AS suggestions", "baseline")
         )

@@ -2,13 +2,13 @@
 
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxweave.operators.groups import MAX_GROUPS
 from rxweave.runtime import cached, few_values, materialize, run_together
 
 _WEIGHTS = "cohort STRING, theme INT, item STRING, weight DOUBLE"
@@ -40,7 +40,8 @@ def learn_themes(
             docConcentration=[1 / k],
             optimizeDocConcentration=False,
         ).fit(vectors)
-        vocabulary = spark.createDataFrame(enumerate(vectorizer.vocabulary), "term INT, item STRING")
+        items = vectorizer.vocabulary
+        vocabulary = spark.createDataFrame(pa.table({"term": range(len(items)), "item": items}))
         weights = (
             model.describeTopics(model.vocabSize())
             .selectExpr("topic", "inline(arrays_zip(termIndices, termWeights)) AS (term, weight)")
@@ -53,7 +54,7 @@ def learn_themes(
         return weights, materialize(shares)
 
     with cached(baskets):
-        cohorts = few_values(baskets, "cohort", MAX_GROUPS)
+        cohorts = few_values(baskets, "cohort")
         fitted = run_together(spark, *(partial(fit, cohort) for cohort in cohorts))
 
     def gathered(position: int, schema: str) -> DataFrame:

@@ -206,3 +206,20 @@ def modularity(links: DataFrame, membership: DataFrame, by: Sequence[str] = ())
             F.expr(f"{score} AS modularity"),
         )
     )
+
+
+def partition_agreement(nodes: DataFrame, first: str, second: str, by: Sequence[str]) -> DataFrame:
+    """The `adjusted_rand` index of two groupings of the same nodes: 1 if equal, 0 by chance.
+
+    The node pairs on which they agree are counted from group sizes, never listed.
+    """
+    expected = "in_first * in_second / in_all"
+    index = f"try_divide(in_both - {expected}, (in_first + in_second) / 2 - {expected})"
+    levels = {"in_both": [first, second], "in_first": [first], "in_second": [second], "in_all": []}
+    return (
+        nodes.groupingSets([[*by, *columns] for columns in levels.values()], *by, first, second)
+        .agg(F.grouping_id().alias("level"), F.expr("count(*) / 2 * (count(*) - 1) AS pairs"))
+        .groupBy(*by)
+        .agg(*(F.expr(f"sum(IF(level = {i}, pairs, 0)) AS {name}") for i, name in enumerate(levels)))
+        .selectExpr(*by, f"IF(in_all = 0, 1D, nvl({index}, 1D)) AS adjusted_rand")
+    )

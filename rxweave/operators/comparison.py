@@ -1,4 +1,4 @@
-"""Measuring chosen pairs again: in other groups, in slices of a group, and against chance."""
+"""Going back to the baskets with chosen pairs: to compare, test, apply and explain them."""
 
 from collections.abc import Sequence
 
@@ -13,7 +13,7 @@ from rxweave.operators.baskets import (
     item_support,
     members,
 )
-from rxweave.operators.groups import for_each_group, top_per_group
+from rxweave.operators.groups import for_each_group, lower_median, top_per_group
 from rxweave.operators.rules import (
     Thresholds,
     attach_pair_counts,
@@ -24,22 +24,21 @@ from rxweave.operators.rules import (
 from rxweave.runtime import cached, materialize
 
 
+def occurrences(baskets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each basket with every one of the `pairs` that it holds; their other columns must match.
+
+    An item is only checked against the partners that it has in `pairs`.
+    """
+    keys = [name for name in pairs.columns if name != "rhs"]
+    held = members(baskets).withColumnRenamed("item", "lhs")
+    return held.join(pairs, keys).where("array_contains(items, rhs)")
+
+
 def _measure(
     cells: DataFrame, pairs: DataFrame, baskets: DataFrame, by: Sequence[str]
 ) -> DataFrame:
-    """Fill in the counts and measures of `cells`: the `pairs` in each group of `by`, with totals.
-
-    Each item of a basket is only checked against the partners it has in `pairs`.
-    """
-    pair_keys = [name for name in pairs.columns if name != "rhs"]
-    together = (
-        members(baskets)
-        .withColumnRenamed("item", "lhs")
-        .join(pairs, pair_keys)
-        .where("array_contains(items, rhs)")
-        .groupBy(*by, "lhs", "rhs")
-        .agg(F.expr("count(*) AS num_both"))
-    )
+    """Fill in the counts and measures of `cells`: the `pairs` in each group, with its total."""
+    together = occurrences(baskets, pairs).groupBy(*by, "lhs", "rhs").agg(F.expr("count(*) num_both"))
     alone = item_counts(baskets, by)
     counted = (
         cells.join(together, [*by, "lhs", "rhs"], "left")
@@ -57,7 +56,7 @@ def contrast_rules(baskets: DataFrame, thresholds: Thresholds, by: Sequence[str]
     with cached(baskets):
         rules = mine_rules(baskets, thresholds, by)
         pairs = rules.groupBy("lhs", "rhs").agg(F.expr("count(*) AS n_groups"))
-        cells = for_each_group(pairs, basket_totals(baskets, by))
+        cells = for_each_group(pairs, basket_totals(baskets, by), by)
         measured = _measure(cells, pairs.drop("n_groups"), baskets, by)
     return measured.withColumn("is_rule", thresholds.accepts())
 
@@ -107,3 +106,43 @@ def suggest_items(
         .drop("rhs")
     )
     return top_per_group(candidates, ["tid", *by], ["rank"], count).join(ranked, [*by, "rank"])
+
+
+def pair_sources(baskets: DataFrame, pairs: DataFrame, source: str, by: Sequence[str]) -> DataFrame:
+    """How a pair's baskets spread over the values of `source`, such as clinics or patients.
+
+    Gives `n_sources` and `top_share`, the part that the largest has of the baskets with a source.
+    """
+    pair = [*by, "lhs", "rhs"]
+    return (
+        occurrences(baskets.where(f"{source} IS NOT NULL"), pairs)
+        .groupBy(source, *pair)
+        .count()
+        .groupBy(*pair)
+        .agg(F.expr("count(*) AS n_sources"), F.expr("max(count) / sum(count) AS top_share"))
+    )
+
+
+def dose_ratios(tx: DataFrame, pairs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each pair's lower `median` of the dose of `lhs` over that of `rhs`, in `n_dosed` baskets.
+
+    Where a basket lists an item more than once, its greatest `dose` counts.
+    """
+    pair = [*by, "lhs", "rhs"]
+    paired = pairs.selectExpr(*by, "explode(array(lhs, rhs)) AS item")
+    dosed = (
+        tx.where("dose IS NOT NULL")
+        .join(paired, [*by, "item"], "left_semi")
+        .groupBy("tid", *by, "item")
+        .agg(F.expr("max(dose) AS dose"))
+        .groupBy("tid", *by)
+        .agg(F.expr("map_from_entries(collect_list(struct(item, dose))) AS doses"))
+        .selectExpr("*", "map_keys(doses) AS items")
+    )
+    ratios = materialize(
+        occurrences(dosed, pairs)
+        .groupBy(*pair, F.expr("doses[lhs] / doses[rhs] AS value"))
+        .agg(F.expr("count(*) AS weight"))
+    )
+    counts = ratios.groupBy(*pair).agg(F.expr("sum(weight) AS n_dosed"))
+    return counts.join(lower_median(ratios, pair), pair)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rxweave.runtime import materialize
 
-TASK_EDGES = 250_000
+TASK_EDGES = 100_000
 
 
 def one_graph_by_default(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

@@ -11,9 +11,6 @@ from pyspark.sql.types import StructType
 
 from rxweave.runtime import materialize, task_count
 
-# The most groups for which a job will lay out a report, write a wide table or fit a model each.
-MAX_GROUPS = 10_000
-
 _BANDS_PER_DOUBLING = 4096
 
 
@@ -24,13 +21,11 @@ def with_group_values(frame: DataFrame, values: DataFrame, by: Sequence[str]) ->
     return frame.withColumns({name: values.select(name).scalar() for name in values.columns})
 
 
-def for_each_group(frame: DataFrame, groups: DataFrame) -> DataFrame:
-    """Lay out the rows of a report once for each of a few groups, such as the cohorts."""
-    groups = materialize(groups)
-    if groups.count() > MAX_GROUPS:
-        raise ValueError(f"a report cannot list more than {MAX_GROUPS} groups side by side")
-    listed = groups.selectExpr("collect_list(struct(*))").scalar()
-    return frame.withColumn("groups", listed).selectExpr(*frame.columns, "inline(groups)")
+def for_each_group(frame: DataFrame, groups: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Give each row of a report a cell for every group, so that empty cells can show as zero."""
+    numbered = materialize(number_rows(groups, by, "group_no"))
+    cells = frame.selectExpr("*", f"explode(sequence(0L, {numbered.count() - 1})) AS group_no")
+    return cells.join(numbered, "group_no").drop("group_no")
 
 
 def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -49,15 +44,15 @@ def top_per_group(frame: DataFrame, by: Sequence[str], order: Sequence, count: i
     return frame.withColumn("place", place).where(f"place <= {count}")
 
 
-def number_rows(frame: DataFrame, key: str, name: str) -> DataFrame:
-    """Number all rows from 0 in the order of a unique `key`, without sorting them in one task."""
-    ranges = materialize(frame.repartitionByRange(key).withColumn("part", F.spark_partition_id()))
+def number_rows(frame: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 0 in the order of unique `keys`, without sorting them in one task."""
+    ranges = materialize(frame.repartitionByRange(*keys).withColumn("part", F.spark_partition_id()))
     offsets = (
         ranges.groupBy("part")
         .count()
         .selectExpr("part", "sum(count) OVER (ORDER BY part) - count AS rows_before")
     )
-    within = F.row_number().over(Window.partitionBy("part").orderBy(key))
+    within = F.row_number().over(Window.partitionBy("part").orderBy(*keys))
     number = (F.col("rows_before") + within - 1).alias(name)
     return ranges.join(offsets, "part").select(*frame.columns, number)
 

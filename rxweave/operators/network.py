@@ -9,7 +9,7 @@ from rxweave.functions.fields import finite
 from rxweave.functions.measures import percent
 from rxweave.operators.baskets import members
 from rxweave.operators.communities import communities, community_labels, inner_degrees, modularity
-from rxweave.operators.graphs import ordered_ends, simple_links
+from rxweave.operators.graphs import arcs, ordered_ends, simple_links
 
 
 def number_rules(rules: DataFrame, dictionary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -34,6 +34,11 @@ def rule_edges(rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def linked_pairs(rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The pairs with a rule in either direction, `lhs` before `rhs` by code point."""
+    return rules.selectExpr(*by, "least(lhs, rhs) AS lhs", "greatest(lhs, rhs) AS rhs").distinct()
+
+
 def rule_nodes(rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One node per item on either side of a rule: `id`, `label`, `freq` and `support_pct`."""
     sides = "stack(2, source_id, lhs, num_lhs, target_id, rhs, num_rhs) AS (id, label, freq)"
@@ -107,6 +112,27 @@ def community_cores(nodes: DataFrame, links: DataFrame, by: Sequence[str] = ())
     )
 
 
+def participation(nodes: DataFrame, links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add each node's `degree`, the `n_communities` of its neighbours and its `participation`.
+
+    That is the chance that two neighbours drawn at random lie in different communities (Guimerà
+    and Amaral, 2005): 0 for a node of one pattern, towards 1 for one that serves many.
+    """
+    spread = (
+        arcs(links, by)
+        .join(nodes.selectExpr(*by, "id AS other", "community"), [*by, "other"])
+        .groupBy(*by, "id", "community")
+        .count()
+        .groupBy(*by, "id")
+        .agg(
+            F.expr("sum(count) AS degree"),
+            F.expr("count(*) AS n_communities"),
+            F.expr("1 - sum(pow(count, 2)) / pow(sum(count), 2) AS participation"),
+        )
+    )
+    return nodes.join(spread, [*by, "id"])
+
+
 def assign_communities(baskets: DataFrame, nodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each basket's `community`: the one with most of its items, the lowest number on ties."""
     placed = nodes.selectExpr(*by, "label AS item", "community_no")

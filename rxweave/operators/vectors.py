@@ -2,15 +2,22 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 WORD_BITS = 64
-COLUMN_TOTALS = "item STRING, n_ones BIGINT, n_zeros BIGINT, first_id BIGINT, last_id BIGINT"
+
+
+def id_baskets(tx: DataFrame, dictionary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each transaction's sorted item `ids`, and the `last_id` of its group's dictionary."""
+    last_id = F.max("item_id").over(Window.partitionBy(*by)).alias("last_id")
+    return (
+        tx.join(dictionary.select(*by, "item", "item_id", last_id), [*by, "item"])
+        .groupBy("tid", *by, "last_id")
+        .agg(F.expr("sort_array(collect_set(int(item_id))) AS ids"))
+    )
 
 
 def bit_vectors(tx: DataFrame, dictionary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -18,15 +25,11 @@ def bit_vectors(tx: DataFrame, dictionary: DataFrame, by: Sequence[str] = ()) ->
 
     All vectors of a group have as many words as its dictionary needs.
     """
-    last_id = F.max("item_id").over(Window.partitionBy(*by)).alias("last_id")
     bits = f"""transform(sequence(0, last_id DIV {WORD_BITS}), word ->
         aggregate(filter(ids, id -> id DIV {WORD_BITS} = word), 0L,
-                  (packed, id) -> packed | shiftleft(1L, int(id % {WORD_BITS}))))"""
-    return (
-        tx.join(dictionary.select(*by, "item", "item_id", last_id), [*by, "item"])
-        .groupBy("tid", *by, "last_id")
-        .agg(F.expr("collect_set(item_id) AS ids"))
-        .selectExpr(*by, "tid", "bigint(size(ids)) AS n_items", f"{bits} AS bits")
+                  (packed, id) -> packed | shiftleft(1L, id % {WORD_BITS})))"""
+    return id_baskets(tx, dictionary, by).selectExpr(
+        *by, "tid", "bigint(size(ids)) AS n_items", f"{bits} AS bits"
     )
 
 
@@ -49,40 +52,3 @@ def incidence_matrix(vectors: DataFrame, items: Sequence[str], key: str = "tid")
     """
     cells = [f"getbit(bits[{i // WORD_BITS}], {i % WORD_BITS}) AS c{i}" for i in range(len(items))]
     return _renamed(vectors.selectExpr("tid", *cells), [key, *items])
-
-
-def column_totals(matrix: DataFrame) -> DataFrame:
-    """Per `item` column of a 0/1 table: its ones, its zeros and the first and last key with a one.
-
-    Thousands of aggregates would be too large to compile, so each Arrow batch is tallied by column.
-    """
-    items = matrix.columns[1:]
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, *cells = (column.to_numpy() for column in batch.columns)
-            order = np.argsort(keys)
-            keys, held = keys[order], np.stack(cells)[:, order] == 1
-            ones = held.sum(axis=1)
-            first, last = keys[held.argmax(axis=1)], keys[::-1][held[:, ::-1].argmax(axis=1)]
-            yield pa.record_batch(
-                {
-                    "item": items,
-                    "n_ones": ones,
-                    "n_zeros": len(keys) - ones,
-                    "first_id": pa.array(first, mask=ones == 0),
-                    "last_id": pa.array(last, mask=ones == 0),
-                }
-            )
-
-    return (
-        matrix.toDF(*(f"c{index}" for index in range(len(matrix.columns))))
-        .mapInArrow(tally, COLUMN_TOTALS)
-        .groupBy("item")
-        .agg(
-            F.expr("sum(n_ones) AS n_ones"),
-            F.expr("sum(n_zeros) AS n_zeros"),
-            F.expr("min(first_id) AS first_id"),
-            F.expr("max(last_id) AS last_id"),
-        )
-    )

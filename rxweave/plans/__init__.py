@@ -1,5 +1,5 @@
 """Ready-made analyses of a dataset folder. Each takes `(spark, folder)` and returns a DataFrame.
 
-Analyses that write files put them in a new scratch folder; call `rxweave.workflows` directly to
-choose the place. A constant ending in `_SQL` states the same result in DuckDB's SQL, for tests.
+Those that also write files take an `output` folder, by default a new scratch folder. A constant
+ending in `_SQL` states the same result in DuckDB's SQL, for tests.
 """

@@ -8,7 +8,7 @@ from rxweave.operators.communities import communities, modularity
 from rxweave.operators.graphs import simple_links
 from rxweave.operators.styling import style_edges
 from rxweave.runtime import materialize, scratch_folder
-from rxweave.sources.tables import read_table, write_table
+from rxweave.sources.tables import read_table, write_report
 
 NETWORK = ["network_id"]
 
@@ -143,9 +143,12 @@ SELECT network_id, node_id, degree, coalesce(t, 0) AS triangles,
 FROM degrees LEFT JOIN closed USING (network_id, node_id)"""
 
 
-def large_network_communities(spark: SparkSession, folder: str) -> DataFrame:
+def large_network_communities(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """The communities of every network, whatever its size; each one's modularity is stored too."""
+    output = output or scratch_folder(spark, "communities")
     links = materialize(_links(spark, folder))
     nodes = materialize(communities(links, NETWORK))
-    write_table(modularity(links, nodes, NETWORK), scratch_folder(spark, "report"))
+    write_report(modularity(links, nodes, NETWORK), output)
     return nodes.selectExpr("network_id", "id AS node_id", "community")

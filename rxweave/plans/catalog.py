@@ -15,7 +15,7 @@ from rxweave.plans.shared_sql import (
     STUDY_RUNS,
 )
 from rxweave.runtime import scratch_folder
-from rxweave.sources.tables import write_table
+from rxweave.sources.tables import write_report
 
 
 def drug_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,18 +67,17 @@ SELECT grp AS cohort, tid AS prescription_id, count(*) AS n_drugs, count(feature
 FROM held LEFT JOIN known_features USING (item) GROUP BY ALL"""
 
 
-def run_catalog(spark: SparkSession, folder: str) -> DataFrame:
+def run_catalog(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each study's numbered and named runs; the threshold values left out are stored as a report."""
+    output = output or scratch_folder(spark, "catalog")
     studies = Dataset(spark, folder).table("studies")
-    write_table(dropped_thresholds(studies), scratch_folder(spark, "report"))
+    write_report(dropped_thresholds(studies), output)
     run = ["cohort", "iteration", "support_pct", "confidence_pct"]
     return study_runs(studies).select(*run, "run_tag", "name", "tags", "description")
 
 
 RUN_CATALOG_SQL = f"""WITH {STUDY_RUNS}
-SELECT cohort, iteration, s AS support_pct, c AS confidence_pct,
-       printf('S%04dp_C%02dp', round(100 * exact_s)::INT, round(exact_c)::INT) AS run_tag,
-       collection_name || '_(Support=' || s || '%, Confidence=' || c || '%)' AS name,
+SELECT cohort, iteration, s AS support_pct, c AS confidence_pct, run_tag, name,
        [tag FOR tag IN [collection_name, title] IF tag IS NOT NULL] AS tags,
        concat('<h1>', title, '</h1><h2>', name, '</h2>') AS description
 FROM study_runs"""

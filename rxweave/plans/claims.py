@@ -9,10 +9,11 @@ from rxweave.workflows.claim_files import validate_claims
 from rxweave.workflows.file_sweep import sweep_claim_files
 
 
-def validate_claim_files(spark: SparkSession, folder: str) -> DataFrame:
+def validate_claim_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Account for every line of every file by verdict, quarantining the faulty ones."""
+    output = output or scratch_folder(spark, "validation")
     lines = spread(Dataset(spark, folder).table("claim_file_lines"))
-    return validate_claims(lines, scratch_folder(spark, "validation"))
+    return validate_claims(lines, output)
 
 
 VALIDATE_CLAIM_FILES_SQL = f"""WITH {CLAIM_VERDICTS},
@@ -25,11 +26,11 @@ SELECT file_name, verdict, count(*) AS n_lines, min(line_id) AS first_line_id
 FROM judged GROUP BY ALL"""
 
 
-def resumable_file_sweep(spark: SparkSession, folder: str) -> DataFrame:
+def resumable_file_sweep(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the result files of every study's runs and return the state and size of each run."""
+    output = output or scratch_folder(spark, "sweep")
     data = Dataset(spark, folder)
     studies, lines = data.table("studies"), data.table("claim_file_lines")
-    output = scratch_folder(spark, "sweep")
     states = sweep_claim_files(studies, lines, output, data.metadata(), DRUG_FIELD)
     run = ["cohort", "iteration", "support_pct", "confidence_pct", "status"]
     return states.select(*run, "n_baskets", "n_rules", "n_nodes", "n_edges")

@@ -63,10 +63,11 @@ LEFT JOIN itemsets t
 GROUP BY ALL HAVING max(t.freq) IS DISTINCT FROM s.freq"""
 
 
-def one_to_many_rules(spark: SparkSession, folder: str) -> DataFrame:
+def one_to_many_rules(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Rules from one drug to the rest of a frequent combination, also written as rule files."""
+    output = output or scratch_folder(spark, "rules")
     baskets = Dataset(spark, folder).baskets()
-    rules = export_combination_rules(baskets, scratch_folder(spark, "rules"), BROAD)
+    rules = export_combination_rules(baskets, output, BROAD)
     counts = ["size(rhs) AS n_rhs", "num_lhs", "num_rhs", "num_both"]
     return rules.selectExpr(
         "cohort", "lhs", "rhs", *counts, "support", "confidence", "lift", "conviction"

@@ -9,6 +9,7 @@ from rxweave.functions.display import node_popup
 from rxweave.operators.enrich import item_catalog
 from rxweave.operators.groups import for_each_group
 from rxweave.operators.literature import literature_hits, pair_evidence
+from rxweave.operators.network import linked_pairs
 from rxweave.operators.rules import mine_rules
 from rxweave.plans.dataset import COHORT, STRONG, Dataset
 from rxweave.plans.shared_sql import DRUG_FEATURES, STRONG_RULES, hits_sql, mentions_sql, phrase_sql
@@ -23,14 +24,17 @@ every_drug AS (
 
 def _in_every_cohort(drugs: DataFrame, data: Dataset) -> DataFrame:
     cohorts = data.table("mechanism_keywords").select("cohort").dropna().distinct()
-    return for_each_group(drugs, cohorts)
+    return for_each_group(drugs, cohorts, COHORT)
 
 
-def build_literature_cache(spark: SparkSession, folder: str) -> DataFrame:
+def build_literature_cache(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Store how many articles link each drug to each mechanism keyword, and return the counts."""
+    output = output or scratch_folder(spark, "evidence")
     data = Dataset(spark, folder)
     literature = replace(data.literature(), catalog=item_catalog(data.names(), data.features()))
-    evidence = literature.stored_evidence(scratch_folder(spark, "evidence"))
+    evidence = literature.stored_evidence(output)
     return evidence.selectExpr("cohort", "item AS drug", "keyword", "n_docs")
 
 
@@ -75,8 +79,8 @@ def pair_literature_evidence(spark: SparkSession, folder: str) -> DataFrame:
     """For each pair linked by a strong rule, the articles on either drug and on both."""
     data = Dataset(spark, folder)
     rules = mine_rules(data.baskets(), STRONG, COHORT)
-    pairs = rules.selectExpr("cohort", "least(lhs, rhs) AS item_a", "greatest(lhs, rhs) AS item_b")
-    evidence = pair_evidence(pairs.distinct(), data.articles(), data.names())
+    pairs = linked_pairs(rules, COHORT).toDF("cohort", "item_a", "item_b")
+    evidence = pair_evidence(pairs, data.articles(), data.names())
     return evidence.withColumnsRenamed({"item_a": "drug_a", "item_b": "drug_b"})
 
 

@@ -10,33 +10,37 @@ TREATMENT_STYLES = 12
 TREATMENT_THEMES = 10
 
 
-def cohort_classifier(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_classifier(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The disease that each prescription's drugs point to, which flags untypical prescriptions."""
+    output = output or scratch_folder(spark, "classifier")
     baskets = Dataset(spark, folder).baskets()
-    return training.train_classifier(baskets, scratch_folder(spark, "classifier")).selectExpr(
+    return training.train_classifier(baskets, output).selectExpr(
         "cohort", "tid AS prescription_id", "is_test", "predicted_cohort", "probability"
     )
 
 
-def basket_completion(spark: SparkSession, folder: str) -> DataFrame:
+def basket_completion(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Five proposals for a drug hidden from each held-out prescription, and whether one is right."""
+    output = output or scratch_folder(spark, "completion")
     baskets = Dataset(spark, folder).baskets()
-    return training.train_completion(baskets, scratch_folder(spark, "completion")).selectExpr(
+    return training.train_completion(baskets, output).selectExpr(
         "cohort", "tid AS prescription_id", "hidden AS hidden_drug", "suggestions", "hit"
     )
 
 
-def prescription_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def prescription_clusters(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each prescription's treatment style within its cohort, and its distance from that style."""
-    baskets, output = Dataset(spark, folder).baskets(), scratch_folder(spark, "clusters")
+    output = output or scratch_folder(spark, "clusters")
+    baskets = Dataset(spark, folder).baskets()
     return training.train_clusters(baskets, output, TREATMENT_STYLES).selectExpr(
         "cohort", "tid AS prescription_id", "n_items AS n_drugs", "cluster_no", "distance"
     )
 
 
-def prescription_themes(spark: SparkSession, folder: str) -> DataFrame:
+def prescription_themes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each prescription's share of its cohort's themes, and the leading drugs of its main theme."""
-    baskets, output = Dataset(spark, folder).baskets(), scratch_folder(spark, "themes")
+    output = output or scratch_folder(spark, "themes")
+    baskets = Dataset(spark, folder).baskets()
     return training.train_themes(baskets, output, TREATMENT_THEMES).selectExpr(
         "cohort",
         "tid AS prescription_id",
@@ -47,8 +51,9 @@ def prescription_themes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def impute_drug_qi(spark: SparkSession, folder: str) -> DataFrame:
+def impute_drug_qi(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every prescribed drug's recorded qi, if any, and the qi that its company suggests."""
+    output = output or scratch_folder(spark, "qi")
     data = Dataset(spark, folder)
-    drugs = training.impute_qi(data.baskets(), data.features(), scratch_folder(spark, "qi"))
+    drugs = training.impute_qi(data.baskets(), data.features(), output)
     return drugs.selectExpr("item AS drug", "qi AS known_qi", "is_test", "predicted_qi")

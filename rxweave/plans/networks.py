@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxweave.operators.enrich import attach_features, attach_names
+from rxweave.operators.analysis import analyze
+from rxweave.operators.enrich import Metadata, attach_features, attach_names
 from rxweave.operators.network import rule_nodes
 from rxweave.operators.rules import mine_rules
 from rxweave.plans.dataset import BROAD, COHORT, CONFIDENCES, STRONG, SUPPORTS, Dataset
@@ -14,7 +15,9 @@ from rxweave.plans.shared_sql import (
     DRUG_FEATURES,
     DRUG_NAMES,
     STRONG_RULES,
+    STUDY_RUNS,
     USUAL_RUNS,
+    hits_sql,
 )
 from rxweave.runtime import scratch_folder
 from rxweave.sources.documents import parse_documents
@@ -23,10 +26,11 @@ from rxweave.workflows import cohorts
 from rxweave.workflows.publishing import publish_networks
 
 
-def rule_edges(spark: SparkSession, folder: str) -> DataFrame:
+def rule_edges(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write each cohort's rules as an edge file and return the edges that the files hold."""
+    output = output or scratch_folder(spark, "edges")
     baskets = Dataset(spark, folder).baskets()
-    return cohorts.export_edge_files(baskets, scratch_folder(spark, "edges"), BROAD)
+    return cohorts.export_edge_files(baskets, output, BROAD)
 
 
 RULE_EDGES_SQL = f"""WITH {BROAD_RULES}
@@ -69,11 +73,27 @@ SELECT grp AS cohort, nodes.item AS label, coalesce(hyphenated[1], '') AS latin,
 FROM nodes LEFT JOIN known_names k ON k.item = nodes.item"""
 
 
-def analyze_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+def network_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    """The drugs of each cohort's strong network, with their community and known mechanisms."""
+    data = Dataset(spark, folder)
+    metadata = Metadata(mechanisms=data.literature().mechanisms())
+    nodes = analyze(data.baskets(), STRONG, COHORT, metadata=metadata).nodes
+    return nodes.select("cohort", "id", "label", "freq", "support_pct", "community", "mechanisms")
+
+
+NETWORK_NODES_SQL = f"""WITH RECURSIVE {STRONG_RULES}, {COMMUNITIES}, {hits_sql()}
+SELECT k.grp AS cohort, id, k.item AS label, freq, support_pct, community,
+       coalesce(mechanisms, []) AS mechanisms
+FROM ranked k
+JOIN membership m ON m.grp = k.grp AND node = k.item
+LEFT JOIN supported s ON s.cohort = k.grp AND s.item = k.item"""
+
+
+def analyze_cohorts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store every cohort's rules and enriched network; return its linked pairs and communities."""
+    output = output or scratch_folder(spark, "analysis")
     data = Dataset(spark, folder)
     metadata = data.metadata(data.literature().mechanisms())
-    output = scratch_folder(spark, "analysis")
     analysis = cohorts.analyze_cohorts(data.lines(), output, COHORT, BROAD, metadata)
     pairs = analysis.rules.groupBy(
         "cohort", F.expr("least(lhs, rhs) AS drug_a"), F.expr("greatest(lhs, rhs) AS drug_b")
@@ -94,10 +114,12 @@ JOIN membership y ON y.grp = u.grp AND y.node = greatest(lhs, rhs)
 GROUP BY ALL"""
 
 
-def antecedent_network_sweep(spark: SparkSession, folder: str) -> DataFrame:
+def antecedent_network_sweep(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Build each cohort's network at the nine usual thresholds, with support on the antecedent."""
+    output = output or scratch_folder(spark, "sweep")
     data = Dataset(spark, folder)
-    output = scratch_folder(spark, "sweep")
     summary = cohorts.sweep_cohorts(data.lines(), data.literature(), output, SUPPORTS, CONFIDENCES)
     sizes = ["n_rules", "n_nodes", "n_edges", "n_communities", "modularity"]
     return summary.select("cohort", "iteration", "min_support", "min_confidence", *sizes)
@@ -118,10 +140,12 @@ FROM (SELECT grp AS cohort, runs.*, iteration || grp AS run FROM totals, runs)
 LEFT JOIN scores ON scores.grp = run"""
 
 
-def export_network_documents(spark: SparkSession, folder: str) -> DataFrame:
+def export_network_documents(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Write each cohort's strong network as a JSON document and describe what the files hold."""
+    output = output or scratch_folder(spark, "documents")
     data = Dataset(spark, folder)
-    output = scratch_folder(spark, "documents")
     runs = cohorts.export_network_documents(data.baskets(), output, data.metadata(), STRONG)
     documents = parse_documents(read_folder(spark, output), ["id", "label"], ["freq"])
     by_label = "sort_array(transform(nodes.data, node -> (node.nodeLabel label, bigint(node.id) id)))"
@@ -151,9 +175,31 @@ SELECT grp AS cohort, 'S0100p_C40p' AS name, 'tid.' || grp || '.csv' AS collecti
 FROM totals t"""
 
 
-def publish_styled_networks(spark: SparkSession, folder: str) -> DataFrame:
+def publish_styled_networks(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Write a titled, styled network with popups for every study's runs; return their index."""
+    output = output or scratch_folder(spark, "networks")
     data = Dataset(spark, folder)
     metadata = data.metadata(data.literature().mechanisms())
-    output = scratch_folder(spark, "networks")
     return publish_networks(data.baskets(), data.table("studies"), output, metadata)
+
+
+PUBLISH_STYLED_NETWORKS_SQL = f"""WITH RECURSIVE {COHORT_COUNTS}, {STUDY_RUNS},
+runs AS (SELECT *, concat_ws('.', cohort, iteration, run_tag) AS stem FROM study_runs),
+rules AS (
+    SELECT stem AS grp, lhs, rhs, lift, 100 * least(l, r) / n AS low, 100 * greatest(l, r) / n AS high
+    FROM runs JOIN pairs ON pairs.grp = cohort
+    WHERE 100 * f >= exact_s * n AND 100 * f > exact_c * l AND n * f > l * r),
+links AS (SELECT DISTINCT grp, least(lhs, rhs) AS a, greatest(lhs, rhs) AS b FROM rules),
+{COMMUNITIES}
+SELECT cohort, iteration, s AS support_pct, c AS confidence_pct, name,
+       stem || '.json' AS document_file, stem || '.style.json' AS style_file,
+       (SELECT count(*) FROM rules WHERE grp = stem) AS n_rules,
+       (SELECT count(*) FROM membership WHERE grp = stem) AS n_nodes,
+       (SELECT count(*) FROM links WHERE grp = stem) AS n_edges,
+       coalesce(n_communities, 0) AS n_communities, modularity, ranges.*
+FROM runs LEFT JOIN scores ON scores.grp = stem,
+     LATERAL (SELECT min(low) AS min_support_pct, max(high) AS max_support_pct,
+                     min(lift) AS min_lift, max(lift) AS max_lift
+              FROM rules WHERE rules.grp = stem) ranges"""

@@ -7,8 +7,9 @@ from rxweave.operators.enrich import feature_profile
 from rxweave.operators.graphs import degrees, simple_links
 from rxweave.operators.rules import mine_rules
 from rxweave.operators.sweep import threshold_sweep
-from rxweave.plans.dataset import COHORT, PER_CLINIC, STRONG, USUAL_GRID, Dataset
+from rxweave.plans.dataset import BROAD, COHORT, PER_CLINIC, STRONG, USUAL_GRID, Dataset
 from rxweave.plans.shared_sql import (
+    BROAD_RULES,
     CLINIC_COUNTS,
     COHORT_COUNTS,
     COMMUNITIES,
@@ -40,6 +41,25 @@ SELECT grp AS cohort, community, list(item ORDER BY item) AS members,
 FROM placed_nodes JOIN singles USING (grp, item) GROUP BY ALL"""
 
 
+def bridging_drugs(spark: SparkSession, folder: str) -> DataFrame:
+    """How evenly each drug's partners spread over the communities of its cohort's broad network.
+
+    Drugs with a high participation are added to many treatment patterns rather than part of one.
+    """
+    rules = mine_rules(Dataset(spark, folder).baskets(), BROAD, COHORT)
+    nodes = materialize(network.clustered_nodes(rules, COHORT))
+    return network.participation(nodes, simple_links(rules, COHORT), COHORT).selectExpr(
+        "cohort", "label AS drug", "community", "degree", "n_communities", "participation"
+    )
+
+
+BRIDGING_DRUGS_SQL = f"""WITH RECURSIVE {BROAD_RULES}, {COMMUNITIES},
+partners AS (SELECT grp, other AS node, community AS theirs FROM placed_arcs)
+SELECT grp AS cohort, node AS drug, community, sqrt(count(*))::BIGINT AS degree,
+       count(DISTINCT x.theirs) AS n_communities, avg((x.theirs <> y.theirs)::INT) AS participation
+FROM membership JOIN partners x USING (grp, node) JOIN partners y USING (grp, node) GROUP BY ALL"""
+
+
 def community_property_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How many members of each community have each qi, flavour and meridian."""
     data = Dataset(spark, folder)

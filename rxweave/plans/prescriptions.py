@@ -19,8 +19,8 @@ from rxweave.operators.groups import lower_median, top_per_group
 from rxweave.plans.dataset import BROAD, COHORT, Dataset
 from rxweave.plans.shared_sql import BROAD_RULES, COHORT_COUNTS, DRUG_NAMES
 from rxweave.runtime import cached, materialize, scratch_folder
+from rxweave.sources.matrices import matrix_totals, write_matrices
 from rxweave.workflows.deliveries import ClaimStore
-from rxweave.workflows.incidence import store_incidence_matrices
 
 TOP_DRUGS = 10
 
@@ -73,6 +73,25 @@ SELECT cohort, n_lines,
 FROM (SELECT cohort, count(*) AS n_lines FROM prescription_lines GROUP BY ALL) c"""
 
 
+def prescription_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many prescriptions of a cohort hold each number of drugs, and the share up to it."""
+    return (
+        Dataset(spark, folder)
+        .baskets()
+        .groupBy("cohort", F.expr("size(items) AS n_drugs"))
+        .agg(F.expr("count(*) AS n_baskets"))
+        .selectExpr("*", "n_baskets / sum(n_baskets) OVER (PARTITION BY cohort) AS share")
+        .selectExpr("*", "sum(share) OVER (PARTITION BY cohort ORDER BY n_drugs) AS share_up_to")
+    )
+
+
+PRESCRIPTION_SIZES_SQL = f"""WITH {COHORT_COUNTS},
+sizes AS (SELECT grp, n, len(items)::INT AS n_drugs FROM baskets JOIN totals USING (grp))
+SELECT DISTINCT grp AS cohort, n_drugs, count(*) OVER (PARTITION BY grp, n_drugs) AS n_baskets,
+       n_baskets / n AS share, cume_dist() OVER (PARTITION BY grp ORDER BY n_drugs) AS share_up_to
+FROM sizes"""
+
+
 def frequent_drugs(spark: SparkSession, folder: str) -> DataFrame:
     """The drugs in at least 0.5% of a cohort's baskets, with the id their network nodes get."""
     with cached(Dataset(spark, folder).baskets()) as baskets:
@@ -103,11 +122,12 @@ SELECT grp AS cohort, ['prescription', 'drug', 'all'][grouping(tid, item)] AS le
 FROM held GROUP BY GROUPING SETS ((grp, tid), (grp, item), (grp))"""
 
 
-def incidence_matrix(spark: SparkSession, folder: str) -> DataFrame:
+def incidence_matrix(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store a 0/1 table with a column per drug for each cohort, and total the stored columns."""
+    output = output or scratch_folder(spark, "matrices")
     tx = transactions(Dataset(spark, folder).lines(), COHORT)
-    totals = store_incidence_matrices(tx, scratch_folder(spark, "matrices"))
-    return totals.withColumnRenamed("item", "drug")
+    write_matrices(tx, output, "cohort", key="prescription_id")
+    return matrix_totals(spark, output, "cohort").withColumnRenamed("item", "drug")
 
 
 INCIDENCE_MATRIX_SQL = f"""WITH {COHORT_COUNTS}
@@ -162,9 +182,12 @@ SELECT grp AS cohort, drug_type,
 FROM typed LEFT JOIN medians USING (grp, item) QUALIFY place <= 10"""
 
 
-def merge_claim_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+def merge_claim_deliveries(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Upsert the quarterly deliveries into a stored table and return its current lines."""
-    store = ClaimStore(spark, scratch_folder(spark, "claims"))
+    output = output or scratch_folder(spark, "claims")
+    store = ClaimStore(spark, output)
     store.merge(Dataset(spark, folder).lines())
     return store.current.read()
 

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from rxweave.functions.display import DEFAULT_COLOR, PALETTE
 from rxweave.functions.runs import cohort_of
+from rxweave.operators.communities import communities, modularity, partition_agreement
 from rxweave.operators.enrich import NAME_COLUMNS
+from rxweave.operators.graphs import simple_links, with_end_values
 from rxweave.operators.network import network_summary
 from rxweave.operators.styling import style_nodes
 from rxweave.plans.dataset import RESULT_FOLDER, Dataset
@@ -39,9 +41,10 @@ SELECT file_path, file_name, nullif(tag.a, '') AS collection,
 FROM tagged"""
 
 
-def read_network_nodes(spark: SparkSession, folder: str) -> DataFrame:
+def read_network_nodes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The nodes of all readable documents as a typed table; unreadable ones are quarantined."""
-    files, output = Dataset(spark, folder).result_files(), scratch_folder(spark, "documents")
+    output = output or scratch_folder(spark, "documents")
+    files = Dataset(spark, folder).result_files()
     documents = result_files.load_documents(files, RESULT_FOLDER, output, edge_columns=[])
     node = ["id", "label", "freq", "support_pct", "community", "features"]
     return document_nodes(documents).select("file_path", "node_pos", *node, *NAME_COLUMNS)
@@ -59,9 +62,10 @@ SELECT file_path, node_pos, (data ->> 'id')::BIGINT AS id, data ->> 'nodeLabel'
 FROM node_entries"""
 
 
-def read_network_edges(spark: SparkSession, folder: str) -> DataFrame:
+def read_network_edges(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The edges of all readable documents as a typed table; unreadable ones are quarantined."""
-    files, output = Dataset(spark, folder).result_files(), scratch_folder(spark, "documents")
+    output = output or scratch_folder(spark, "documents")
+    files = Dataset(spark, folder).result_files()
     return document_edges(result_files.load_documents(files, RESULT_FOLDER, output, node_columns=[]))
 
 
@@ -86,10 +90,10 @@ SELECT file_path, split_part(line, ' ', 1)::BIGINT AS source_id,
 FROM edge_lines WHERE regexp_matches(line, '^[0-9]{{1,18}} [0-9]{{1,18}}( |$)')"""
 
 
-def cluster_edge_files(spark: SparkSession, folder: str) -> DataFrame:
+def cluster_edge_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Finish the runs that left only an edge file: cluster it and write the node file."""
+    output = output or scratch_folder(spark, "nodes")
     data = Dataset(spark, folder)
-    output = scratch_folder(spark, "nodes")
     nodes = result_files.cluster_edge_files(data.result_files(), output, data.metadata())
     return nodes.select("file_path", "id", "label", "community", "has_features", "modularity")
 
@@ -115,11 +119,14 @@ SELECT grp AS file_path, node AS id, label, community,
 FROM labels JOIN membership USING (grp, node) JOIN scores USING (grp)"""
 
 
-def collect_network_results(spark: SparkSession, folder: str) -> DataFrame:
+def collect_network_results(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Gather all documents into numbered runs and give their nodes literature mechanisms."""
+    output = output or scratch_folder(spark, "gathered")
     data = Dataset(spark, folder)
     gathered = result_files.collect_network_results(
-        data.result_files(), RESULT_FOLDER, data.literature(), scratch_folder(spark, "gathered")
+        data.result_files(), RESULT_FOLDER, data.literature(), output
     )
     return gathered["nodes"].select("file_path", "node_pos", "iteration", "label", "mechanisms")
 
@@ -131,10 +138,11 @@ FROM (SELECT *, data ->> 'nodeLabel' AS item FROM node_entries)
 JOIN numbered USING (file_path) LEFT JOIN supported USING (cohort, item)"""
 
 
-def stage_newer_files(spark: SparkSession, folder: str) -> DataFrame:
+def stage_newer_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge the result folder, then all other folders, into one store of the newest file per name."""
+    output = output or scratch_folder(spark, "files")
     files = Dataset(spark, folder).table("result_files")
-    store = result_files.FileStore(spark, scratch_folder(spark, "files"))
+    store = result_files.FileStore(spark, output)
     in_result_folder = F.col("file_path").rlike(rf"^{RESULT_FOLDER}/[^/]*\z")
     store.deliver(files.where(in_result_folder))
     store.deliver(files.where(~in_result_folder))
@@ -150,8 +158,8 @@ FROM result_files
 QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY modified_at DESC, file_path) = 1"""
 
 
-def stored_partition_modularity(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's size and how well its own groups fit its edges."""
+def _stored_networks(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The documents, their nodes with the group of each one's first entry, and their edges."""
     data = Dataset(spark, folder)
     documents = materialize(data.documents(["id", "community"], ["source_id", "target_id"]))
     nodes = (
@@ -160,20 +168,29 @@ def stored_partition_modularity(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("id", *FILE)
         .agg(F.expr("min_by(community, node_pos) AS community"))
     )
-    return network_summary(documents.select(FILE), nodes, document_edges(documents), FILE)
+    return documents.select(FILE), nodes, document_edges(documents)
 
 
-STORED_PARTITION_MODULARITY_SQL = f"""WITH {DOCUMENTS},
+_STORED_NETWORKS = f"""{DOCUMENTS},
 nodes AS (
     SELECT file_path, (data ->> 'id')::BIGINT AS id,
            first(coalesce('=' || (data ->> 'myGroup'), '') ORDER BY node_pos) AS community
     FROM node_entries WHERE id IS NOT NULL GROUP BY ALL),
 links AS (
-    SELECT DISTINCT e.file_path, x.id, y.id, x.community AS p, y.community AS q
-    FROM (SELECT file_path, (data ->> 'source')::BIGINT AS a, (data ->> 'target')::BIGINT AS b
-          FROM edge_entries WHERE a <> b) e
-    JOIN nodes x ON x.file_path = e.file_path AND x.id = least(a, b)
-    JOIN nodes y ON y.file_path = e.file_path AND y.id = greatest(a, b)),
+    SELECT DISTINCT e.file_path, e.file_path AS grp, x.id AS a, y.id AS b,
+           x.community AS p, y.community AS q
+    FROM (SELECT file_path, (data ->> 'source')::BIGINT AS s, (data ->> 'target')::BIGINT AS t
+          FROM edge_entries WHERE s <> t) e
+    JOIN nodes x ON x.file_path = e.file_path AND x.id = least(s, t)
+    JOIN nodes y ON y.file_path = e.file_path AND y.id = greatest(s, t))"""
+
+
+def stored_partition_modularity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's size and how well its own groups fit its edges."""
+    return network_summary(*_stored_networks(spark, folder), FILE)
+
+
+STORED_PARTITION_MODULARITY_SQL = f"""WITH {_STORED_NETWORKS},
 parts AS (
     SELECT file_path, count(*) AS d, count(*) FILTER (p = q) AS e
     FROM links, unnest([p, q]) t(community) GROUP BY file_path, community)
@@ -187,6 +204,35 @@ SELECT file_path,
 FROM documents f"""
 
 
+def stored_partition_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster each document's edges afresh and measure how far its site's own groups agree.
+
+    Sites use different tools, so their groups can only be pooled where the agreement is high.
+    """
+    _, nodes, edges = _stored_networks(spark, folder)
+    links = materialize(with_end_values(simple_links(edges, FILE), nodes, "community", FILE))
+    links = links.select(*FILE, "low_id", "high_id")
+    recorded = nodes.withColumnRenamed("community", "recorded")
+    grouped = materialize(communities(links, FILE).join(recorded, [*FILE, "id"]))
+    agreement = partition_agreement(grouped, "community", "recorded", FILE)
+    return modularity(links, grouped, FILE).join(agreement, FILE)
+
+
+STORED_PARTITION_AGREEMENT_SQL = f"""WITH RECURSIVE {_STORED_NETWORKS}, {COMMUNITIES},
+grouped AS (
+    SELECT grp, node, part, k.community AS recorded
+    FROM membership JOIN nodes k ON file_path = grp AND id = node),
+together AS (
+    SELECT grp, avg((x.part = y.part)::INT) AS fresh, avg((x.recorded = y.recorded)::INT) AS site,
+           avg((x.part = y.part AND x.recorded = y.recorded)::INT) AS shared
+    FROM grouped x JOIN grouped y USING (grp) WHERE x.node < y.node GROUP BY ALL)
+SELECT grp AS file_path, (SELECT count(*) FROM links WHERE links.grp = scores.grp) AS n_edges,
+       n_communities, modularity,
+       coalesce((shared - fresh * site) / nullif((fresh + site) / 2 - fresh * site, 0), 1)
+           AS adjusted_rand
+FROM scores JOIN together USING (grp)"""
+
+
 def node_styles(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored node's size and font, scaled by prevalence in its document, and its colour."""
     documents = Dataset(spark, folder).documents(["support_pct", "community"], [])

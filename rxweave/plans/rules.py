@@ -5,14 +5,18 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxweave.functions.fields import valid_dose
 from rxweave.functions.measures import exceeds, reaches
-from rxweave.operators.baskets import make_baskets
+from rxweave.operators.baskets import make_baskets, transactions
 from rxweave.operators.comparison import (
     contrast_rules,
+    dose_ratios,
     independence_tests,
+    pair_sources,
     rules_by_slice,
     suggest_items,
 )
+from rxweave.operators.network import linked_pairs
 from rxweave.operators.rules import Thresholds, count_pairs, mine_rules, rule_metrics
 from rxweave.operators.sweep import threshold_sweep
 from rxweave.operators.visits import addition_rules, visit_steps
@@ -26,6 +30,7 @@ from rxweave.plans.shared_sql import (
     USUAL_RUNS,
     rules_sql,
 )
+from rxweave.runtime import cached, materialize
 
 STRONG_ANTECEDENT = replace(STRONG, support_on="antecedent")
 BRANDS = Thresholds(min_support=0.02, min_confidence=0.15)
@@ -247,3 +252,54 @@ SELECT grp AS cohort, tid AS prescription_id,
        row_number() OVER (PARTITION BY grp, tid ORDER BY confidence DESC, rhs)::INT AS place,
        rhs AS drug, lhs, confidence
 FROM candidates QUALIFY place <= 3"""
+
+
+def rule_provenance(spark: SparkSession, folder: str) -> DataFrame:
+    """How many patients and clinics stand behind each strongly linked pair.
+
+    A pair that owes much of its support to one clinic is a local habit rather than a practice. A
+    prescription whose lines disagree counts for the least patient and clinic id on them.
+    """
+    pair = ["cohort", "lhs", "rhs"]
+    owners = {"patient_id": F.min("patient_id"), "clinic_id": F.min("clinic_id")}
+    with cached(Dataset(spark, folder).baskets(**owners)) as baskets:
+        pairs = linked_pairs(mine_rules(baskets, STRONG, COHORT), COHORT)
+        patients = pair_sources(baskets, pairs, "patient_id", COHORT)
+        clinics = pair_sources(baskets, pairs, "clinic_id", COHORT)
+        return materialize(
+            pairs.join(patients.selectExpr(*pair, "n_sources AS n_patients"), pair, "left")
+            .join(clinics.toDF(*pair, "n_clinics", "top_clinic_share"), pair, "left")
+            .fillna(0, ["n_patients", "n_clinics"])
+            .withColumnsRenamed({"lhs": "drug_a", "rhs": "drug_b"})
+        )
+
+
+RULE_PROVENANCE_SQL = f"""WITH {STRONG_RULES},
+owned AS (
+    SELECT grp, min(patient_id) AS patient, min(clinic_id) AS clinic, list(item) AS items
+    FROM kept GROUP BY grp, tid)
+SELECT grp AS cohort, a AS drug_a, b AS drug_b, count(DISTINCT patient) AS n_patients,
+       count(DISTINCT clinic) AS n_clinics,
+       list_max(map_values(histogram(clinic))) / count(clinic) AS top_clinic_share
+FROM links JOIN owned USING (grp) WHERE list_has_all(items, [a, b]) GROUP BY ALL"""
+
+
+def pair_dose_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    """In what proportion the two drugs of each strongly linked pair are usually dosed."""
+    data = Dataset(spark, folder)
+    pairs = materialize(linked_pairs(mine_rules(data.baskets(), STRONG, COHORT), COHORT))
+    tx = transactions(data.lines(), COHORT).withColumn("dose", valid_dose("dose_grams"))
+    ratios = dose_ratios(tx, pairs, COHORT)
+    return ratios.toDF("cohort", "drug_a", "drug_b", "n_dosed", "median_ratio")
+
+
+PAIR_DOSE_RATIOS_SQL = f"""WITH {STRONG_RULES},
+doses AS (
+    SELECT grp, tid, item, max(dose_grams) AS dose
+    FROM kept WHERE dose_grams > 0 AND isfinite(dose_grams) GROUP BY ALL)
+SELECT k.grp AS cohort, a AS drug_a, b AS drug_b, count(*) AS n_dosed,
+       list_sort(list(x.dose / y.dose))[(count(*) + 1) // 2] AS median_ratio
+FROM links k
+JOIN doses x ON x.grp = k.grp AND x.item = a
+JOIN doses y ON y.grp = k.grp AND y.item = b AND y.tid = x.tid
+GROUP BY ALL"""

@@ -67,7 +67,9 @@ runs AS (
 STUDY_RUNS = """
 study_runs AS (
     SELECT *, s::VARCHAR::DECIMAL(18, 12) AS exact_s, c::VARCHAR::DECIMAL(18, 12) AS exact_c,
-           (row_number() OVER (PARTITION BY cohort ORDER BY s, c) - 1)::INT AS iteration
+           (row_number() OVER (PARTITION BY cohort ORDER BY s, c) - 1)::INT AS iteration,
+           printf('S%04dp_C%02dp', round(100 * exact_s)::INT, round(exact_c)::INT) AS run_tag,
+           collection_name || '_(Support=' || s || '%, Confidence=' || c || '%)' AS name
     FROM (SELECT DISTINCT cohort, collection_name, title, file_name, s, c
           FROM studies, unnest(supports_pct) x(s), unnest(confidences_pct) y(c)
           WHERE s > 0 AND s <= 100 AND c > 0 AND c <= 100))"""

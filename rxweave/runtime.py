@@ -6,15 +6,17 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from rxweave.sources.filesystem import Folder
 
-_SCRATCH_NAME = f"rxweave-{uuid.uuid4().hex}"
 _CONCURRENT_ACTIONS = 8
 
+_scratch_name = ContextVar("scratch_name", default="rxweave")
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """A session with the web UI off. Without `master`, `spark-submit` decides where it runs."""
@@ -42,12 +44,22 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in shared storage that nothing has used yet."""
-    return f"{_shared_folder(spark)}/{_SCRATCH_NAME}/{label}-{uuid.uuid4().hex}"
+    return f"{_shared_folder(spark)}/{_scratch_name.get()}/{label}-{uuid.uuid4().hex}"
+
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put the block's scratch folders in a new folder of its own, and remove that at the end.
 
-def release_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folders that this process made. Results that read them become invalid."""
-    Folder(spark, _shared_folder(spark)).remove(_SCRATCH_NAME)
+    Results must be written or collected inside the block, as they may read scratch tables.
+    """
+    shared, name = Folder(spark, _shared_folder(spark)), f"rxweave-{uuid.uuid4().hex}"
+    outer = _scratch_name.set(name)
+    try:
+        yield
+    finally:
+        _scratch_name.reset(outer)
+        shared.remove(name)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -88,12 +100,15 @@ def spread(scan: DataFrame) -> DataFrame:
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in futures]
 
 
-def few_values(frame: DataFrame, column: str, limit: int) -> list:
-    """The sorted distinct values of a column that shapes a job; more than `limit` is an error."""
+def few_values(frame: DataFrame, column: str, limit: int = 10_000) -> list:
+    """The sorted names of a job's steps, such as its input files; over `limit` is an error."""
     rows = frame.select(column).distinct().take(limit + 1)
     if len(rows) > limit:
         raise ValueError(f"{column} has more than {limit} distinct values")

@@ -16,8 +16,9 @@ from rxweave.functions.fields import (
     plain_decimal,
     quoted_fields,
     small_count,
+    unquoted,
 )
-from rxweave.functions.names import or_empty, trim_blanks, without_spaces
+from rxweave.functions.names import trim_blanks, without_spaces
 from rxweave.sources.textfiles import read_lines
 
 # The fields of a claim line, in order, and how each is typed. The drug name is kept as it is.
@@ -39,6 +40,10 @@ UNPARSABLE = "verdict IN ('blank', 'malformed')"
 FAULTY = "verdict IN ('malformed', 'no_id', 'no_drug')"
 
 
+def _field(name: str) -> Column:
+    return unquoted("fields", list(CLAIM_SCHEMA).index(name))
+
+
 def _require(lines: DataFrame, condition: Column, problem: str) -> DataFrame:
     message = F.format_string(f"{problem} in %s: %s", "file_name", "line_text")
     return lines.where(F.assert_true(condition, message).isNull())
@@ -91,15 +96,15 @@ def check_claim_lines(lines: DataFrame) -> DataFrame:
         F.when(trim_blanks(line) == "", "blank")
         .when(line.startswith(COMMENT_START), "comment")
         .when(line.startswith(HEADER_START), "header")
-        .when(F.expr("fields IS NULL"), "malformed")
+        .when(F.expr(f"array_size(fields) IS DISTINCT FROM {len(CLAIM_SCHEMA)}"), "malformed")
         .when(F.expr("tid = ''"), "no_id")
         .when(F.expr("item = ''"), "no_drug")
         .otherwise("ok")
     )
     return (
-        lines.withColumn("fields", once(quoted_fields(line, ",", list(CLAIM_SCHEMA))))
-        .withColumn("tid", without_spaces(or_empty("fields.prescription_id")))
-        .withColumn("item", without_spaces(or_empty("fields.drug_name")))
+        lines.withColumn("fields", once(quoted_fields(line, ",")))
+        .withColumn("tid", without_spaces(_field("prescription_id")))
+        .withColumn("item", without_spaces(_field("drug_name")))
         .withColumn("verdict", verdict)
     )
 
@@ -128,7 +133,7 @@ def typed_claims(checked: DataFrame, strict: bool = False) -> DataFrame:
     parsed = ~F.expr(UNPARSABLE)
     data = _require(data, parsed, "malformed line") if strict else data.where(parsed)
     values = [
-        (parse(F.trim(f"fields.{name}")) if parse else F.col(f"fields.{name}")).alias(name)
+        (parse(F.trim(_field(name))) if parse else F.nullif(_field(name), F.lit(""))).alias(name)
         for name, parse in CLAIM_SCHEMA.items()
     ]
     return data.select("file_name", *values)

@@ -7,9 +7,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxweave.functions.fields import csv_options, identifier, once, quoted_fields, signed_integer
+from rxweave.functions.fields import (
+    csv_options,
+    identifier,
+    once,
+    quoted_fields,
+    signed_integer,
+    unquoted,
+)
 from rxweave.functions.herbal import FEATURES, TRANSLATIONS, feature_columns
-from rxweave.functions.names import or_empty
 from rxweave.sources.textfiles import scan_files, unescaped
 
 
@@ -137,17 +143,17 @@ def read_edge_list(files: DataFrame, source: int = 0, target: int = 1) -> DataFr
 
 def read_labelled_edges(files: DataFrame) -> DataFrame:
     """The complete lines, between two different ids, of the edge files among `files`."""
-    names = [field.column for field in EDGE_FIELDS]
-    fields = quoted_fields(F.col("line_text"), EDGE_FILE.separator, names)
+    fields = quoted_fields(F.col("line_text"), EDGE_FILE.separator)
     return (
         _edge_file_lines(files)
-        .withColumn("edge", once(fields))
+        .withColumn("fields", once(fields))
+        .where(f"array_size(fields) = {len(EDGE_FIELDS)}")
         .select(
             "file_path",
-            signed_integer(F.col("edge.source_id")).alias("source_id"),
-            signed_integer(F.col("edge.target_id")).alias("target_id"),
-            or_empty("edge.source_label").alias("source_label"),
-            or_empty("edge.target_label").alias("target_label"),
+            signed_integer(unquoted("fields", 0)).alias("source_id"),
+            signed_integer(unquoted("fields", 1)).alias("target_id"),
+            unquoted("fields", 2).alias("source_label"),
+            unquoted("fields", 3).alias("target_label"),
         )
         .where("source_id <> target_id")
     )

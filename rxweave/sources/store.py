@@ -52,13 +52,14 @@ class StoredTable:
         self,
         spark: SparkSession,
         path: str,
-        schema: str | StructType,
+        schema: str,
         merge: Merge | None = None,
+        sort_by: str | None = None,
         compact_after: int = 32,
     ):
         self._spark, self._path, self._folder = spark, path, Folder(spark, path)
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._merge, self._compact_after = merge, compact_after
+        self._schema = StructType.fromDDL(schema)
+        self._merge, self._sort_by, self._compact_after = merge, sort_by, compact_after
 
     def _commits(self) -> list[_Commit]:
         markers = (name.partition("-") for name in self._folder.names("commits"))
@@ -72,6 +73,12 @@ class StoredTable:
     def _mark(self, commit: _Commit) -> None:
         self._folder.touch(f"commits/{commit.version:012d}-{commit.change}")
 
+    def _commit(self, rows: DataFrame, change: str) -> None:
+        commit = _Commit(self.version(), change)
+        ordered = rows.sortWithinPartitions(self._sort_by) if self._sort_by else rows
+        ordered.write.mode("overwrite").parquet(f"{self._path}/{commit.folder}")
+        self._mark(commit)
+
     def _merged(self, rows: DataFrame) -> DataFrame:
         return (self._merge(rows) if self._merge else rows).to(self._schema)
 
@@ -88,23 +95,33 @@ class StoredTable:
         dead = self._commits()[: -len(self._live()) or None]
         return [f"{self._path}/{commit.folder}" for commit in dead]
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key columns occur in `matching`."""
-        folders = [f"{self._path}/{commit.folder}" for commit in self._live()]
-        if not folders:
+    def _rows(self, commits: list[_Commit]) -> DataFrame:
+        if not commits:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        rows = self._spark.read.schema(self._schema).parquet(*folders)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(self._schema.names)
-        return self._merged(rows) if len(folders) > 1 else rows
+        folders = [f"{self._path}/{commit.folder}" for commit in commits]
+        return self._spark.read.schema(self._schema).parquet(*folders)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        live = self._live()
+        return self._merged(self._rows(live)) if len(live) > 1 else self._rows(live)
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose `sort_by` value occurs in `wanted`.
+
+        Row groups outside the wanted range are skipped. Where keys grow with time, a lookup thus
+        reads the recent past rather than the whole history.
+        """
+        key = self._sort_by
+        low, high = wanted.agg(F.min(key), F.max(key)).first()
+        nearby = self._rows(self._live()).where(F.col(key).between(low, high))
+        return self._merged(nearby.join(wanted.select(key).distinct(), key, "left_semi"))
 
     def upsert(self, rows: DataFrame, change: str) -> None:
         """Merge `rows` into the table, unless a change of this name is already part of it."""
         if change in self.changes():
             return
-        commit = _Commit(self.version(), change)
-        self._merged(rows).write.mode("overwrite").parquet(f"{self._path}/{commit.folder}")
-        self._mark(commit)
+        self._commit(self._merged(rows), change)
         self._compact_if_due()
 
     def upsert_each(self, rows: DataFrame, changes: Sequence[str]) -> None:
@@ -126,9 +143,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. Readers see the old rows until the new ones are complete."""
-        commit = _Commit(self.version(), "")
-        rows.to(self._schema).write.mode("overwrite").parquet(f"{self._path}/{commit.folder}")
-        self._mark(commit)
+        self._commit(rows.to(self._schema), change="")
 
     def _compact_if_due(self) -> None:
         if self._merge and len(self._live()) > self._compact_after:

@@ -1,10 +1,19 @@
 """The Parquet tables of a dataset folder, and plain result tables."""
 
+import logging
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rxweave.functions.herbal import FEATURES
+from rxweave.sources.filesystem import Folder
+
+log = logging.getLogger(__name__)
+
+# What Spark leaves in a table's folder: part files, partition folders and markers.
+_TABLE_ENTRY = re.compile(r"part-|\w+=|[_.]")
+_LOGGED_ROWS = 50
 
 SCHEMAS = {
     "prescription_lines": (
@@ -50,7 +59,23 @@ def read_stream(
 
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store `frame` at `path` in place of any earlier table, and return the stored table."""
+    """Store `frame` at `path` and return the stored table.
+
+    It takes the place of an earlier table, but a folder that holds anything else is refused.
+    """
+    spark = frame.sparkSession
+    foreign = [name for name in Folder(spark, path).names(".") if not _TABLE_ENTRY.match(name)]
+    if foreign:
+        raise FileExistsError(f"{path} is not a table and will not be replaced: {foreign[0]}")
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    log.info("wrote %s", path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def write_report(frame: DataFrame, output: str) -> DataFrame:
+    """Store a job's figures as the table `<output>/report` and log the first of them."""
+    report = write_table(frame, f"{output}/report")
+    if log.isEnabledFor(logging.INFO):
+        log.info("%s", report.limit(_LOGGED_ROWS).toPandas().to_string(index=False))
+    return report

@@ -6,6 +6,7 @@ one file. Characters that a path cannot hold are percent-escaped in the names th
 
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +45,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return rows.select("file_name", file_position().alias("line_id"), text.alias("line_text"))
 
 
+def _path_in(folder: str, name: Column) -> Column:
+    return F.concat(F.lit(f"{folder.rstrip('/')}/"), name).alias("file_path")
+
+
+def _whole_files(scan: DataFrame, folder: str) -> DataFrame:
+    return scan.select(
+        _path_in(folder, base_name("path")),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        F.col("content").cast("string").alias("file_text"),
+    )
+
+
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The `file_path`, `modified_at` and `file_text` of the files directly in a folder.
 
@@ -51,16 +64,17 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     added from the listing, without a time.
     """
     scan = spark.read.format("binaryFile").load(folder)
-    filled = scan.select(
-        base_name("path").alias("name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.col("content").cast("string").alias("file_text"),
-    )
-    listed = spark.createDataFrame([(uri,) for uri in scan.inputFiles()], "uri STRING")
-    empty = listed.select(unescaped(base_name("uri")).alias("name"), F.lit("").alias("file_text"))
-    files = filled.unionByName(empty.join(filled, "name", "left_anti"), allowMissingColumns=True)
-    path = F.concat(F.lit(f"{folder.rstrip('/')}/"), "name").alias("file_path")
-    return files.select(path, "modified_at", "file_text")
+    filled = _whole_files(scan, folder)
+    uris = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    listed = uris.select(_path_in(folder, unescaped(base_name("uri"))))
+    empty = listed.join(filled, "file_path", "left_anti").withColumn("file_text", F.lit(""))
+    return filled.unionByName(empty, allowMissingColumns=True)
+
+
+def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The non-empty files that arrive in a folder, as a stream with the columns of `read_folder`."""
+    schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+    return _whole_files(spark.readStream.format("binaryFile").schema(schema).load(folder), folder)
 
 
 def write_file_folders(lines: DataFrame, folder: str) -> None:

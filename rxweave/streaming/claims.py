@@ -85,8 +85,8 @@ class MonthlyDrugCounts(StreamJob):
         super().__init__(spark, folder)
         self.late_after_days = late_after_days
         cell = "cohort STRING, visit_month DATE, item STRING"
-        self._all_late = combine(["tid", *self._CELL], late="bool_and(late)")
-        self.seen = self.table("seen", f"{cell}, tid BIGINT, late BOOLEAN", self._all_late)
+        all_late = combine(["tid", *self._CELL], late="bool_and(late)")
+        self.seen = self.table("seen", f"{cell}, tid BIGINT, late BOOLEAN", all_late, sort_by="tid")
         self.counts = self.table(
             "counts",
             f"{cell}, n_prescriptions BIGINT, n_late BIGINT",
@@ -102,9 +102,9 @@ class MonthlyDrugCounts(StreamJob):
             "explode(array(item, NULL)) AS item",
             f"datediff(date(received_at), visit_date) > {self.late_after_days} AS late",
         )
-        before = self.seen.read(matching=lines.select("tid").distinct())
+        before = self.seen.lookup(lines).selectExpr("*", "late AS was_late")
         changes = materialize(
-            arrived.unionByName(before.selectExpr("*", "late AS was_late"), allowMissingColumns=True)
+            arrived.unionByName(before, allowMissingColumns=True)
             .groupBy("tid", *self._CELL)
             .agg(F.expr("bool_and(late) AS late"), F.expr("bool_and(was_late) AS was_late"))
             .where("late IS DISTINCT FROM was_late")

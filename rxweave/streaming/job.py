@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rxweave.runtime import scratch_scope
 from rxweave.sources.store import Merge, StoredTable
 
 
@@ -19,8 +20,10 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
-    def table(self, name: str, schema: str, merge: Merge | None = None) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, merge)
+    def table(
+        self, name: str, schema: str, merge: Merge | None = None, sort_by: str | None = None
+    ) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, merge, sort_by)
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -32,10 +35,15 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job; `trigger` is passed to `DataStreamWriter.trigger`."""
+
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                self.process(batch, batch_id)
+
         writer = stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.foreachBatch(self.process).start()
+        return writer.foreachBatch(on_batch).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process what has arrived, stop, and return the result."""

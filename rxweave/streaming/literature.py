@@ -25,6 +25,7 @@ class LiteratureHits(StreamJob):
             """doc_id BIGINT, fetched_at TIMESTAMP_NTZ, doc_text STRING,
             hits ARRAY<STRUCT<cohort: STRING, drug: STRING, keyword: STRING>>""",
             self._newest,
+            sort_by="doc_id",
         )
         self.evidence = self.table(
             "evidence",
@@ -33,7 +34,7 @@ class LiteratureHits(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.articles.read(matching=batch.select("doc_id").distinct()).selectExpr(
+        stored = self.articles.lookup(batch).selectExpr(
             "doc_id", "struct(fetched_at, doc_text) AS held", "hits AS withdrawn"
         )
         newer = materialize(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rxweave.functions.measures import reaches
 from rxweave.operators.baskets import make_baskets, transactions
 from rxweave.operators.rules import DEFAULT_THRESHOLDS, Thresholds, filter_rules
-from rxweave.runtime import materialize
+from rxweave.runtime import materialize, run_together
 from rxweave.sources.store import combine
 from rxweave.streaming.job import StreamJob, batch_name
 
@@ -30,6 +30,7 @@ class CohortRules(StreamJob):
             "baskets",
             "tid BIGINT, cohort STRING, items ARRAY<STRING>",
             combine(_BASKET, items="flatten(collect_list(items))"),
+            sort_by="tid",
         )
         # The row with a null item counts the cohort's baskets.
         self.item_counts = self.table(
@@ -66,8 +67,11 @@ class CohortRules(StreamJob):
         self.tracked.upsert(frequent.withColumn("since", F.lit(batch_id)), change)
         self.pair_counts.upsert(self._new_pairs(grown, batch_id), change)
         # The baskets come last: until they are committed, a repeated batch finds the same growth.
-        self.baskets.upsert(grown.withColumnRenamed("added", "items"), change)
-        self.rules.replace(self._rules(frequent))
+        run_together(
+            self.spark,
+            lambda: self.baskets.upsert(grown.withColumnRenamed("added", "items"), change),
+            lambda: self.rules.replace(self._rules(frequent)),
+        )
 
     def current(self) -> DataFrame:
         return self.rules.read()
@@ -75,7 +79,7 @@ class CohortRules(StreamJob):
     def _grown_baskets(self, batch: DataFrame) -> DataFrame:
         """The baskets that the batch adds to, with the items they `held` and those `added`."""
         lines = transactions(batch, ["cohort"])
-        stored = self.baskets.read(matching=lines.select("tid").distinct())
+        stored = self.baskets.lookup(lines)
         return (
             make_baskets(lines, ["cohort"])
             .join(stored.withColumnRenamed("items", "held"), _BASKET, "left")

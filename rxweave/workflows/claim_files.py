@@ -20,7 +20,7 @@ from rxweave.sources.claims import (
 )
 from rxweave.sources.results import RULE_FILE, flat_rules
 from rxweave.sources.store import cached_tables
-from rxweave.sources.tables import write_table
+from rxweave.sources.tables import write_report, write_table
 from rxweave.sources.textfiles import read_lines
 from rxweave.workflows.outputs import single_runs, store_as, write_run_files, write_tables
 
@@ -59,7 +59,7 @@ def analyze_claim_files(
     baskets = analysis.runs.selectExpr("file_name", "num_transactions AS n_baskets")
     counted = runs.join(baskets, BY_FILE, "left").fillna(0, ["n_baskets"])
     report = network_summary(counted, analysis.nodes, analysis.rules, analysis.keys)
-    return write_table(report.drop("iteration", "collection"), f"{output}/report")
+    return write_report(report.drop("iteration", "collection"), output)
 
 
 def mine_rule_files(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxweave.operators.baskets import USABLE, clean_item_names
-from rxweave.operators.groups import MAX_GROUPS, latest_per_key
+from rxweave.operators.groups import latest_per_key
 from rxweave.runtime import few_values, materialize, run_together
 from rxweave.sources.store import StoredTable, keep_latest
 from rxweave.sources.tables import SCHEMAS
@@ -35,10 +35,10 @@ class ClaimStore:
         delivered = clean_item_names(lines).withColumns(
             {"quarter": quarter, "usable": F.expr(USABLE)}
         )
-        checksum = f"sum(CAST(xxhash64({', '.join(lines.columns)}) AS DECIMAL(20, 0)))"
+        checksum = f"hex(bit_xor(xxhash64({', '.join(lines.columns)})))"
         deliveries = materialize(
             delivered.groupBy("quarter", "usable").agg(
-                F.expr(f"concat_ws('-', quarter, count(*), hex(xxhash64({checksum}))) AS change")
+                F.expr(f"concat_ws('-', quarter, count(*), {checksum}) AS change")
             )
         )
         delivered = delivered.join(deliveries, ["quarter", "usable"])
@@ -49,7 +49,7 @@ class ClaimStore:
         rejected = delivered.where("NOT usable").select(*lines.columns, "change")
 
         def changes(condition: str) -> list[str]:
-            return few_values(deliveries.where(condition), "change", MAX_GROUPS)
+            return few_values(deliveries.where(condition), "change")
 
         run_together(
             spark,

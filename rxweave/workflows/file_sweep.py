@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from rxweave.operators.analysis import analyze
 from rxweave.operators.baskets import make_baskets
 from rxweave.operators.enrich import Metadata
-from rxweave.operators.groups import MAX_GROUPS
 from rxweave.operators.network import network_summary
 from rxweave.operators.sweep import study_runs
 from rxweave.runtime import few_values, materialize, run_together
@@ -65,7 +64,7 @@ def sweep_claim_files(
         number = states.version()
         states.upsert(outcome.withColumn("attempt", F.lit(number)), f"attempt-{number}")
 
-    files = few_values(pending, "file_name", MAX_GROUPS)
+    files = few_values(pending, "file_name")
     for start in range(0, len(files), files_per_commit):
         attempt(files[start : start + files_per_commit])
     return catalog.select("cohort", "iteration", *_RUN).join(states.read(), _RUN)

@@ -47,8 +47,8 @@ def collect_network_results(
         lambda: materialize(parse_documents(list_results(files, folder))),
         lambda: literature.stored_mechanisms(f"{output}/evidence", refresh_evidence),
     )
-    paths = documents.where("readable").select("file_path")
-    numbered = documents.join(materialize(number_rows(paths, "file_path", "iteration")), "file_path")
+    runs = number_rows(documents.where("readable").select("file_path"), ["file_path"], "iteration")
+    numbered = documents.join(materialize(runs), "file_path")
     with_cohort = numbered.withColumn("cohort", cohort_of("collection"))
     return write_tables(
         output,

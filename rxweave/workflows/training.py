@@ -11,7 +11,7 @@ from rxweave.learning.properties import known_qi, predict_qi
 from rxweave.learning.themes import learn_themes
 from rxweave.operators.groups import top_per_group
 from rxweave.runtime import cached, materialize, run_together
-from rxweave.sources.tables import write_table
+from rxweave.sources.tables import write_report, write_table
 
 LEADING_DRUGS = 5
 
@@ -27,17 +27,18 @@ def train_classifier(baskets: DataFrame, output: str) -> DataFrame:
             lambda: model.write().overwrite().save(f"{output}/model"),
         )
     report = success_rates(scored.where("is_test"), ["cohort"], accuracy="predicted_cohort = cohort")
-    write_table(report, f"{output}/report")
+    write_report(report, output)
     return scored
 
 
 def train_completion(baskets: DataFrame, output: str) -> DataFrame:
     """Fit the completion model and test it, against the commonest drugs, on held-out baskets."""
-    model = CompletionModel.fit(baskets.where(~is_held_out("tid"))).save(f"{output}/model")
-    completed = model.complete(hide_one_item(baskets))
-    tested = materialize(completed.selectExpr("*", "array_contains(suggestions, hidden) AS hit"))
+    with cached(baskets):
+        model = CompletionModel.fit(baskets.where(~is_held_out("tid"))).save(f"{output}/model")
+        completed = model.complete(hide_one_item(baskets))
+        tested = materialize(completed.selectExpr("*", "array_contains(suggestions, hidden) hit"))
     report = success_rates(tested, hit_rate="hit", baseline_rate="array_contains(baseline, hidden)")
-    write_table(report, f"{output}/report")
+    write_report(report, output)
     return tested
 
 
@@ -72,5 +73,5 @@ def impute_qi(baskets: DataFrame, features: DataFrame, output: str) -> DataFrame
     predicted = predict_qi(baskets, labelled.where("NOT is_test"))
     drugs = materialize(predicted.join(labelled, "item", "left").fillna(False, ["is_test"]))
     report = success_rates(drugs.where("is_test"), accuracy="predicted_qi = qi")
-    write_table(report, f"{output}/report")
+    write_report(report, output)
     return drugs
