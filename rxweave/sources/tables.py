@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rxweave.functions.herbal import FEATURES
+from rxweave.runtime import materialize
 from rxweave.sources.filesystem import Folder
 
 log = logging.getLogger(__name__)
@@ -61,12 +62,15 @@ def read_stream(
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store `frame` at `path` and return the stored table.
 
-    It takes the place of an earlier table, but a folder that holds anything else is refused.
+    It takes the place of an earlier table, though only once it has been computed in full. A folder
+    that holds anything but a table is refused.
     """
     spark = frame.sparkSession
-    foreign = [name for name in Folder(spark, path).names(".") if not _TABLE_ENTRY.match(name)]
-    if foreign:
-        raise FileExistsError(f"{path} is not a table and will not be replaced: {foreign[0]}")
+    earlier = Folder(spark, path).names(".")
+    if not all(map(_TABLE_ENTRY.match, earlier)):
+        raise FileExistsError(f"{path} is not a table and will not be replaced")
+    if earlier:
+        frame = materialize(frame)
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     log.info("wrote %s", path)

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rxweave.operators.baskets import USABLE, clean_item_names
 from rxweave.operators.groups import latest_per_key
 from rxweave.runtime import few_values, materialize, run_together
-from rxweave.sources.store import StoredTable, keep_latest
+from rxweave.sources.store import StoredTable, combine, keep_latest
 from rxweave.sources.tables import SCHEMAS
 
 _KEY = ["prescription_id", "cohort", "drug"]
@@ -16,13 +17,17 @@ _SCHEMA = """cohort STRING, prescription_id BIGINT, drug STRING, received_at TIM
 
 
 class ClaimStore:
-    """`current` has the latest line per prescription and drug; `quarantine` the unusable lines."""
+    """`current` has the latest line per prescription and drug, `quarantine` each unusable line."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.current = StoredTable(
             spark, f"{folder}/current", _SCHEMA, keep_latest(_KEY, _PRECEDENCE)
         )
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine", SCHEMAS["prescription_lines"])
+        line = SCHEMAS["prescription_lines"]
+        once_each = combine(StructType.fromDDL(line).names, n_lines="max(n_lines)")
+        self.quarantine = StoredTable(
+            spark, f"{folder}/quarantine", f"{line}, n_lines BIGINT", once_each
+        )
 
     def merge(self, lines: DataFrame) -> None:
         """Upsert each delivery, the lines received in one calendar quarter, as its own change.
@@ -46,7 +51,11 @@ class ClaimStore:
         winners = latest_per_key(
             accepted.select(*_KEY, *_PRECEDENCE, "change"), [*_KEY, "change"], _PRECEDENCE
         )
-        rejected = delivered.where("NOT usable").select(*lines.columns, "change")
+        rejected = (
+            delivered.where("NOT usable")
+            .groupBy(*lines.columns, "change")
+            .agg(F.expr("count(*) AS n_lines"))
+        )
 
         def changes(condition: str) -> list[str]:
             return few_values(deliveries.where(condition), "change")
