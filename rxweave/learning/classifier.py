@@ -11,7 +11,7 @@ from rxweave.runtime import cached
 
 
 def fit_classifier(baskets: DataFrame) -> PipelineModel:
-    """A multinomial naive Bayes model of `cohort` given `items`. It scores baskets of no cohort too."""
+    """A multinomial naive Bayes model of `cohort`. Scoring needs only the `items` column."""
     with cached(baskets):
         cohorts = StringIndexer(inputCol="cohort", outputCol="label", stringOrderType="alphabetAsc")
         labels = cohorts.fit(baskets)
@@ -20,7 +20,9 @@ def fit_classifier(baskets: DataFrame) -> PipelineModel:
         stages = [
             CountVectorizer(inputCol="items", outputCol="features"),
             NaiveBayes(probabilityCol="chances"),
-            IndexToString(inputCol="prediction", outputCol="predicted_cohort", labels=labels.labels),
+            IndexToString(
+                inputCol="prediction", outputCol="predicted_cohort", labels=labels.labels
+            ),
         ]
         return Pipeline(stages=stages).fit(labels.transform(baskets))
 

@@ -85,7 +85,8 @@ def _assign(baskets: DataFrame, centres: DataFrame, by: Sequence[str], k: int) -
         .agg(*(F.expr(f"sum(weight{c}) AS dot{c}") for c in range(k)))
         .join(norms, list(by))
         .selectExpr("tid", *by, "items", f"{scores} AS scores")
-        .selectExpr("* EXCEPT (scores)", "int(array_position(scores, array_min(scores)) - 1) cluster_no")
+        .withColumn("cluster_no", F.expr("int(array_position(scores, array_min(scores)) - 1)"))
+        .drop("scores")
     )
 
 

@@ -46,7 +46,9 @@ class CompletionModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "CompletionModel":
-        return cls(*(spark.read.parquet(f"{folder}/{name}") for name in ("companions", "commonest")))
+        return cls(
+            spark.read.parquet(f"{folder}/companions"), spark.read.parquet(f"{folder}/commonest")
+        )
 
     def complete(self, baskets: DataFrame, count: int = 5) -> DataFrame:
         """Add `suggestions`, best first, and as a `baseline` the commonest drugs not yet held."""

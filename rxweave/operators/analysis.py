@@ -32,7 +32,11 @@ class Analysis:
 
     @property
     def summary(self) -> DataFrame:
-        return network_summary(self.runs, self.nodes, self.rules, self.keys)
+        return self.describe(self.runs)
+
+    def describe(self, runs: DataFrame) -> DataFrame:
+        """Add the figures of `network_summary` to any table with one row per run."""
+        return network_summary(runs, self.nodes, self.rules, self.keys)
 
 
 def analyze(

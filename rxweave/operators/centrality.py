@@ -47,7 +47,7 @@ def page_rank(
         in_degree = np.bincount(target, minlength=n)
         return {"id": ids, "score": score, "in_degree": in_degree, "out_degree": out_degree}
 
-    distinct = edges.where("source_id <> target_id").select(*by, "source_id", "target_id").distinct()
+    distinct = ordered_ends(edges).select(*by, "source_id", "target_id").distinct()
     small, large = split_by_size(distinct, by, task_edges)
     schema = "id BIGINT, score DOUBLE, in_degree BIGINT, out_degree BIGINT"
     ranks = per_group(small, by, rank_graph, schema)

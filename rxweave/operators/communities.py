@@ -220,6 +220,8 @@ def partition_agreement(nodes: DataFrame, first: str, second: str, by: Sequence[
         nodes.groupingSets([[*by, *columns] for columns in levels.values()], *by, first, second)
         .agg(F.grouping_id().alias("level"), F.expr("count(*) / 2 * (count(*) - 1) AS pairs"))
         .groupBy(*by)
-        .agg(*(F.expr(f"sum(IF(level = {i}, pairs, 0)) AS {name}") for i, name in enumerate(levels)))
+        .pivot("level", list(range(len(levels))))
+        .sum("pairs")
+        .toDF(*by, *levels)
         .selectExpr(*by, f"IF(in_all = 0, 1D, nvl({index}, 1D)) AS adjusted_rand")
     )

@@ -38,7 +38,9 @@ def _measure(
     cells: DataFrame, pairs: DataFrame, baskets: DataFrame, by: Sequence[str]
 ) -> DataFrame:
     """Fill in the counts and measures of `cells`: the `pairs` in each group, with its total."""
-    together = occurrences(baskets, pairs).groupBy(*by, "lhs", "rhs").agg(F.expr("count(*) num_both"))
+    together = (
+        occurrences(baskets, pairs).groupBy(*by, "lhs", "rhs").agg(F.expr("count(*) AS num_both"))
+    )
     alone = item_counts(baskets, by)
     counted = (
         cells.join(together, [*by, "lhs", "rhs"], "left")

@@ -79,7 +79,8 @@ def overlapping_items(
             sampled.selectExpr(*by, "held", "posexplode(held) AS (position, common)")
             .selectExpr(*by, "common.*", f"inline({partners}) AS (rare_freq, rare_item)")
             .groupBy(*by, "item", "freq", "rare_item", "rare_freq")
-            .agg(F.expr(f"least(count(*) * greatest(freq / {sample_size}, 1), rare_freq) AS shared"))
+            .agg(F.expr(f"count(*) * greatest(freq / {sample_size}, 1) AS scaled"))
+            .withColumn("shared", F.least("scaled", "rare_freq"))
             .selectExpr(
                 *by,
                 "least(item, rare_item) AS item_a",

@@ -123,7 +123,8 @@ def _count_candidates(chunked: DataFrame, candidates: DataFrame, by: Sequence[st
     keys = [*by, "chunk"]
     schema = keyed_schema(chunked, by, f"items {dict(chunked.dtypes)['items']}, freq BIGINT")
     partial = task_groups(chunked, keys).cogroup(task_groups(candidates, keys))
-    return partial.applyInArrow(count, schema).groupBy(*by, "items").agg(F.expr("sum(freq) AS freq"))
+    counts = partial.applyInArrow(count, schema)
+    return counts.groupBy(*by, "items").agg(F.expr("sum(freq) AS freq"))
 
 
 def top_itemsets(

@@ -83,7 +83,8 @@ def node_influence(spark: SparkSession, folder: str) -> DataFrame:
 
 NODE_INFLUENCE_SQL = """WITH RECURSIVE
 edges AS (
-    SELECT DISTINCT network_id, source_id, target_id FROM network_edges WHERE source_id <> target_id),
+    SELECT DISTINCT network_id, source_id, target_id
+    FROM network_edges WHERE source_id <> target_id),
 nodes AS (
     SELECT network_id, node_id, count(*) FILTER (node_id = target_id) AS in_degree,
            count(*) FILTER (node_id = source_id) AS out_degree,
@@ -94,7 +95,7 @@ steps AS (
     UNION ALL
     SELECT network_id, node_id, in_degree, out_degree, n,
            0.15 / n + 0.85 * (coalesce(inflow, 0)
-               + sum(CASE WHEN out_degree = 0 THEN score ELSE 0 END) OVER (PARTITION BY network_id) / n),
+               + sum(score * (out_degree = 0)::INT) OVER (PARTITION BY network_id) / n),
            step + 1
     FROM steps LEFT JOIN (
         SELECT e.network_id, target_id AS node_id, sum(score / out_degree) AS inflow

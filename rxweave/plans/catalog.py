@@ -68,7 +68,7 @@ FROM held LEFT JOIN known_features USING (item) GROUP BY ALL"""
 
 
 def run_catalog(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Each study's numbered and named runs; the threshold values left out are stored as a report."""
+    """Each study's numbered and named runs; the threshold values left out go to a report."""
     output = output or scratch_folder(spark, "catalog")
     studies = Dataset(spark, folder).table("studies")
     write_report(dropped_thresholds(studies), output)

@@ -19,7 +19,8 @@ def validate_claim_files(spark: SparkSession, folder: str, output: str | None =
 VALIDATE_CLAIM_FILES_SQL = f"""WITH {CLAIM_VERDICTS},
 judged AS (
     SELECT file_name, line_id,
-           CASE WHEN verdict = 'ok' AND line_id > min(line_id) OVER (PARTITION BY file_name, line_text)
+           CASE WHEN verdict = 'ok'
+                 AND line_id > min(line_id) OVER (PARTITION BY file_name, line_text)
                 THEN 'repeat' ELSE verdict END AS verdict
     FROM verdicts)
 SELECT file_name, verdict, count(*) AS n_lines, min(line_id) AS first_line_id

@@ -56,11 +56,9 @@ def closed_itemsets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CLOSED_ITEMSETS_SQL = f"""WITH RECURSIVE {itemsets_sql(0.005)}
-SELECT s.grp AS cohort, s.drugs, s.freq, count(t.freq) = 0 AS is_maximal
-FROM itemsets s
-LEFT JOIN itemsets t
-    ON t.grp = s.grp AND len(t.drugs) > len(s.drugs) AND list_has_all(t.drugs, s.drugs)
-GROUP BY ALL HAVING max(t.freq) IS DISTINCT FROM s.freq"""
+SELECT s.grp AS cohort, drugs, freq, count(f) = 0 AS is_maximal
+FROM itemsets s LEFT JOIN splits t ON t.grp = s.grp AND rest = drugs
+GROUP BY ALL HAVING max(f) IS DISTINCT FROM freq"""
 
 
 def one_to_many_rules(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -110,7 +108,8 @@ twos AS (
     SELECT grp, tid, [a.item, b.item] AS drugs
     FROM held a JOIN held b USING (grp, tid) WHERE a.item < b.item),
 threes AS (
-    SELECT grp, tid, list_append(drugs, item) FROM twos JOIN held USING (grp, tid) WHERE item > drugs[2]),
+    SELECT grp, tid, list_append(drugs, item)
+    FROM twos JOIN held USING (grp, tid) WHERE item > drugs[2]),
 counted AS (SELECT grp, drugs, count(*) AS freq FROM (FROM twos UNION ALL FROM threes) GROUP BY ALL)
 SELECT grp AS cohort, len(drugs)::INT AS n_drugs,
        row_number() OVER (PARTITION BY grp, n_drugs ORDER BY freq DESC, drugs)::INT AS place,

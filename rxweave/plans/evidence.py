@@ -18,7 +18,8 @@ from rxweave.runtime import scratch_folder
 _EVERY_DRUG = """
 every_drug AS (
     SELECT cohort, item, coalesce(mechanisms, []) AS mechanisms, coalesce(n_docs, 0) AS n_docs
-    FROM (SELECT DISTINCT cohort, item FROM mechanism_keywords, known_names WHERE cohort IS NOT NULL)
+    FROM (SELECT DISTINCT cohort, item
+          FROM mechanism_keywords, known_names WHERE cohort IS NOT NULL)
     LEFT JOIN supported USING (cohort, item))"""
 
 
@@ -43,7 +44,7 @@ SELECT cohort, item AS drug, keyword, count(DISTINCT doc_id) AS n_docs FROM hits
 
 
 def drug_mechanisms(spark: SparkSession, folder: str) -> DataFrame:
-    """For every translated drug and cohort, the supported mechanisms and the articles behind them."""
+    """For every translated drug and cohort, its mechanisms and the articles behind them."""
     data = Dataset(spark, folder)
     links = data.literature().links()
     supported = links.groupBy("cohort", "item").agg(
@@ -108,7 +109,8 @@ sections(place, title, skipped, labels) AS (
            (3, '經絡', 10, '肝,心,脾,肺,腎,膽,小腸,大腸,胃,膀胱,心包,三焦'), (4, '作用', NULL, NULL)),
 filled AS (
     SELECT *, CASE WHEN labels IS NULL THEN mechanisms ELSE
-        [label FOR label, i IN string_split(labels, ',') IF features[skipped + i] > 0] END AS entries
+        [label FOR label, i IN string_split(labels, ',') IF features[skipped + i] > 0]
+        END AS entries
     FROM (FROM every_drug LEFT JOIN known_features USING (item)), sections)
 SELECT cohort, item AS drug, concat(' ',
     string_agg(' ' || title || '(' || array_to_string(entries, ',') || ')', '' ORDER BY place)

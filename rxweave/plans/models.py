@@ -20,7 +20,7 @@ def cohort_classifier(spark: SparkSession, folder: str, output: str | None = Non
 
 
 def basket_completion(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Five proposals for a drug hidden from each held-out prescription, and whether one is right."""
+    """Five proposals for a drug hidden from each held-out prescription, and whether one hits."""
     output = output or scratch_folder(spark, "completion")
     baskets = Dataset(spark, folder).baskets()
     return training.train_completion(baskets, output).selectExpr(

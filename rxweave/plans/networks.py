@@ -100,7 +100,9 @@ def analyze_cohorts(spark: SparkSession, folder: str, output: str | None = None)
     ).agg(F.expr("max(num_both) AS freq"), F.expr("max(lift) AS lift"), F.expr("count(*) n_rules"))
     placed = pairs
     for end in ("a", "b"):
-        nodes = analysis.nodes.selectExpr("cohort", f"label drug_{end}", f"community community_{end}")
+        nodes = analysis.nodes.selectExpr(
+            "cohort", f"label AS drug_{end}", f"community AS community_{end}"
+        )
         placed = placed.join(nodes, ["cohort", f"drug_{end}"])
     return placed.select(*pairs.columns, "community_a", "community_b")
 
@@ -148,7 +150,7 @@ def export_network_documents(
     data = Dataset(spark, folder)
     runs = cohorts.export_network_documents(data.baskets(), output, data.metadata(), STRONG)
     documents = parse_documents(read_folder(spark, output), ["id", "label"], ["freq"])
-    by_label = "sort_array(transform(nodes.data, node -> (node.nodeLabel label, bigint(node.id) id)))"
+    by_label = "sort_array(transform(nodes.data, n -> (n.nodeLabel AS label, bigint(n.id) AS id)))"
     return (
         documents.join(runs.select("cohort", "collection"), "collection")
         .withColumn("listed", F.expr(by_label))
@@ -188,7 +190,8 @@ def publish_styled_networks(
 PUBLISH_STYLED_NETWORKS_SQL = f"""WITH RECURSIVE {COHORT_COUNTS}, {STUDY_RUNS},
 runs AS (SELECT *, concat_ws('.', cohort, iteration, run_tag) AS stem FROM study_runs),
 rules AS (
-    SELECT stem AS grp, lhs, rhs, lift, 100 * least(l, r) / n AS low, 100 * greatest(l, r) / n AS high
+    SELECT stem AS grp, lhs, rhs, lift,
+           100 * least(l, r) / n AS low, 100 * greatest(l, r) / n AS high
     FROM runs JOIN pairs ON pairs.grp = cohort
     WHERE 100 * f >= exact_s * n AND 100 * f > exact_c * l AND n * f > l * r),
 links AS (SELECT DISTINCT grp, least(lhs, rhs) AS a, greatest(lhs, rhs) AS b FROM rules),

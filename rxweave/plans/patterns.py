@@ -119,10 +119,12 @@ def clinic_communities(spark: SparkSession, folder: str) -> DataFrame:
     """The communities of each clinic's own rule network, with every drug's degree."""
     by = ["clinic_id"]
     rules = mine_rules(Dataset(spark, folder).baskets("clinic_id"), PER_CLINIC, by)
-    nodes = network.clustered_nodes(rules, by).join(degrees(simple_links(rules, by), by), [*by, "id"])
+    neighbours = degrees(simple_links(rules, by), by)
+    nodes = network.clustered_nodes(rules, by).join(neighbours, [*by, "id"])
     return nodes.selectExpr("clinic_id", "label AS drug", "community", "degree")
 
 
 CLINIC_COMMUNITIES_SQL = f"""WITH RECURSIVE
 {CLINIC_COUNTS}, {rules_sql(0.01, 0.4, min_count=5)}, {COMMUNITIES}
-SELECT grp AS clinic_id, node AS drug, community, count(*) AS degree FROM placed_arcs GROUP BY ALL"""
+SELECT grp AS clinic_id, node AS drug, community, count(*) AS degree
+FROM placed_arcs GROUP BY ALL"""

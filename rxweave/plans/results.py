@@ -34,7 +34,8 @@ def list_network_files(spark: SparkSession, folder: str) -> DataFrame:
 LIST_NETWORK_FILES_SQL = f"""WITH {DOCUMENTS},
 tagged AS (
     SELECT file_path, file_path[10:] AS file_name,
-           regexp_extract(file_name[:-6], '^(.+)S([0-9]{{4}})p_C([0-9]{{2}})p$', ['a', 's', 'c']) AS tag
+           regexp_extract(
+               file_name[:-6], '^(.+)S([0-9]{{4}})p_C([0-9]{{2}})p$', ['a', 's', 'c']) AS tag
     FROM listed)
 SELECT file_path, file_name, nullif(tag.a, '') AS collection,
        try_cast(tag.s AS DOUBLE) / 100 AS support_pct, try_cast(tag.c AS DOUBLE) AS confidence_pct
@@ -66,7 +67,8 @@ def read_network_edges(spark: SparkSession, folder: str, output: str | None = No
     """The edges of all readable documents as a typed table; unreadable ones are quarantined."""
     output = output or scratch_folder(spark, "documents")
     files = Dataset(spark, folder).result_files()
-    return document_edges(result_files.load_documents(files, RESULT_FOLDER, output, node_columns=[]))
+    documents = result_files.load_documents(files, RESULT_FOLDER, output, node_columns=[])
+    return document_edges(documents)
 
 
 READ_NETWORK_EDGES_SQL = f"""WITH {DOCUMENTS}
@@ -107,8 +109,10 @@ split AS (
 edges AS (
     SELECT *, try_cast(fields[1] AS BIGINT) AS source, try_cast(fields[2] AS BIGINT) AS target
     FROM split
-    WHERE regexp_full_match(fields[1] || ' ' || fields[2], '-?[0-9]+ -?[0-9]+') AND source <> target),
-links AS (SELECT DISTINCT grp, least(source, target) AS a, greatest(source, target) AS b FROM edges),
+    WHERE regexp_full_match(fields[1] || ' ' || fields[2], '-?[0-9]+ -?[0-9]+')
+      AND source <> target),
+links AS (
+    SELECT DISTINCT grp, least(source, target) AS a, greatest(source, target) AS b FROM edges),
 {COMMUNITIES},
 labels AS (
     SELECT grp, node, min(name) AS label
@@ -139,7 +143,7 @@ JOIN numbered USING (file_path) LEFT JOIN supported USING (cohort, item)"""
 
 
 def stage_newer_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Merge the result folder, then all other folders, into one store of the newest file per name."""
+    """Merge the result folder, then all others, into one store of the newest file per name."""
     output = output or scratch_folder(spark, "files")
     files = Dataset(spark, folder).table("result_files")
     store = result_files.FileStore(spark, output)
@@ -242,7 +246,8 @@ def node_styles(spark: SparkSession, folder: str) -> DataFrame:
 
 NODE_STYLES_SQL = f"""WITH {DOCUMENTS},
 scaled AS (
-    SELECT *, (p - min(p) OVER file) / coalesce(nullif(max(p) OVER file - min(p) OVER file, 0), 1) AS t
+    SELECT *, (p - min(p) OVER file)
+                  / coalesce(nullif(max(p) OVER file - min(p) OVER file, 0), 1) AS t
     FROM (SELECT *, (data ->> 'nodeSupportPercent')::DOUBLE AS p FROM node_entries)
     WINDOW file AS (PARTITION BY file_path))
 SELECT file_path, node_pos, 40 + 40 * t AS node_size, 12 + 8 * t AS font_size,

@@ -186,7 +186,7 @@ LEFT JOIN singles b ON b.grp = c.grp AND b.item = c.rhs"""
 
 
 def yearly_rule_trends(spark: SparkSession, folder: str) -> DataFrame:
-    """Each strong rule's support and confidence by the year of a prescription's first visit date."""
+    """Each strong rule's support and confidence by the year of a prescription's earliest date."""
     baskets = Dataset(spark, folder).baskets(visit_year=F.expr("year(min(visit_date))"))
     return rules_by_slice(baskets, STRONG, COHORT, "visit_year").selectExpr(
         "cohort",

@@ -43,7 +43,8 @@ held AS (SELECT DISTINCT * FROM kept), {COUNTS}"""
 
 CLAIM_VERDICTS = """
 claim_fields AS (
-    SELECT *, CASE WHEN regexp_full_match(line_text || ',', '(?:(?:"(?:[^"]|"")*"|[^",]*),){7}') THEN
+    SELECT *, CASE
+        WHEN regexp_full_match(line_text || ',', '(?:(?:"(?:[^"]|"")*"|[^",]*),){7}') THEN
         [CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END
          FOR field IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1)]
         END AS fields
@@ -61,7 +62,8 @@ verdicts AS (
 
 USUAL_RUNS = """
 runs AS (
-    SELECT i::INT AS iteration, [0.005, 0.0075, 0.01][i // 3 + 1] AS s, [0.2, 0.3, 0.4][i % 3 + 1] AS c
+    SELECT i::INT AS iteration,
+           [0.005, 0.0075, 0.01][i // 3 + 1] AS s, [0.2, 0.3, 0.4][i % 3 + 1] AS c
     FROM range(9) t(i))"""
 
 STUDY_RUNS = """
@@ -76,10 +78,11 @@ study_runs AS (
 
 
 def rules_sql(support: float, confidence: float, min_count: int = 1) -> str:
-    """The `rules` among `pairs`, the `ranked` frequent items, and the rules' `nodes` and `links`."""
+    """The `rules` among `pairs`, their `nodes` and `links`, and the `ranked` frequent items."""
     return f"""
 rules AS (
-    FROM pairs WHERE f >= {support} * n AND f >= {min_count} AND f > {confidence} * l AND n * f > l * r),
+    FROM pairs
+    WHERE f >= {support} * n AND f >= {min_count} AND f > {confidence} * l AND n * f > l * r),
 ranked AS (
     SELECT *, 100 * freq / n AS support_pct, rank() OVER (PARTITION BY grp ORDER BY item) - 1 AS id
     FROM singles WHERE freq >= {support} * n),
@@ -163,7 +166,8 @@ def mentions_sql(articles: str = "abstracts") -> str:
     return f"""{DRUG_NAMES},
 texts AS (SELECT doc_id, pub_year, ' ' || {phrase_sql("doc_text")} || ' ' AS words FROM {articles}),
 aliases AS (
-    SELECT item, {phrase_sql("name")} AS phrase FROM known_names, unnest([latin, pinyin, kampo]) t(name)),
+    SELECT item, {phrase_sql("name")} AS phrase
+    FROM known_names, unnest([latin, pinyin, kampo]) t(name)),
 named AS (
     SELECT DISTINCT texts.*, item
     FROM texts JOIN aliases ON phrase <> '' AND contains(words, ' ' || phrase || ' '))"""

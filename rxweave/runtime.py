@@ -25,6 +25,8 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
         "spark.sql.session.timeZone": "UTC",
         # Recording the Python call site of every expression costs milliseconds per column.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Streams and graph iterations repeat more generated classes than the default 100.
+        "spark.sql.codegen.cache.maxEntries": "1000",
     }
     builder = SparkSession.builder.appName("rxweave").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

@@ -18,7 +18,7 @@ def _read_fields(spark: SparkSession, path: str, names: Sequence[str], **options
 def read_item_features(
     spark: SparkSession, path: str, features: Sequence[str] = FEATURES
 ) -> DataFrame:
-    """The lines of the comma-separated property file, headers included, with a sortable `line_no`."""
+    """The lines of the comma-separated property file, headers too, with a sortable `line_no`."""
     return _read_fields(spark, path, ["drug_name", *features], multiLine="true", **csv_options(","))
 
 

@@ -111,7 +111,7 @@ NODE_FILE = FileFormat(".snanode", "\t", NODE_FIELDS)
 
 
 def flat_rules(rules: DataFrame) -> DataFrame:
-    """Rules as a rule file holds them: each side's size, and a side of several items as one text."""
+    """Rules as a rule file holds them: each side as one text, with its number of items."""
     columns = {}
     for side in ("lhs", "rhs"):
         several = dict(rules.dtypes)[side].startswith("array")

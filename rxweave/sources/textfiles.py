@@ -72,7 +72,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty files that arrive in a folder, as a stream with the columns of `read_folder`."""
+    """The non-empty files that arrive in a folder, as a stream shaped like `read_folder`."""
     schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
     return _whole_files(spark.readStream.format("binaryFile").schema(schema).load(folder), folder)
 

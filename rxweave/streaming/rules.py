@@ -14,7 +14,7 @@ _BASKET = ["tid", "cohort"]
 
 
 class CohortRules(StreamJob):
-    """Maintains basket, item and pair counts by increments and publishes the rules after each batch.
+    """Keeps basket, item and pair counts by increments and publishes the rules after each batch.
 
     Pairs are only counted among tracked items: those that have been frequent at some time. When an
     item first becomes frequent, its pairs are counted once from the stored baskets. Otherwise a
@@ -95,8 +95,8 @@ class CohortRules(StreamJob):
         return items.where(reaches("freq", self.thresholds.pair_support))
 
     def _new_pairs(self, grown: DataFrame, batch_id: int) -> DataFrame:
-        """The uncounted pairs of tracked items: one of the two is new to the basket or to tracking."""
-        tracked = self.tracked.read().selectExpr("cohort", "item", f"since = {batch_id} AS promoted")
+        """The uncounted pairs of tracked items: one is new to the basket or to tracking."""
+        tracked = self.tracked.read().withColumn("promoted", F.col("since") == batch_id)
         affected = grown
         if self.baskets.version() and not tracked.where("promoted").isEmpty():
             promoted = tracked.where("promoted").groupBy("cohort").agg(
@@ -115,7 +115,8 @@ class CohortRules(StreamJob):
             .selectExpr(*_BASKET, "item", "position >= size(held) AS arrived")
             .join(tracked, ["cohort", "item"])
             .groupBy(*_BASKET)
-            .agg(F.expr("sort_array(collect_list(struct(arrived OR promoted AS fresh, item))) slots"))
+            .agg(F.expr("collect_list(struct(arrived OR promoted AS fresh, item)) AS slots"))
+            .withColumn("slots", F.sort_array("slots"))
             .selectExpr("cohort", "slots.item AS items", "posexplode(slots) AS (position, slot)")
             .where("slot.fresh")
             .selectExpr("cohort", "slot.item", "explode(slice(items, 1, position)) AS other")

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from rxweave.operators.analysis import analyze
 from rxweave.operators.baskets import item_dictionary, make_baskets
 from rxweave.operators.enrich import Metadata
-from rxweave.operators.network import network_summary
 from rxweave.operators.rules import DEFAULT_THRESHOLDS, Thresholds, mine_rules
 from rxweave.operators.vectors import bit_vectors
 from rxweave.runtime import materialize, run_together
@@ -55,10 +54,13 @@ def analyze_claim_files(
         lambda: analyze(make_baskets(split, BY_FILE), thresholds, BY_FILE, metadata=metadata),
     )
     runs = single_runs(files, F.col("file_name"), thresholds)
-    write_run_files(analysis, runs, output)
     baskets = analysis.runs.selectExpr("file_name", "num_transactions AS n_baskets")
     counted = runs.join(baskets, BY_FILE, "left").fillna(0, ["n_baskets"])
-    report = network_summary(counted, analysis.nodes, analysis.rules, analysis.keys)
+    report, _ = run_together(
+        spark,
+        lambda: materialize(analysis.describe(counted)),
+        lambda: write_run_files(analysis, runs, output),
+    )
     return write_report(report.drop("iteration", "collection"), output)
 
 
@@ -115,7 +117,11 @@ def prepare_basket_cache(
     def build() -> list[DataFrame]:
         checked = materialize(
             check_claim_lines(read_lines(spark, input_path)).selectExpr(
-                "file_name", "tid", "item", "verdict", f"IF({UNPARSABLE}, line_text, NULL) line_text"
+                "file_name",
+                "tid",
+                "item",
+                "verdict",
+                f"IF({UNPARSABLE}, line_text, NULL) AS line_text",
             )
         )
         rejected = checked.where(UNPARSABLE).select("file_name", "line_text", "verdict")

@@ -32,7 +32,7 @@ def analyze_cohorts(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     metadata: Metadata = NO_METADATA,
 ) -> Analysis:
-    """Analyse each group of prescription lines and store `rules`, `nodes`, `edges` and `summary`."""
+    """Analyse each group of prescription lines; store `rules`, `nodes`, `edges` and `summary`."""
     analysis = analyze(make_baskets(transactions(lines, by), by), thresholds, by, metadata=metadata)
     write_tables(
         output,

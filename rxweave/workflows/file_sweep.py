@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from rxweave.operators.analysis import analyze
 from rxweave.operators.baskets import make_baskets
 from rxweave.operators.enrich import Metadata
-from rxweave.operators.network import network_summary
 from rxweave.operators.sweep import study_runs
 from rxweave.runtime import few_values, materialize, run_together
 from rxweave.sources.claims import split_loose_lines
@@ -101,7 +100,7 @@ def _execute(
     feasible = runs.join(present, BY_FILE, "left_semi")
     totals = analysis.runs.selectExpr(*analysis.keys, "num_transactions AS n_baskets")
     counted = feasible.join(totals, analysis.keys, "left").fillna(0, ["n_baskets"])
-    done = network_summary(counted, analysis.nodes, analysis.rules, analysis.keys).selectExpr(
+    done = analysis.describe(counted).selectExpr(
         *_RUN, "'done' AS status", "string(NULL) AS error", *_COUNTS
     )
     missing = _failed(runs.join(present, BY_FILE, "left_anti"), "the input file has no lines")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rxweave.functions.display import node_popup
 from rxweave.operators.analysis import analyze
 from rxweave.operators.enrich import Metadata
-from rxweave.operators.network import network_summary, undirected_edges
+from rxweave.operators.network import undirected_edges
 from rxweave.operators.rules import Thresholds
 from rxweave.operators.styling import style_edges, style_nodes, style_sheets
 from rxweave.operators.sweep import study_runs
@@ -59,7 +59,7 @@ def publish_networks(
         "stem || '.json' AS document_file",
         "stem || '.style.json' AS style_file",
     )
-    summary = network_summary(listed, analysis.nodes, analysis.rules, keys)
+    summary = analysis.describe(listed)
     styled = materialize(style_sheets(summary, analysis.nodes, analysis.edges, keys))
     sheets = styled.selectExpr("style_file AS file_name", "0 AS line_no", "style AS line_text")
     write_files(documents.unionByName(sheets), output)

@@ -26,7 +26,8 @@ def train_classifier(baskets: DataFrame, output: str) -> DataFrame:
             lambda: materialize(predicted.drop("items")),
             lambda: model.write().overwrite().save(f"{output}/model"),
         )
-    report = success_rates(scored.where("is_test"), ["cohort"], accuracy="predicted_cohort = cohort")
+    tested = scored.where("is_test")
+    report = success_rates(tested, ["cohort"], accuracy="predicted_cohort = cohort")
     write_report(report, output)
     return scored
 

@@ -40,14 +40,18 @@ def _same(a, b) -> bool:
     return a == b
 
 
-def assert_rows(frame: DataFrame, expected) -> None:
-    """The same rows in any order, with doubles equal to nine digits."""
-    found, wanted = rows(frame), sorted(map(tuple, expected), key=_sort_key)
+def assert_same_rows(found: list[tuple], expected) -> None:
+    """Compare the result of `rows` with rows in any order; doubles must agree to nine digits."""
+    wanted = sorted(map(tuple, expected), key=_sort_key)
     for row, other in zip(found, wanted, strict=False):
         assert _same(row, other), f"found {row}, expected {other}"
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
+def assert_rows(frame: DataFrame, expected) -> None:
+    assert_same_rows(rows(frame), expected)
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
     columns, expected = run_sql(sql, folder)
     assert frame.columns == columns, f"found {frame.columns}, expected {columns}"

@@ -12,8 +12,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.driver.memory": "6g",
-        # The tests are too short for the optimising compiler to pay off.
+        "spark.driver.memory": "4g",
+        # The tests are too small for large memory pages or the optimising compiler to pay off.
+        "spark.buffer.pageSize": "1m",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     with build_session("local[*]", settings) as session:

@@ -122,7 +122,9 @@ def _result_files() -> list[tuple]:
         "incoming/single quotes.json": "{'data': {}}",
         "Incoming/bare.json": "{}",
         "bare.json": "{}",
-        "x/odd=1%41.snaedge": '1 2 "b b" "" 1 1 1\r\n2 1 z a 1 1 1\n-3 1 c a 1 1 1\n4 5\n6 6 a a 1 1 1',
+        "x/odd=1%41.snaedge": (
+            '1 2 "b b" "" 1 1 1\r\n2 1 z a 1 1 1\n-3 1 c a 1 1 1\n4 5\n6 6 a a 1 1 1'
+        ),
         "x/header only.snaedge": "source target\n",
         "x/null.snaedge": None,
     }

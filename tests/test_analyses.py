@@ -1,15 +1,17 @@
 """Every analysis that SQL can state, against that SQL, on a dataset with odd rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 from importlib import import_module
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from rxweave.plans.registry import analyses
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows, rows, run_sql
 
 STATED_IN_SQL = {
-    name: (analysis, sql)
+    name: sql
     for name, analysis in analyses().items()
     if (sql := getattr(import_module(analysis.__module__), f"{name.upper()}_SQL", None))
 }
@@ -20,27 +22,43 @@ def physical_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.fixture
-def written_plans(monkeypatch):
-    """The plans of all tables that are written during a test."""
-    plans, write = [], DataFrameWriter.parquet
+@pytest.fixture(scope="module")
+def outcomes(spark, odd_data, request):
+    """The selected analyses, run side by side: each one's columns, rows and physical plans."""
+    written, write = ContextVar("written"), DataFrameWriter.parquet
 
     def record(writer, *args, **options):
-        plans.append(physical_plan(writer._df))
+        written.get().append(physical_plan(writer._df))
         write(writer, *args, **options)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", record)
-    return plans
+    def run(name):
+        written.set([])
+        result = analyses()[name](spark, odd_data)
+        return result.columns, rows(result), [*written.get(), physical_plan(result)]
+
+    tests = (item for item in request.session.items if "outcomes" in item.fixturenames)
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        patch.setattr(DataFrameWriter, "parquet", record)
+        return {name: pool.submit(run, name) for name in names}
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_analysis_matches_its_sql_with_scalable_plans(spark, odd_data, written_plans, name):
-    analysis, sql = STATED_IN_SQL[name]
-    result = analysis(spark, odd_data)
-    assert_matches_sql(result, sql, odd_data)
+def test_analysis_matches_its_sql(outcomes, odd_data, name):
+    columns, found, _ = outcomes[name].result()
+    expected_columns, expected = run_sql(STATED_IN_SQL[name], odd_data)
+    assert columns == expected_columns
+    assert expected
+    assert_same_rows(found, expected)
+
 
-    plans = "\n".join([*written_plans, physical_plan(result)])
+@pytest.mark.parametrize("name", STATED_IN_SQL)
+def test_analysis_has_no_nested_loops_or_row_wise_python(outcomes, name):
+    plans = "\n".join(outcomes[name].result()[2])
     assert [step for step in UNSCALABLE_STEPS if step in plans] == []
+
+
+def test_nothing_stays_cached(spark):
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
@@ -67,7 +85,6 @@ def test_listing_files_leaves_their_text_unread(spark, odd_data):
 
 @pytest.mark.parametrize("name", ["community_core_drugs", "drug_mechanisms", "closed_itemsets"])
 def test_results_hold_when_nothing_is_small_enough_to_broadcast(spark, odd_data, name):
-    analysis, sql = STATED_IN_SQL[name]
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    assert_matches_sql(analysis(session, odd_data), sql, odd_data)
+    assert_matches_sql(analyses()[name](session, odd_data), STATED_IN_SQL[name], odd_data)

@@ -94,14 +94,17 @@ _LINK = st.frozensets(st.integers(-5, 20), min_size=2, max_size=2).map(sorted).m
 def test_small_graphs_match_brute_force(spark, graphs):
     links = frame(spark, [(str(i), *link) for i, g in enumerate(graphs) for link in g], LINKS)
     expected = [
-        (str(i), *member) for i, g in enumerate(graphs) for member in merge_by_brute_force(g).items()
+        (str(i), *member)
+        for i, graph in enumerate(graphs)
+        for member in merge_by_brute_force(graph).items()
     ]
     assert rows(communities(links, ["graph"])) == sorted(expected)
 
 
 def test_archived_networks_match_brute_force(spark, medium_data, tmp_path):
     graphs = defaultdict(list)
-    for network, *link in rows(simple_links(read_table(spark, medium_data, "network_edges"), ["network_id"])):
+    edges = read_table(spark, medium_data, "network_edges")
+    for network, *link in rows(simple_links(edges, ["network_id"])):
         graphs[network].append(link)
     expected = {network: merge_by_brute_force(links) for network, links in graphs.items()}
     assert_rows(
@@ -136,5 +139,6 @@ def test_a_graph_too_large_for_a_task_is_clustered_about_as_well(spark):
 def test_agreement_is_one_for_renamed_groups_and_negative_for_crossed_ones(spark):
     groupings = {"renamed": ("aabb", "yyxx"), "crossed": ("aabb", "xyxy"), "single": ("a", "x")}
     nodes = [(name, *pair) for name, both in groupings.items() for pair in zip(*both, strict=True)]
-    agreement = partition_agreement(frame(spark, nodes, "g STRING, p STRING, q STRING"), "p", "q", ["g"])
+    grouped = frame(spark, nodes, "g STRING, p STRING, q STRING")
+    agreement = partition_agreement(grouped, "p", "q", ["g"])
     assert_rows(agreement, [("renamed", 1), ("crossed", -0.5), ("single", 1)])

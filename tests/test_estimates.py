@@ -20,7 +20,8 @@ from rxweave.plans.shared_sql import COHORT_COUNTS, STRONG_RULES
 from tests.compare import assert_matches_sql, rows, run_sql
 from tests.helpers import baskets_of, random_baskets, subset_counts
 
-NAMED_LINES = "(SELECT *, replace(drug_name, ' ', '') AS drug FROM prescription_lines WHERE drug <> '')"
+NAMED_LINES = """(
+    SELECT *, replace(drug_name, ' ', '') AS drug FROM prescription_lines WHERE drug <> '')"""
 
 
 def test_patient_reach(spark, odd_data):
@@ -33,7 +34,7 @@ def test_patient_reach(spark, odd_data):
 
 
 def test_reach_of_many_patients_counts_shared_ones_once(spark):
-    tx = spark.range(400_000).selectExpr("id DIV 200000 AS cohort", "id % 300000 AS tid", "'a' item")
+    tx = spark.range(400_000).selectExpr("id DIV 200000 cohort", "id % 300000 tid", "'a' item")
     found = dict(rows(distinct_reach(tx, ["cohort"]), "cohort", "reach"))
     assert found == pytest.approx({0: 200_000, 1: 200_000, None: 300_000}, rel=0.03)
 
@@ -87,7 +88,9 @@ def test_overlaps_of_common_drugs_are_close(spark):
     listed = random_baskets(2, 20_000) + ["yz"] * 5
     counts = subset_counts(listed, [1, 2])
     truth = {
-        pair: n / (counts[pair[:1]] + counts[pair[1:]] - n) for pair, n in counts.items() if pair[1:]
+        pair: n / (counts[pair[:1]] + counts[pair[1:]] - n)
+        for pair, n in counts.items()
+        if len(pair) == 2
     }
     found = rows(overlapping_items(baskets_of(spark, x=listed), 0.25, 5, sample_size=2_000))
     assert {pair for pair, overlap in truth.items() if overlap >= 0.3} <= {row[:2] for row in found}
@@ -99,7 +102,8 @@ def test_overlaps_of_common_drugs_are_close(spark):
 def test_intervals_follow_the_binomial_error(spark, medium_data):
     counted = f"WITH {STRONG_RULES} SELECT grp, lhs, rhs, n, l, f, lift FROM rules"
     expected = {row[:3]: row[3:] for row in run_sql(counted, medium_data)[1]}
-    for *rule, p, low, high, survival in rows(estimates.rule_confidence_intervals(spark, medium_data)):
+    intervals = estimates.rule_confidence_intervals(spark, medium_data)
+    for *rule, p, low, high, survival in rows(intervals):
         total, lhs, both, lift = expected.pop(tuple(rule))
         error = math.sqrt(p * (1 - p) / lhs)
         assert 0 <= low <= high <= 1
@@ -121,4 +125,5 @@ def test_survival_agrees_with_resampling_the_baskets_themselves(spark):
     confidence, survived = zip(*outcomes, strict=True)
     rules = mine_rules(baskets_of(spark, x=listed), thresholds).where("lhs = 'a'")
     (found,) = rows(bootstrap_rules(rules, thresholds, resamples=4_000), "low", "high", "survival")
-    assert found == pytest.approx((*np.percentile(confidence, [2.5, 97.5]), np.mean(survived)), abs=0.04)
+    expected = (*np.percentile(confidence, [2.5, 97.5]), np.mean(survived))
+    assert found == pytest.approx(expected, abs=0.04)

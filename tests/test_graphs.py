@@ -43,8 +43,9 @@ def test_components_by_contraction(edges):
 
 
 def test_core_numbers_by_joins(edges):
-    found = rows(core_numbers(simple_links(edges, GRAPH), GRAPH, task_edges=TASK_EDGES), "id", "graph", "degree", "core_number")
-    assert found == rows(core_numbers(simple_links(edges, GRAPH), GRAPH), "id", "graph", "degree", "core_number")
+    links, columns = simple_links(edges, GRAPH), ["id", "graph", "degree", "core_number"]
+    found = rows(core_numbers(links, GRAPH, task_edges=TASK_EDGES), *columns)
+    assert found == rows(core_numbers(links, GRAPH), *columns)
     core = {node: number for node, graph, _, number in found if graph == "large"}
     assert (core[0], core[1000], core[-1]) == (5, 1, 2)
 

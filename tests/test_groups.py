@@ -14,7 +14,8 @@ from tests.helpers import frame, transactions_of
 
 
 def test_the_latest_row_wins_whole_with_its_nulls(spark):
-    lines = frame(spark, [("a", 1, "old"), ("a", 2, None), ("b", None, "only")], "k STRING, n INT, v STRING")
+    versions = [("a", 1, "old"), ("a", 2, None), ("b", None, "only")]
+    lines = frame(spark, versions, "k STRING, n INT, v STRING")
     assert rows(latest_per_key(lines, ["k"], ["n"])) == [("a", 2, None), ("b", None, "only")]
 
 

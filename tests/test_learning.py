@@ -101,7 +101,8 @@ def test_clusters_have_exact_distances_and_explain_variance(spark, medium_data,
     for members in cohorts.values():
         baskets, found = zip(*members, strict=True)
         assert sum(found) < 0.8 * sum(distances(baskets))
-    assert sum(len(dict(m)) for m in clusters.values()) == sum(len(dict(m)) for m in cohorts.values())
+    distinct_sets = sum(len(dict(members)) for members in cohorts.values())
+    assert sum(len(dict(members)) for members in clusters.values()) == distinct_sets
     sizes = set(rows(spark.read.parquet(f"{tmp_path}/model"), "cohort", "cluster_no", "size"))
     assert sizes == {(*cluster, len(members)) for cluster, members in clusters.items()}
 
@@ -126,7 +127,8 @@ def test_themes_recover_planted_patterns_that_share_a_drug(spark):
 
 def test_every_prescription_gets_theme_shares(spark, odd_data, tmp_path):
     found = models.prescription_themes(spark, odd_data, str(tmp_path)).collect()
-    assert sorted(row[:2] for row in found) == rows(Dataset(spark, odd_data).baskets(), "cohort", "tid")
+    baskets = Dataset(spark, odd_data).baskets()
+    assert sorted(row[:2] for row in found) == rows(baskets, "cohort", "tid")
     for row in found:
         assert sum(row.theme_shares) == pytest.approx(1)
         assert row.theme_shares[row.main_theme] == max(row.theme_shares)

@@ -126,7 +126,8 @@ def test_gathering_skips_empty_runs_and_rejects_other_schemas(spark):
 
 
 def test_dropped_threshold_values_are_reported(spark):
-    studies = frame(spark, [("x", "X", None, None, "f", [0.0, 1.0], [None, 140.0, 100.0])], "studies")
+    study = ("x", "X", None, None, "f", [0.0, 1.0], [None, 140.0, 100.0])
+    studies = frame(spark, [study], "studies")
     assert rows(dropped_thresholds(studies), "setting", "value") == [
         ("confidences_pct", None),
         ("confidences_pct", 140),

@@ -83,7 +83,8 @@ def test_any_label_survives_a_result_file(spark, tmp_path):
     edges = [(0, i, -i, label, label, 2**40, 1e-9, 1 / 3) for i, label in enumerate(labels)]
     schema = ", ".join(f"{field.column} {field.type}" for field in EDGE_FIELDS)
     runs = frame(spark, [(0, "_a/b%41")], "run INT, stem STRING")
-    stored = store_as(EDGE_FILE, frame(spark, edges, f"run INT, {schema}"), runs, ["run"], str(tmp_path))
+    written = frame(spark, edges, f"run INT, {schema}")
+    stored = store_as(EDGE_FILE, written, runs, ["run"], str(tmp_path))
     assert rows(stored) == edges
 
 
@@ -94,7 +95,7 @@ def test_edge_lists_take_any_two_columns(spark):
 
 def test_a_real_folder_is_listed_without_its_subfolders_or_contents(spark, tmp_path):
     (tmp_path / "old").mkdir()
-    names = {"tid.x.csvS0075p_C20p.JSON": "{}", "a b+%41.json": "", "old/c.json": "{}", "d.log": "x"}
+    names = {"tid.x.csvS0075p_C20p.JSON": "{}", "a b+%41.json": "", "old/c.json": "{}", "d": "x"}
     for name, text in names.items():
         (tmp_path / name).write_text(text)
     listed = list_results(read_folder(spark, f"{tmp_path}/"), str(tmp_path)).select(
@@ -151,8 +152,10 @@ def test_loading_drug_files_upserts_by_drug(spark, tmp_path):
 
 
 def test_loading_names_and_keywords(spark, tmp_path):
-    (tmp_path / "names").write_text("type\tname\nherb\t甘 \told\told\told\n\t甘\t Sweet root\t\tkan\n")
-    (tmp_path / "keywords").write_text('cohort\tkeyword\nx\t"Mast-Cell\nx\tmast cell\n\titch\nx\t-\n')
+    translations = "type\tname\nherb\t甘 \told\told\told\n\t甘\t Sweet root\t\tkan\n"
+    (tmp_path / "names").write_text(translations)
+    phrases = 'cohort\tkeyword\nx\t"Mast-Cell\nx\tmast cell\n\titch\nx\t-\n'
+    (tmp_path / "keywords").write_text(phrases)
     names = metadata.load_drug_names(spark, f"{tmp_path}/names", f"{tmp_path}/table")
     assert rows(names) == [("甘", "", "Sweet-root", "", "kan", '"Sweet-root" OR "kan"', "甘")]
     keywords = metadata.load_mechanism_keywords(spark, f"{tmp_path}/keywords")

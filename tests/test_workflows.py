@@ -144,7 +144,8 @@ def test_validation_quarantines_faulty_lines_only(spark, tmp_path):
 def test_cohort_analysis_stores_its_tables_by_cohort(spark, tmp_path):
     lines = prescription_lines(spark, x=TEN_BASKETS, y=["a"])
     known = small_metadata(spark)
-    metadata = Metadata(known.features, known.names, small_literature(spark, "jiǎ itch").mechanisms())
+    mechanisms = small_literature(spark, "jiǎ itch").mechanisms()
+    metadata = Metadata(known.features, known.names, mechanisms)
     cohorts.analyze_cohorts(lines, str(tmp_path), thresholds=THRESHOLDS, metadata=metadata)
     node = spark.read.parquet(f"{tmp_path}/nodes/cohort=x").where("label = 'a'").first()
     assert (node.community, node.features[0], node.latin) == ("G0", 1, "Alpha-root")
@@ -166,7 +167,8 @@ def test_combination_rules_are_written_with_joined_right_sides(spark, tmp_path):
 def test_a_cohort_sweep_reuses_its_baskets_and_evidence(spark, tmp_path):
     def sweep(lines, text, **options):
         literature = small_literature(spark, text)
-        summary = cohorts.sweep_cohorts(lines, literature, str(tmp_path), [0.2, 0.9], [0.4], **options)
+        grid = [0.2, 0.9], [0.4]
+        summary = cohorts.sweep_cohorts(lines, literature, str(tmp_path), *grid, **options)
         return rows(summary, "cohort", "iteration", "n_rules")
 
     first = prescription_lines(spark, x=TEN_BASKETS, y=["ab", "c"])
@@ -219,7 +221,10 @@ def test_an_unreadable_file_fails_only_its_own_runs(spark, tmp_path):
 
 def test_deliveries_merge_in_any_order_and_resume_after_a_stop(spark, tmp_path, monkeypatch):
     def lines(*entries):
-        full = [(1, 0, 0, None, drug, dose, 7, "x", datetime(2022, m, 1)) for drug, dose, m in entries]
+        full = [
+            (1, 0, 0, None, drug, dose, 7, "x", datetime(2022, month, 1))
+            for drug, dose, month in entries
+        ]
         return frame(spark, full, "prescription_lines")
 
     store, mark = ClaimStore(spark, str(tmp_path)), StoredTable._mark
@@ -255,7 +260,9 @@ def test_a_stored_file_is_only_replaced_by_a_newer_one(spark, tmp_path, order):
     store = result_files.FileStore(spark, str(tmp_path))
     for number in order:
         store.deliver(frame(spark, deliveries[number], "result_files"))
-    assert rows(store.read(), "file_name", "file_text") == [("A", None), ("a", "new"), ("b", "tie won")]
+    stored = dict(rows(store.read(), "file_name", "file_text"))
+    assert stored == {"A": None, "a": "new", "b": "tie won"}
+    assert store.read().count() == len(stored)
 
 
 def test_published_networks_carry_titles_popups_and_styles(spark, tmp_path):
