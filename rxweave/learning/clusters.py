@@ -44,8 +44,9 @@ def _seed(baskets: DataFrame, by: Sequence[str], k: int) -> DataFrame:
     return (
         members(baskets)
         .join(materialize(anchors), [*by, "item"], "left")
-        .groupBy("tid", *by, "items")
+        .groupBy("tid", *by)
         .agg(F.expr("nvl(max(place), 0) AS cluster_no"))
+        .join(baskets, ["tid", *by])
     )
 
 
@@ -81,12 +82,13 @@ def _assign(baskets: DataFrame, centres: DataFrame, by: Sequence[str], k: int) -
     return (
         members(baskets)
         .join(weights, [*by, "item"])
-        .groupBy("tid", *by, "items")
+        .groupBy("tid", *by)
         .agg(*(F.expr(f"sum(weight{c}) AS dot{c}") for c in range(k)))
         .join(norms, list(by))
-        .selectExpr("tid", *by, "items", f"{scores} AS scores")
+        .selectExpr("tid", *by, f"{scores} AS scores")
         .withColumn("cluster_no", F.expr("int(array_position(scores, array_min(scores)) - 1)"))
         .drop("scores")
+        .join(baskets, ["tid", *by])
     )
 
 

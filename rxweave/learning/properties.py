@@ -33,13 +33,14 @@ def predict_qi(baskets: DataFrame, examples: DataFrame) -> DataFrame:
         F.expr(f"sum({share} * (n{i} - int(qi <=> '{kind}'))) AS votes{i}")
         for i, kind in enumerate(QI_KINDS)
     ]
-    per_basket = members(baskets).join(examples, "item", "left").groupBy(*baskets.columns)
+    basket = [name for name in baskets.columns if name != "items"]
+    per_basket = members(baskets).join(examples, "item", "left").groupBy(basket).agg(*tallies)
     prior = examples.agg(*tallies).selectExpr("struct(*)").scalar()
     ranked = ", ".join(
         f"struct(votes{i} AS votes, prior.n{i} AS n, '{QI_KINDS[i]}' AS kind)" for i in kinds
     )
     return (
-        members(per_basket.agg(*tallies))
+        members(baskets.join(per_basket, basket))
         .join(examples, "item", "left")
         .groupBy("item")
         .agg(*votes)

@@ -14,10 +14,11 @@ from rxweave.operators.graphs import (
     degrees,
     dense_ends,
     one_graph_by_default,
+    ordered_ends,
+    per_graph,
     split_by_size,
     with_end_values,
 )
-from rxweave.operators.groups import per_group
 from rxweave.runtime import materialize
 
 
@@ -47,10 +48,10 @@ def page_rank(
         in_degree = np.bincount(target, minlength=n)
         return {"id": ids, "score": score, "in_degree": in_degree, "out_degree": out_degree}
 
-    distinct = ordered_ends(edges).select(*by, "source_id", "target_id").distinct()
-    small, large = split_by_size(distinct, by, task_edges)
+    proper = ordered_ends(edges).select(*by, "source_id", "target_id")
+    small, large = split_by_size(proper, by, task_edges)
     schema = "id BIGINT, score DOUBLE, in_degree BIGINT, out_degree BIGINT"
-    ranks = per_group(small, by, rank_graph, schema)
+    ranks = per_graph(small, by, rank_graph, schema)
     if large is None:
         return ranks
     return ranks.unionByName(_rank_by_joins(large, by, steps, damping).select(ranks.columns))
@@ -89,7 +90,7 @@ def core_numbers(links: DataFrame, by: Sequence[str], *, task_edges: int = TASK_
     That is the greatest k for which the node is in a set where all have k neighbours in the set.
     """
     small, large = split_by_size(links.select(*by, "low_id", "high_id"), by, task_edges)
-    cores = per_group(small, by, _peel, "id BIGINT, degree BIGINT, core_number BIGINT")
+    cores = per_graph(small, by, _peel, "id BIGINT, degree BIGINT, core_number BIGINT")
     return cores if large is None else cores.unionByName(_tighten_cores(large, by, task_edges))
 
 
@@ -120,7 +121,7 @@ def _tighten_cores(links: DataFrame, by: list[str], task_edges: int) -> DataFram
     a chain one node per step, so the nodes of a chain, which share a core number, share a bound.
     """
     nodes = materialize(degrees(links, by))
-    chain_links = with_end_values(links, nodes.where("degree <= 2"), "degree", by)
+    chain_links = materialize(with_end_values(links, nodes.where("degree <= 2"), "degree", by))
     chains = connected_components(chain_links, by, task_edges=task_edges)
     nodes = materialize(
         nodes.join(chains, [*by, "id"], "left").selectExpr(

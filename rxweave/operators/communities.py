@@ -21,10 +21,10 @@ from rxweave.operators.graphs import (
     links_between,
     name_parts,
     one_graph_by_default,
+    per_graph,
     split_by_size,
     with_end_values,
 )
-from rxweave.operators.groups import per_group
 from rxweave.runtime import materialize
 
 _SWEEPS_PER_LEVEL = 6
@@ -39,7 +39,7 @@ def communities(links: DataFrame, by: Sequence[str], *, task_edges: int = TASK_E
     partition of comparable modularity that no merge improves. Both are deterministic.
     """
     small, large = split_by_size(links.select(*by, "low_id", "high_id"), by, task_edges)
-    parts = per_group(small, by, _merge_simple_graph, "id BIGINT, part BIGINT")
+    parts = per_graph(small, by, _merge_simple_graph, "id BIGINT, part BIGINT")
     if large is not None:
         ends = large.groupBy(*by).agg(F.expr("2 * count(*) AS ends"))
         nodes = materialize(degrees(large, by).join(ends, by))
@@ -133,7 +133,7 @@ def _coarsen(links: DataFrame, nodes: DataFrame, by: list[str], task_edges: int)
     unfinished = between.join(improvable.select(*by).distinct(), by, "left_semi")
 
     small, large = split_by_size(unfinished, by, task_edges)
-    merged = per_group(small, by, _merge_coarse_graph, "id BIGINT, part BIGINT")
+    merged = per_graph(small, by, _merge_coarse_graph, "id BIGINT, part BIGINT")
     if large is not None:
         linked = materialize(groups.join(degrees(large, by), [*by, "id"], "left_semi"))
         merged = merged.unionByName(_coarsen(large, linked, by, task_edges))

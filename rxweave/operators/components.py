@@ -15,9 +15,9 @@ from rxweave.operators.graphs import (
     links_between,
     name_parts,
     one_graph_by_default,
+    per_graph,
     split_by_size,
 )
-from rxweave.operators.groups import per_group
 from rxweave.runtime import materialize
 
 
@@ -37,7 +37,7 @@ def _components(links: DataFrame, by: Sequence[str], task_edges: int) -> DataFra
     64-bit integers, so two nodes never get the same one.
     """
     small, large = split_by_size(links, by, task_edges)
-    parts = per_group(small, by, _least_reachable, "id BIGINT, part BIGINT")
+    parts = per_graph(small, by, _least_reachable, "id BIGINT, part BIGINT")
     if large is None:
         return parts
     leaders = materialize(
@@ -46,7 +46,7 @@ def _components(links: DataFrame, by: Sequence[str], task_edges: int) -> DataFra
         .agg(F.expr("least(xxhash64(id), min(xxhash64(other))) AS part"))
     )
     contracted = links_between(large, leaders, by).select(*by, "low_id", "high_id").distinct()
-    merged = follow_parts(leaders, _components(contracted, by, task_edges), by)
+    merged = follow_parts(leaders, _components(materialize(contracted), by, task_edges), by)
     return parts.unionByName(name_parts(merged, by))
 
 

@@ -1,5 +1,6 @@
 """Estimates with a known error, for when an exact answer costs more than it is worth."""
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -8,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxweave.functions.measures import Share
-from rxweave.operators.baskets import basket_totals, item_counts, members
+from rxweave.operators.baskets import basket_totals, members
+from rxweave.operators.comparison import occurrences
 from rxweave.operators.groups import with_group_values
 from rxweave.operators.itemsets import frequent_itemsets
 from rxweave.operators.rules import Thresholds
@@ -17,6 +19,9 @@ from rxweave.runtime import cached, materialize
 # A sketch of 2^14 registers counts distinct values with a standard error of 0.8%.
 _SKETCH_BITS = 14
 
+# Enough min-hashes are taken for a pair at the threshold to agree on this many of them.
+_EXPECTED_MATCHES = 7
+
 # A number in [0, 1) fixed by the transaction, so a retried task draws the same sample.
 _LOT = "shiftrightunsigned(xxhash64('sample', tid), 11) / pow(2, 53)"
 
@@ -52,45 +57,54 @@ def sampled_itemsets(
 
 
 def overlapping_items(
-    baskets: DataFrame,
-    min_overlap: float,
-    min_count: int,
-    by: Sequence[str] = (),
-    sample_size: int = 20_000,
+    baskets: DataFrame, min_overlap: float, min_count: int, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Pairs of items whose baskets have an estimated Jaccard `overlap` of at least `min_overlap`.
+    """Pairs of items whose baskets have a Jaccard `overlap` of at least `min_overlap`.
 
-    Each item keeps about `sample_size` of its baskets, those with the lowest lots, so the samples
-    of two items agree on the baskets they share. Rare items are exact and common ones cost no
-    more than that. An item is only matched with items whose count leaves the overlap possible.
+    No support prunes the items, so pairs are not drawn from the baskets. Candidates come from
+    min-hashes (Cohen et al., ICDE 2000), a fixed number per item, and only those are counted.
+    Reported overlaps are exact; under 1% of the pairs right at the threshold are missed.
     """
-    partners = f"""filter(slice(held, 1, position),
-        rarer -> rarer.freq >= {min_overlap} * common.freq)"""
     with cached(baskets):
-        items = materialize(item_counts(baskets, by).where(f"freq >= {min_count}"))
-        sampled = (
-            members(baskets)
-            .join(items, [*by, "item"])
-            .where(f"{_LOT} < {sample_size} / freq")
-            .groupBy("tid", *by)
-            .agg(F.expr("sort_array(collect_list(struct(freq, item))) AS held"))
-        )
-        pairs = (
-            sampled.selectExpr(*by, "held", "posexplode(held) AS (position, common)")
-            .selectExpr(*by, "common.*", f"inline({partners}) AS (rare_freq, rare_item)")
-            .groupBy(*by, "item", "freq", "rare_item", "rare_freq")
-            .agg(F.expr(f"count(*) * greatest(freq / {sample_size}, 1) AS scaled"))
-            .withColumn("shared", F.least("scaled", "rare_freq"))
-            .selectExpr(
-                *by,
-                "least(item, rare_item) AS item_a",
-                "greatest(item, rare_item) AS item_b",
-                "IF(item < rare_item, freq, rare_freq) AS freq_a",
-                "IF(item < rare_item, rare_freq, freq) AS freq_b",
-                "shared / (freq + rare_freq - shared) AS overlap",
-            )
+        candidates = materialize(_similar_items(baskets, min_overlap, min_count, by))
+        pair = [*by, "lhs", "rhs"]
+        overlaps = (
+            occurrences(baskets, candidates.select(pair))
+            .groupBy(pair)
+            .count()
+            .join(candidates, pair)
+            .selectExpr(*candidates.columns, "count / (freq_a + freq_b - count) AS overlap")
+            .withColumnsRenamed({"lhs": "item_a", "rhs": "item_b"})
         )
-        return materialize(pairs.where(f"overlap >= {min_overlap}"))
+        return materialize(overlaps.where(f"overlap >= {min_overlap}"))
+
+
+def _similar_items(
+    baskets: DataFrame, min_overlap: float, min_count: int, by: Sequence[str]
+) -> DataFrame:
+    """Items that share their least-hashed basket under two or more hash functions.
+
+    Under each function that happens with a chance equal to their overlap. An item lands on any
+    one basket with a chance of 1 / freq, so even a huge basket gathers few of them.
+    """
+    seeds = range(math.ceil(_EXPECTED_MATCHES / min_overlap))
+    hashed = baskets.selectExpr(*by, "items", *(f"xxhash64({s}, tid) AS hash{s}" for s in seeds))
+    least = ", ".join(f"min(hash{seed})" for seed in seeds)
+    signatures = materialize(
+        members(hashed)
+        .groupBy(*by, "item")
+        .agg(F.expr("count(*) AS freq"), F.expr(f"array({least}) AS hashes"))
+        .where(f"freq >= {min_count}")
+    ).selectExpr(*by, "explode(hashes) AS bucket", "item", "freq")
+    return (
+        signatures.toDF(*by, "bucket", "lhs", "freq_a")
+        .join(signatures.toDF(*by, "bucket", "rhs", "freq_b"), [*by, "bucket"])
+        .where(f"lhs < rhs AND least(freq_a, freq_b) >= {min_overlap} * greatest(freq_a, freq_b)")
+        .groupBy(*by, "lhs", "rhs", "freq_a", "freq_b")
+        .count()
+        .where("count >= 2")
+        .drop("count")
+    )
 
 
 def bootstrap_rules(

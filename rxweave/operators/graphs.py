@@ -1,8 +1,9 @@
 """What the graph algorithms share.
 
-A table of links holds many simple undirected graphs, told apart by `by`, with one row per edge
-and `low_id` below `high_id`. Each graph's edges are counted first. Graphs of at most `task_edges`
-edges are solved side by side, each inside one task; larger ones by joins and aggregations.
+A table of links holds many undirected graphs, told apart by `by`, with `low_id` below `high_id`.
+The algorithms that take `task_edges` ignore repeated links and count each graph's edges first.
+Graphs within that limit are solved side by side, each inside one task; larger ones by joins and
+aggregations across the cluster.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxweave.operators.groups import across_tasks, per_group
 from rxweave.runtime import materialize
 
 TASK_EDGES = 100_000
@@ -90,14 +92,29 @@ def name_parts(parts: DataFrame, by: Sequence[str]) -> DataFrame:
 def split_by_size(
     edges: DataFrame, by: Sequence[str], task_edges: int
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The edges of the graphs that fit one task, and of the others if there are any."""
-    edges = materialize(edges)
-    oversized = edges.groupBy(*by).count().where(f"count > {task_edges}")
-    if oversized.isEmpty():
+    """The edges of the graphs that fit one task, and the distinct edges of the others, if any.
+
+    Counting rows needs no shuffle of the edges, and usually settles it. `edges` is read twice.
+    """
+
+    def oversized(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*by).count().where(f"count > {task_edges}")
+
+    if oversized(edges).isEmpty():
+        return edges, None
+    edges = materialize(edges.distinct())
+    large = materialize(oversized(edges))
+    if large.isEmpty():
         return edges, None
-    oversized = materialize(oversized)
-    large = materialize(edges.join(oversized, list(by), "left_semi"))
-    return edges.join(oversized, list(by), "left_anti"), large
+    keys = list(by)
+    return edges.join(large, keys, "left_anti"), materialize(edges.join(large, keys, "left_semi"))
+
+
+def per_graph(
+    edges: DataFrame, by: Sequence[str], kernel: Callable[[pa.Table], dict], schema: str
+) -> DataFrame:
+    """Apply `kernel` to the distinct edges of each graph that fits a task, in one shuffle."""
+    return per_group(across_tasks(edges, by).distinct(), by, kernel, schema)
 
 
 def dense_ends(graph: pa.Table, first: str = "low_id", second: str = "high_id") -> tuple:

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -91,9 +91,9 @@ def keyed_schema(frame: DataFrame, by: Sequence[str], schema: str) -> StructType
     return StructType([*StructType.fromDDL(schema), *(frame.schema[name] for name in by)])
 
 
-def task_groups(frame: DataFrame, by: Sequence[str]) -> GroupedData:
-    """Group over a fixed number of tasks, which adaptive execution leaves uncoalesced."""
-    return frame.repartition(task_count(frame.sparkSession), *by).groupBy(*by)
+def across_tasks(frame: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Deal groups to a fixed number of tasks, which adaptive execution leaves uncoalesced."""
+    return frame.repartition(task_count(frame.sparkSession), *by)
 
 
 def per_group(
@@ -105,4 +105,4 @@ def per_group(
     def apply(table: pa.Table) -> pa.Table:
         return keyed_result(table, by, pa.table(kernel(table), schema=columns))
 
-    return task_groups(frame, by).applyInArrow(apply, keyed_schema(frame, by, schema))
+    return frame.groupBy(*by).applyInArrow(apply, keyed_schema(frame, by, schema))

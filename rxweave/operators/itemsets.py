@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from rxweave.functions.measures import Share, cross_difference, least_count
 from rxweave.operators.baskets import basket_totals
 from rxweave.operators.groups import (
+    across_tasks,
     keyed_result,
     keyed_schema,
     per_group,
-    task_groups,
     top_per_group,
     with_group_values,
 )
@@ -59,12 +59,13 @@ def frequent_itemsets(
             .withColumn("min_count", F.greatest(least_count(min_support), F.lit(1)))
             .selectExpr("*", f"{n_chunks} AS n_chunks")
         )
-        chunked = with_group_values(baskets, groups, by).selectExpr(
+        dealt = with_group_values(baskets, groups, by).selectExpr(
             *by,
             "pmod(xxhash64(tid), n_chunks) AS chunk",
             "ceil(min_count / n_chunks) AS chunk_count",
             "items",
         )
+        chunked = across_tasks(dealt, [*by, "chunk"])
         counted = _count_candidates(chunked, _candidates(chunked, groups, by, max_size), by)
         frequent = with_group_values(counted, groups, by).where("freq >= min_count")
         return materialize(frequent.select(*by, "items", "freq", "num_transactions"))
@@ -122,8 +123,8 @@ def _count_candidates(chunked: DataFrame, candidates: DataFrame, by: Sequence[st
 
     keys = [*by, "chunk"]
     schema = keyed_schema(chunked, by, f"items {dict(chunked.dtypes)['items']}, freq BIGINT")
-    partial = task_groups(chunked, keys).cogroup(task_groups(candidates, keys))
-    counts = partial.applyInArrow(count, schema)
+    addressed = across_tasks(candidates, keys).groupBy(*keys)
+    counts = chunked.groupBy(*keys).cogroup(addressed).applyInArrow(count, schema)
     return counts.groupBy(*by, "items").agg(F.expr("sum(freq) AS freq"))
 
 

@@ -120,7 +120,7 @@ def item_mechanisms(hits: DataFrame, min_docs: int = 1) -> DataFrame:
 def pair_evidence(pairs: DataFrame, articles: DataFrame, names: DataFrame) -> DataFrame:
     """Add how many articles mention `item_a`, `item_b` and both to a table of pairs.
 
-    Only the given pairs are tested, so a review that names hundreds of items stays cheap.
+    Only the given pairs are tested, so an article that names hundreds of items stays cheap.
     """
     wanted = pairs.select("item_a", "item_b").distinct()
     paired = wanted.selectExpr("explode(array(item_a, item_b)) AS item")

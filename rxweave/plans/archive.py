@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rxweave.operators import centrality, components, network
 from rxweave.operators.communities import communities, modularity
-from rxweave.operators.graphs import simple_links
+from rxweave.operators.graphs import ordered_ends, simple_links
 from rxweave.operators.styling import style_edges
 from rxweave.runtime import materialize, scratch_folder
 from rxweave.sources.tables import read_table, write_report
@@ -29,7 +29,7 @@ def _edges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _links(spark: SparkSession, folder: str) -> DataFrame:
-    return simple_links(_edges(spark, folder), NETWORK)
+    return ordered_ends(_edges(spark, folder))
 
 
 def undirected_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,7 +128,7 @@ FROM degrees JOIN remaining USING (network_id, node_id) GROUP BY ALL"""
 
 def node_triangles(spark: SparkSession, folder: str) -> DataFrame:
     """How interlinked each drug's partners are, which tells hubs from members of a combination."""
-    triangles = centrality.triangle_counts(_links(spark, folder), NETWORK)
+    triangles = centrality.triangle_counts(simple_links(_edges(spark, folder), NETWORK), NETWORK)
     return triangles.withColumnRenamed("id", "node_id")
 
 
@@ -149,7 +149,7 @@ def large_network_communities(
 ) -> DataFrame:
     """The communities of every network, whatever its size; each one's modularity is stored too."""
     output = output or scratch_folder(spark, "communities")
-    links = materialize(_links(spark, folder))
-    nodes = materialize(communities(links, NETWORK))
+    nodes = materialize(communities(_links(spark, folder), NETWORK))
+    links = simple_links(_edges(spark, folder), NETWORK)
     write_report(modularity(links, nodes, NETWORK), output)
     return nodes.selectExpr("network_id", "id AS node_id", "community")

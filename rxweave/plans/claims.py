@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxweave.plans.dataset import DRUG_FIELD, Dataset
 from rxweave.plans.shared_sql import CLAIM_VERDICTS, FILE_COUNTS, STUDY_RUNS
-from rxweave.runtime import scratch_folder, spread
+from rxweave.runtime import scratch_folder
 from rxweave.workflows.claim_files import validate_claims
 from rxweave.workflows.file_sweep import sweep_claim_files
 
@@ -12,19 +12,19 @@ from rxweave.workflows.file_sweep import sweep_claim_files
 def validate_claim_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Account for every line of every file by verdict, quarantining the faulty ones."""
     output = output or scratch_folder(spark, "validation")
-    lines = spread(Dataset(spark, folder).table("claim_file_lines"))
+    lines = Dataset(spark, folder).table("claim_file_lines")
     return validate_claims(lines, output)
 
 
 VALIDATE_CLAIM_FILES_SQL = f"""WITH {CLAIM_VERDICTS},
-judged AS (
+marked AS (
     SELECT file_name, line_id,
            CASE WHEN verdict = 'ok'
                  AND line_id > min(line_id) OVER (PARTITION BY file_name, line_text)
                 THEN 'repeat' ELSE verdict END AS verdict
     FROM verdicts)
 SELECT file_name, verdict, count(*) AS n_lines, min(line_id) AS first_line_id
-FROM judged GROUP BY ALL"""
+FROM marked GROUP BY ALL"""
 
 
 def resumable_file_sweep(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -9,9 +9,8 @@ from rxweave.operators.enrich import Metadata, item_features, item_names
 from rxweave.operators.literature import cohort_keywords
 from rxweave.operators.rules import Thresholds
 from rxweave.operators.sweep import param_grid
-from rxweave.runtime import spread
 from rxweave.sources.documents import list_results, parse_documents
-from rxweave.sources.tables import read_table
+from rxweave.sources.tables import read_spread, read_table
 from rxweave.workflows.literature import Literature
 
 COHORT = ["cohort"]
@@ -59,13 +58,13 @@ class Dataset:
         return cohort_keywords(self.table("mechanism_keywords"))
 
     def articles(self) -> DataFrame:
-        return spread(self.table("abstracts"))
+        return read_spread(self.spark, self.folder, "abstracts")
 
     def literature(self) -> Literature:
         return Literature(self.articles(), self.names(), self.keywords())
 
     def result_files(self) -> DataFrame:
-        return spread(self.table("result_files"))
+        return read_spread(self.spark, self.folder, "result_files")
 
     def documents(self, node_columns: list[str], edge_columns: list[str]) -> DataFrame:
         """The readable network documents of the result folder, parsed for the given columns."""

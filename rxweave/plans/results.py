@@ -214,8 +214,8 @@ def stored_partition_agreement(spark: SparkSession, folder: str) -> DataFrame:
     Sites use different tools, so their groups can only be pooled where the agreement is high.
     """
     _, nodes, edges = _stored_networks(spark, folder)
-    links = materialize(with_end_values(simple_links(edges, FILE), nodes, "community", FILE))
-    links = links.select(*FILE, "low_id", "high_id")
+    between_nodes = with_end_values(simple_links(edges, FILE), nodes, "community", FILE)
+    links = materialize(between_nodes.select(*FILE, "low_id", "high_id"))
     recorded = nodes.withColumnRenamed("community", "recorded")
     grouped = materialize(communities(links, FILE).join(recorded, [*FILE, "id"]))
     agreement = partition_agreement(grouped, "community", "recorded", FILE)

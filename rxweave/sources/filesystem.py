@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+_SEPARATOR = "\0"
+
 
 class Folder:
     """A folder on the cluster's file system. Methods take paths relative to it."""
@@ -23,8 +25,14 @@ class Folder:
         """The sorted names directly in a subfolder, none if it does not exist."""
         if not self.has(subfolder):
             return []
-        entries = self._system.listStatus(self._path(subfolder))
-        return sorted(entry.getPath().getName() for entry in entries)
+        # Joined inside the JVM, so that a long listing is still a single call.
+        paths = self._hadoop.FileUtil.stat2Paths(self._system.listStatus(self._path(subfolder)))
+        joined = self._context._jvm.scala.Predef.genericWrapArray(paths).mkString(_SEPARATOR)
+        return sorted(path.rpartition("/")[2] for path in joined.split(_SEPARATOR) if path)
+
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files below a subfolder."""
+        return self._system.getContentSummary(self._path(name)).getLength()
 
     def touch(self, name: str) -> None:
         """Create an empty file; it is an error if one exists."""

@@ -15,6 +15,7 @@ log = logging.getLogger(__name__)
 # What Spark leaves in a table's folder: part files, partition folders and markers.
 _TABLE_ENTRY = re.compile(r"part-|\w+=|[_.]")
 _LOGGED_ROWS = 50
+_ROW_GROUP_BYTES = 128 << 20
 
 SCHEMAS = {
     "prescription_lines": (
@@ -49,6 +50,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(f"{folder}/{name}.parquet")
 
 
+def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table for costly per-row work, shuffled if its row groups would leave cores idle."""
+    table, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
+    if 2 * len(table.inputFiles()) >= cores:
+        return table
+    row_groups = Folder(spark, folder).size(f"{name}.parquet") / _ROW_GROUP_BYTES
+    return table if 2 * row_groups >= cores else table.repartition(cores)
+
+
 def read_stream(
     spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

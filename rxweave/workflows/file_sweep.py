@@ -70,7 +70,7 @@ def sweep_claim_files(
 
 
 def _distinct_runs(catalog: DataFrame) -> DataFrame:
-    """Runs numbered per file. Thresholds that round to the same tag get stems ending in _2, ..."""
+    """Runs numbered per file. Close thresholds that share a tag get stems ending in _2, ..."""
     order = ["support_pct", "confidence_pct"]
     iteration = F.row_number().over(Window.partitionBy("file_name").orderBy(*order)) - 1
     namesake = F.row_number().over(Window.partitionBy("file_name", "run_tag").orderBy(*order))

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxweave.functions.runs import base_name, cohort_of
-from rxweave.operators.communities import communities, community_labels, modularity
+from rxweave.operators.communities import modularity
 from rxweave.operators.enrich import Metadata, attach_mechanisms
 from rxweave.operators.graphs import simple_links
 from rxweave.operators.groups import number_rows
+from rxweave.operators.network import drug_communities
 from rxweave.runtime import materialize, run_together
 from rxweave.sources.documents import (
     document_edges,
@@ -66,7 +67,6 @@ def cluster_edge_files(files: DataFrame, output: str, metadata: Metadata) -> Dat
     """
     by = ["file_path"]
     edges = materialize(read_labelled_edges(files))
-    links = simple_links(edges, by)
     ends = "stack(2, source_id, source_label, target_id, target_label) AS (id, label)"
     labelled = (
         edges.selectExpr(*by, ends)
@@ -74,13 +74,12 @@ def cluster_edge_files(files: DataFrame, output: str, metadata: Metadata) -> Dat
         .agg(F.expr("min(label) AS label"))
         .selectExpr("*", "bigint(NULL) AS freq", "double(NULL) AS support_pct")
     )
-    membership = community_labels(communities(links, by), by)
-    nodes = materialize(metadata.enrich(labelled.join(membership, [*by, "id"])))
+    nodes = materialize(metadata.enrich(labelled.join(drug_communities(edges, by), [*by, "id"])))
     runs = files.where(F.col("file_path").endswith(EDGE_FILE.extension)).selectExpr(
         *by, f"left(file_path, length(file_path) - {len(EDGE_FILE.extension)}) AS stem"
     )
     write_file_folders(NODE_FILE.lines(flat_nodes(nodes), runs, by), output)
-    return nodes.join(modularity(links, nodes, by), by)
+    return nodes.join(modularity(simple_links(edges, by), nodes, by), by)
 
 
 class FileStore:

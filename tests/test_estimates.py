@@ -17,7 +17,7 @@ from rxweave.operators.rules import Thresholds, mine_rules
 from rxweave.plans import estimates
 from rxweave.plans.combinations import itemsets_sql
 from rxweave.plans.shared_sql import COHORT_COUNTS, STRONG_RULES
-from tests.compare import assert_matches_sql, rows, run_sql
+from tests.compare import assert_matches_sql, assert_rows, rows, run_sql
 from tests.helpers import baskets_of, random_baskets, subset_counts
 
 NAMED_LINES = """(
@@ -76,27 +76,28 @@ def test_sampled_itemsets_are_close_and_repeatable(spark):
     assert {total for _, _, total in found} == {len(listed)}
 
 
-def test_overlaps_of_rare_drugs_are_exact(spark, odd_data):
+@pytest.mark.parametrize("dataset", ["odd_data", "medium_data"])
+def test_inseparable_drugs_are_found_with_exact_overlaps(spark, request, dataset):
+    folder = request.getfixturevalue(dataset)
     exact = f"""WITH {COHORT_COUNTS}
-        SELECT grp AS cohort, lhs AS drug_a, rhs AS drug_b, l AS freq_a, r AS freq_b,
-               f / (l + r - f) AS overlap
+        SELECT grp, lhs, rhs, l, r, f / (l + r - f) AS overlap
         FROM pairs WHERE lhs < rhs AND least(l, r) >= 5 AND overlap >= 0.25"""
-    assert_matches_sql(estimates.approx_inseparable_drugs(spark, odd_data), exact, odd_data)
+    expected = set(run_sql(exact, folder)[1])
+    found = set(rows(estimates.approx_inseparable_drugs(spark, folder)))
+    assert found <= expected
+    assert len(found) >= 0.99 * len(expected)
 
 
-def test_overlaps_of_common_drugs_are_close(spark):
+def test_overlaps_span_common_and_rare_drugs_beside_a_huge_basket(spark):
+    loners = [f"loner {number}" for number in range(2_000)]
     listed = random_baskets(2, 20_000) + ["yz"] * 5
     counts = subset_counts(listed, [1, 2])
-    truth = {
-        pair: n / (counts[pair[:1]] + counts[pair[1:]] - n)
-        for pair, n in counts.items()
-        if len(pair) == 2
-    }
-    found = rows(overlapping_items(baskets_of(spark, x=listed), 0.25, 5, sample_size=2_000))
-    assert {pair for pair, overlap in truth.items() if overlap >= 0.3} <= {row[:2] for row in found}
-    for a, b, freq_a, freq_b, overlap in found:
-        assert (freq_a, freq_b) == (counts[a,], counts[b,])
-        assert overlap == pytest.approx(truth[a, b], abs=0.05)
+    overlaps = [
+        (a, b, counts[a,], counts[b,], n / (counts[a,] + counts[b,] - n))
+        for (a, b), n in subset_counts(listed, [2]).items()
+    ]
+    baskets = baskets_of(spark, x=[*listed, loners, *([loner] for loner in loners * 9)])
+    assert_rows(overlapping_items(baskets, 0.25, 5), [row for row in overlaps if row[4] >= 0.25])
 
 
 def test_intervals_follow_the_binomial_error(spark, medium_data):

@@ -1,4 +1,4 @@
-"""Models, judged on held-out rows and on planted patterns."""
+"""Models, tested on held-out rows and on planted patterns."""
 
 import random
 from collections import Counter, defaultdict
