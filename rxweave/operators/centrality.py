@@ -16,9 +16,11 @@ from rxweave.operators.graphs import (
     one_graph_by_default,
     ordered_ends,
     per_graph,
+    repeated_join,
     split_by_size,
     with_end_values,
 )
+from rxweave.operators.groups import with_aggregates
 from rxweave.runtime import materialize
 
 
@@ -54,10 +56,12 @@ def page_rank(
     ranks = per_graph(small, by, rank_graph, schema)
     if large is None:
         return ranks
-    return ranks.unionByName(_rank_by_joins(large, by, steps, damping).select(ranks.columns))
+    return ranks.unionByName(_rank_by_joins(large, by, steps, damping, task_edges))
 
 
-def _rank_by_joins(edges: DataFrame, by: list[str], steps: int, damping: float) -> DataFrame:
+def _rank_by_joins(
+    edges: DataFrame, by: list[str], steps: int, damping: float, task_edges: int
+) -> DataFrame:
     nodes = (
         edges.selectExpr(*by, "stack(2, source_id, true, target_id, false) AS (id, leaving)")
         .groupBy(*by, "id")
@@ -65,22 +69,22 @@ def _rank_by_joins(edges: DataFrame, by: list[str], steps: int, damping: float)
             F.expr("count_if(NOT leaving) AS in_degree"), F.expr("count_if(leaving) AS out_degree")
         )
     )
-    sizes = nodes.groupBy(*by).agg(F.expr("count(*) AS n"))
-    scores = materialize(nodes.join(sizes, by).selectExpr("*", "1 / n AS score"))
+    scores = materialize(with_aggregates(nodes, by, n="count(*)").selectExpr("*", "1 / n AS score"))
     update = F.expr(f"(1 - {damping}D) / n + {damping}D * (nvl(inflow, 0) + stranded / n)")
-    for _ in range(steps):
-        shares = scores.where("out_degree > 0").selectExpr(
-            *by, "id AS source_id", "score / out_degree AS share"
-        )
-        inflow = (
-            edges.join(shares, [*by, "source_id"])
-            .groupBy(*by, F.col("target_id").alias("id"))
-            .agg(F.expr("sum(share) AS inflow"))
-        )
-        stranded = scores.groupBy(*by).agg(F.expr("sum(IF(out_degree = 0, score, 0)) AS stranded"))
-        received = scores.join(inflow, [*by, "id"], "left").join(materialize(stranded), by)
-        scores = materialize(received.withColumn("score", update).drop("inflow", "stranded"))
-    return scores
+    with repeated_join(edges, ["source_id", *by], task_edges) as along_edges:
+        for _ in range(steps):
+            shares = scores.where("out_degree > 0").selectExpr(
+                *by, "id AS source_id", "score / out_degree AS share"
+            )
+            inflow = (
+                along_edges(shares)
+                .groupBy(*by, F.col("target_id").alias("id"))
+                .agg(F.expr("sum(share) AS inflow"))
+            )
+            stranded = scores.groupBy(*by).agg(F.expr("sum(IF(out_degree = 0, score, 0)) stranded"))
+            received = scores.join(inflow, [*by, "id"], "left").join(materialize(stranded), by)
+            scores = materialize(received.withColumn("score", update).drop("inflow", "stranded"))
+    return scores.drop("n")
 
 
 @one_graph_by_default
@@ -135,20 +139,19 @@ def _tighten_cores(links: DataFrame, by: list[str], task_edges: int) -> DataFram
 
     bounds = materialize(nodes.groupBy(*by, "unit").agg(F.expr("min(degree) AS bound")))
     previous = None
-    while (total := bounds.agg(F.sum("bound")).first()[0]) != previous:
-        previous = total
-        histograms = (
-            contacts.join(bounds.withColumnRenamed("unit", "other"), [*by, "other"])
-            .groupBy(*by, "id", "unit", "bound")
-            .count()
-        )
-        bounds = materialize(
-            histograms.withColumn("reach", F.least("bound", at_or_above))
-            .groupBy(*by, "id", "unit")
-            .agg(F.expr("max(reach) AS h_index"))
-            .groupBy(*by, "unit")
-            .agg(F.expr("min(h_index) AS bound"))
-        )
+    with repeated_join(contacts, ["other", *by], task_edges) as from_neighbours:
+        while (total := bounds.agg(F.sum("bound")).first()[0]) != previous:
+            previous = total
+            bounds = materialize(
+                from_neighbours(bounds.withColumnRenamed("unit", "other"))
+                .groupBy(*by, "id", "unit", "bound")
+                .count()
+                .withColumn("reach", F.least("bound", at_or_above))
+                .groupBy(*by, "id", "unit")
+                .agg(F.expr("max(reach) AS h_index"))
+                .groupBy(*by, "unit")
+                .agg(F.expr("min(h_index) AS bound"))
+            )
     return nodes.join(bounds, [*by, "unit"]).selectExpr(*by, "id", "degree", "bound AS core_number")
 
 

@@ -22,9 +22,11 @@ from rxweave.operators.graphs import (
     name_parts,
     one_graph_by_default,
     per_graph,
+    repeated_join,
     split_by_size,
     with_end_values,
 )
+from rxweave.operators.groups import with_aggregates
 from rxweave.runtime import materialize
 
 _SWEEPS_PER_LEVEL = 6
@@ -41,8 +43,7 @@ def communities(links: DataFrame, by: Sequence[str], *, task_edges: int = TASK_E
     small, large = split_by_size(links.select(*by, "low_id", "high_id"), by, task_edges)
     parts = per_graph(small, by, _merge_simple_graph, "id BIGINT, part BIGINT")
     if large is not None:
-        ends = large.groupBy(*by).agg(F.expr("2 * count(*) AS ends"))
-        nodes = materialize(degrees(large, by).join(ends, by))
+        nodes = materialize(with_aggregates(degrees(large, by), by, ends="sum(degree)"))
         coarsened = _coarsen(large.selectExpr("*", "1L AS weight"), nodes, by, task_edges)
         parts = parts.unionByName(name_parts(coarsened, by))
     return parts.selectExpr(*by, "id", "part AS community")
@@ -117,8 +118,10 @@ def _coarsen(links: DataFrame, nodes: DataFrame, by: list[str], task_edges: int)
     original graph, so gains at every level are gains of the original graph's modularity.
     """
     parts = nodes.withColumn("part", F.col("id"))
-    for sweep in range(_SWEEPS_PER_LEVEL):
-        parts = materialize(_move_nodes(links, parts, by, sweep))
+    with repeated_join(arcs(links, [*by, "weight"]), ["other", *by], task_edges) as from_neighbours:
+        for sweep in range(_SWEEPS_PER_LEVEL):
+            offers = from_neighbours(parts.selectExpr(*by, "id AS other", "part AS option"))
+            parts = materialize(_move_nodes(offers, parts, by, sweep))
     groups = materialize(
         parts.groupBy(*by, F.col("part").alias("id"), "ends").agg(F.expr("sum(degree) AS degree"))
     )
@@ -127,10 +130,10 @@ def _coarsen(links: DataFrame, nodes: DataFrame, by: list[str], task_edges: int)
         .groupBy(*by, "low_id", "high_id")
         .agg(F.expr("sum(weight) AS weight"))
     )
-    ends = groups.select(*by, "ends").distinct()
+    ends = materialize(groups.select(*by, "ends").distinct())
     between = materialize(with_end_values(between, groups, "degree", by).join(ends, by))
     improvable = between.where("double(ends) * weight > double(low_degree) * high_degree")
-    unfinished = between.join(improvable.select(*by).distinct(), by, "left_semi")
+    unfinished = between.join(materialize(improvable.select(*by).distinct()), by, "left_semi")
 
     small, large = split_by_size(unfinished, by, task_edges)
     merged = per_graph(small, by, _merge_coarse_graph, "id BIGINT, part BIGINT")
@@ -140,16 +143,14 @@ def _coarsen(links: DataFrame, nodes: DataFrame, by: list[str], task_edges: int)
     return follow_parts(parts, materialize(merged), by)
 
 
-def _move_nodes(links: DataFrame, parts: DataFrame, by: list[str], sweep: int) -> DataFrame:
+def _move_nodes(offers: DataFrame, parts: DataFrame, by: list[str], sweep: int) -> DataFrame:
     """Move every node at once to the neighbouring part that gains most from it.
 
     Parts are ordered by a hash, and a sweep only moves nodes one way along that order. Two nodes
     therefore never trade places, and a first sweep with anything to gain empties a part.
     """
     offered = (
-        arcs(links, [*by, "weight"])
-        .join(parts.selectExpr(*by, "id AS other", "part AS option"), [*by, "other"])
-        .select(*by, "id", "option", "weight")
+        offers.select(*by, "id", "option", "weight")
         .unionByName(parts.selectExpr(*by, "id", "part AS option", "0L AS weight"))
         .groupBy(*by, "id", "option")
         .agg(F.expr("sum(weight) AS weight"))
@@ -157,9 +158,10 @@ def _move_nodes(links: DataFrame, parts: DataFrame, by: list[str], sweep: int) -
     volumes = parts.groupBy(*by, F.col("part").alias("option")).agg(F.expr("sum(degree) AS volume"))
     direction = ">=" if sweep % 2 else "<="
     gain = "double(ends) * weight - double(degree) * (volume - IF(option = part, degree, 0))"
+    # In this order neither join feeds an aggregate on its own key, so both can split a hub.
     return (
-        offered.join(volumes, [*by, "option"])
-        .join(parts, [*by, "id"])
+        offered.join(parts, [*by, "id"])
+        .join(volumes.hint("rebalance"), [*by, "option"])
         .where(f"xxhash64({sweep // 2}, option) {direction} xxhash64({sweep // 2}, part)")
         .groupBy("id", *by, "degree", "ends")
         .agg(F.expr(f"max_by(option, struct({gain}, option = part, option)) AS part"))

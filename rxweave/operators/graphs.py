@@ -6,7 +6,8 @@ Graphs within that limit are solved side by side, each inside one task; larger o
 aggregations across the cluster.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import wraps
 
 import numpy as np
@@ -14,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxweave.operators.groups import across_tasks, per_group
-from rxweave.runtime import materialize
+from rxweave.operators.groups import across_tasks, per_group, with_aggregates
+from rxweave.runtime import cached, materialize
 
 TASK_EDGES = 100_000
 
@@ -84,9 +85,29 @@ def follow_parts(parts: DataFrame, merged: DataFrame, by: Sequence[str]) -> Data
 
 def name_parts(parts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Rename every `part` after its least node id."""
-    parts = materialize(parts)
-    least = parts.groupBy(*by, "part").agg(F.expr("min(id) AS least_id"))
-    return parts.join(least, [*by, "part"]).selectExpr(*by, "id", "least_id AS part")
+    named = with_aggregates(materialize(parts), [*by, "part"], least_id="min(id)")
+    return named.selectExpr(*by, "id", "least_id AS part")
+
+
+@contextmanager
+def repeated_join(
+    edges: DataFrame, keys: list[str], task_edges: int
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins node values to `edges`, which are shuffled once for all its calls.
+
+    A hub's edges are salted into lots of about `task_edges`, and its value is copied to each lot.
+    """
+    lots = F.expr(f"ceil(count(*) / {task_edges}) AS lots")
+    hubs = materialize(edges.groupBy(keys).agg(lots).where("lots > 1"))
+
+    def salted(rows: DataFrame, lot: str) -> DataFrame:
+        return rows.join(hubs, keys, "left").selectExpr(*rows.columns, f"{lot} AS lot")
+
+    lot_keys = [*keys, "lot"]
+    placed = salted(edges, f"pmod(xxhash64({', '.join(edges.columns)}), nvl(lots, 1))")
+    every_lot = "explode(sequence(0, nvl(lots, 1) - 1))"
+    with cached(placed.repartition(*lot_keys).sortWithinPartitions(lot_keys)) as kept:
+        yield lambda values: kept.join(salted(values, every_lot), lot_keys).drop("lot")
 
 
 def split_by_size(
@@ -96,18 +117,12 @@ def split_by_size(
 
     Counting rows needs no shuffle of the edges, and usually settles it. `edges` is read twice.
     """
-
-    def oversized(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*by).count().where(f"count > {task_edges}")
-
-    if oversized(edges).isEmpty():
-        return edges, None
-    edges = materialize(edges.distinct())
-    large = materialize(oversized(edges))
-    if large.isEmpty():
+    if edges.groupBy(*by).count().where(f"count > {task_edges}").isEmpty():
         return edges, None
-    keys = list(by)
-    return edges.join(large, keys, "left_anti"), materialize(edges.join(large, keys, "left_semi"))
+    distinct = materialize(edges.distinct())
+    sized = materialize(with_aggregates(distinct, by, fits=f"count(*) <= {task_edges}"))
+    small, large = sized.where("fits").drop("fits"), sized.where("NOT fits").drop("fits")
+    return small, None if large.isEmpty() else large
 
 
 def per_graph(

@@ -21,6 +21,17 @@ def with_group_values(frame: DataFrame, values: DataFrame, by: Sequence[str]) ->
     return frame.withColumns({name: values.select(name).scalar() for name in values.columns})
 
 
+def with_aggregates(frame: DataFrame, by: Sequence[str], **aggregates: str) -> DataFrame:
+    """Add SQL aggregates over each row's group, keeping a huge group spread over many tasks.
+
+    A window would gather each group in one task, and so would a join with an unstored aggregate.
+    A stored one is broadcast from the start if it is small, and otherwise lets adaptive execution
+    split the hot groups. `frame` is read twice.
+    """
+    columns = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
+    return with_group_values(frame, materialize(frame.groupBy(*by).agg(*columns)), by)
+
+
 def for_each_group(frame: DataFrame, groups: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give each row of a report a cell for every group, so that empty cells can show as zero."""
     numbered = materialize(number_rows(groups, by, "group_no"))

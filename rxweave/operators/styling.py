@@ -13,16 +13,15 @@ from rxweave.functions.display import (
     linear_scale,
     style_sheet,
 )
-from rxweave.operators.groups import with_group_values
+from rxweave.operators.groups import with_aggregates
 
 
 def _scaled(
     frame: DataFrame, value: str, by: Sequence[str], **bounds: tuple[int, int]
 ) -> DataFrame:
-    """Scale by an aggregated range, which unlike a window keeps a huge network spread out."""
-    ranges = frame.groupBy(*by).agg(F.min(value).alias("lowest"), F.max(value).alias("highest"))
+    ranged = with_aggregates(frame, by, lowest=f"min({value})", highest=f"max({value})")
     scales = {name: linear_scale(value, "lowest", "highest", ends) for name, ends in bounds.items()}
-    return with_group_values(frame, ranges, by).withColumns(scales).drop("lowest", "highest")
+    return ranged.withColumns(scales).drop("lowest", "highest")
 
 
 def style_nodes(nodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -1,11 +1,11 @@
 """Graph measures over the archive of earlier networks, most of them tiny and some huge."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rxweave.operators import centrality, components, network
 from rxweave.operators.communities import communities, modularity
 from rxweave.operators.graphs import ordered_ends, simple_links
+from rxweave.operators.groups import with_aggregates
 from rxweave.operators.styling import style_edges
 from rxweave.runtime import materialize, scratch_folder
 from rxweave.sources.tables import read_table, write_report
@@ -57,10 +57,8 @@ FROM links WINDOW network AS (PARTITION BY network_id)"""
 def connected_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each node's group of linked drugs, named by its least id, and that group's size."""
     nodes = materialize(components.connected_components(_links(spark, folder), NETWORK))
-    sizes = nodes.groupBy("network_id", "component").agg(F.expr("count(*) AS component_size"))
-    return nodes.join(sizes, ["network_id", "component"]).selectExpr(
-        "network_id", "id AS node_id", "component", "component_size"
-    )
+    sized = with_aggregates(nodes, ["network_id", "component"], component_size="count(*)")
+    return sized.selectExpr("network_id", "id AS node_id", "component", "component_size")
 
 
 CONNECTED_COMPONENTS_SQL = f"""WITH RECURSIVE {_GRAPHS},

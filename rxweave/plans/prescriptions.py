@@ -15,7 +15,7 @@ from rxweave.operators.baskets import (
     pivot_totals,
     transactions,
 )
-from rxweave.operators.groups import lower_median, top_per_group
+from rxweave.operators.groups import lower_median, top_per_group, with_aggregates
 from rxweave.plans.dataset import BROAD, COHORT, Dataset
 from rxweave.plans.shared_sql import BROAD_RULES, COHORT_COUNTS, DRUG_NAMES
 from rxweave.runtime import cached, materialize, scratch_folder
@@ -33,8 +33,8 @@ def drug_name_variants(spark: SparkSession, folder: str) -> DataFrame:
             without_spaces("drug_name").alias("drug"), F.expr("count(*) AS n_lines")
         )
     )
-    per_drug = spellings.groupBy("drug").agg(F.expr("count(*) AS n_spellings"))
-    return spellings.join(per_drug, "drug").select("drug_name", "drug", "n_lines", "n_spellings")
+    counted = with_aggregates(spellings, ["drug"], n_spellings="count(*)")
+    return counted.select("drug_name", "drug", "n_lines", "n_spellings")
 
 
 DRUG_NAME_VARIANTS_SQL = """

@@ -41,6 +41,18 @@ _COUNTS = ["num_transactions", "num_lhs", "num_rhs", "num_both"]
 _MEASURES = ["support", "confidence", "lift", "conviction"]
 
 
+def cohort_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cohort's broad rules, each measured against the cohort's own prescriptions."""
+    rules = mine_rules(Dataset(spark, folder).baskets(), BROAD, COHORT)
+    return rules.select("cohort", "lhs", "rhs", *_COUNTS, *_MEASURES)
+
+
+COHORT_RULES_SQL = f"""WITH {BROAD_RULES}
+SELECT grp AS cohort, lhs, rhs, n AS num_transactions, l AS num_lhs, r AS num_rhs, f AS num_both,
+       support, confidence, lift, conviction
+FROM rules"""
+
+
 def pair_rule_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Both directions of every frequent drug pair, measured and marked if it is a rule."""
     pairs = count_pairs(Dataset(spark, folder).baskets(), BROAD.min_support, COHORT).pairs

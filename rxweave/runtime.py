@@ -1,6 +1,5 @@
 """Sessions, scratch space and lineage cuts."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -38,7 +37,7 @@ def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if shared:
         return shared.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="rxweave-"))
     return context.getCheckpointDir()

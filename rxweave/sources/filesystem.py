@@ -18,6 +18,10 @@ class Folder:
     def _path(self, name: str):
         return self._new_path(self._root, name)
 
+    def depth(self) -> int:
+        """How many folders deep this one lies below the root of its file system."""
+        return self._system.makeQualified(self._root).depth()
+
     def has(self, name: str) -> bool:
         return self._system.exists(self._path(name))
 

@@ -127,7 +127,7 @@ class StoredTable:
     def upsert_each(self, rows: DataFrame, changes: Sequence[str]) -> None:
         """Upsert several changes from one pass over `rows`, committing them one by one.
 
-        `rows` names each row's `change` and must have one row per change and key.
+        `rows` names each row's `change`. It must have rows for every change, one per key.
         """
         done = self.changes()
         pending = [change for change in changes if change not in done]

@@ -16,6 +16,9 @@ from rxweave.sources.filesystem import Folder
 
 FILE_COLUMN = "file"
 
+# Without the second option, Spark would take a subfolder such as `site=3` for a table's partition.
+_WHOLE_FILES = {"format": "binaryFile", "recursiveFileLookup": "true"}
+
 
 def unescaped(name: Column) -> Column:
     """Undo percent-escapes, leaving plus signs as they are."""
@@ -45,15 +48,19 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return rows.select("file_name", file_position().alias("line_id"), text.alias("line_text"))
 
 
-def _path_in(folder: str, name: Column) -> Column:
-    return F.concat(F.lit(f"{folder.rstrip('/')}/"), name).alias("file_path")
+def _directly_in(files: DataFrame, folder: str, uri: str) -> DataFrame:
+    """The files that are not in a subfolder, with a `file_path` that starts with `folder`."""
+    depth = Folder(files.sparkSession, folder).depth() + 1
+    path = F.concat(F.lit(f"{folder.rstrip('/')}/"), unescaped(base_name(uri)))
+    direct = F.col(uri).rlike(rf"^[^/]*(?://[^/]*)?+(?:/[^/]+){{{depth}}}\z")
+    return files.where(direct).withColumn("file_path", path)
 
 
 def _whole_files(scan: DataFrame, folder: str) -> DataFrame:
-    return scan.select(
-        _path_in(folder, base_name("path")),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.col("content").cast("string").alias("file_text"),
+    return _directly_in(scan, folder, "_metadata.file_path").selectExpr(
+        "file_path",
+        "CAST(modificationTime AS TIMESTAMP_NTZ) AS modified_at",
+        "string(content) AS file_text",
     )
 
 
@@ -63,18 +70,17 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     Contents are read only if `file_text` is used. Spark's scans skip empty files, so those are
     added from the listing, without a time.
     """
-    scan = spark.read.format("binaryFile").load(folder)
+    scan = spark.read.load(folder, **_WHOLE_FILES)
     filled = _whole_files(scan, folder)
     uris = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    listed = uris.select(_path_in(folder, unescaped(base_name("uri"))))
-    empty = listed.join(filled, "file_path", "left_anti").withColumn("file_text", F.lit(""))
-    return filled.unionByName(empty, allowMissingColumns=True)
+    empty = _directly_in(uris, folder, "uri").join(filled, "file_path", "left_anti")
+    return filled.union(empty.selectExpr("file_path", "NULL", "''"))
 
 
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The non-empty files that arrive in a folder, as a stream shaped like `read_folder`."""
     schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-    return _whole_files(spark.readStream.format("binaryFile").schema(schema).load(folder), folder)
+    return _whole_files(spark.readStream.load(folder, schema=schema, **_WHOLE_FILES), folder)
 
 
 def write_file_folders(lines: DataFrame, folder: str) -> None:

@@ -13,9 +13,8 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
-        # The tests are too small for large memory pages or the optimising compiler to pay off.
+        # The tests are too small for large memory pages to pay off.
         "spark.buffer.pageSize": "1m",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     with build_session("local[*]", settings) as session:
         session.sparkContext.setLogLevel("OFF")

@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from rxweave.operators.baskets import item_dictionary
-from rxweave.operators.groups import for_each_group, latest_per_key, lower_median, number_rows
+from rxweave.operators.groups import (
+    for_each_group,
+    latest_per_key,
+    lower_median,
+    number_rows,
+    with_aggregates,
+)
 from rxweave.operators.vectors import bit_vectors, incidence_matrix, rename_columns_regex
 from tests.compare import rows
 from tests.helpers import frame, transactions_of
@@ -19,6 +25,17 @@ def test_the_latest_row_wins_whole_with_its_nulls(spark):
     assert rows(latest_per_key(lines, ["k"], ["n"])) == [("a", 2, None), ("b", None, "only")]
 
 
+def test_a_hot_group_is_split_when_its_aggregates_cannot_be_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    skewed = session.range(0, 20_000, 1, 8).selectExpr("id", "IF(id % 10 > 0, -1, id) AS g")
+    sized = with_aggregates(skewed, ["g"], n="count(*)")
+    assert {(row.g < 0, row.n) for row in sized.collect()} == {(True, 18_000), (False, 1)}
+    assert "SortMergeJoin(skew=true)" in sized._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rows_are_numbered_across_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

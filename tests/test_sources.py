@@ -94,8 +94,8 @@ def test_edge_lists_take_any_two_columns(spark):
 
 
 def test_a_real_folder_is_listed_without_its_subfolders_or_contents(spark, tmp_path):
-    (tmp_path / "old").mkdir()
-    names = {"tid.x.csvS0075p_C20p.JSON": "{}", "a b+%41.json": "", "old/c.json": "{}", "d": "x"}
+    (tmp_path / "v=1").mkdir()
+    names = {"tid.x.csvS0075p_C20p.JSON": "{}", "a b+%41.json": "", "v=1/c.json": "{}", "d": "x"}
     for name, text in names.items():
         (tmp_path / name).write_text(text)
     listed = list_results(read_folder(spark, f"{tmp_path}/"), str(tmp_path)).select(
