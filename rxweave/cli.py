@@ -7,20 +7,21 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rxweave.functions.runs import base_name
 from rxweave.operators.enrich import Metadata, item_features, item_names
 from rxweave.operators.rules import DEFAULT_THRESHOLDS, SUPPORT_DEFINITIONS, Thresholds
 from rxweave.plans.dataset import CONFIDENCES, SUPPORTS, Dataset
 from rxweave.plans.registry import analyses
 from rxweave.runtime import build_session, scratch_scope
 from rxweave.sources.metadata import read_item_features, read_item_names
-from rxweave.sources.tables import read_stream, write_table
-from rxweave.sources.textfiles import read_folder, watch_folder
+from rxweave.sources.tables import read_stream, write_report, write_table
+from rxweave.sources.textfiles import read_folder, read_lines, watch_folder
 from rxweave.streaming.claims import BasketUpserts, ClaimIngest, MonthlyDrugCounts
 from rxweave.streaming.job import StreamJob
 from rxweave.streaming.literature import LiteratureHits
 from rxweave.streaming.networks import NetworkArrivals
 from rxweave.streaming.rules import CohortRules
-from rxweave.workflows import claim_files, cohorts, metadata, result_files
+from rxweave.workflows import claim_files, cohorts, file_sweep, metadata, result_files
 
 # Streaming jobs that need nothing but their input, and the table whose rows arrive there.
 _STREAMS = {
@@ -53,6 +54,12 @@ def mine_rules(spark: SparkSession, args: Namespace) -> None:
     claim_files.mine_rule_files(spark, args.input, args.output, args.drug_field, _thresholds(args))
 
 
+def validate(spark: SparkSession, args: Namespace) -> None:
+    """Account for every line of prescription CSV files and quarantine the faulty ones."""
+    verdicts = claim_files.validate_claims(read_lines(spark, args.input), args.output)
+    write_report(verdicts.drop("first_line_id"), args.output)
+
+
 def load_claims(spark: SparkSession, args: Namespace) -> None:
     """Store prescription CSV files as a typed table."""
     claim_files.load_claims(spark, args.input, args.output, args.strict)
@@ -84,9 +91,23 @@ def sweep(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+def sweep_files(spark: SparkSession, args: Namespace) -> None:
+    """Analyse the input file of each of a dataset's studies at all its thresholds, resumably."""
+    data, lines = Dataset(spark, args.dataset), read_lines(spark, args.input)
+    states = file_sweep.sweep_claim_files(
+        data.table("studies"), lines, args.output, data.metadata(), args.drug_field
+    )
+    write_report(states, args.output)
+
+
+def stage(spark: SparkSession, args: Namespace) -> None:
+    """Merge a folder's files into a store that keeps the newest file of each name."""
+    result_files.FileStore(spark, args.output).deliver(read_folder(spark, args.input))
+
+
 def cluster(spark: SparkSession, args: Namespace) -> None:
     """Write the node file of every edge file in a folder."""
-    files = read_folder(spark, args.input)
+    files = read_folder(spark, args.input).withColumn("file_path", base_name("file_path"))
     result_files.cluster_edge_files(files, args.output, _metadata(spark, args))
 
 
@@ -156,11 +177,14 @@ _MINING = "--drug-field --support --confidence --lift --support-on"
 _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     analyze: f"input output --features --names {_MINING}",
     mine_rules: f"input output {_MINING}",
+    validate: "input output",
     load_claims: "input output --strict",
     load_drugs: "kind input output",
     prepare: "input output --refresh",
     sweep: "dataset output --supports --confidences --cohorts --support-on"
     " --refresh-baskets --refresh-evidence",
+    sweep_files: "input dataset output --drug-field",
+    stage: "input output",
     cluster: "input output --features --names",
     collect: "input dataset output --refresh-evidence",
     stream: "job input output --every",

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxweave.operators.graphs import (
-    TASK_EDGES,
     arcs,
     degrees,
     dense_ends,
@@ -29,6 +28,9 @@ from rxweave.operators.graphs import (
 from rxweave.operators.groups import with_aggregates
 from rxweave.runtime import materialize
 
+# Greedy merging takes more than linear time, so its limit is below that of other graph algorithms.
+TASK_EDGES = 100_000
+
 _SWEEPS_PER_LEVEL = 6
 
 

@@ -19,8 +19,9 @@ from rxweave.runtime import cached, materialize
 # A sketch of 2^14 registers counts distinct values with a standard error of 0.8%.
 _SKETCH_BITS = 14
 
-# Enough min-hashes are taken for a pair at the threshold to agree on this many of them.
-_EXPECTED_MATCHES = 7
+# Enough min-hashes are taken for a pair at the threshold to share 12; 5 make it a candidate.
+_EXPECTED_MATCHES = 12
+_REQUIRED_MATCHES = 5
 
 # A number in [0, 1) fixed by the transaction, so a retried task draws the same sample.
 _LOT = "shiftrightunsigned(xxhash64('sample', tid), 11) / pow(2, 53)"
@@ -82,10 +83,10 @@ def overlapping_items(
 def _similar_items(
     baskets: DataFrame, min_overlap: float, min_count: int, by: Sequence[str]
 ) -> DataFrame:
-    """Items that share their least-hashed basket under two or more hash functions.
+    """Items that share their least-hashed basket under several hash functions.
 
     Under each function that happens with a chance equal to their overlap. An item lands on any
-    one basket with a chance of 1 / freq, so even a huge basket gathers few of them.
+    one basket with a chance of 1 / freq, so a huge basket only gathers some of its rare items.
     """
     seeds = range(math.ceil(_EXPECTED_MATCHES / min_overlap))
     hashed = baskets.selectExpr(*by, "items", *(f"xxhash64({s}, tid) AS hash{s}" for s in seeds))
@@ -102,7 +103,7 @@ def _similar_items(
         .where(f"lhs < rhs AND least(freq_a, freq_b) >= {min_overlap} * greatest(freq_a, freq_b)")
         .groupBy(*by, "lhs", "rhs", "freq_a", "freq_b")
         .count()
-        .where("count >= 2")
+        .where(f"count >= {_REQUIRED_MATCHES}")
         .drop("count")
     )
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from rxweave.operators.groups import across_tasks, per_group, with_aggregates
 from rxweave.runtime import cached, materialize
 
-TASK_EDGES = 100_000
+# A task solves a graph of this size in seconds, within a few hundred megabytes.
+TASK_EDGES = 500_000
 
 
 def one_graph_by_default(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

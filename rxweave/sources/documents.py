@@ -6,7 +6,7 @@ A document is `{data: {...}, elements: {nodes: [{data}], edges: [{data}]}}`. The
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxweave.functions.fields import once
@@ -34,23 +34,17 @@ def list_results(files: DataFrame, folder: str, extension: str = "json") -> Data
     return listed.withColumns({"file_name": name, **tagged_file_parts(name)})
 
 
-def _is_json_object(text: str) -> Column:
-    """Whether a text is exactly one JSON object.
+def _with_readable(files: DataFrame) -> DataFrame:
+    """Add `readable`: whether the text is exactly one JSON object.
 
     Spark's parser stops after the first value, so the text is wrapped with a key that the parser
     only reaches if nothing else follows that value.
     """
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"reached":true}'))
-    parsed = F.from_json(wrapped, "values ARRAY<STRUCT<_: STRING>>, reached BOOLEAN", _STRICT_JSON)
-    return F.coalesce(
-        F.exists(
-            F.array(parsed),
-            lambda outer: outer["reached"]
-            & (F.size(outer["values"]) == 1)
-            & F.get(outer["values"], 0).isNotNull(),
-        ),
-        F.lit(False),
-    )
+    wrapped = F.concat(F.lit('{"found":['), "file_text", F.lit('],"reached":true}'))
+    probe = F.from_json(wrapped, "found ARRAY<STRUCT<>>, reached BOOLEAN", _STRICT_JSON)
+    one_object = "probe.reached AND size(probe.found) = 1 AND get(probe.found, 0) IS NOT NULL"
+    probed = files.withColumn("probe", once(probe))
+    return probed.selectExpr(*files.columns, f"({one_object}) IS TRUE AS readable")
 
 
 def _keys(field: Field) -> list[str]:
@@ -60,7 +54,8 @@ def _keys(field: Field) -> list[str]:
 def _entry_schema(fields: Sequence[Field], columns: Collection[str] | None) -> str:
     """Values are declared as text, since sites store numbers both bare and in quotes."""
     wanted = [field for field in fields if columns is None or field.column in columns]
-    keys = ", ".join(f"{key}: STRING" for field in wanted for key in _keys(field))
+    # Parquet cannot store a struct without fields, so one is always kept.
+    keys = ", ".join(f"{key}: STRING" for field in wanted or fields[:1] for key in _keys(field))
     return f"ARRAY<STRUCT<data: STRUCT<{keys}>>>"
 
 
@@ -78,7 +73,7 @@ def parse_documents(
         nodes: {_entry_schema(NODE_FIELDS, node_columns)},
         edges: {_entry_schema(EDGE_FIELDS, edge_columns)}>"""
     return (
-        files.select("file_path", "file_text", once(_is_json_object("file_text")).alias("readable"))
+        _with_readable(files)
         .withColumn("document", F.when(F.col("readable"), F.from_json("file_text", schema)))
         .selectExpr(
             "file_path",

@@ -85,7 +85,10 @@ def cluster_edge_files(files: DataFrame, output: str, metadata: Metadata) -> Dat
 class FileStore:
     """A flat store of files by name, in which a file is only ever replaced by a newer one."""
 
-    _PRECEDENCE = "struct(TIMESTAMP_NTZ '1970-01-01' - modified_at AS age, file_path)"
+    # The least value wins: a dated file before an undated one, then the newest, then by path.
+    _PRECEDENCE = """struct(
+        modified_at IS NULL AS undated, TIMESTAMP_NTZ '1970-01-01' - modified_at AS age, file_path
+    )"""
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"file_name STRING, {SCHEMAS['result_files']}"

@@ -88,3 +88,20 @@ def test_results_hold_when_nothing_is_small_enough_to_broadcast(spark, odd_data,
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert_matches_sql(analyses()[name](session, odd_data), STATED_IN_SQL[name], odd_data)
+
+
+@pytest.mark.parametrize("name", ["community_core_drugs", "frequent_itemsets"])
+def test_results_hold_when_the_executor_loses_all_it_keeps(spark, odd_data, monkeypatch, name):
+    env = spark._jvm.org.apache.spark.SparkEnv.get()
+    write, lost_caches = DataFrameWriter.parquet, []
+
+    def write_then_lose_blocks(writer, *args, **options):
+        write(writer, *args, **options)
+        env.mapOutputTracker().removeOutputsOnExecutor(env.executorId())
+        for rdd_id in spark._jsc.getPersistentRDDs():
+            env.blockManager().master().removeRdd(rdd_id, True)
+            lost_caches.append(rdd_id)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_then_lose_blocks)
+    assert_matches_sql(analyses()[name](spark, odd_data), STATED_IN_SQL[name], odd_data)
+    assert lost_caches

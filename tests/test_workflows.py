@@ -255,7 +255,7 @@ def test_a_stored_file_is_only_replaced_by_a_newer_one(spark, tmp_path, order):
     early, late = datetime(2022, 1, 1), datetime(2022, 1, 1, 0, 0, 0, 1)
     deliveries = [
         [("p/a", early, "old"), ("q/b", late, "tie lost"), ("p/A", early, None)],
-        [("q/a", late, "new"), ("p/b", late, "tie won")],
+        [("q/a", late, "new"), ("p/b", late, "tie won"), ("o/a", None, "undated")],
     ]
     store = result_files.FileStore(spark, str(tmp_path))
     for number in order:
