@@ -48,6 +48,7 @@ def frequent_itemsets(
     by: Sequence[str] = (),
     max_size: int | None = None,
     chunk_baskets: int = CHUNK_BASKETS,
+    min_count: int = 1,
 ) -> DataFrame:
     """Each group's frequent sets: sorted `items`, their `freq` and `num_transactions`."""
     chunks = f"num_transactions / {chunk_baskets}"
@@ -56,7 +57,7 @@ def frequent_itemsets(
     with cached(baskets):
         groups = materialize(
             basket_totals(baskets, by)
-            .withColumn("min_count", F.greatest(least_count(min_support), F.lit(1)))
+            .withColumn("min_count", F.greatest(least_count(min_support), F.lit(min_count)))
             .selectExpr("*", f"{n_chunks} AS n_chunks")
         )
         dealt = with_group_values(baskets, groups, by).selectExpr(
@@ -134,24 +135,39 @@ def top_itemsets(
     """Each group's `count` commonest sets of each size, by `place`, ties in item order.
 
     The support is lowered, for the groups that still need it, until enough sets are frequent or
-    every set is. The result is exact although rare combinations are never enumerated.
+    all that repeat are. The result is exact although rare combinations are never enumerated.
     """
-    found, support = [], _FIRST_TOP_SUPPORT
+    keys = list(by)
+
+    def best(sets: DataFrame) -> DataFrame:
+        sized = sets.withColumn("size", F.size("items")).where(F.col("size").isin(*sizes))
+        return top_per_group(sized, [*by, "size"], [F.desc("freq"), "items"], count)
+
+    def unfilled(groups: DataFrame, sets: DataFrame) -> DataFrame:
+        filled = best(sets).groupBy(*by).count().where(f"count = {count * len(sizes)}")
+        return materialize(groups.join(filled, keys, "left_anti"))
+
+    def with_more(sets: DataFrame, more: DataFrame) -> DataFrame:
+        return materialize(sets.unionByName(more.join(sets, [*by, "items"], "left_anti")))
+
+    def repeated(rows: DataFrame, support: float) -> DataFrame:
+        return frequent_itemsets(rows, support, by, max(sizes), min_count=2)
+
     with cached(baskets):
-        open_groups, open_baskets = basket_totals(baskets, by), baskets
-        while True:
-            sets = frequent_itemsets(open_baskets, support, by, max(sizes))
-            sized = sets.withColumn("size", F.size("items")).where(F.col("size").isin(*sizes))
-            top = top_per_group(sized, [*by, "size"], [F.desc("freq"), "items"], count)
-            filled = top.groupBy(*by).count().where(f"count = {count * len(sizes)}")
-            open_groups = materialize(
-                open_groups.where(least_count(support) > 1).join(filled, list(by), "left_anti")
-            )
-            found.append(top.join(open_groups, list(by), "left_anti"))
-            if open_groups.isEmpty():
-                return reduce(DataFrame.unionByName, found)
-            open_baskets = baskets.join(open_groups, list(by), "left_semi")
+        support = _FIRST_TOP_SUPPORT
+        sets = repeated(baskets, support)
+        short = unfilled(basket_totals(baskets, by), sets)
+        while not (lowerable := short.where(least_count(support) > 2)).isEmpty():
             support /= _TOP_SUPPORT_STEP
+            sets = with_more(sets, repeated(baskets.join(lowerable, keys, "left_semi"), support))
+            short = unfilled(short, sets)
+        if short.isEmpty():
+            return best(sets)
+        # The places left go to sets that occur once, in item order, and a basket's first `count`
+        # sets in that order lie within this many of its items.
+        leading = F.slice("items", 1, count + max(sizes) - 1)
+        rest = baskets.join(short, keys, "left_semi").withColumn("items", leading)
+        return best(with_more(sets, frequent_itemsets(rest, 0, by, max(sizes))))
 
 
 def _leave_one_out(itemsets: DataFrame) -> DataFrame:

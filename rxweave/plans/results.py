@@ -14,7 +14,7 @@ from rxweave.plans.dataset import RESULT_FOLDER, Dataset
 from rxweave.plans.shared_sql import COMMUNITIES, DOCUMENTS, DRUG_FEATURES, hits_sql
 from rxweave.runtime import materialize, scratch_folder
 from rxweave.sources.documents import document_edges, document_nodes, list_results
-from rxweave.sources.results import FEATURE_FIELDS, read_edge_list
+from rxweave.sources.results import FEATURE_FIELDS, edge_file_lines, read_edge_list
 from rxweave.workflows import result_files
 
 FILE = ["file_path"]
@@ -83,7 +83,7 @@ FROM edge_entries"""
 
 def read_edge_files(spark: SparkSession, folder: str) -> DataFrame:
     """The two id columns of all edge files, without their headers and stray lines."""
-    return read_edge_list(Dataset(spark, folder).table("result_files"))
+    return read_edge_list(edge_file_lines(Dataset(spark, folder).table("result_files")))
 
 
 READ_EDGE_FILES_SQL = f"""WITH {_EDGE_LINES}

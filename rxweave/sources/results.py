@@ -16,7 +16,8 @@ from rxweave.functions.fields import (
     unquoted,
 )
 from rxweave.functions.herbal import FEATURES, TRANSLATIONS, feature_columns
-from rxweave.sources.textfiles import scan_files, unescaped
+from rxweave.operators.groups import with_group_values
+from rxweave.sources.textfiles import scan_files, unescaped, write_files
 
 
 class Field(NamedTuple):
@@ -83,12 +84,16 @@ class FileFormat:
         file_name = F.concat("stem", F.lit(self.extension)).alias("file_name")
         header = F.lit(self.separator.join(field.stored for field in self.fields))
         record = F.expr(f"struct({', '.join(field.column for field in self.fields)})")
-        body = rows.join(runs.select(*by, "stem"), list(by)).select(
+        body = with_group_values(rows, runs.select(*by, "stem"), by).select(
             file_name, F.lit(1), F.to_csv(record, csv_options(self.separator))
         )
         headers = runs.select(file_name, F.lit(0).alias("line_no"), header.alias("line_text"))
         return headers.union(body)
 
+    def write(self, rows: DataFrame, runs: DataFrame, by: Sequence[str], folder: str) -> None:
+        """Write one file per run, in place of any earlier file of that name."""
+        write_files(self.lines(rows, runs, by), folder)
+
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The rows of all such files in a folder, each with the `stem` of its file."""
         reader = spark.read.format("csv").options(
@@ -125,27 +130,31 @@ def flat_nodes(nodes: DataFrame) -> DataFrame:
     return nodes.selectExpr("*", *feature_columns())
 
 
-def _edge_file_lines(files: DataFrame) -> DataFrame:
+def edge_file_lines(files: DataFrame) -> DataFrame:
+    """The `file_path` and `line_text` of the edge files among whole `files`."""
     edge_files = files.where(F.col("file_path").endswith(EDGE_FILE.extension))
     return edge_files.selectExpr("file_path", r"explode(split(file_text, '\r?\n')) AS line_text")
 
 
-def read_edge_list(files: DataFrame, source: int = 0, target: int = 1) -> DataFrame:
-    """The ids in two columns of the edge files among `files`, skipping lines that have none."""
+def read_edge_list(lines: DataFrame, source: int = 0, target: int = 1) -> DataFrame:
+    """Replace `line_text` by the ids in two of its fields, skipping lines that have none.
+
+    The lines come from `edge_file_lines` or, for files of any size, from `read_lines`.
+    """
     fields = F.split("line_text", EDGE_FILE.separator)
     ends = F.struct(
         identifier(F.get(fields, source)).alias("source_id"),
         identifier(F.get(fields, target)).alias("target_id"),
     )
-    lines = _edge_file_lines(files).withColumn("ends", once(ends))
-    return lines.select("file_path", "ends.*").dropna()
+    parsed = lines.withColumn("ends", once(ends)).select(*lines.columns, "ends.*")
+    return parsed.drop("line_text").dropna(subset=["source_id", "target_id"])
 
 
 def read_labelled_edges(files: DataFrame) -> DataFrame:
     """The complete lines, between two different ids, of the edge files among `files`."""
     fields = quoted_fields(F.col("line_text"), EDGE_FILE.separator)
     return (
-        _edge_file_lines(files)
+        edge_file_lines(files)
         .withColumn("fields", once(fields))
         .where(f"array_size(fields) = {len(EDGE_FIELDS)}")
         .select(

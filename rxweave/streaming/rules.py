@@ -99,9 +99,8 @@ class CohortRules(StreamJob):
         tracked = self.tracked.read().withColumn("promoted", F.col("since") == batch_id)
         affected = grown
         if self.baskets.version() and not tracked.where("promoted").isEmpty():
-            promoted = tracked.where("promoted").groupBy("cohort").agg(
-                F.expr("collect_list(item) AS promoted")
-            )
+            listed = F.expr("collect_list(item) AS promoted")
+            promoted = tracked.where("promoted").groupBy("cohort").agg(listed)
             affected = grown.unionByName(
                 self.baskets.read()
                 .join(materialize(promoted), "cohort")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rxweave.operators.analysis import analyze
 from rxweave.operators.baskets import item_dictionary, make_baskets
 from rxweave.operators.enrich import Metadata
-from rxweave.operators.rules import DEFAULT_THRESHOLDS, Thresholds, mine_rules
+from rxweave.operators.rules import DEFAULT_THRESHOLDS, Thresholds, count_pairs, filter_rules
 from rxweave.operators.vectors import bit_vectors
 from rxweave.runtime import materialize, run_together
 from rxweave.sources.claims import (
@@ -74,14 +74,16 @@ def mine_rule_files(
     """Write one rule file per input and short lines to `quarantine`; return the stored rules."""
     split = split_loose_lines(read_lines(spark, input_path), item_index)
     short = split.where("item IS NULL").select("file_name", "line_text")
-    files, rules, _ = run_together(
+    baskets = make_baskets(split, BY_FILE)
+    counts, quarantine = run_together(
         spark,
-        lambda: materialize(line_counts(split)),
-        lambda: mine_rules(make_baskets(split, BY_FILE), thresholds, BY_FILE),
+        lambda: count_pairs(baskets, thresholds.pair_support, BY_FILE, thresholds.min_count),
         lambda: write_table(short, f"{output}/quarantine"),
     )
+    files = counts.totals.select(BY_FILE).union(quarantine.select(BY_FILE)).distinct()
     runs = single_runs(files, F.col("file_name"), thresholds)
-    return store_as(RULE_FILE, flat_rules(rules), runs, BY_FILE, output)
+    rules = flat_rules(filter_rules(counts.pairs, thresholds))
+    return store_as(RULE_FILE, rules, runs, BY_FILE, output)
 
 
 def load_claims(

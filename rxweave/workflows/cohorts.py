@@ -105,7 +105,7 @@ def export_combination_rules(
         cohorts = materialize(baskets.select("cohort").distinct())
     rules = one_to_many_rules(itemsets, thresholds, BY_COHORT)
     runs = single_runs(cohorts, cohort_file("cohort"), thresholds)
-    write_files(RULE_FILE.lines(flat_rules(rules), runs, BY_COHORT), output)
+    RULE_FILE.write(flat_rules(rules), runs, BY_COHORT, output)
     return rules
 
 

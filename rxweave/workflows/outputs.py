@@ -42,7 +42,7 @@ def store_as(
     file_format: FileFormat, rows: DataFrame, runs: DataFrame, by: Sequence[str], folder: str
 ) -> DataFrame:
     """Write one file per run and return the rows that those files hold."""
-    write_files(file_format.lines(rows, runs, by), folder)
+    file_format.write(rows, runs, by, folder)
     stored = file_format.read(rows.sparkSession, folder)
     return runs.select(*by, "stem").join(stored, "stem").drop("stem")
 

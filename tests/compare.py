@@ -16,6 +16,10 @@ def run_sql(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
+def physical_plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, in a fixed order."""
     chosen = frame.select(*columns) if columns else frame

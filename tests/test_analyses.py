@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from rxweave.plans.registry import analyses
-from tests.compare import assert_matches_sql, assert_same_rows, rows, run_sql
+from tests.compare import assert_matches_sql, assert_same_rows, physical_plan, rows, run_sql
 
 STATED_IN_SQL = {
     name: sql
@@ -18,10 +18,6 @@ STATED_IN_SQL = {
 UNSCALABLE_STEPS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
 
-def physical_plan(frame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture(scope="module")
 def outcomes(spark, odd_data, request):
     """The selected analyses, run side by side: each one's columns, rows and physical plans."""

@@ -11,6 +11,7 @@ from rxweave.operators.communities import communities, modularity, partition_agr
 from rxweave.operators.components import connected_components
 from rxweave.operators.graphs import simple_links
 from rxweave.plans.archive import large_network_communities
+from rxweave.runtime import run_together
 from rxweave.sources.tables import read_table
 from tests.compare import assert_rows, rows
 from tests.helpers import frame
@@ -125,7 +126,11 @@ def test_a_graph_too_large_for_a_task_is_clustered_about_as_well(spark):
     edges = sorted((a, b) for a, b in pairs if a != b)
     links = frame(spark, edges, "low_id BIGINT, high_id BIGINT")
 
-    coarsened = communities(links, task_edges=150)
+    coarsened, reshuffled = run_together(
+        spark,
+        lambda: communities(links, task_edges=150),
+        lambda: communities(links.repartition(3), task_edges=150),
+    )
     part, component = dict(rows(coarsened)), dict(rows(connected_components(links)))
     assert part.keys() == component.keys()
     assert all(own <= node and part[own] == own for node, own in part.items())
@@ -133,7 +138,7 @@ def test_a_graph_too_large_for_a_task_is_clustered_about_as_well(spark):
     assert max(merge_gains(edges, part).values()) <= 0
     greedy = modularity(links, communities(links)).first().modularity
     assert modularity(links, coarsened).first().modularity > greedy - 0.02
-    assert dict(rows(communities(links.repartition(3), task_edges=150))) == part
+    assert dict(rows(reshuffled)) == part
 
 
 def test_agreement_is_one_for_renamed_groups_and_negative_for_crossed_ones(spark):

@@ -15,7 +15,7 @@ from rxweave.operators.groups import (
     with_aggregates,
 )
 from rxweave.operators.vectors import bit_vectors, incidence_matrix, rename_columns_regex
-from tests.compare import rows
+from tests.compare import physical_plan, rows
 from tests.helpers import frame, transactions_of
 
 
@@ -33,7 +33,7 @@ def test_a_hot_group_is_split_when_its_aggregates_cannot_be_broadcast(spark):
     skewed = session.range(0, 20_000, 1, 8).selectExpr("id", "IF(id % 10 > 0, -1, id) AS g")
     sized = with_aggregates(skewed, ["g"], n="count(*)")
     assert {(row.g < 0, row.n) for row in sized.collect()} == {(True, 18_000), (False, 1)}
-    assert "SortMergeJoin(skew=true)" in sized._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin(skew=true)" in physical_plan(sized)
 
 
 def test_rows_are_numbered_across_partitions(spark):

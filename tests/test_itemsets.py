@@ -1,5 +1,7 @@
 """Frequent itemsets against brute force and against MLlib."""
 
+import string
+
 import pytest
 from pyspark.ml.fpm import FPGrowth
 
@@ -37,7 +39,12 @@ def test_sets_agree_with_fp_growth(spark):
 
 def test_top_sets_are_exact_even_when_they_are_rare(spark):
     sparse = [[f"single {i}"] for i in range(3000)] + ["abcd", "abc", "cdef"]
-    cohorts = {"dense": random_baskets(4, 1000), "sparse": sparse, "pairs only": ["ab"]}
+    cohorts = {
+        "dense": random_baskets(4, 1000),
+        "sparse": sparse,
+        "pairs only": ["ab"],
+        "one wide basket": [string.ascii_lowercase, "abc", "abd", "xyz"],
+    }
     expected = []
     for cohort, baskets in cohorts.items():
         for size in (2, 3):
@@ -45,3 +52,9 @@ def test_top_sets_are_exact_even_when_they_are_rare(spark):
             expected += [(cohort, i, subset, -n) for i, (n, subset) in enumerate(ranked[:5], 1)]
     top = top_itemsets(baskets_of(spark, **cohorts), (2, 3), 5, ["cohort"])
     assert_rows(top.select("cohort", "place", "items", "freq"), expected)
+
+
+def test_top_sets_do_not_enumerate_a_huge_basket(spark):
+    huge = [f"{number:04d}" for number in range(5000)]
+    top = top_itemsets(baskets_of(spark, x=[huge, huge[-3:]]), [3], 2, ["cohort"])
+    assert rows(top, "place", "items", "freq") == [(1, huge[-3:], 2), (2, huge[:3], 1)]

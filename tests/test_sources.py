@@ -15,7 +15,7 @@ from rxweave.sources.textfiles import read_folder, read_lines, write_files
 from rxweave.workflows import metadata
 from rxweave.workflows.claim_files import load_claims
 from rxweave.workflows.outputs import store_as
-from tests.compare import rows
+from tests.compare import physical_plan, rows
 from tests.helpers import frame, transactions_of
 
 LINES = "file_name STRING, line_no INT, line_text STRING"
@@ -88,9 +88,10 @@ def test_any_label_survives_a_result_file(spark, tmp_path):
     assert rows(stored) == edges
 
 
-def test_edge_lists_take_any_two_columns(spark):
-    files = frame(spark, [("x.snaedge", None, "a b c\r\n1 x 2\r\n3 4\n-5 x 6")], "result_files")
-    assert rows(read_edge_list(files, source=2, target=0)) == [("x.snaedge", 2, 1)]
+def test_edge_lists_take_any_two_columns(spark, tmp_path):
+    (tmp_path / "x.snaedge").write_bytes(b"a b c\r\n1 x 2\r\n3 4\n-5 x 6")
+    edges = read_edge_list(read_lines(spark, str(tmp_path)), source=2, target=0)
+    assert rows(edges.drop("line_id")) == [("x.snaedge", 2, 1)]
 
 
 def test_a_real_folder_is_listed_without_its_subfolders_or_contents(spark, tmp_path):
@@ -105,7 +106,7 @@ def test_a_real_folder_is_listed_without_its_subfolders_or_contents(spark, tmp_p
         ("a b+%41.json", None, None, None),
         ("tid.x.csvS0075p_C20p.JSON", "tid.x.csv", 0.75, 20),
     ]
-    assert "content" not in listed._jdf.queryExecution().executedPlan().toString()
+    assert "content" not in physical_plan(listed)
 
 
 def test_a_document_with_unexpected_values_is_still_read(spark):

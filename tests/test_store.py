@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from rxweave.runtime import few_values, materialize, run_together, scratch_folder, scratch_scope
 from rxweave.sources.store import StoredTable, cached_tables, combine
 from rxweave.sources.tables import write_table
-from tests.compare import rows
+from tests.compare import physical_plan, rows
 from tests.helpers import frame
 
 COUNTS = "key BIGINT, n BIGINT"
@@ -34,6 +34,12 @@ def test_a_change_counts_once(spark, table):
     assert rows(table.lookup(frame(spark, [], "key BIGINT"))) == []
 
 
+def test_a_lookup_pushes_its_key_range_into_the_scan(spark, table):
+    table.upsert(frame(spark, [(1, 1)], COUNTS), "first")
+    found = table.lookup(frame(spark, [(5,), (9,)], "key BIGINT"))
+    assert "GreaterThanOrEqual(key,5), LessThanOrEqual(key,9)" in physical_plan(found)
+
+
 def test_a_failed_change_is_invisible_and_can_be_repeated(spark, table):
     table.upsert(frame(spark, [(1, 1)], COUNTS), "first")
     with pytest.raises(PySparkException):

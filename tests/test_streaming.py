@@ -64,6 +64,7 @@ def process_with_stops(monkeypatch):
 def test_a_stream_resumes_from_its_checkpoint_without_doubling(spark, tmp_path):
     class StopsInSecondBatch(ClaimIngest):
         def process(self, batch, batch_id):
+            assert batch.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
             super().process(batch, batch_id)
             if batch_id == 1:
                 raise Stopped
