@@ -41,7 +41,7 @@ def _measure(
     together = (
         occurrences(baskets, pairs).groupBy(*by, "lhs", "rhs").agg(F.expr("count(*) AS num_both"))
     )
-    alone = item_counts(baskets, by)
+    alone = materialize(item_counts(baskets, by))
     counted = (
         cells.join(together, [*by, "lhs", "rhs"], "left")
         .join(alone.toDF(*by, "lhs", "num_lhs"), [*by, "lhs"], "left")

@@ -66,10 +66,11 @@ def frequent_itemsets(
             "ceil(min_count / n_chunks) AS chunk_count",
             "items",
         )
-        chunked = across_tasks(dealt, [*by, "chunk"])
-        counted = _count_candidates(chunked, _candidates(chunked, groups, by, max_size), by)
-        frequent = with_group_values(counted, groups, by).where("freq >= min_count")
-        return materialize(frequent.select(*by, "items", "freq", "num_transactions"))
+        keys = [*by, "chunk"]
+        with cached(across_tasks(dealt, keys).sortWithinPartitions(keys)) as chunked:
+            counted = _count_candidates(chunked, _candidates(chunked, groups, by, max_size), by)
+            frequent = with_group_values(counted, groups, by).where("freq >= min_count")
+            return materialize(frequent.select(*by, "items", "freq", "num_transactions"))
 
 
 def _bitmaps(chunk: pa.Table, wanted: pa.Array) -> dict[str, int]:
@@ -101,7 +102,11 @@ def _grow(prefix: list, options: list, min_count: int, max_size: int | None) ->
 def _candidates(
     chunked: DataFrame, groups: DataFrame, by: Sequence[str], max_size: int | None
 ) -> DataFrame:
-    """The sets that are frequent in some chunk, addressed to every chunk of their group."""
+    """The sets that are frequent in some chunk, addressed to every chunk of their group.
+
+    The few tasks that hold them copy them to relays, and those to the chunks, so that no task
+    writes a copy for each of millions of chunks.
+    """
 
     def mine(chunk: pa.Table) -> dict:
         min_count = chunk["chunk_count"][0].as_py()
@@ -110,8 +115,12 @@ def _candidates(
         return {"items": list(_grow([], sorted(bitmaps.items()), min_count, max_size))}
 
     found = per_group(chunked, [*by, "chunk"], mine, f"items {dict(chunked.dtypes)['items']}")
-    return with_group_values(found.drop("chunk").distinct(), groups, by).selectExpr(
-        *by, "explode(sequence(0, n_chunks - 1)) AS chunk", "items"
+    n_relays = "ceil(sqrt(n_chunks))"
+    relayed = with_group_values(found.drop("chunk").distinct(), groups, by).selectExpr(
+        *by, "n_chunks", f"explode(sequence(0, {n_relays} - 1)) AS relay", "items"
+    )
+    return across_tasks(relayed, [*by, "relay"]).selectExpr(
+        *by, f"explode(sequence(relay, n_chunks - 1, {n_relays})) AS chunk", "items"
     )
 
 

@@ -54,7 +54,7 @@ class StoredTable:
         path: str,
         schema: str,
         merge: Merge | None = None,
-        sort_by: str | None = None,
+        sort_by: Sequence[str] = (),
         compact_after: int = 32,
     ):
         self._spark, self._path, self._folder = spark, path, Folder(spark, path)
@@ -75,7 +75,7 @@ class StoredTable:
 
     def _commit(self, rows: DataFrame, change: str) -> None:
         commit = _Commit(self.version(), change)
-        ordered = rows.sortWithinPartitions(self._sort_by) if self._sort_by else rows
+        ordered = rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows
         ordered.write.mode("overwrite").parquet(f"{self._path}/{commit.folder}")
         self._mark(commit)
 
@@ -106,16 +106,21 @@ class StoredTable:
         live = self._live()
         return self._merged(self._rows(live)) if len(live) > 1 else self._rows(live)
 
+    def unmerged(self) -> DataFrame:
+        """The rows that `read` merges. A query of a few columns then leaves the others unread."""
+        return self._rows(self._live())
+
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows whose `sort_by` value occurs in `wanted`.
+        """The current rows whose `sort_by` values occur in `wanted`.
 
-        Row groups outside the wanted range are skipped. Where keys grow with time, a lookup thus
-        reads the recent past rather than the whole history.
+        Row groups outside the wanted ranges are skipped. Where a key grows with time, a lookup
+        thus reads the recent past rather than the whole history.
         """
-        key = self._sort_by
-        low, high = wanted.agg(F.min(key), F.max(key)).first()
-        nearby = self._rows(self._live()).where(F.col(key).between(low, high))
-        return self._merged(nearby.join(wanted.select(key).distinct(), key, "left_semi"))
+        keys, nearby = list(self._sort_by), self.unmerged()
+        ranges = wanted.agg(*(F.array(F.min(key), F.max(key)) for key in keys)).first()
+        for key, (low, high) in zip(keys, ranges, strict=True):
+            nearby = nearby.where(F.col(key).between(low, high))
+        return self._merged(nearby.join(wanted.select(keys).distinct(), keys, "left_semi"))
 
     def upsert(self, rows: DataFrame, change: str) -> None:
         """Merge `rows` into the table, unless a change of this name is already part of it."""

@@ -78,7 +78,10 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty files that arrive in a folder, as a stream shaped like `read_folder`."""
+    """The non-empty files that arrive in a folder, as a stream shaped like `read_folder`.
+
+    Each is read once, so writers should rename a file into place when it is complete.
+    """
     schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
     return _whole_files(spark.readStream.load(folder, schema=schema, **_WHOLE_FILES), folder)
 

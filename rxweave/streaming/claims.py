@@ -86,7 +86,9 @@ class MonthlyDrugCounts(StreamJob):
         self.late_after_days = late_after_days
         cell = "cohort STRING, visit_month DATE, item STRING"
         all_late = combine(["tid", *self._CELL], late="bool_and(late)")
-        self.seen = self.table("seen", f"{cell}, tid BIGINT, late BOOLEAN", all_late, sort_by="tid")
+        self.seen = self.table(
+            "seen", f"{cell}, tid BIGINT, late BOOLEAN", all_late, sort_by=["visit_month", "tid"]
+        )
         self.counts = self.table(
             "counts",
             f"{cell}, n_prescriptions BIGINT, n_late BIGINT",
@@ -94,11 +96,12 @@ class MonthlyDrugCounts(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        lines = transactions(batch, ["cohort", "visit_date"])
+        dated = transactions(batch, ["cohort", "visit_date"])
+        lines = dated.withColumn("visit_month", F.trunc("visit_date", "month"))
         arrived = lines.selectExpr(
             "cohort",
             "tid",
-            "trunc(visit_date, 'month') AS visit_month",
+            "visit_month",
             "explode(array(item, NULL)) AS item",
             f"datediff(date(received_at), visit_date) > {self.late_after_days} AS late",
         )

@@ -1,6 +1,7 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -21,7 +22,7 @@ class StreamJob(ABC):
         self.spark, self.folder = spark, folder
 
     def table(
-        self, name: str, schema: str, merge: Merge | None = None, sort_by: str | None = None
+        self, name: str, schema: str, merge: Merge | None = None, sort_by: Sequence[str] = ()
     ) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, merge, sort_by)
 

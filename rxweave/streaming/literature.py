@@ -25,7 +25,7 @@ class LiteratureHits(StreamJob):
             """doc_id BIGINT, fetched_at TIMESTAMP_NTZ, doc_text STRING,
             hits ARRAY<STRUCT<cohort: STRING, drug: STRING, keyword: STRING>>""",
             self._newest,
-            sort_by="doc_id",
+            sort_by=["doc_id"],
         )
         self.evidence = self.table(
             "evidence",

@@ -30,7 +30,7 @@ class CohortRules(StreamJob):
             "baskets",
             "tid BIGINT, cohort STRING, items ARRAY<STRING>",
             combine(_BASKET, items="flatten(collect_list(items))"),
-            sort_by="tid",
+            sort_by=["tid"],
         )
         # The row with a null item counts the cohort's baskets.
         self.item_counts = self.table(

@@ -107,7 +107,8 @@ class FileStore:
 
         Nothing else is written, so a delivery may be repeated or come in any order.
         """
-        stored = self.read().selectExpr("file_name", f"{self._PRECEDENCE} AS held")
+        held = F.expr(f"min({self._PRECEDENCE}) AS held")
+        stored = self._table.unmerged().groupBy("file_name").agg(held)
         newer = (
             files.withColumn("file_name", base_name("file_path"))
             .join(stored, "file_name", "left")

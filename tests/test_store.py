@@ -18,7 +18,7 @@ COUNTS = "key BIGINT, n BIGINT"
 @pytest.fixture
 def table(spark, tmp_path):
     merge = combine(["key"], n="sum(n)")
-    return StoredTable(spark, str(tmp_path), COUNTS, merge, sort_by="key", compact_after=3)
+    return StoredTable(spark, str(tmp_path), COUNTS, merge, sort_by=["key"], compact_after=3)
 
 
 def failing(spark):
