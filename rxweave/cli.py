@@ -13,15 +13,17 @@ from rxweave.operators.rules import DEFAULT_THRESHOLDS, SUPPORT_DEFINITIONS, Thr
 from rxweave.plans.dataset import CONFIDENCES, SUPPORTS, Dataset
 from rxweave.plans.registry import analyses
 from rxweave.runtime import build_session, scratch_scope
+from rxweave.sources.claims import USUAL_COLUMNS
 from rxweave.sources.metadata import read_item_features, read_item_names
 from rxweave.sources.tables import read_stream, write_report, write_table
-from rxweave.sources.textfiles import read_folder, read_lines, watch_folder
+from rxweave.sources.textfiles import read_folder, read_lines
 from rxweave.streaming.claims import BasketUpserts, ClaimIngest, MonthlyDrugCounts
 from rxweave.streaming.job import StreamJob
 from rxweave.streaming.literature import LiteratureHits
-from rxweave.streaming.networks import NetworkArrivals
+from rxweave.streaming.networks import FolderWatch
 from rxweave.streaming.rules import CohortRules
-from rxweave.workflows import claim_files, cohorts, file_sweep, metadata, result_files
+from rxweave.workflows import claim_files, cohorts, file_sweep, metadata, result_files, studies
+from rxweave.workflows.outputs import gather_runs
 
 # Streaming jobs that need nothing but their input, and the table whose rows arrive there.
 _STREAMS = {
@@ -72,7 +74,28 @@ def load_drugs(spark: SparkSession, args: Namespace) -> None:
 
 def prepare(spark: SparkSession, args: Namespace) -> None:
     """Store one bit vector per prescription of CSV files."""
-    claim_files.prepare_basket_cache(spark, args.input, args.output, args.refresh)
+    claim_files.prepare_basket_cache(spark, args.input, args.output, args.refresh, args.columns)
+
+
+def export_matrix(spark: SparkSession, args: Namespace) -> None:
+    """Store one prepared file as a table with a 0/1 column per drug."""
+    claim_files.export_matrix(spark, args.input, args.file, args.output, args.rename)
+
+
+def study(spark: SparkSession, args: Namespace) -> None:
+    """Go from the CSV files of a dataset's studies, through the cache, to styled networks."""
+    data = Dataset(spark, args.dataset)
+    rules = studies.analyze_study_files(
+        args.input,
+        data.table("studies"),
+        args.output,
+        data.features(),
+        data.literature(),
+        args.columns or USUAL_COLUMNS,
+        args.refresh_baskets,
+        args.refresh_evidence,
+    )
+    write_table(rules, f"{args.output}/rules")
 
 
 def sweep(spark: SparkSession, args: Namespace) -> None:
@@ -119,6 +142,20 @@ def collect(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Turn a folder's network documents into titled, styled networks with popups."""
+    files, data = read_folder(spark, args.input), Dataset(spark, args.dataset)
+    known = data.table("studies"), data.literature()
+    result_files.publish_collected_networks(
+        files, args.input, *known, args.output, args.refresh_evidence
+    )
+
+
+def gather(spark: SparkSession, args: Namespace) -> None:
+    """Append the tables of several runs, numbering them, and refuse differing columns."""
+    write_table(gather_runs(spark, args.tables), args.output)
+
+
 def _stream(job: StreamJob, source: DataFrame, args: Namespace) -> None:
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     job.start(source, **trigger).awaitTermination()
@@ -139,7 +176,8 @@ def stream_articles(spark: SparkSession, args: Namespace) -> None:
 
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Register the network documents that arrive in a folder."""
-    _stream(NetworkArrivals(spark, args.output, args.input), watch_folder(spark, args.input), args)
+    job = FolderWatch(spark, args.output, args.input)
+    _stream(job, job.ticks(), args)
 
 
 def run(spark: SparkSession, args: Namespace) -> None:
@@ -154,6 +192,8 @@ _ARGUMENTS = {
     "input": {"help": "the file or folder to read"},
     "dataset": {"help": "a folder of Parquet tables"},
     "output": {"help": "the folder to write"},
+    "file": {"help": "the name of a prepared file"},
+    "tables": {"nargs": "+", "help": "the Parquet tables of the runs, in order"},
     "kind": {"choices": _LOADERS},
     "job": {"choices": _STREAMS},
     "analysis": {"choices": sorted(analyses()), "metavar": "analysis", "help": "see `list`"},
@@ -167,6 +207,8 @@ _ARGUMENTS = {
     "--supports": {"type": float, "nargs": "+", "default": SUPPORTS},
     "--confidences": {"type": float, "nargs": "+", "default": CONFIDENCES},
     "--cohorts": {"nargs": "+", "help": "only these cohorts"},
+    "--columns": {"nargs": 2, "metavar": ("ID", "DRUG"), "help": "find these by their headings"},
+    "--rename": {"nargs": 2, "metavar": ("PATTERN", "REPLACEMENT"), "default": ("", "")},
     "--strict": {"action": "store_true", "help": "fail on a malformed line"},
     "--refresh": {"action": "store_true", "help": "rebuild the stored table"},
     "--refresh-baskets": {"action": "store_true", "help": "rebuild the stored baskets"},
@@ -180,13 +222,17 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     validate: "input output",
     load_claims: "input output --strict",
     load_drugs: "kind input output",
-    prepare: "input output --refresh",
+    prepare: "input output --refresh --columns",
+    export_matrix: "input file output --rename",
+    study: "input dataset output --columns --refresh-baskets --refresh-evidence",
     sweep: "dataset output --supports --confidences --cohorts --support-on"
     " --refresh-baskets --refresh-evidence",
     sweep_files: "input dataset output --drug-field",
     stage: "input output",
     cluster: "input output --features --names",
     collect: "input dataset output --refresh-evidence",
+    publish: "input dataset output --refresh-evidence",
+    gather: "tables output",
     stream: "job input output --every",
     stream_articles: "input dataset output --every",
     watch: "input output --every",

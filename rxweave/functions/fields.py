@@ -37,11 +37,15 @@ def quoted_fields(line: Column, separator: str) -> Column:
     )
 
 
-def unquoted(fields: str, index: int) -> Column:
-    """One of the `quoted_fields` without its outer quotes and with doubled quotes made single."""
-    field = f"get({fields}, {index})"
-    inside = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return F.expr(f"""IF(startswith({field}, '"'), {inside}, {field})""")
+def unquote(field: Column) -> Column:
+    """A field without its outer quotes and with doubled quotes made single."""
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)
+
+
+def unquoted(fields: str, index: int | str) -> Column:
+    """The text of one of the `quoted_fields`, at a position or at that in a column."""
+    return unquote(F.get(fields, index))
 
 
 def once(value: Column) -> Column:

@@ -9,11 +9,13 @@ from rxweave.functions.names import or_empty
 
 # A run tag holds the support in hundredths of a percent and the confidence in percent.
 RUN_TAG_FORMAT = "S%04dp_C%02dp"
-TAGGED_FILE_PATTERN = r"(?s)^(.+)S([0-9]{4})p_C([0-9]{2})p\.[^.]*\z"
+RUN_TAG_PATTERN = "S([0-9]{4})p_C([0-9]{2})p"
+TAGGED_FILE_PATTERN = rf"(?s)^(.+)({RUN_TAG_PATTERN})\.[^.]*\z"
 
-# A cohort's input file, and the name and description of a published network.
+# A cohort's input file, the names of a network mined here or collected, and its description.
 COHORT_FILE_FORMAT = "tid.%s.csv"
 NETWORK_NAME_FORMAT = "%s_(Support=%s%%, Confidence=%s%%)"
+COLLECTED_NAME_FORMAT = "%s_(Support=%s%%, Confidence=%s%% (cc))cc"
 DESCRIPTION_FORMAT = "<h1>%s</h1><h2>%s</h2>"
 
 
@@ -36,17 +38,20 @@ def run_tag(min_support: Column, min_confidence: Column) -> Column:
     return F.format_string(RUN_TAG_FORMAT, scaled(min_support, 10_000), scaled(min_confidence, 100))
 
 
-def tagged_file_parts(file_name: Column | str) -> dict[str, Column]:
-    """The collection and thresholds in a result file's name; null if it has no run tag."""
+def _captured(text: Column | str, pattern: str, group: int) -> Column:
+    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
 
-    def part(group: int) -> Column:
-        return F.nullif(F.regexp_extract(file_name, TAGGED_FILE_PATTERN, group), F.lit(""))
 
-    return {
-        "collection": part(1),
-        "support_pct": part(2).cast("double") / 100,
-        "confidence_pct": part(3).cast("double"),
-    }
+def tag_thresholds(tag: Column | str) -> dict[str, Column]:
+    """The percentages that a run tag states; null if the text is no run tag."""
+    support, confidence = (_captured(tag, rf"^{RUN_TAG_PATTERN}\z", group) for group in (1, 2))
+    return {"support_pct": support.cast("int") / 100, "confidence_pct": confidence.cast("double")}
+
+
+def tagged_file_parts(file_name: Column | str) -> dict[str, Column]:
+    """The collection and thresholds in a result file's name; null if it has no run tag."""
+    collection, tag = (_captured(file_name, TAGGED_FILE_PATTERN, group) for group in (1, 2))
+    return {"collection": collection, **tag_thresholds(tag)}
 
 
 def base_name(path: Column | str) -> Column:
@@ -63,11 +68,15 @@ def cohort_of(collection: Column | str) -> Column:
 
 
 def network_metadata(
-    collection: str, title: str, support_pct: str, confidence_pct: str
+    collection: str,
+    title: str,
+    support_pct: str,
+    confidence_pct: str,
+    name_format: str = NETWORK_NAME_FORMAT,
 ) -> dict[str, Column]:
     """The name, tags and description under which a run's network is shown."""
     thresholds = shortest_decimal(support_pct), shortest_decimal(confidence_pct)
-    name = F.format_string(NETWORK_NAME_FORMAT, collection, *thresholds)
+    name = F.format_string(name_format, collection, *thresholds)
     return {
         "name": name,
         "tags": F.array_compact(F.array(collection, title)),

@@ -117,3 +117,20 @@ def per_group(
         return keyed_result(table, by, pa.table(kernel(table), schema=columns))
 
     return frame.groupBy(*by).applyInArrow(apply, keyed_schema(frame, by, schema))
+
+
+def per_cogroup(
+    frame: DataFrame,
+    other: DataFrame,
+    by: Sequence[str],
+    kernel: Callable[[pa.Table, pa.Table], dict],
+    schema: str,
+) -> DataFrame:
+    """Like `per_group`, with the group's rows of `other` too, which has no further groups."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+
+    def apply(table: pa.Table, others: pa.Table) -> pa.Table:
+        return keyed_result(table, by, pa.table(kernel(table, others), schema=columns))
+
+    paired = frame.groupBy(*by).cogroup(other.groupBy(*by))
+    return paired.applyInArrow(apply, keyed_schema(frame, by, schema))

@@ -7,8 +7,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxweave.operators.baskets import item_dictionary, make_baskets
+
 WORD_BITS = 64
 
+# A matrix column is headed by its item and what its cells say. The pattern leaves the bare item,
+# whatever plus signs that holds itself.
+HEADING_FORMAT = "%s+present"
+BARE_ITEM = (r"\+present\z", "")
+
+
+def item_columns(
+    items: DataFrame, by: Sequence[str], rename: tuple[str, str] = BARE_ITEM, key: str | None = None
+) -> DataFrame:
+    """Give each group's distinct items a matrix column: its `item_id` and its `column_name`.
+
+    This is `rename_columns_regex` for matrices too wide for a schema, whose columns are rows of a
+    table. `rename` is the pattern and its replacement. If two columns of a group end up with one
+    name, or one with that of the `key` column, the job fails rather than merging them.
+    """
+    name = F.regexp_replace(F.format_string(HEADING_FORMAT, "item"), *rename)
+    named = item_dictionary(items, by).withColumn("column_name", name)
+    namesakes = F.count("*").over(Window.partitionBy(*by, "column_name"))
+    unique = (namesakes == 1) & ~F.col("column_name").eqNullSafe(key)
+    clash = F.raise_error(F.concat(F.lit("column names would clash: "), "column_name"))
+    return named.withColumn("column_name", F.when(unique, F.col("column_name")).otherwise(clash))
+
 
 def id_baskets(tx: DataFrame, dictionary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each transaction's sorted item `ids`, and the `last_id` of its group's dictionary."""
@@ -33,6 +57,18 @@ def bit_vectors(tx: DataFrame, dictionary: DataFrame, by: Sequence[str] = ()) ->
     )
 
 
+def vector_baskets(vectors: DataFrame, dictionary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The baskets that `bit_vectors` has packed."""
+    set_bits = f"filter(sequence(0, {WORD_BITS - 1}), place -> getbit(word, place) = 1)"
+    ids = (
+        vectors.selectExpr(*by, "tid", "posexplode(bits) AS (word_no, word)")
+        .where("word <> 0")
+        .selectExpr("*", f"explode({set_bits}) AS place")
+        .selectExpr(*by, "tid", f"word_no * {WORD_BITS}L + place AS item_id")
+    )
+    return make_baskets(ids.join(dictionary, [*by, "item_id"]), by)
+
+
 def _renamed(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     clashes = sorted(name for name, count in Counter(names).items() if count > 1)
     if clashes:

@@ -184,7 +184,8 @@ def publish_styled_networks(
     output = output or scratch_folder(spark, "networks")
     data = Dataset(spark, folder)
     metadata = data.metadata(data.literature().mechanisms())
-    return publish_networks(data.baskets(), data.table("studies"), output, metadata)
+    index, _ = publish_networks(data.baskets(), data.table("studies"), output, metadata)
+    return index
 
 
 PUBLISH_STYLED_NETWORKS_SQL = f"""WITH RECURSIVE {COHORT_COUNTS}, {STUDY_RUNS},

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxweave.functions.display import DEFAULT_COLOR, PALETTE
-from rxweave.functions.runs import cohort_of
+from rxweave.functions.runs import RUN_TAG_PATTERN, cohort_of
 from rxweave.operators.communities import communities, modularity, partition_agreement
 from rxweave.operators.enrich import NAME_COLUMNS
 from rxweave.operators.graphs import simple_links, with_end_values
@@ -142,6 +142,49 @@ FROM (SELECT *, data ->> 'nodeLabel' AS item FROM node_entries)
 JOIN numbered USING (file_path) LEFT JOIN supported USING (cohort, item)"""
 
 
+def publish_collected_networks(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Publish every study's stored documents as titled, styled networks; return their index."""
+    output = output or scratch_folder(spark, "published")
+    data = Dataset(spark, folder)
+    index = result_files.publish_collected_networks(
+        data.result_files(), RESULT_FOLDER, data.table("studies"), data.literature(), output
+    )
+    return index.drop("document_file", "style_file").withColumnsRenamed(
+        {"min_support_pct": "min_pct", "max_support_pct": "max_pct"}
+    )
+
+
+PUBLISH_COLLECTED_NETWORKS_SQL = f"""WITH {DOCUMENTS},
+nodes AS (
+    SELECT file_path, (data ->> 'id')::BIGINT AS id, data ->> 'myGroup' AS community,
+           (data ->> 'nodeSupportPercent')::DOUBLE AS pct
+    FROM node_entries WHERE id IS NOT NULL
+    QUALIFY node_pos = min(node_pos) OVER (PARTITION BY file_path, id)),
+links AS (
+    SELECT e.file_path, max((data ->> 'itemsetLift')::DOUBLE) AS lift
+    FROM edge_entries e
+    JOIN nodes x ON x.file_path = e.file_path AND x.id = (data ->> 'source')::BIGINT
+    JOIN nodes y ON y.file_path = e.file_path AND y.id = (data ->> 'target')::BIGINT
+    WHERE x.id <> y.id GROUP BY e.file_path, least(x.id, y.id), greatest(x.id, y.id)),
+tagged AS (SELECT file_path, cohort, doc ->> '$.data.name' AS tag FROM documents)
+SELECT file_path, cohort,
+       collection_name || '_(Support=' || tag[2:5]::INT / 100 || '%, Confidence='
+           || tag[9:10]::DOUBLE || '% (cc))cc' AS name,
+       coalesce(n_nodes, 0) AS n_nodes, coalesce(n_edges, 0) AS n_edges,
+       coalesce(n_communities, 0) AS n_communities, min_pct, max_pct, min_lift, max_lift
+FROM tagged JOIN studies USING (cohort)
+LEFT JOIN (
+    SELECT file_path, count(*) AS n_nodes, count(DISTINCT community) AS n_communities,
+           min(pct) AS min_pct, max(pct) AS max_pct
+    FROM nodes GROUP BY ALL) USING (file_path)
+LEFT JOIN (
+    SELECT file_path, count(*) AS n_edges, min(lift) AS min_lift, max(lift) AS max_lift
+    FROM links GROUP BY ALL) USING (file_path)
+WHERE regexp_full_match(tag, '{RUN_TAG_PATTERN}')"""
+
+
 def stage_newer_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge the result folder, then all others, into one store of the newest file per name."""
     output = output or scratch_folder(spark, "files")

@@ -87,6 +87,12 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether Spark would broadcast this part of a stored table, going by its measured size."""
+    limit = stored.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to ask for when a stage's cost is in computing rather than in bytes."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxweave.functions.fields import (
-    csv_options,
     identifier,
     iso_date,
     loose_fields,
@@ -16,9 +15,11 @@ from rxweave.functions.fields import (
     plain_decimal,
     quoted_fields,
     small_count,
+    unquote,
     unquoted,
 )
 from rxweave.functions.names import trim_blanks, without_spaces
+from rxweave.runtime import materialize
 from rxweave.sources.textfiles import read_lines
 
 # The fields of a claim line, in order, and how each is typed. The drug name is kept as it is.
@@ -33,6 +34,8 @@ CLAIM_SCHEMA = {
 }
 COMMENT_START = "#"
 HEADER_START = "TID,"
+# The usual headings of the prescription and the drug column.
+USUAL_COLUMNS = ("TID", "DrugName")
 
 # Groups of the verdicts that `check_claim_lines` gives.
 NOT_DATA = "verdict IN ('comment', 'header')"
@@ -76,14 +79,47 @@ def read_transactions_text(
     return lines.where("item IS NOT NULL").select("file_name", "tid", "item")
 
 
-def read_transactions_csv(spark: SparkSession, path: str, tid: str, item: str) -> DataFrame:
-    """Two named columns of any CSV with a header and `#` comments. A malformed line is an error."""
-    options = csv_options(",") | {"header": "true", "comment": COMMENT_START}
-    schema = spark.read.options(**options).csv(path).schema.add("_corrupt_record", "string")
-    rows = spark.read.options(**options).schema(schema).csv(path)
-    # Spark only notices a short line when all its fields are parsed.
-    intact = F.assert_true(F.col("_corrupt_record").isNull(), F.to_json(F.struct("*")))
-    return rows.where(intact.isNull()).select(F.col(tid).alias("tid"), F.col(item).alias("item"))
+def read_transactions_csv(
+    spark: SparkSession, path: str, tid: str, item: str, strict: bool = False
+) -> DataFrame:
+    """The lines of CSV files with any columns, as `check_claim_lines` gives them.
+
+    A file's header is its first line that is no comment, and copies of it count as headers too.
+    `tid` and `item` are the first columns headed by these names. Where one is missing, every data
+    line of the file has the verdict no_column. If `strict`, an unparsable line fails the job.
+    """
+    lines, line = read_lines(spark, path), F.col("line_text")
+    names = F.transform(quoted_fields(F.col("header"), ","), lambda name: unquote(name))
+    headers = materialize(
+        lines.where(~line.startswith(COMMENT_START))
+        .groupBy("file_name")
+        .agg(F.min_by(line, "line_id").alias("header"))
+        .withColumn("width", F.array_size(names))
+        .withColumn("tid_at", (F.array_position(names, tid) - 1).cast("int"))
+        .withColumn("item_at", (F.array_position(names, item) - 1).cast("int"))
+    )
+    layout = (
+        F.when(line.startswith(COMMENT_START), "comment")
+        .when(line == F.col("header"), "header")
+        .when(F.expr("nvl(least(tid_at, item_at), -1) < 0"), "no_column")
+        .when(F.expr("array_size(fields) IS DISTINCT FROM width"), "malformed")
+    )
+    headed = lines.join(headers, "file_name", "left")
+    checked = _checked(headed, layout, unquoted("fields", "tid_at"), unquoted("fields", "item_at"))
+    checked = checked.drop("header", "width", "tid_at", "item_at")
+    parsed = F.expr(f"NOT {UNPARSABLE} AND verdict <> 'no_column'")
+    return _require(checked, parsed, "unparsable line") if strict else checked
+
+
+def _checked(lines: DataFrame, layout: Column, tid: Column, item: Column) -> DataFrame:
+    """Add `fields`, the cleaned `tid` and `item`, and a `verdict` that starts from `layout`."""
+    verdict = layout.when(F.expr("tid = ''"), "no_id").when(F.expr("item = ''"), "no_drug")
+    return (
+        lines.withColumn("fields", once(quoted_fields(F.col("line_text"), ",")))
+        .withColumn("tid", without_spaces(tid))
+        .withColumn("item", without_spaces(item))
+        .withColumn("verdict", verdict.otherwise("ok"))
+    )
 
 
 def check_claim_lines(lines: DataFrame) -> DataFrame:
@@ -92,36 +128,29 @@ def check_claim_lines(lines: DataFrame) -> DataFrame:
     The verdict is the first that applies of blank, comment, header, malformed, no_id, no_drug, ok.
     """
     line = F.col("line_text")
-    verdict = (
+    layout = (
         F.when(trim_blanks(line) == "", "blank")
         .when(line.startswith(COMMENT_START), "comment")
         .when(line.startswith(HEADER_START), "header")
         .when(F.expr(f"array_size(fields) IS DISTINCT FROM {len(CLAIM_SCHEMA)}"), "malformed")
-        .when(F.expr("tid = ''"), "no_id")
-        .when(F.expr("item = ''"), "no_drug")
-        .otherwise("ok")
-    )
-    return (
-        lines.withColumn("fields", once(quoted_fields(line, ",")))
-        .withColumn("tid", without_spaces(_field("prescription_id")))
-        .withColumn("item", without_spaces(_field("drug_name")))
-        .withColumn("verdict", verdict)
     )
+    return _checked(lines, layout, _field("prescription_id"), _field("drug_name"))
 
 
-def mark_repeats(checked: DataFrame) -> DataFrame:
-    """Change the verdict of good lines to repeat where the file has the same text earlier.
+def count_repeats(lines: DataFrame) -> DataFrame:
+    """Per file, the `n_lines` good lines whose text stands there earlier, and the first of them.
 
-    First occurrences are joined back by line id, so a line repeated very often causes no skew.
+    Lines are counted by text, and only the repeated texts are parsed and looked for again.
     """
-    firsts = (
-        checked.groupBy("line_text", "file_name")
-        .agg(F.expr("min(line_id) AS line_id"))
-        .selectExpr("file_name", "line_id", "true AS is_first")
+    text = ["line_text", "file_name"]
+    counted = lines.groupBy(text).agg(F.expr("count(*) AS n"), F.expr("min(line_id) AS original"))
+    good = check_claim_lines(counted.where("n > 1")).where("verdict = 'ok'")
+    return (
+        lines.join(materialize(good.select(*text, "original")), text)
+        .where("line_id > original")
+        .groupBy("file_name")
+        .agg(F.expr("count(*) AS n_lines"), F.expr("min(line_id) AS first_line_id"))
     )
-    verdict = F.expr("IF(verdict = 'ok' AND is_first IS NULL, 'repeat', verdict)")
-    marked = checked.join(firsts, ["line_id", "file_name"], "left")
-    return marked.withColumn("verdict", verdict).drop("is_first")
 
 
 def typed_claims(checked: DataFrame, strict: bool = False) -> DataFrame:

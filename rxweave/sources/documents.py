@@ -4,6 +4,7 @@ A document is `{data: {...}, elements: {nodes: [{data}], edges: [{data}]}}`. The
 (`file_path`, `file_text`), whether those come from `read_folder`, a table or a stream.
 """
 
+import uuid
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
@@ -37,12 +38,13 @@ def list_results(files: DataFrame, folder: str, extension: str = "json") -> Data
 def _with_readable(files: DataFrame) -> DataFrame:
     """Add `readable`: whether the text is exactly one JSON object.
 
-    Spark's parser stops after the first value, so the text is wrapped with a key that the parser
-    only reaches if nothing else follows that value.
+    Spark's parser stops after the first value, so the text is put in an array, before an object
+    whose key it cannot know. That object is second only if the text is one value and nothing more.
     """
-    wrapped = F.concat(F.lit('{"found":['), "file_text", F.lit('],"reached":true}'))
-    probe = F.from_json(wrapped, "found ARRAY<STRUCT<>>, reached BOOLEAN", _STRICT_JSON)
-    one_object = "probe.reached AND size(probe.found) = 1 AND get(probe.found, 0) IS NOT NULL"
+    key = f"end_{uuid.uuid4().hex}"
+    wrapped = F.concat(F.lit("["), "file_text", F.lit(f',{{"{key}":true}}]'))
+    probe = F.from_json(wrapped, f"ARRAY<STRUCT<{key}: BOOLEAN>>", _STRICT_JSON)
+    one_object = f"get(probe, 0) IS NOT NULL AND get(probe, 1).{key}"
     probed = files.withColumn("probe", once(probe))
     return probed.selectExpr(*files.columns, f"({one_object}) IS TRUE AS readable")
 
@@ -97,8 +99,12 @@ def _entries(
     parsed = documents.schema[f"{part}s"].dataType.elementType["data"].dataType.names
 
     def value(field: Field) -> str:
-        spellings = ", ".join(f"entry.data.{key}" for key in _keys(field))
-        return f"try_cast(coalesce({spellings}) AS {field.type}) AS {field.column}"
+        text = f"coalesce({', '.join(f'entry.data.{key}' for key in _keys(field))})"
+        typed = f"try_cast({text} AS {field.type})"
+        if field.type == "BIGINT":
+            number = f"try_cast({text} AS DECIMAL(38, 18))"
+            typed = f"coalesce({typed}, IF({number} % 1 = 0, try_cast({number} AS BIGINT), NULL))"
+        return f"{typed} AS {field.column}"
 
     return (
         documents.selectExpr("file_path", *keep, f"posexplode_outer({part}s) AS (position, entry)")

@@ -1,12 +1,16 @@
-"""The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
+"""The few file operations that DataFrame readers and writers lack."""
 
+import re
+from collections.abc import Iterator
+
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
 _SEPARATOR = "\0"
 
 
 class Folder:
-    """A folder on the cluster's file system. Methods take paths relative to it."""
+    """A folder on any Hadoop file system. Methods take paths relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._context = spark.sparkContext
@@ -18,9 +22,12 @@ class Folder:
     def _path(self, name: str):
         return self._new_path(self._root, name)
 
-    def depth(self) -> int:
-        """How many folders deep this one lies below the root of its file system."""
-        return self._system.makeQualified(self._root).depth()
+    def address(self) -> str:
+        """The full path with its scheme, which means the same on every machine."""
+        return self._system.makeQualified(self._root).toString()
+
+    def create(self) -> None:
+        self._system.mkdirs(self._root)
 
     def has(self, name: str) -> bool:
         return self._system.exists(self._path(name))
@@ -34,6 +41,13 @@ class Folder:
         joined = self._context._jvm.scala.Predef.genericWrapArray(paths).mkString(_SEPARATOR)
         return sorted(path.rpartition("/")[2] for path in joined.split(_SEPARATOR) if path)
 
+    def files(self) -> Iterator[tuple[str, int]]:
+        """The name and modification time, in milliseconds, of each file directly in the folder."""
+        entries = self._system.listStatusIterator(self._root)
+        while entries.hasNext():
+            if (entry := entries.next()).isFile():
+                yield entry.getPath().getName(), entry.getModificationTime()
+
     def size(self, name: str) -> int:
         """The bytes of a file, or of all files below a subfolder."""
         return self._system.getContentSummary(self._path(name)).getLength()
@@ -42,19 +56,15 @@ class Folder:
         """Create an empty file; it is an error if one exists."""
         self._system.create(self._path(name), False).close()
 
-    def move(self, source: str, target: str) -> None:
-        """Rename a file in one step, taking the place of an earlier file of that name."""
-        old, new = self._path(source), self._path(target)
-        if self._system.rename(old, new):
-            return
-        rename = self._hadoop.Options.Rename
-        options = self._context._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE
-        files = self._hadoop.FileContext.getFileContext(
-            self._system.getUri(), self._system.getConf()
-        )
-        files.rename(old, new, options)
-
     def remove(self, subfolder: str) -> None:
         """Remove a uniquely named subfolder that the caller has just made."""
         self._system.delete(self._path(subfolder), True)
+
+
+def task_storage(address: str) -> tuple[FileSystem, str]:
+    """The PyArrow file system and the path through which a task reaches a `Folder.address`."""
+    scheme, authority, path = re.fullmatch(r"(?s)(\w+):(?://([^/]*))?(.*)", address).groups("")
+    if scheme == "file":
+        return LocalFileSystem(), path
+    storage, root = FileSystem.from_uri(f"{re.sub('^s3[an]$', 's3', scheme)}://{authority}/")
+    return storage, root.rstrip("/") + path

@@ -13,11 +13,13 @@ from pyarrow import csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxweave.operators.baskets import item_dictionary
-from rxweave.operators.vectors import id_baskets
+from rxweave.operators.vectors import BARE_ITEM, id_baskets, item_columns
 from rxweave.runtime import materialize, task_count
+from rxweave.sources.filesystem import task_storage
 from rxweave.sources.textfiles import unescaped
 
+PART_LINES = 1_000_000
+
 _TOTALS_SCHEMA = "item STRING, n_ones BIGINT, n_zeros BIGINT, first_id BIGINT, last_id BIGINT"
 _BLOCK_BYTES = 16 << 20
 
@@ -31,17 +33,26 @@ _ROW = """concat(
     repeat(',0', int(last_id - array_max(ids))))"""
 
 
-def write_matrices(tx: DataFrame, folder: str, group: str, key: str = "tid") -> None:
+def write_matrices(
+    tx: DataFrame,
+    folder: str,
+    group: str,
+    key: str = "tid",
+    rename: tuple[str, str] = BARE_ITEM,
+    part_lines: int = PART_LINES,
+) -> None:
     """Write each group's matrix: `key`, the numeric transaction id, then its items in order.
 
-    An item that has the name of the key column fails the job rather than merging with it.
+    A part holds the transactions of about `part_lines` rows of `tx` at most. Columns are named by
+    `item_columns`, so a clash of names fails the job.
     """
-    parts = task_count(tx.sparkSession)
-    clash = F.assert_true(F.col("item") != key, F.lit(f"column names would clash: {key}"))
-    items = tx.select(group, "item").distinct().where(clash.isNull())
-    dictionary = materialize(item_dictionary(items, [group]))
+    items = tx.groupBy(group, "item").count()
+    dictionary = materialize(item_columns(items, [group], rename, key))
+    lines = dictionary.groupBy(group).agg(F.sum("count").alias("lines")).agg(F.max("lines"))
+    parts = max(task_count(tx.sparkSession), (lines.first()[0] or 0) // part_lines + 1)
 
-    names = F.array_prepend(F.sort_array(F.collect_list("item")), key)
+    in_order = F.expr("sort_array(collect_list(struct(item_id, column_name))).column_name")
+    names = F.array_prepend(in_order, key)
     quoted = """array_join(transform(names, name -> '"' || replace(name, '"', '""') || '"'), ',')"""
     headers = (
         dictionary.groupBy(group)
@@ -62,18 +73,21 @@ def write_matrices(tx: DataFrame, folder: str, group: str, key: str = "tid") ->
 
 
 def matrix_totals(spark: SparkSession, folder: str, group: str) -> DataFrame:
-    """Per stored `item` column: its ones, its zeros, and the first and last id with a one."""
+    """Per stored `item` column: its ones, its zeros, and the first and last id with a one.
+
+    Each part is streamed from storage a block at a time.
+    """
 
     def tally(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in files for part in batch.to_pylist()):
-            for block in _blocks(part["content"]):
+            for block in _blocks(part["path"]):
                 totals = _block_totals(block)
                 yield totals.append_column(group, pa.repeat(part[group], totals.num_rows))
 
     parts = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     value = F.regexp_extract("path", rf"/{group}=(?:{_EMPTY_VALUE}|([^/]*))/[^/]*\z", 1)
     return (
-        parts.select("content", unescaped(value).alias(group))
+        parts.select("path", unescaped(value).alias(group))
         .mapInArrow(tally, f"{_TOTALS_SCHEMA}, {group} STRING")
         .groupBy(group, "item")
         .agg(
@@ -85,12 +99,14 @@ def matrix_totals(spark: SparkSession, folder: str, group: str) -> DataFrame:
     )
 
 
-def _blocks(content: bytes) -> Iterator[pa.RecordBatch]:
-    return csv.open_csv(
-        pa.CompressedInputStream(pa.BufferReader(content), "gzip"),
-        read_options=csv.ReadOptions(block_size=_BLOCK_BYTES, use_threads=False),
-        parse_options=csv.ParseOptions(newlines_in_values=True),
-    )
+def _blocks(address: str) -> Iterator[pa.RecordBatch]:
+    storage, path = task_storage(address)
+    with storage.open_input_stream(path, compression="gzip") as stream:
+        yield from csv.open_csv(
+            stream,
+            read_options=csv.ReadOptions(block_size=_BLOCK_BYTES, use_threads=False),
+            parse_options=csv.ParseOptions(newlines_in_values=True),
+        )
 
 
 def _block_totals(block: pa.RecordBatch) -> pa.RecordBatch:

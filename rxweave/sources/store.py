@@ -1,6 +1,11 @@
 """Parquet tables that are updated or reused across runs, with one writer at a time."""
 
+import json
+import zlib
 from collections.abc import Callable, Sequence
+from functools import partial, reduce
+from itertools import takewhile
+from operator import and_, or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rxweave.operators.groups import latest_per_key
+from rxweave.runtime import materialize, run_together
 from rxweave.sources.filesystem import Folder
 from rxweave.sources.tables import write_table
 
@@ -15,6 +21,9 @@ from rxweave.sources.tables import write_table
 Merge = Callable[[DataFrame], DataFrame]
 
 _COMPLETE = "_COMPLETE"
+_MARKERS_PER_FOLDER = 64
+# A distance between 64-bit ids is zero, or has one of 65 magnitudes in either direction.
+_BANDS = 131
 
 
 def keep_latest(keys: Sequence[str], order: Sequence[str]) -> Merge:
@@ -29,10 +38,15 @@ def combine(keys: Sequence[str], **aggregates: str) -> Merge:
 
 
 class _Commit(NamedTuple):
-    """A named change, or a snapshot of the whole table if `change` is empty."""
+    """A named change or, if `change` is empty, what stands for all commits from version `since`.
+
+    `level` says how many times its rows have been compacted.
+    """
 
     version: int
-    change: str
+    since: int
+    level: int = 0
+    change: str = ""
 
     @property
     def folder(self) -> str:
@@ -43,9 +57,9 @@ class StoredTable:
     """A table that takes each named change exactly once.
 
     A change is written to its own folder and counts only once its empty marker file exists, so a
-    stopped writer leaves nothing visible. Reading applies `merge` to the last snapshot and the
-    changes since. An upsert therefore costs the size of the change, not of the table, and the
-    table is rewritten only after `compact_after` changes. Without `merge`, changes are appended.
+    stopped writer leaves nothing visible. Reading applies `merge` to the rows of all folders;
+    without `merge`, changes are appended. Every `compact_after` folders of like age are rewritten
+    as one. An upsert therefore costs about the size of its change, however long the history is.
     """
 
     def __init__(
@@ -55,26 +69,35 @@ class StoredTable:
         schema: str,
         merge: Merge | None = None,
         sort_by: Sequence[str] = (),
-        compact_after: int = 32,
+        compact_after: int = 16,
     ):
         self._spark, self._path, self._folder = spark, path, Folder(spark, path)
         self._schema = StructType.fromDDL(schema)
-        self._merge, self._sort_by, self._compact_after = merge, sort_by, compact_after
-
-    def _commits(self) -> list[_Commit]:
-        markers = (name.partition("-") for name in self._folder.names("commits"))
-        return [_Commit(int(version), change) for version, _, change in markers]
+        self._merge, self._sort_by, self._compact_after = merge, sort_by, max(compact_after, 2)
+        self._known: list[_Commit] = []
 
     def _live(self) -> list[_Commit]:
-        commits = self._commits()
-        since = max((commit.version for commit in commits if not commit.change), default=0)
-        return [commit for commit in commits if commit.version >= since]
+        """The commits that make up the table. Only the markers since the last look are listed."""
+        while True:
+            version = self._known[-1].version + 1 if self._known else 0
+            page, seen = divmod(version, _MARKERS_PER_FOLDER)
+            if not (markers := self._folder.names(f"commits/{page}")[seen:]):
+                return self._known
+            for marker in markers:
+                *numbers, change = marker.split("-", 3)
+                commit = _Commit(*map(int, numbers), change)
+                self._known = [*(old for old in self._known if old.version < commit.since), commit]
 
     def _mark(self, commit: _Commit) -> None:
-        self._folder.touch(f"commits/{commit.version:012d}-{commit.change}")
-
-    def _commit(self, rows: DataFrame, change: str) -> None:
-        commit = _Commit(self.version(), change)
+        # A change that is about to leave the live commits must stay known by its name.
+        for old in self._live():
+            name = f"absorbed/{old.change}"
+            if old.change and old.version >= commit.since and not self._folder.has(name):
+                self._folder.touch(name)
+        marker = "{:012d}-{}-{}-{}".format(*commit)
+        self._folder.touch(f"commits/{commit.version // _MARKERS_PER_FOLDER}/{marker}")
+
+    def _commit(self, rows: DataFrame, commit: _Commit) -> None:
         ordered = rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows
         ordered.write.mode("overwrite").parquet(f"{self._path}/{commit.folder}")
         self._mark(commit)
@@ -84,15 +107,19 @@ class StoredTable:
 
     def version(self) -> int:
         """The number of commits so far."""
-        return len(self._commits())
+        return max((commit.version + 1 for commit in self._live()), default=0)
 
-    def changes(self) -> set[str]:
-        """The names of the changes that are part of the table."""
-        return {commit.change for commit in self._commits() if commit.change}
+    def has(self, change: str) -> bool:
+        """Whether a change of this name is part of the table."""
+        is_live = any(commit.change == change for commit in self._live())
+        return is_live or self._folder.has(f"absorbed/{change}")
 
     def superseded(self) -> list[str]:
-        """The folders that a later snapshot covers, for a retention policy to remove."""
-        dead = self._commits()[: -len(self._live()) or None]
+        """The folders that later commits stand for, which a retention policy may remove."""
+        live, version = {commit.version for commit in self._live()}, self.version()
+        snapshots = map(int, self._folder.names("snapshots"))
+        dead = [_Commit(0, 0, change=name) for name in self._folder.names("absorbed")]
+        dead += [_Commit(old, 0) for old in snapshots if old < version and old not in live]
         return [f"{self._path}/{commit.folder}" for commit in dead]
 
     def _rows(self, commits: list[_Commit]) -> DataFrame:
@@ -111,22 +138,33 @@ class StoredTable:
         return self._rows(self._live())
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows whose `sort_by` values occur in `wanted`.
+        """The current rows whose `sort_by` values, the last of them an id, occur in `wanted`.
 
-        Row groups outside the wanted ranges are skipped. Where a key grows with time, a lookup
-        thus reads the recent past rather than the whole history.
+        The wanted ids are covered by ranges, one per doubling of the distance from their median,
+        and the scan skips the stored pages outside these. A very late line thus adds its own page
+        to what is read, rather than all the history since.
         """
-        keys, nearby = list(self._sort_by), self.unmerged()
-        ranges = wanted.agg(*(F.array(F.min(key), F.max(key)) for key in keys)).first()
-        for key, (low, high) in zip(keys, ranges, strict=True):
-            nearby = nearby.where(F.col(key).between(low, high))
-        return self._merged(nearby.join(wanted.select(keys).distinct(), keys, "left_semi"))
+        keys = list(self._sort_by)
+        if not self.version():
+            return self.read()
+        wanted = materialize(wanted.select(keys).dropna().distinct())
+        median = wanted.agg(F.percentile_approx(keys[-1], 0.5, 100)).scalar()
+        away = F.col(keys[-1]).cast("double") - median
+        banded = wanted.withColumn("band", F.signum(away) * F.ceil(F.log2(F.abs(away) + 1)))
+        extents = banded.groupBy("band").agg(*(F.array(F.min(key), F.max(key)) for key in keys))
+        ranges = [
+            reduce(and_, (F.col(key).between(*ends) for key, ends in zip(keys, box, strict=True)))
+            for _, *box in extents.take(_BANDS)
+        ]
+        nearby = self.unmerged().where(reduce(or_, ranges, F.lit(False)))
+        return self._merged(nearby.join(wanted, keys, "left_semi"))
 
     def upsert(self, rows: DataFrame, change: str) -> None:
         """Merge `rows` into the table, unless a change of this name is already part of it."""
-        if change in self.changes():
+        if self.has(change):
             return
-        self._commit(self._merged(rows), change)
+        version = self.version()
+        self._commit(self._merged(rows), _Commit(version, version, change=change))
         self._compact_if_due()
 
     def upsert_each(self, rows: DataFrame, changes: Sequence[str]) -> None:
@@ -134,8 +172,7 @@ class StoredTable:
 
         `rows` names each row's `change`. It must have rows for every change, one per key.
         """
-        done = self.changes()
-        pending = [change for change in changes if change not in done]
+        pending = [change for change in changes if not self.has(change)]
         if not pending:
             return
         writer = rows.where(F.col("change").isin(pending)).write.partitionBy("change")
@@ -143,16 +180,20 @@ class StoredTable:
             f"{self._path}/changes", mode="overwrite"
         )
         for version, change in enumerate(pending, self.version()):
-            self._mark(_Commit(version, change))
+            self._mark(_Commit(version, version, change=change))
         self._compact_if_due()
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. Readers see the old rows until the new ones are complete."""
-        self._commit(rows.to(self._schema), change="")
+        self._commit(rows.to(self._schema), _Commit(self.version(), since=0))
 
     def _compact_if_due(self) -> None:
-        if self._merge and len(self._live()) > self._compact_after:
-            self.replace(self.read())
+        live = self._live()
+        peers = list(takewhile(lambda commit: commit.level == live[-1].level, reversed(live)))
+        if len(peers) >= self._compact_after:
+            commit = _Commit(self.version(), peers[-1].since, peers[-1].level + 1)
+            self._commit(self._merged(self._rows(peers)), commit)
+            self._compact_if_due()
 
 
 def cached_tables(
@@ -160,17 +201,20 @@ def cached_tables(
     paths: Sequence[str],
     build: Callable[[], Sequence[DataFrame]],
     refresh: bool = False,
+    settings: Sequence[str] = (),
 ) -> list[DataFrame]:
-    """Tables that belong together, built only if `refresh` is set or they are not complete.
+    """Tables that belong together, rebuilt on `refresh` or unless complete for these `settings`.
 
     The marker of completeness is written last and lives in the table that is overwritten first,
     so a build that stops halfway is never reused.
     """
     first = Folder(spark, paths[0])
-    if not refresh and first.has(_COMPLETE):
+    marker = f"{_COMPLETE}-{zlib.crc32(json.dumps(settings).encode()):08x}"
+    if not refresh and first.has(marker):
         return [spark.read.parquet(path) for path in paths]
-    stored = [write_table(frame, path) for frame, path in zip(build(), paths, strict=True)]
-    first.touch(_COMPLETE)
+    writes = [partial(write_table, *table) for table in zip(build(), paths, strict=True)]
+    stored = [writes[0](), *run_together(spark, *writes[1:])]
+    first.touch(marker)
     return stored
 
 

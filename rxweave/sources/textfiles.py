@@ -1,23 +1,32 @@
 """Reading and writing many UTF-8 text files in one job.
 
-A file is either a plain file or a folder `file=<name>` of part files, which lets many tasks write
-one file. Characters that a path cannot hold are percent-escaped in the names that are written.
+An input file is either a plain file or a folder `file=<name>` of part files. Characters that a
+path cannot hold are percent-escaped in the names that are written.
 """
 
+import re
 import uuid
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from rxweave.functions.runs import base_name
-from rxweave.runtime import task_count
-from rxweave.sources.filesystem import Folder
+from rxweave.runtime import scratch_folder, task_count
+from rxweave.sources.filesystem import Folder, task_storage
 
 FILE_COLUMN = "file"
 
-# Without the second option, Spark would take a subfolder such as `site=3` for a table's partition.
-_WHOLE_FILES = {"format": "binaryFile", "recursiveFileLookup": "true"}
+_LISTING_PAGE = 50_000
+_FILES_PER_TASK = 256
+# Hadoop keeps such a checksum beside each file that it writes to a local disk.
+_CHECKSUM_FILE = r"^\..+\.crc\z"
+# What a name cannot hold or would be taken for a pattern, and a first character that hides a file.
+_UNSAFE = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?[\\\]^{]|^[._]""")
 
 
 def unescaped(name: Column) -> Column:
@@ -48,77 +57,73 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return rows.select("file_name", file_position().alias("line_id"), text.alias("line_text"))
 
 
-def _directly_in(files: DataFrame, folder: str, uri: str) -> DataFrame:
-    """The files that are not in a subfolder, with a `file_path` that starts with `folder`."""
-    depth = Folder(files.sparkSession, folder).depth() + 1
-    path = F.concat(F.lit(f"{folder.rstrip('/')}/"), unescaped(base_name(uri)))
-    direct = F.col(uri).rlike(rf"^[^/]*(?://[^/]*)?+(?:/[^/]+){{{depth}}}\z")
-    return files.where(direct).withColumn("file_path", path)
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_path` and `modified_at` of every file directly in a folder.
 
-
-def _whole_files(scan: DataFrame, folder: str) -> DataFrame:
-    return _directly_in(scan, folder, "_metadata.file_path").selectExpr(
-        "file_path",
-        "CAST(modificationTime AS TIMESTAMP_NTZ) AS modified_at",
-        "string(content) AS file_text",
+    Spark's own listing would descend into subfolders and skip empty files and those that start
+    with `_` or `.`. This one goes through the file system, a page at a time, into a table.
+    """
+    schema, listing = "name STRING, millis BIGINT", scratch_folder(spark, "listing")
+    Folder(spark, listing).create()
+    for page in batched(Folder(spark, folder).files(), _LISTING_PAGE):
+        columns = pa.table(list(zip(*page, strict=True)), ["name", "millis"])
+        spark.createDataFrame(columns).coalesce(1).write.mode("append").parquet(listing)
+    files = spark.read.schema(schema).parquet(listing).where(~F.col("name").rlike(_CHECKSUM_FILE))
+    return files.select(
+        F.concat(F.lit(f"{folder.rstrip('/')}/"), "name").alias("file_path"),
+        F.timestamp_millis("millis").cast("timestamp_ntz").alias("modified_at"),
     )
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_path`, `modified_at` and `file_text` of the files directly in a folder.
+def with_file_text(files: DataFrame, folder: str) -> DataFrame:
+    """Add the `file_text` of files listed in `folder`. Tasks read it, and only if it is used."""
+    spark = files.sparkSession
+    address = Folder(spark, folder).address()
 
-    Contents are read only if `file_text` is used. Spark's scans skip empty files, so those are
-    added from the listing, without a time.
-    """
-    scan = spark.read.load(folder, **_WHOLE_FILES)
-    filled = _whole_files(scan, folder)
-    uris = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    empty = _directly_in(uris, folder, "uri").join(filled, "file_path", "left_anti")
-    return filled.union(empty.selectExpr("file_path", "NULL", "''"))
+    @F.arrow_udf("BINARY")
+    def content(names: pa.Array) -> pa.Array:
+        storage, path = task_storage(address)
 
+        def read(name: str) -> bytes:
+            with storage.open_input_stream(f"{path}/{name}", compression=None) as stream:
+                return stream.read()
 
-def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty files that arrive in a folder, as a stream shaped like `read_folder`.
+        return pa.array(map(read, names.to_pylist()), pa.binary())
+
+    spread = files.repartition(files.count() // _FILES_PER_TASK + 1, "file_path")
+    return spread.withColumn("file_text", content(base_name("file_path")).cast("string"))
 
-    Each is read once, so writers should rename a file into place when it is complete.
-    """
-    schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-    return _whole_files(spark.readStream.load(folder, schema=schema, **_WHOLE_FILES), folder)
+
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_path`, `modified_at` and `file_text` of every file directly in a folder."""
+    return with_file_text(list_folder(spark, folder), folder)
 
 
-def write_file_folders(lines: DataFrame, folder: str) -> None:
-    """Write each `file_name`'s `line_text`, by `line_no`, to the folder `file=<name>`.
+def write_files(lines: DataFrame, folder: str) -> None:
+    """Write each `file_name`'s `line_text`, by `line_no`, as a plain file.
 
-    Earlier files of the same names are replaced and all others stay. One task writes each file,
-    which suits any number of result files, as their size does not grow with the input.
+    One task writes a file under a passing name and renames it into place, so it appears only when
+    complete. Earlier files of the same names are replaced and all others stay. That suits any
+    number of result files, as their size does not grow with the input.
     """
+    target = Folder(lines.sparkSession, folder)
+    target.create()
     (
-        lines.withColumnRenamed("file_name", FILE_COLUMN)
-        .repartition(task_count(lines.sparkSession), FILE_COLUMN)
-        .sortWithinPartitions(FILE_COLUMN, "line_no", "line_text")
-        .select(FILE_COLUMN, "line_text")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(FILE_COLUMN)
-        .text(folder)
+        lines.repartition(task_count(lines.sparkSession), "file_name")
+        .sortWithinPartitions("file_name", "line_no", "line_text")
+        .select("file_name", "line_text")
+        .mapInArrow(partial(_commit_files, target.address()), "file_name STRING")
+        .write.save(format="noop", mode="append")
     )
 
 
-def write_files(lines: DataFrame, folder: str) -> None:
-    """Like `write_file_folders`, but give plain files, each of which appears only when complete."""
-    staging = f"_staging-{uuid.uuid4().hex}"
-    target = Folder(lines.sparkSession, folder)
-    try:
-        write_file_folders(lines, f"{folder}/{staging}")
-        for entry in target.names(staging):
-            prefix, _, name = entry.partition("=")
-            if prefix == FILE_COLUMN:
-                (part,) = target.names(f"{staging}/{entry}")
-                target.move(f"{staging}/{entry}/{part}", _visible(name))
-    finally:
-        target.remove(staging)
-
-
-def _visible(name: str) -> str:
-    """Escape a first character that would hide the file from Spark."""
-    return f"%{ord(name[0]):X}{name[1:]}" if name[0] in "._" else name
+def _commit_files(address: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    storage, folder = task_storage(address)
+    lines = (line for batch in batches for line in zip(*batch.to_pydict().values(), strict=True))
+    for name, own in groupby(lines, itemgetter(0)):
+        unfinished = f"{folder}/.{uuid.uuid4().hex}.tmp"
+        with storage.open_output_stream(unfinished, buffer_size=1 << 16) as stream:
+            stream.writelines(f"{text or ''}\n".encode() for _, text in own)
+        escaped = _UNSAFE.sub(lambda unsafe: f"%{ord(unsafe[0]):02X}", name)
+        storage.move(unfinished, f"{folder}/{escaped}")
+        yield pa.record_batch({"file_name": [name]})

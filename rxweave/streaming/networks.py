@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxweave.runtime import materialize, run_together
 from rxweave.sources.documents import (
@@ -13,6 +14,7 @@ from rxweave.sources.documents import (
     unreadable,
 )
 from rxweave.sources.tables import SCHEMAS
+from rxweave.sources.textfiles import list_folder, with_file_text
 from rxweave.streaming.job import StreamJob, batch_name
 
 
@@ -62,3 +64,30 @@ class NetworkArrivals(StreamJob):
 
     def current(self) -> DataFrame:
         return self.tables["registry"].read()
+
+
+class FolderWatch(NetworkArrivals):
+    """`NetworkArrivals` for a real folder, which it lists at each of its `ticks`.
+
+    Spark's file source would never deliver an empty or hidden file. Each file is read once, so
+    writers should rename it into place when it is complete.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, watched: str):
+        super().__init__(spark, folder, watched)
+        self._noticed = self.table("noticed", "file_path STRING, batch_id BIGINT")
+
+    def ticks(self) -> DataFrame:
+        """A stream with one row per trigger."""
+        return self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        # A batch's files are fixed before any is read, so a repeated batch gets the same ones.
+        if not self._noticed.has(batch_name(batch_id)):
+            listed = list_results(list_folder(self.spark, self.watched), self.watched)
+            new = materialize(listed.join(self._noticed.read(), "file_path", "left_anti"))
+            if new.isEmpty():
+                return
+            self._noticed.upsert(new.withColumn("batch_id", F.lit(batch_id)), batch_name(batch_id))
+        arrived = self._noticed.read().where(F.col("batch_id") == batch_id)
+        super().process(with_file_text(arrived, self.watched), batch_id)

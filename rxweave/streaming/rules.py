@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxweave.functions.measures import reaches
-from rxweave.operators.baskets import make_baskets, transactions
+from rxweave.operators.baskets import make_baskets, members, transactions
 from rxweave.operators.rules import DEFAULT_THRESHOLDS, Thresholds, filter_rules
 from rxweave.runtime import materialize, run_together
 from rxweave.sources.store import combine
@@ -17,8 +17,9 @@ class CohortRules(StreamJob):
     """Keeps basket, item and pair counts by increments and publishes the rules after each batch.
 
     Pairs are only counted among tracked items: those that have been frequent at some time. When an
-    item first becomes frequent, its pairs are counted once from the stored baskets. Otherwise a
-    batch touches only its own baskets, and the rules always equal those mined from all lines.
+    item first becomes frequent, the stored baskets are scanned once, and only those that hold it
+    are moved. Otherwise a batch touches only its own baskets. The rules always equal those mined
+    from all lines.
     """
 
     def __init__(
@@ -99,12 +100,10 @@ class CohortRules(StreamJob):
         tracked = self.tracked.read().withColumn("promoted", F.col("since") == batch_id)
         affected = grown
         if self.baskets.version() and not tracked.where("promoted").isEmpty():
-            listed = F.expr("collect_list(item) AS promoted")
-            promoted = tracked.where("promoted").groupBy("cohort").agg(listed)
+            promoted = materialize(tracked.where("promoted").select("cohort", "item"))
+            holders = members(self.baskets.unmerged()).join(promoted, ["cohort", "item"])
             affected = grown.unionByName(
-                self.baskets.read()
-                .join(materialize(promoted), "cohort")
-                .where("arrays_overlap(items, promoted)")
+                self.baskets.lookup(holders)
                 .join(grown, _BASKET, "left_anti")
                 .selectExpr(*_BASKET, "items AS held", "array() AS added")
             )

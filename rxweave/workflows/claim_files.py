@@ -1,19 +1,27 @@
 """Jobs over raw prescription files. An input path may be one file, a glob or a folder of files."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxweave.operators.analysis import analyze
-from rxweave.operators.baskets import item_dictionary, make_baskets
+from rxweave.operators.baskets import make_baskets
 from rxweave.operators.enrich import Metadata
 from rxweave.operators.rules import DEFAULT_THRESHOLDS, Thresholds, count_pairs, filter_rules
-from rxweave.operators.vectors import bit_vectors
-from rxweave.runtime import materialize, run_together
+from rxweave.operators.vectors import (
+    bit_vectors,
+    incidence_matrix,
+    item_columns,
+    rename_columns_regex,
+)
+from rxweave.runtime import cached, few_values, materialize, run_together
 from rxweave.sources.claims import (
     FAULTY,
     UNPARSABLE,
     check_claim_lines,
-    mark_repeats,
+    count_repeats,
+    read_transactions_csv,
     split_loose_lines,
     typed_claims,
 )
@@ -26,11 +34,12 @@ from rxweave.workflows.outputs import single_runs, store_as, write_run_files, wr
 BY_FILE = ["file_name"]
 
 
-def line_counts(split: DataFrame) -> DataFrame:
-    """Each loosely split file's `n_lines`, and the `n_skipped` that were too short."""
-    return split.groupBy("file_name").agg(
-        F.expr("count(*) AS n_lines"), F.expr("count_if(item IS NULL) AS n_skipped")
-    )
+class BasketCache(NamedTuple):
+    """One bit vector per prescription, the drugs that its bits stand for, and the files read."""
+
+    vectors: DataFrame
+    numbering: DataFrame
+    files: DataFrame
 
 
 def analyze_claim_files(
@@ -48,11 +57,15 @@ def analyze_claim_files(
     also stored in `report`.
     """
     split = split_loose_lines(read_lines(spark, input_path), item_index)
-    files, analysis = run_together(
-        spark,
-        lambda: materialize(line_counts(split)),
-        lambda: analyze(make_baskets(split, BY_FILE), thresholds, BY_FILE, metadata=metadata),
+    per_id = split.groupBy("tid", *BY_FILE).agg(
+        F.expr("sort_array(collect_set(item)) AS items"),
+        F.expr("count(*) AS n_lines"),
+        F.expr("count_if(item IS NULL) AS n_skipped"),
     )
+    with cached(per_id):
+        totals = (F.sum(name).alias(name) for name in ("n_lines", "n_skipped"))
+        files = materialize(per_id.groupBy(BY_FILE).agg(*totals))
+        analysis = analyze(per_id.where("size(items) > 0"), thresholds, BY_FILE, metadata=metadata)
     runs = single_runs(files, F.col("file_name"), thresholds)
     baskets = analysis.runs.selectExpr("file_name", "num_transactions AS n_baskets")
     counted = runs.join(baskets, BY_FILE, "left").fillna(0, ["n_baskets"])
@@ -100,36 +113,64 @@ def validate_claims(lines: DataFrame, output: str) -> DataFrame:
     checked = check_claim_lines(lines)
     faulty = checked.where(FAULTY).select("file_name", "line_id", "line_text", "verdict")
     write_table(faulty, f"{output}/quarantine")
+    figures = F.expr("count(*) AS n_lines"), F.expr("min(line_id) AS first_line_id")
+    repeats = materialize(count_repeats(lines))
     return (
-        mark_repeats(checked)
-        .groupBy("file_name", "verdict")
-        .agg(F.expr("count(*) AS n_lines"), F.expr("min(line_id) AS first_line_id"))
+        checked.groupBy("file_name", "verdict")
+        .agg(*figures)
+        .join(repeats.selectExpr("file_name", "n_lines AS n_repeats"), BY_FILE, "left")
+        .withColumn("n_lines", F.expr("n_lines - IF(verdict = 'ok', nvl(n_repeats, 0), 0)"))
+        .drop("n_repeats")
+        .unionByName(repeats.withColumn("verdict", F.lit("repeat")))
     )
 
 
 def prepare_basket_cache(
-    spark: SparkSession, input_path: str, output: str, refresh: bool = False
-) -> list[DataFrame]:
-    """The stored tables `vectors`, one bit vector per prescription, and `numbering`, its key.
-
-    The input is read only if `refresh` is set or the tables are incomplete. Unparsable lines then
-    go to `quarantine`.
+    spark: SparkSession,
+    input_path: str,
+    output: str,
+    refresh: bool = False,
+    columns: tuple[str, str] | None = None,
+) -> BasketCache:
+    """The stored tables of a `BasketCache` of CSV files.
+
+    With `columns`, the prescription and the drug are found under these headings in files of any
+    layout; otherwise the files must hold claim lines. The input is read only if `refresh` is set,
+    the columns have changed or the tables are incomplete. Unparsable lines then go to `quarantine`.
     """
 
     def build() -> list[DataFrame]:
-        checked = materialize(
-            check_claim_lines(read_lines(spark, input_path)).selectExpr(
-                "file_name",
-                "tid",
-                "item",
-                "verdict",
-                f"IF({UNPARSABLE}, line_text, NULL) AS line_text",
-            )
-        )
+        if columns:
+            lines = read_transactions_csv(spark, input_path, *columns)
+        else:
+            lines = check_claim_lines(read_lines(spark, input_path))
+        rejected_text = f"IF({UNPARSABLE}, line_text, NULL) AS line_text"
+        checked = materialize(lines.selectExpr(*BY_FILE, "tid", "item", "verdict", rejected_text))
         rejected = checked.where(UNPARSABLE).select("file_name", "line_text", "verdict")
-        write_table(rejected, f"{output}/quarantine")
         tx = checked.where("verdict = 'ok'")
-        numbering = materialize(item_dictionary(tx.select("file_name", "item").distinct(), BY_FILE))
-        return [bit_vectors(tx, numbering, BY_FILE), numbering]
+        error = F.when(F.expr("any(verdict = 'no_column')"), f"the header lacks one of {columns}")
+        files = checked.groupBy(BY_FILE).agg(F.count("*").alias("n_lines"), error.alias("error"))
+        numbering, _ = run_together(
+            spark,
+            lambda: materialize(item_columns(tx.select("file_name", "item").distinct(), BY_FILE)),
+            lambda: write_table(rejected, f"{output}/quarantine"),
+        )
+        return [bit_vectors(tx, numbering, BY_FILE), numbering, files]
+
+    paths = [f"{output}/{table}" for table in BasketCache._fields]
+    return BasketCache(*cached_tables(spark, paths, build, refresh, list(columns or ())))
+
 
-    return cached_tables(spark, [f"{output}/vectors", f"{output}/numbering"], build, refresh)
+def export_matrix(
+    spark: SparkSession, cache: str, file_name: str, output: str, rename: tuple[str, str] = ("", "")
+) -> DataFrame:
+    """Store one prepared file as a Parquet table with a 0/1 column per drug.
+
+    `rename` is a pattern and its replacement, for tools that cannot take every drug name.
+    """
+    vectors, numbering = (
+        spark.read.parquet(f"{cache}/{table}").where(F.col("file_name") == file_name)
+        for table in ("vectors", "numbering")
+    )
+    matrix = incidence_matrix(vectors, few_values(numbering, "item"))
+    return write_table(rename_columns_regex(matrix, *rename), output)

@@ -12,7 +12,7 @@ from rxweave.operators.enrich import NO_METADATA, Metadata
 from rxweave.operators.itemsets import frequent_itemsets, one_to_many_rules
 from rxweave.operators.network import rule_edges
 from rxweave.operators.rules import DEFAULT_THRESHOLDS, Thresholds, count_pairs, filter_rules
-from rxweave.operators.sweep import concat_runs, param_grid
+from rxweave.operators.sweep import param_grid
 from rxweave.runtime import cached, materialize, run_together
 from rxweave.sources.documents import network_documents
 from rxweave.sources.results import EDGE_FILE, RULE_FILE, flat_rules
@@ -20,7 +20,7 @@ from rxweave.sources.store import cached_table
 from rxweave.sources.tables import write_table
 from rxweave.sources.textfiles import write_files
 from rxweave.workflows.literature import Literature
-from rxweave.workflows.outputs import name_runs, single_runs, store_as, write_tables
+from rxweave.workflows.outputs import gather_runs, name_runs, single_runs, store_as, write_tables
 
 BY_COHORT = ["cohort"]
 
@@ -59,7 +59,7 @@ def sweep_cohorts(
     """Build each cohort's network at every pair of thresholds; return one summary row per run.
 
     The `baskets` of all cohorts and the `evidence` are stored once and reused by later sweeps.
-    `nodes`, `edges` and `summary` hold this sweep's runs, told apart by `iteration`.
+    `nodes`, `edges` and `runs` hold a table per `iteration`, and `summary` gathers those of `runs`.
     """
     spark = lines.sparkSession
     grid = param_grid(supports, confidences)
@@ -77,13 +77,11 @@ def sweep_cohorts(
     analysis = analyze(
         baskets, Thresholds(support_on=support_on), BY_COHORT, grid, Metadata(mechanisms=mechanisms)
     )
-    summary, _ = run_together(
-        spark,
-        lambda: materialize(analysis.summary),
-        lambda: write_tables(output, ["iteration"], nodes=analysis.nodes, edges=analysis.edges),
-    )
-    runs = [summary.where(f"iteration = {run}").drop("iteration") for run in range(len(grid))]
-    return write_table(concat_runs(runs), f"{output}/summary")
+    tables = {"nodes": analysis.nodes, "edges": analysis.edges, "runs": analysis.summary}
+    stored = write_tables(output, ["iteration"], **tables)["runs"]
+    runs = [f"{output}/runs/iteration={iteration}" for iteration in range(len(grid))]
+    summary = gather_runs(spark, runs) if stored.inputFiles() else stored
+    return write_table(summary, f"{output}/summary")
 
 
 def export_edge_files(

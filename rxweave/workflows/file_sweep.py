@@ -22,7 +22,8 @@ log = logging.getLogger(__name__)
 # A run is known by what it computes, so editing a study's lists never confuses finished runs.
 _RUN = ["file_name", "support_pct", "confidence_pct"]
 _STATE_SCHEMA = """file_name STRING, support_pct DOUBLE, confidence_pct DOUBLE, attempt BIGINT,
-    status STRING, error STRING, n_baskets BIGINT, n_rules BIGINT, n_nodes BIGINT, n_edges BIGINT"""
+    item_index INT, status STRING, error STRING, n_baskets BIGINT, n_rules BIGINT, n_nodes BIGINT,
+    n_edges BIGINT"""
 _COUNTS = ["n_baskets", "n_rules", "n_nodes", "n_edges"]
 
 
@@ -38,14 +39,14 @@ def sweep_claim_files(
 
     The runs of up to `files_per_commit` files share one pass over their lines and are recorded
     only after all their files are in place. If that pass fails, the files are tried one by one, so
-    a bad file fails only its own runs.
+    a bad file fails only its own runs. A run last done with another drug field is done again.
     """
     spark = studies.sparkSession
     states = StoredTable(
         spark, f"{output}/run_states", _STATE_SCHEMA, keep_latest(_RUN, ["attempt"])
     )
     catalog = study_runs(studies)
-    done = states.read().where("status = 'done'")
+    done = states.read().where(f"status = 'done' AND item_index = {item_index}")
     pending = materialize(_distinct_runs(catalog).join(done, _RUN, "left_anti"))
 
     def attempt(files: list[str]) -> None:
@@ -61,7 +62,8 @@ def sweep_claim_files(
                 return
             outcome = _failed(runs, str(error))
         number = states.version()
-        states.upsert(outcome.withColumn("attempt", F.lit(number)), f"attempt-{number}")
+        recorded = outcome.selectExpr("*", f"{number} AS attempt", f"{item_index} AS item_index")
+        states.upsert(recorded, f"attempt-{number}")
 
     files = few_values(pending, "file_name")
     for start in range(0, len(files), files_per_commit):

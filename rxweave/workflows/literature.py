@@ -20,7 +20,7 @@ class Literature:
         return literature_links(self.articles, self.catalog, self.keywords, contexts)
 
     def mechanisms(self) -> DataFrame:
-        return item_mechanisms(literature_hits(self.links()))
+        return item_mechanisms(self.links().selectExpr("*", "1 AS n_docs"))
 
     def stored_evidence(self, path: str, refresh: bool = False) -> DataFrame:
         """Article counts per cohort, item and keyword, together with the item's catalogue entry.

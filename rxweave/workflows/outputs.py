@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxweave.functions.runs import run_tag
 from rxweave.operators.analysis import Analysis
 from rxweave.operators.rules import Thresholds
-from rxweave.operators.sweep import per_run
+from rxweave.operators.sweep import concat_runs, per_run
 from rxweave.runtime import run_together
 from rxweave.sources.documents import network_documents
 from rxweave.sources.results import (
@@ -69,3 +69,8 @@ def write_tables(
         for name, frame in tables.items()
     ]
     return dict(zip(tables, run_together(spark, *writes), strict=True))
+
+
+def gather_runs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Stored run tables as one, by `concat_runs`. Each is read with the schema that it has."""
+    return concat_runs(run_together(spark, *(partial(spark.read.parquet, path) for path in paths)))

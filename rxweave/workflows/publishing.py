@@ -1,16 +1,18 @@
-"""The finished networks of all studies, ready for a graph viewer."""
+"""Finished networks, ready for a graph viewer."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxweave.functions.display import node_popup
-from rxweave.operators.analysis import analyze
+from rxweave.operators.analysis import Analysis, analyze
 from rxweave.operators.enrich import Metadata
 from rxweave.operators.network import undirected_edges
 from rxweave.operators.rules import Thresholds
 from rxweave.operators.styling import style_edges, style_nodes, style_sheets
 from rxweave.operators.sweep import study_runs
-from rxweave.runtime import materialize
+from rxweave.runtime import materialize, run_together
 from rxweave.sources.documents import assemble_documents
 from rxweave.sources.textfiles import write_files
 
@@ -23,14 +25,43 @@ _EDGE_DATA = """struct(
     low_id AS source, high_id AS target, name, lift AS Lift, false AS is_directed, width) AS data"""
 
 
+def write_styled_networks(
+    networks: DataFrame, nodes: DataFrame, links: DataFrame, keys: Sequence[str], output: str
+) -> DataFrame:
+    """Write a document and a style sheet per network (`stem`, `name`, `tags`, `description`).
+
+    `nodes` need features and mechanisms for their popups, and `links` are `undirected_edges`.
+    Returns each network's name and files with the ranges of its prevalences and lifts.
+    """
+    listed = networks.selectExpr(
+        *keys, "name", "stem || '.json' AS document_file", "stem || '.style.json' AS style_file"
+    )
+    sized, widened, styled = run_together(
+        networks.sparkSession,
+        lambda: style_nodes(nodes, keys),
+        lambda: style_edges(links, keys),
+        lambda: materialize(style_sheets(listed, nodes, links, keys)),
+    )
+    with_popups = sized.withColumn("popup", node_popup("features", "mechanisms"))
+    documents = assemble_documents(
+        networks.selectExpr(*keys, "stem", "struct(name, tags, description) AS data"),
+        with_popups.selectExpr(*keys, _NODE_DATA),
+        widened.selectExpr(*keys, _EDGE_DATA),
+        keys,
+    )
+    sheets = styled.selectExpr("style_file AS file_name", "0 AS line_no", "style AS line_text")
+    write_files(documents.unionByName(sheets), output)
+    return styled.drop("style")
+
+
 def publish_networks(
     baskets: DataFrame,
     studies: DataFrame,
     output: str,
     metadata: Metadata,
     support_on: str = "pair",
-) -> DataFrame:
-    """Write a titled document and a style sheet for every run of every study; return their index.
+) -> tuple[DataFrame, Analysis]:
+    """Mine and publish every run of every study; return their index and the analysis behind it.
 
     Nodes carry a popup with their properties and mechanisms, for which `metadata` needs features
     and mechanisms. A run without rules gets an empty network. The index, one JSON line per run, is
@@ -42,29 +73,12 @@ def publish_networks(
     analysis = analyze(baskets, Thresholds(support_on=support_on), ["cohort"], runs, metadata)
     keys = analysis.keys
     links = undirected_edges(analysis.edges, keys)
-    nodes = style_nodes(analysis.nodes, keys).withColumn(
-        "popup", node_popup("features", "mechanisms")
-    )
-    documents = assemble_documents(
-        runs.selectExpr(*keys, "stem", "struct(name, tags, description) AS data"),
-        nodes.selectExpr(*keys, _NODE_DATA),
-        style_edges(links, keys).selectExpr(*keys, _EDGE_DATA),
-        keys,
-    )
-    listed = runs.selectExpr(
-        *keys,
-        "support_pct",
-        "confidence_pct",
-        "name",
-        "stem || '.json' AS document_file",
-        "stem || '.style.json' AS style_file",
-    )
-    summary = analysis.describe(listed)
-    styled = materialize(style_sheets(summary, analysis.nodes, analysis.edges, keys))
-    sheets = styled.selectExpr("style_file AS file_name", "0 AS line_no", "style AS line_text")
-    write_files(documents.unionByName(sheets), output)
-
-    index = styled.drop("style")
+    written = write_styled_networks(runs, analysis.nodes, links, keys, output)
+    files = ["name", "document_file", "style_file"]
+    listed = runs.select(*keys, "support_pct", "confidence_pct").join(written, keys)
+    ranges = written.drop(*keys, *files).columns
+    described = analysis.describe(listed)
+    index = materialize(described.select(*described.drop(*ranges).columns, *ranges))
     write_files(
         index.selectExpr(
             f"'{INDEX_FILE}' AS file_name",
@@ -73,4 +87,4 @@ def publish_networks(
         ),
         output,
     )
-    return index
+    return index, analysis

@@ -3,12 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxweave.functions.runs import base_name, cohort_of
+from rxweave.functions.runs import (
+    COLLECTED_NAME_FORMAT,
+    base_name,
+    cohort_of,
+    network_metadata,
+    tag_thresholds,
+)
 from rxweave.operators.communities import modularity
 from rxweave.operators.enrich import Metadata, attach_mechanisms
-from rxweave.operators.graphs import simple_links
-from rxweave.operators.groups import number_rows
-from rxweave.operators.network import drug_communities
+from rxweave.operators.graphs import simple_links, with_end_values
+from rxweave.operators.groups import number_rows, top_per_group
+from rxweave.operators.network import drug_communities, undirected_edges
 from rxweave.runtime import materialize, run_together
 from rxweave.sources.documents import (
     document_edges,
@@ -18,20 +24,36 @@ from rxweave.sources.documents import (
     unreadable,
 )
 from rxweave.sources.results import EDGE_FILE, NODE_FILE, flat_nodes, read_labelled_edges
-from rxweave.sources.store import StoredTable
+from rxweave.sources.store import StoredTable, keep_latest
 from rxweave.sources.tables import SCHEMAS, write_table
-from rxweave.sources.textfiles import write_file_folders
+from rxweave.sources.textfiles import write_files
 from rxweave.workflows.literature import Literature
 from rxweave.workflows.outputs import write_tables
+from rxweave.workflows.publishing import write_styled_networks
+
+_INDEX_SCHEMA = """file_path STRING, cohort STRING, name STRING, n_nodes BIGINT, n_edges BIGINT,
+    n_communities BIGINT, min_support_pct DOUBLE, max_support_pct DOUBLE, min_lift DOUBLE,
+    max_lift DOUBLE, document_file STRING, style_file STRING, edition BIGINT"""
 
 
 def load_documents(files: DataFrame, folder: str, output: str, **columns: list[str]) -> DataFrame:
     """The readable documents directly in `folder`; the others go to `<output>/quarantine`."""
-    documents = parse_documents(list_results(files, folder), **columns)
+    documents = materialize(parse_documents(list_results(files, folder), **columns))
     write_table(unreadable(documents), f"{output}/quarantine")
     return documents.where("readable")
 
 
+def _with_evidence(
+    files: DataFrame, folder: str, literature: Literature, output: str, refresh: bool
+) -> list[DataFrame]:
+    """The parsed documents of a folder, and the mechanisms of the stored `evidence`."""
+    return run_together(
+        files.sparkSession,
+        lambda: materialize(parse_documents(list_results(files, folder))),
+        lambda: literature.stored_mechanisms(f"{output}/evidence", refresh),
+    )
+
+
 def collect_network_results(
     files: DataFrame,
     folder: str,
@@ -43,11 +65,7 @@ def collect_network_results(
 
     `iteration` numbers the readable documents by path. The literature `evidence` is reused.
     """
-    documents, mechanisms = run_together(
-        files.sparkSession,
-        lambda: materialize(parse_documents(list_results(files, folder))),
-        lambda: literature.stored_mechanisms(f"{output}/evidence", refresh_evidence),
-    )
+    documents, mechanisms = _with_evidence(files, folder, literature, output, refresh_evidence)
     runs = number_rows(documents.where("readable").select("file_path"), ["file_path"], "iteration")
     numbered = documents.join(materialize(runs), "file_path")
     with_cohort = numbered.withColumn("cohort", cohort_of("collection"))
@@ -59,6 +77,60 @@ def collect_network_results(
     )
 
 
+def publish_collected_networks(
+    files: DataFrame,
+    folder: str,
+    studies: DataFrame,
+    literature: Literature,
+    output: str,
+    refresh_evidence: bool = False,
+) -> DataFrame:
+    """Turn the documents of a folder into titled, styled `networks`, without mining again.
+
+    Nodes keep their site's ids, groups and properties. A document that is unreadable or names no
+    study or run goes to `quarantine`. Returns the `index` of all that was ever published here, in
+    which a document's row, like its files, is replaced when it is published again.
+    """
+    spark, by = files.sparkSession, ["file_path"]
+    documents, mechanisms = _with_evidence(files, folder, literature, output, refresh_evidence)
+    reason = """CASE WHEN NOT readable THEN 'unreadable'
+        WHEN collection_name IS NULL THEN 'no_study'
+        WHEN support_pct IS NULL THEN 'no_run_tag' END"""
+    judged = (
+        documents.withColumns({"cohort": cohort_of("collection"), **tag_thresholds("run_tag")})
+        .join(studies.select("cohort", "collection_name", "title"), "cohort", "left")
+        .withColumn("reason", F.expr(reason))
+    )
+    accepted = judged.where("reason IS NULL")
+    rejected = judged.where("reason IS NOT NULL").select("file_path", "reason", "file_text")
+
+    entries = document_nodes(accepted, ["cohort"]).where("id IS NOT NULL")
+    firsts = top_per_group(entries, ["id", *by], ["node_pos"], 1)
+    nodes, _ = run_together(
+        spark,
+        lambda: materialize(attach_mechanisms(firsts, mechanisms)),
+        lambda: write_table(rejected, f"{output}/quarantine"),
+    )
+    pairs = undirected_edges(document_edges(accepted), by)
+    links = materialize(with_end_values(pairs, nodes, "node_pos", by))
+    titles = network_metadata(
+        "collection_name", "title", "support_pct", "confidence_pct", COLLECTED_NAME_FORMAT
+    )
+    networks = accepted.withColumns({"stem": base_name("file_path"), **titles})
+    written = write_styled_networks(networks, nodes, links, by, f"{output}/networks")
+    node_counts = F.expr("count(*) AS n_nodes"), F.expr("count(DISTINCT community) n_communities")
+    described = (
+        written.join(accepted.select(*by, "cohort"), by)
+        .join(nodes.groupBy(by).agg(*node_counts), by, "left")
+        .join(links.groupBy(by).agg(F.expr("count(*) AS n_edges")), by, "left")
+        .fillna(0, ["n_nodes", "n_edges", "n_communities"])
+    )
+    index = StoredTable(spark, f"{output}/index", _INDEX_SCHEMA, keep_latest(by, ["edition"]))
+    edition = index.version()
+    index.upsert(described.withColumn("edition", F.lit(edition)), f"edition-{edition}")
+    return index.read().drop("edition")
+
+
 def cluster_edge_files(files: DataFrame, output: str, metadata: Metadata) -> DataFrame:
     """Finish runs that stopped after their edge file: cluster it and write its node file.
 
@@ -78,7 +150,7 @@ def cluster_edge_files(files: DataFrame, output: str, metadata: Metadata) -> Dat
     runs = files.where(F.col("file_path").endswith(EDGE_FILE.extension)).selectExpr(
         *by, f"left(file_path, length(file_path) - {len(EDGE_FILE.extension)}) AS stem"
     )
-    write_file_folders(NODE_FILE.lines(flat_nodes(nodes), runs, by), output)
+    write_files(NODE_FILE.lines(flat_nodes(nodes), runs, by), output)
     return nodes.join(modularity(simple_links(edges, by), nodes, by), by)
 
 

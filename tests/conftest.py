@@ -22,14 +22,22 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def medium_data():
+def datasets():
+    """The folder that holds the datasets sf0.001, sf0.01 and sf0.1."""
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def medium_data(datasets):
     """A dataset with enough prescriptions for statistical claims."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(datasets, "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def odd_data(tmp_path_factory):
+def odd_data(datasets, tmp_path_factory):
     """The smallest dataset together with the rows of `tests.odd_rows`."""
     folder = tmp_path_factory.mktemp("odd")
-    write_odd_dataset(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), folder)
+    write_odd_dataset(os.path.join(datasets, "sf0.001"), folder)
     return str(folder)

@@ -1,9 +1,12 @@
 """Small inputs and brute-force definitions shared by the tests."""
 
+import os
 import random
 from collections import Counter
 from collections.abc import Iterable
+from datetime import UTC, datetime
 from itertools import combinations
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -69,3 +72,23 @@ def small_literature(spark: SparkSession, *texts: str) -> Literature:
     articles = frame(spark, [(i, 2000, text, None) for i, text in enumerate(texts)], "abstracts")
     keywords = frame(spark, [(1, "x", "itch"), (2, "x", "mast cell")], "mechanism_keywords")
     return Literature(articles, small_metadata(spark).names, cohort_keywords(keywords))
+
+
+def fill_folder(folder: Path, year: int = 2020) -> list[tuple]:
+    """Write made-up empty, hidden, broken and nested files; return them as `result_files` rows."""
+    document = '{"data": {"name": "run"}, "elements": {"nodes": [{"data": {"id": 7}}]}}'
+    texts = {
+        "tid.x.csvS0075p_C20p.JSON": document,
+        "a b+%41.json": "",
+        "_b.json": "{}",
+        ".c.json": '{"data": {',
+        "reopened.json": document + '],"x":[1',
+        "d.log.gz": "藥",
+        "v=1/nested.json": "{}",
+    }
+    written = datetime(year, 1, 1)
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(text, encoding="utf-8")
+        os.utime(folder / name, (0, written.replace(tzinfo=UTC).timestamp()))
+    return [(f"{folder}/{name}", written, text) for name, text in texts.items()]

@@ -119,6 +119,9 @@ def _result_files() -> list[tuple]:
         "incoming/two.json": "{} {}",
         "incoming/listed.json": "{}, {}",
         "incoming/closed twice.json": "{}}",
+        "incoming/reopened.json": '{}],"x":[1',
+        "incoming/continued.json": "{}],[{}",
+        "incoming/unclosed.json": '{},{"a":[{}',
         "incoming/single quotes.json": "{'data': {}}",
         "Incoming/bare.json": "{}",
         "bare.json": "{}",

@@ -9,14 +9,14 @@ from pyspark.errors import PySparkException
 
 from rxweave.sources.claims import read_transactions_csv, read_transactions_text
 from rxweave.sources.documents import document_nodes, list_results, parse_documents
-from rxweave.sources.matrices import write_matrices
+from rxweave.sources.matrices import matrix_totals, write_matrices
 from rxweave.sources.results import EDGE_FIELDS, EDGE_FILE, read_edge_list
 from rxweave.sources.textfiles import read_folder, read_lines, write_files
 from rxweave.workflows import metadata
 from rxweave.workflows.claim_files import load_claims
 from rxweave.workflows.outputs import store_as
 from tests.compare import physical_plan, rows
-from tests.helpers import frame, transactions_of
+from tests.helpers import fill_folder, frame, transactions_of
 
 LINES = "file_name STRING, line_no INT, line_text STRING"
 
@@ -45,14 +45,18 @@ def test_loose_text_options(spark, tmp_path):
         read(strict=True)
 
 
-def test_any_csv_is_read_by_column_name_and_short_lines_fail(spark, tmp_path):
-    good = '# note\nId,Drug,Dose\n1,"a,""b""",2\n# note\n2, c ,\n'
+def test_any_csv_is_read_by_its_header_and_short_lines_fail_a_strict_read(spark, tmp_path):
+    good = '# note\n"Drug",Id,Drug\n"a,""b""",1,x\n# note\n"Drug",Id,Drug\n c ,2,\n'
     (tmp_path / "good.csv").write_text(good)
-    (tmp_path / "short.csv").write_text(good + "3,d\n")
-    found = read_transactions_csv(spark, f"{tmp_path}/good.csv", "Id", "Drug")
-    assert rows(found) == [("1", 'a,"b"'), ("2", " c ")]
-    with pytest.raises(PySparkException, match="3,d"):
-        read_transactions_csv(spark, f"{tmp_path}/short.csv", "Id", "Drug").collect()
+    (tmp_path / "short.csv").write_text("Id,Drug\n3\n4,d\n")
+    (tmp_path / "other.csv").write_text("Id,drug\n5,e\n")
+    found = read_transactions_csv(spark, str(tmp_path), "Id", "Drug")
+    expected = [("1", 'a,"b"'), ("2", "c"), ("4", "d")]
+    assert rows(found.where("verdict = 'ok'"), "tid", "item") == expected
+    faulty = found.where("verdict IN ('malformed', 'no_column')")
+    assert rows(faulty, "line_text", "verdict") == [("3", "malformed"), ("5,e", "no_column")]
+    with pytest.raises(PySparkException, match="short.csv: 3"):
+        read_transactions_csv(spark, f"{tmp_path}/short.csv", "Id", "Drug", strict=True).collect()
 
 
 def test_malformed_claims_are_quarantined_or_fail_a_strict_load(spark, tmp_path):
@@ -94,21 +98,29 @@ def test_edge_lists_take_any_two_columns(spark, tmp_path):
     assert rows(edges.drop("line_id")) == [("x.snaedge", 2, 1)]
 
 
-def test_a_real_folder_is_listed_without_its_subfolders_or_contents(spark, tmp_path):
-    (tmp_path / "v=1").mkdir()
-    names = {"tid.x.csvS0075p_C20p.JSON": "{}", "a b+%41.json": "", "v=1/c.json": "{}", "d": "x"}
-    for name, text in names.items():
-        (tmp_path / name).write_text(text)
-    listed = list_results(read_folder(spark, f"{tmp_path}/"), str(tmp_path)).select(
-        "file_name", "collection", "support_pct", "confidence_pct"
-    )
-    assert rows(listed) == [
-        ("a b+%41.json", None, None, None),
-        ("tid.x.csvS0075p_C20p.JSON", "tid.x.csv", 0.75, 20),
-    ]
+def test_a_real_folder_is_read_whole_but_without_its_subfolders(spark, tmp_path):
+    files = fill_folder(tmp_path)
+    assert rows(read_folder(spark, f"{tmp_path}/")) == sorted(files[:-1])
+    (tmp_path / "none").mkdir()
+    assert read_folder(spark, f"{tmp_path}/none").isEmpty()
+
+
+def test_a_real_folder_is_listed_like_a_table_and_without_its_contents(spark, tmp_path):
+    columns = ["file_name", "collection", "support_pct", "confidence_pct"]
+    as_table = list_results(frame(spark, fill_folder(tmp_path), "result_files"), str(tmp_path))
+    listed = list_results(read_folder(spark, str(tmp_path)), str(tmp_path)).select(columns)
+    assert rows(listed) == rows(as_table, *columns)
+    assert rows(listed)[-1] == ("tid.x.csvS0075p_C20p.JSON", "tid.x.csv", 0.75, 20)
     assert "content" not in physical_plan(listed)
 
 
+def test_whole_numbers_may_be_written_with_a_fraction(spark):
+    nodes = '[{"data": {"id": 1.0, "nodeSupport": 1.2e1}}, {"data": {"id": 1.5, "nodeSupport": 3}}]'
+    text = f'{{"elements": {{"nodes": {nodes}}}}}'
+    files = frame(spark, [("a.json", None, text)], "result_files")
+    assert rows(document_nodes(parse_documents(files)), "id", "freq") == [(None, 3), (1, 12)]
+
+
 def test_a_document_with_unexpected_values_is_still_read(spark):
     nodes = '[{"data": {"id": "7", "nodeSupport": "many"}}, null, {"data": 5}, {"data": {"id": 8}}]'
     text = f'{{"data": [1], "elements": {{"nodes": {nodes}, "edges": "none"}}}}'
@@ -134,6 +146,20 @@ def test_matrices_are_plain_csv_with_exact_drug_names(spark, tmp_path):
     assert sorted(found) == ["0110", "1001", "2010"]
     with pytest.raises(PySparkException, match="clash"):
         write_matrices(tx, str(tmp_path), "cohort", key="z")
+    with pytest.raises(PySparkException, match="clash"):
+        write_matrices(tx, str(tmp_path), "cohort", rename=("(?i)a", "a"))
+
+
+def test_matrix_parts_are_bounded_and_totalled_together(spark, tmp_path):
+    folder = tmp_path / "a b%41"
+    tx = transactions_of(spark, **{"x/y": [["a+present", "a"], ["a"]] * 1000})
+    write_matrices(tx, str(folder), "cohort", part_lines=100)
+    sizes = [len(gzip.decompress(part.read_bytes()).split()) for part in folder.glob("*/*.gz")]
+    assert max(sizes) <= 100
+    assert rows(matrix_totals(spark, str(folder), "cohort")) == [
+        ("x/y", "a", 2000, 0, 0, 1999),
+        ("x/y", "a+present", 1000, 1000, 0, 1998),
+    ]
 
 
 def test_loading_drug_files_upserts_by_drug(spark, tmp_path):

@@ -7,9 +7,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from rxweave.runtime import few_values, materialize, run_together, scratch_folder, scratch_scope
+from rxweave.sources.filesystem import Folder
 from rxweave.sources.store import StoredTable, cached_tables, combine
 from rxweave.sources.tables import write_table
-from tests.compare import physical_plan, rows
+from tests.compare import rows
 from tests.helpers import frame
 
 COUNTS = "key BIGINT, n BIGINT"
@@ -34,10 +35,30 @@ def test_a_change_counts_once(spark, table):
     assert rows(table.lookup(frame(spark, [], "key BIGINT"))) == []
 
 
-def test_a_lookup_pushes_its_key_range_into_the_scan(spark, table):
-    table.upsert(frame(spark, [(1, 1)], COUNTS), "first")
-    found = table.lookup(frame(spark, [(5,), (9,)], "key BIGINT"))
-    assert "GreaterThanOrEqual(key,5), LessThanOrEqual(key,9)" in physical_plan(found)
+def test_a_batch_costs_its_own_size_after_a_long_history(spark, tmp_path, monkeypatch):
+    session, size = spark.newSession(), 50_000
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    table = StoredTable(session, str(tmp_path), COUNTS, sort_by=["key"])
+
+    def store(batch: int) -> None:
+        keys = session.range(batch * size, (batch + 1) * size, numPartitions=1)
+        table.upsert(keys.selectExpr("id AS key", "1L AS n"), f"batch-{batch}")
+
+    for batch in range(99):
+        store(batch)
+    listed, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda own, name: listed.append(name) or names(own, name))
+    store(99)
+    store(0)
+    assert set(listed) == {"commits/1"}
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 10
+    assert StoredTable(session, str(tmp_path), COUNTS).read().count() == 100 * size
+
+    recent_and_very_late = [*range(100 * size - 500, 100 * size), 7]
+    found = table.lookup(frame(session, zip(recent_and_very_late), "key BIGINT"))
+    assert len(found.collect()) == 501
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 2 * size
 
 
 def test_a_failed_change_is_invisible_and_can_be_repeated(spark, table):
@@ -55,7 +76,7 @@ def test_compaction_keeps_the_rows_and_remembers_the_changes(spark, table):
     for change in "abcdea":
         table.upsert(frame(spark, [(1, 1)], COUNTS), change)
     assert rows(table.read()) == [(1, 5)]
-    assert len(table.superseded()) == 4
+    assert len(table.superseded()) == 3
     assert not any(old in file for old in table.superseded() for file in table.read().inputFiles())
 
 

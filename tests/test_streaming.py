@@ -1,6 +1,5 @@
 """Streaming jobs give the same result however rows are batched and wherever they stop."""
 
-import json
 import random
 from datetime import date, datetime
 from itertools import count
@@ -12,10 +11,9 @@ from rxweave.operators.baskets import make_baskets, transactions
 from rxweave.operators.rules import Thresholds, mine_rules
 from rxweave.sources.store import StoredTable
 from rxweave.sources.tables import read_stream
-from rxweave.sources.textfiles import watch_folder
 from rxweave.streaming.claims import BasketUpserts, ClaimIngest, MonthlyDrugCounts
 from rxweave.streaming.literature import LiteratureHits
-from rxweave.streaming.networks import NetworkArrivals
+from rxweave.streaming.networks import FolderWatch, NetworkArrivals
 from rxweave.streaming.rules import CohortRules
 from tests.compare import assert_rows, rows
 from tests.helpers import frame, random_baskets, small_literature
@@ -146,20 +144,21 @@ def test_a_corrected_article_withdraws_its_hits(spark, tmp_path, process_with_st
     assert rows(job.current()) == [("x", "a", "itch", 2), ("x", "b", "mast cell", 1)]
 
 
-def test_documents_in_a_real_folder_are_registered_once(spark, tmp_path):
+def test_a_real_folder_is_registered_once_and_like_a_table(spark, tmp_path, process_with_stops):
     watched = tmp_path / "incoming"
-    watched.mkdir()
-    document = {"data": {"name": "run"}, "elements": {"nodes": [{"data": {"id": 7}}]}}
-    # The cut-off document is made up.
-    arrivals = [{"a.json": json.dumps(document), "a.log": "{}"}, {"b.JSON": '{"data": {'}]
-    for files in arrivals:
-        for name, text in files.items():
-            (watched / name).write_text(text)
-        job = NetworkArrivals(spark, f"{tmp_path}/job", str(watched))
-        registry = job.catch_up(watch_folder(spark, str(watched)))
-    assert rows(registry, "status", "run_tag", "n_nodes", "n_rules") == [
-        ("ok", "run", 1, 0),
-        ("unreadable", None, None, None),
-    ]
-    assert rows(job.tables["nodes"].read(), "id") == [(7,)]
-    assert rows(job.tables["quarantine"].read(), "file_text") == [('{"data": {',)]
+    files = fill_folder(watched)
+    job = FolderWatch(spark, f"{tmp_path}/job", str(watched))
+    process_with_stops(job, spark.range(1), 0)
+    assert job.catch_up(job.ticks()).count() == 5
+
+    (watched / "late.json").touch()
+    job = FolderWatch(spark, f"{tmp_path}/job", str(watched))
+    registry = job.catch_up(job.ticks())
+    readable = [("ok", None, 0, 0), ("ok", "run", 1, 0)]
+    figures = rows(registry, "status", "run_tag", "n_nodes", "n_rules")
+    assert figures == readable + [("unreadable", None, None, None)] * 4
+
+    twin = NetworkArrivals(spark, f"{tmp_path}/twin", str(watched))
+    twin.process(frame(spark, [*files, (f"{watched}/late.json", None, "")], "result_files"), 0)
+    for name, table in job.tables.items():
+        assert rows(table.read()) == rows(twin.tables[name].read())

@@ -16,10 +16,12 @@ from rxweave.sources.textfiles import read_folder
 from rxweave.workflows import claim_files, cohorts, file_sweep, result_files
 from rxweave.workflows.deliveries import ClaimStore
 from rxweave.workflows.publishing import publish_networks
+from rxweave.workflows.studies import analyze_study_files
 from tests.compare import assert_rows, rows
 from tests.helpers import (
     TEN_BASKETS,
     baskets_of,
+    fill_folder,
     frame,
     small_literature,
     small_metadata,
@@ -87,7 +89,7 @@ def test_file_analysis_writes_four_files_and_a_report(spark, analysed):
 def test_a_written_edge_file_clusters_to_the_same_communities(spark, analysed, tmp_path):
     files = read_folder(spark, str(analysed))
     result_files.cluster_edge_files(files, str(tmp_path), small_metadata(spark))
-    (part,) = tmp_path.glob("file=*tid.x.csvS2000p_C40p.snanode/part-*")
+    (part,) = tmp_path.glob("*tid.x.csvS2000p_C40p.snanode")
     original = records(analysed / "tid.x.csvS2000p_C40p.snanode")
     for column in ("id", "nodeLabel", "myGroup", "qiHOT", "latin"):
         assert [node[column] for node in records(part)] == [node[column] for node in original]
@@ -207,6 +209,13 @@ def test_a_stopped_file_sweep_redoes_only_unfinished_runs(spark, tmp_path, monke
     assert redone == {"b"}
 
 
+def test_a_sweep_with_another_drug_field_is_done_again(spark, tmp_path):
+    arguments = *file_sweep_inputs(spark, "a"), str(tmp_path), small_metadata(spark)
+    for field, n_rules in [(0, 0), (1, 6)]:
+        states = file_sweep.sweep_claim_files(*arguments, item_index=field)
+        assert rows(states.where("status = 'done'"), "n_rules") == [(n_rules,)]
+
+
 def test_an_unreadable_file_fails_only_its_own_runs(spark, tmp_path):
     studies, lines = file_sweep_inputs(spark, "bad", "good")
     damaged = F.expr("IF(file_name = 'bad', raise_error('disk fault'), line_text)")
@@ -243,7 +252,7 @@ def test_deliveries_merge_in_any_order_and_resume_after_a_stop(spark, tmp_path,
     store.merge(lines(*spring, *autumn))
     store.merge(lines(*spring))
     assert rows(store.current.read(), "drug", "dose_grams") == [("a", None), ("b", 1)]
-    assert len(store.current.changes()) == 2
+    assert store.current.version() == 2
 
     store.merge(lines(*spring, ("b", 2.0, 5), ("a", 2.0, 5), (None, 1.0, 5)))
     assert rows(store.current.read(), "drug", "dose_grams") == [("a", None), ("b", 2)]
@@ -265,12 +274,91 @@ def test_a_stored_file_is_only_replaced_by_a_newer_one(spark, tmp_path, order):
     assert store.read().count() == len(stored)
 
 
+def test_a_new_empty_file_replaces_an_old_full_one(spark, tmp_path):
+    *files, _ = fill_folder(tmp_path / "new")
+    old = [(f"old/{Path(path).name}", datetime(2001, 1, 1), "old") for path, _, _ in files]
+    store = result_files.FileStore(spark, f"{tmp_path}/store")
+    store.deliver(frame(spark, old, "result_files"))
+    run_command(spark, "stage", tmp_path / "new", tmp_path / "store")
+    assert rows(store.read().drop("file_name")) == sorted(files)
+
+
+def test_stored_runs_are_gathered_unless_their_columns_differ(spark, tmp_path):
+    tables = {"a": spark.range(1), "empty": spark.range(0).toDF("n"), "b": spark.range(2).toDF("n")}
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}")
+    run_command(spark, "gather", tmp_path / "empty", tmp_path / "a", tmp_path / "all")
+    assert rows(spark.read.parquet(f"{tmp_path}/all")) == [(0, 1)]
+    with pytest.raises(ValueError, match="run 1 has the schema"):
+        run_command(spark, "gather", tmp_path / "a", tmp_path / "b", tmp_path / "all")
+
+
+def test_a_csv_of_any_layout_goes_through_the_cache_to_styled_networks(spark, tmp_path):
+    inputs, output = tmp_path / "in", tmp_path / "out"
+    inputs.mkdir()
+    lines = [f"{line[2:].replace('f', 'f+present')},,{line[0]}" for line in TEN_BASKET_LINES]
+    (inputs / "x.csv").write_text("\n".join(["Herb,Note,Rx", *lines, "short"]))
+    (inputs / "y.csv").write_text("TID,DrugName\n1,a")
+    studies = [(name, "X", None, None, f"{name}.csv", [50.0], [40.0, 60.0]) for name in "xyz"]
+    studies, features = frame(spark, studies, "studies"), small_metadata(spark).features
+
+    def analyse(source, text):
+        known = features, small_literature(spark, text)
+        rules = analyze_study_files(str(source), studies, str(output), *known, ("Rx", "Herb"))
+        return rows(rules, "confidence_pct", "lhs", "rhs")
+
+    strong = [(confidence, *pair) for confidence in (40, 60) for pair in ("ab", "de")]
+    expected = sorted([*strong, (40, "a", "c"), (40, "d", "f+present")])
+    assert analyse(inputs, "jiǎ itch") == expected
+    assert analyse(tmp_path / "gone", "") == expected
+    assert rows(spark.read.parquet(f"{output}/cache/quarantine"), "line_text") == [("short",)]
+    errors = dict(rows(spark.read.parquet(f"{output}/report"), "cohort", "error"))
+    assert errors["x"] is None and "header lacks" in errors["y"] and "no lines" in errors["z"]
+
+    first = json.loads((output / "networks/index.jsonl").read_text().splitlines()[0])
+    document = json.loads((output / "networks" / first["document_file"]).read_bytes())
+    assert document["elements"]["nodes"][0]["data"]["popup"].endswith("作用(itch)")
+    assert (output / "networks" / first["style_file"]).exists()
+
+    rename = ["--rename", r"\+", "_"]
+    run_command(spark, "export-matrix", output / "cache", "x.csv", tmp_path / "wide", *rename)
+    wide = spark.read.parquet(f"{tmp_path}/wide")
+    assert wide.columns == ["tid", *"abcde", "f_present", "g"]
+    assert rows(wide)[0] == ("0", 1, 1, 1, 0, 0, 0, 0)
+
+
+def test_collected_documents_are_published_without_mining_again(spark, analysed, tmp_path):
+    name = "tid.x.csvS2000p_C40p.json"
+    text = (analysed / name).read_text(encoding="utf-8")
+    studies = frame(spark, [("x", "X", "圖譜", None, "f", [], [])], "studies")
+
+    def publish(texts: dict, article: str):
+        files = frame(spark, [(f"in/{key}", None, texts[key]) for key in texts], "result_files")
+        known = studies, small_literature(spark, article)
+        index = result_files.publish_collected_networks(files, "in", *known, str(tmp_path))
+        return rows(index, "file_path", "n_nodes", "n_edges", "n_communities")
+
+    # The faulty documents are made up.
+    faulty = {"a.json": "{", "b.json": text.replace("tid.x", "tid.y"), "c.json": text.lower()}
+    assert len(publish({name: text, "z.json": text, **faulty}, "beta itch")) == 2
+    reasons = rows(spark.read.parquet(f"{tmp_path}/quarantine"), "file_path", "reason")
+    assert [reason for _, reason in reasons] == ["unreadable", "no_study", "no_run_tag"]
+
+    shrunk = text.replace('"id":5', '"id":null')
+    assert publish({name: shrunk}, "") == [(f"in/{name}", 5, 3, 2), ("in/z.json", 6, 4, 2)]
+    document = json.loads((tmp_path / "networks" / f"{name}.json").read_bytes())
+    assert document["data"]["name"] == "X_(Support=20.0%, Confidence=40.0% (cc))cc"
+    nodes = [node["data"] for node in document["elements"]["nodes"]]
+    assert [node["popup"] for node in nodes[:2]] == ["  氣(熱)", "  作用(itch)"]
+    assert [node["size"] for node in nodes[::2]] == pytest.approx([80, 40, 40 + 40 / 3])
+
+
 def test_published_networks_carry_titles_popups_and_styles(spark, tmp_path):
     studies = frame(spark, [("x", "X", "圖譜", None, "f", [20.0, 90.0], [40.0])], "studies")
     metadata = Metadata(
         small_metadata(spark).features, mechanisms=small_literature(spark, "jiǎ itch").mechanisms()
     )
-    index = publish_networks(baskets_of(spark, x=TEN_BASKETS), studies, str(tmp_path), metadata)
+    index, _ = publish_networks(baskets_of(spark, x=TEN_BASKETS), studies, str(tmp_path), metadata)
     assert_rows(index.select("iteration", "n_nodes", "n_edges"), [(0, 6, 4), (1, 0, 0)])
 
     def read(name):
