@@ -69,21 +69,25 @@ def _rank_by_joins(
             F.expr("count_if(NOT leaving) AS in_degree"), F.expr("count_if(leaving) AS out_degree")
         )
     )
-    scores = materialize(with_aggregates(nodes, by, n="count(*)").selectExpr("*", "1 / n AS score"))
-    update = F.expr(f"(1 - {damping}D) / n + {damping}D * (nvl(inflow, 0) + stranded / n)")
+    nodes = materialize(with_aggregates(nodes, by, n="count(*)"))
+    scores = nodes.selectExpr("*", "1 / n AS score")
+    update = f"(1 - {damping}D) / n + {damping}D * (nvl(inflow, 0) + nvl(stranded, 0) / n)"
     with repeated_join(edges, ["source_id", *by], task_edges) as along_edges:
         for _ in range(steps):
             shares = scores.where("out_degree > 0").selectExpr(
                 *by, "id AS source_id", "score / out_degree AS share"
             )
-            inflow = (
+            # What has no edge to leave by flows to a null id, so one table holds the whole step.
+            dead_ends = scores.where("out_degree = 0").selectExpr(*by, "score AS share")
+            flows = materialize(
                 along_edges(shares)
+                .unionByName(dead_ends, allowMissingColumns=True)
                 .groupBy(*by, F.col("target_id").alias("id"))
                 .agg(F.expr("sum(share) AS inflow"))
             )
-            stranded = scores.groupBy(*by).agg(F.expr("sum(IF(out_degree = 0, score, 0)) stranded"))
-            received = scores.join(inflow, [*by, "id"], "left").join(materialize(stranded), by)
-            scores = materialize(received.withColumn("score", update).drop("inflow", "stranded"))
+            stranded = flows.where("id IS NULL").selectExpr(*by, "inflow AS stranded")
+            received = nodes.join(flows, [*by, "id"], "left").join(stranded, by, "left")
+            scores = received.selectExpr(*nodes.columns, f"{update} AS score")
     return scores.drop("n")
 
 
@@ -123,6 +127,7 @@ def _tighten_cores(links: DataFrame, by: list[str], task_edges: int) -> DataFram
 
     This is the method of Montresor, De Pellegrini and Miorandi (2013). A change would crawl along
     a chain one node per step, so the nodes of a chain, which share a core number, share a bound.
+    After the first step, a node is looked at only when a neighbour has fallen below its bound.
     """
     nodes = materialize(degrees(links, by))
     chain_links = materialize(with_end_values(links, nodes.where("degree <= 2"), "degree", by))
@@ -138,20 +143,26 @@ def _tighten_cores(links: DataFrame, by: list[str], task_edges: int) -> DataFram
     at_or_above = F.sum("count").over(Window.partitionBy("id", *by).orderBy(F.desc("bound")))
 
     bounds = materialize(nodes.groupBy(*by, "unit").agg(F.expr("min(degree) AS bound")))
-    previous = None
-    with repeated_join(contacts, ["other", *by], task_edges) as from_neighbours:
-        while (total := bounds.agg(F.sum("bound")).first()[0]) != previous:
-            previous = total
-            bounds = materialize(
-                from_neighbours(bounds.withColumnRenamed("unit", "other"))
-                .groupBy(*by, "id", "unit", "bound")
+    stale = bounds
+    with repeated_join(contacts, ["unit", *by], task_edges) as contacts_of:
+        while not stale.isEmpty():
+            lowered = materialize(
+                contacts_of(stale.withColumnRenamed("bound", "held"))
+                .join(bounds.withColumnRenamed("unit", "other"), [*by, "other"])
+                .groupBy(*by, "id", "unit", "held", "bound")
                 .count()
                 .withColumn("reach", F.least("bound", at_or_above))
-                .groupBy(*by, "id", "unit")
+                .groupBy(*by, "id", "unit", "held")
                 .agg(F.expr("max(reach) AS h_index"))
+                .where("h_index < held")
                 .groupBy(*by, "unit")
-                .agg(F.expr("min(h_index) AS bound"))
+                .agg(F.expr("min(h_index) AS lower"))
             )
+            updated = bounds.join(lowered, [*by, "unit"], "left")
+            bounds = materialize(updated.selectExpr(*by, "unit", "nvl(lower, bound) AS bound"))
+            told = contacts_of(lowered).selectExpr(*by, "other AS unit", "lower")
+            affected = told.join(bounds, [*by, "unit"]).where("lower < bound")
+            stale = materialize(affected.drop("lower").distinct())
     return nodes.join(bounds, [*by, "unit"]).selectExpr(*by, "id", "degree", "bound AS core_number")
 
 

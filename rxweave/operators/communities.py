@@ -1,7 +1,7 @@
-"""Communities by greedy modularity merging (Clauset, Newman and Moore, 2004).
+"""Communities by greedy modularity merging (Clauset, Newman and Moore, 2004), and their scores.
 
-A graph too large for one task is first coarsened on the cluster by moving nodes between
-neighbouring communities (Blondel et al., 2008), until the graph of its communities fits.
+Every merge depends on the one before, but only within a connected component. A component too
+large for one task needs another method, such as that of `rxweave.operators.multilevel`.
 """
 
 import heapq
@@ -12,73 +12,69 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxweave.operators.components import connected_components
 from rxweave.operators.graphs import (
-    arcs,
-    degrees,
     dense_ends,
-    follow_parts,
-    links_between,
-    name_parts,
     one_graph_by_default,
     per_graph,
-    repeated_join,
     split_by_size,
     with_end_values,
 )
 from rxweave.operators.groups import with_aggregates
 from rxweave.runtime import materialize
 
-# Greedy merging takes more than linear time, so its limit is below that of other graph algorithms.
+# Greedy merging takes more than linear time, so graphs are split sooner than for other algorithms.
 TASK_EDGES = 100_000
-
-_SWEEPS_PER_LEVEL = 6
+# Enough for a network of 2,000 drugs that are all linked.
+COMPONENT_EDGES = 2_000_000
 
 
 @one_graph_by_default
-def communities(links: DataFrame, by: Sequence[str], *, task_edges: int = TASK_EDGES) -> DataFrame:
+def communities(
+    links: DataFrame,
+    by: Sequence[str],
+    *,
+    task_edges: int = TASK_EDGES,
+    component_edges: int = COMPONENT_EDGES,
+) -> DataFrame:
     """Each node `id` with its `community`, named by the least id in it.
 
-    Up to `task_edges` edges, a graph gets exactly the partition reached by always merging the two
-    communities with the greatest positive gain, ties going to the least ids. Larger graphs get a
-    partition of comparable modularity that no merge improves. Both are deterministic.
+    This is always the partition reached by merging the two communities with the greatest positive
+    gain, again and again, ties going to the least ids. A graph of more than `task_edges` edges is
+    merged component by component, and a component of more than `component_edges` is an error.
     """
+    schema = "id BIGINT, community BIGINT"
     small, large = split_by_size(links.select(*by, "low_id", "high_id"), by, task_edges)
-    parts = per_graph(small, by, _merge_simple_graph, "id BIGINT, part BIGINT")
+    found = per_graph(small, by, _merge_graph, schema)
     if large is not None:
-        nodes = materialize(with_aggregates(degrees(large, by), by, ends="sum(degree)"))
-        coarsened = _coarsen(large.selectExpr("*", "1L AS weight"), nodes, by, task_edges)
-        parts = parts.unionByName(name_parts(coarsened, by))
-    return parts.selectExpr(*by, "id", "part AS community")
-
-
-def _merge_simple_graph(graph: pa.Table) -> dict:
-    ids, low, high = dense_ends(graph)
-    degree = np.bincount(np.concatenate([low, high]))
-    least = _merge_greedily(low, high, np.ones_like(low), degree, 2 * graph.num_rows)
-    return {"id": ids, "part": ids[least]}
-
-
-def _merge_coarse_graph(graph: pa.Table) -> dict:
+        piece = [*by, "component"]
+        components = connected_components(large, by).withColumnRenamed("id", "low_id")
+        counted = with_aggregates(large, by, graph_edges="count(*)")
+        pieces = materialize(counted.join(materialize(components), [*by, "low_id"]))
+        if oversized := pieces.groupBy(piece).count().where(f"count > {component_edges}").first():
+            raise ValueError(f"too many edges to merge exactly: {oversized.asDict()}")
+        found = found.unionByName(per_graph(pieces, piece, _merge_graph, schema).drop("component"))
+    return found.select(*by, "id", "community")
+
+
+def _merge_graph(graph: pa.Table) -> dict:
+    """Merge a graph, or one component of a graph that has `graph_edges` in all."""
     ids, low, high = dense_ends(graph)
-    degree = np.zeros_like(ids)
-    degree[low], degree[high] = graph["low_degree"].to_numpy(), graph["high_degree"].to_numpy()
-    weight, ends = graph["weight"].to_numpy(), graph["ends"][0].as_py()
-    return {"id": ids, "part": ids[_merge_greedily(low, high, weight, degree, ends)]}
+    edges = graph["graph_edges"][0].as_py() if "graph_edges" in graph.column_names else len(graph)
+    return {"id": ids, "community": ids[_merge_greedily(low, high, 2 * edges)]}
 
 
-def _merge_greedily(
-    low: np.ndarray, high: np.ndarray, weight: np.ndarray, degree: np.ndarray, ends: int
-) -> list[int]:
+def _merge_greedily(low: np.ndarray, high: np.ndarray, ends: int) -> list[int]:
     """The least member of each node's community, for nodes numbered from 0.
 
     Gains are scaled to integers, so ties are exact. A merge only lowers the gain of the links it
     leaves untouched; their queue entries are corrected when they come up.
     """
-    volume = degree.tolist()
+    volume = np.bincount(np.concatenate([low, high])).tolist()
     least = list(range(len(volume)))
     neighbours = [{} for _ in volume]
-    for a, b, count in zip(low.tolist(), high.tolist(), weight.tolist(), strict=True):
-        neighbours[a][b] = neighbours[b][a] = count
+    for a, b in zip(low.tolist(), high.tolist(), strict=True):
+        neighbours[a][b] = neighbours[b][a] = 1
 
     def entry(a: int, b: int) -> tuple:
         loss = volume[a] * volume[b] - ends * neighbours[a][b]
@@ -113,63 +109,6 @@ def _merge_greedily(
     return least
 
 
-def _coarsen(links: DataFrame, nodes: DataFrame, by: list[str], task_edges: int) -> DataFrame:
-    """Cluster large graphs: group their nodes, then cluster the graph of those groups.
-
-    `links` carry a `weight`; `nodes` carry their `degree` and the `ends` (twice the edges) of the
-    original graph, so gains at every level are gains of the original graph's modularity.
-    """
-    parts = nodes.withColumn("part", F.col("id"))
-    with repeated_join(arcs(links, [*by, "weight"]), ["other", *by], task_edges) as from_neighbours:
-        for sweep in range(_SWEEPS_PER_LEVEL):
-            offers = from_neighbours(parts.selectExpr(*by, "id AS other", "part AS option"))
-            parts = materialize(_move_nodes(offers, parts, by, sweep))
-    groups = materialize(
-        parts.groupBy(*by, F.col("part").alias("id"), "ends").agg(F.expr("sum(degree) AS degree"))
-    )
-    between = (
-        links_between(links, parts, by)
-        .groupBy(*by, "low_id", "high_id")
-        .agg(F.expr("sum(weight) AS weight"))
-    )
-    ends = materialize(groups.select(*by, "ends").distinct())
-    between = materialize(with_end_values(between, groups, "degree", by).join(ends, by))
-    improvable = between.where("double(ends) * weight > double(low_degree) * high_degree")
-    unfinished = between.join(materialize(improvable.select(*by).distinct()), by, "left_semi")
-
-    small, large = split_by_size(unfinished, by, task_edges)
-    merged = per_graph(small, by, _merge_coarse_graph, "id BIGINT, part BIGINT")
-    if large is not None:
-        linked = materialize(groups.join(degrees(large, by), [*by, "id"], "left_semi"))
-        merged = merged.unionByName(_coarsen(large, linked, by, task_edges))
-    return follow_parts(parts, materialize(merged), by)
-
-
-def _move_nodes(offers: DataFrame, parts: DataFrame, by: list[str], sweep: int) -> DataFrame:
-    """Move every node at once to the neighbouring part that gains most from it.
-
-    Parts are ordered by a hash, and a sweep only moves nodes one way along that order. Two nodes
-    therefore never trade places, and a first sweep with anything to gain empties a part.
-    """
-    offered = (
-        offers.select(*by, "id", "option", "weight")
-        .unionByName(parts.selectExpr(*by, "id", "part AS option", "0L AS weight"))
-        .groupBy(*by, "id", "option")
-        .agg(F.expr("sum(weight) AS weight"))
-    )
-    volumes = parts.groupBy(*by, F.col("part").alias("option")).agg(F.expr("sum(degree) AS volume"))
-    direction = ">=" if sweep % 2 else "<="
-    gain = "double(ends) * weight - double(degree) * (volume - IF(option = part, degree, 0))"
-    # In this order neither join feeds an aggregate on its own key, so both can split a hub.
-    return (
-        offered.join(parts, [*by, "id"])
-        .join(volumes.hint("rebalance"), [*by, "option"])
-        .where(f"xxhash64({sweep // 2}, option) {direction} xxhash64({sweep // 2}, part)")
-        .groupBy("id", *by, "degree", "ends")
-        .agg(F.expr(f"max_by(option, struct({gain}, option = part, option)) AS part"))
-    )
-
-
 def community_labels(membership: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rename the communities of drug networks G0, G1, ... by least member; see `community_no`."""
     number = F.dense_rank().over(Window.partitionBy(*by).orderBy("community")) - 1

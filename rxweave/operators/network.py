@@ -11,9 +11,6 @@ from rxweave.operators.baskets import members
 from rxweave.operators.communities import communities, community_labels, inner_degrees, modularity
 from rxweave.operators.graphs import arcs, ordered_ends, simple_links
 
-# A network of drugs is worth clustering exactly, even if 2,000 of them were all linked.
-_EXACT_EDGES = 2_000_000
-
 
 def number_rules(rules: DataFrame, dictionary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Give rules the `source_id` and `target_id` that their items have in `dictionary`."""
@@ -55,7 +52,7 @@ def rule_nodes(rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def drug_communities(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The communities G0, G1, ... of the undirected, unweighted network of directed edges."""
-    return community_labels(communities(ordered_ends(edges), by, task_edges=_EXACT_EDGES), by)
+    return community_labels(communities(ordered_ends(edges), by), by)
 
 
 def clustered_nodes(rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:

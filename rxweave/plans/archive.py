@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rxweave.operators import centrality, components, network
-from rxweave.operators.communities import communities, modularity
+from rxweave.operators.communities import modularity
 from rxweave.operators.graphs import ordered_ends, simple_links
 from rxweave.operators.groups import with_aggregates
+from rxweave.operators.multilevel import multilevel_communities
 from rxweave.operators.styling import style_edges
 from rxweave.runtime import materialize, scratch_folder
 from rxweave.sources.tables import read_table, write_report
@@ -147,7 +148,7 @@ def large_network_communities(
 ) -> DataFrame:
     """The communities of every network, whatever its size; each one's modularity is stored too."""
     output = output or scratch_folder(spark, "communities")
-    nodes = materialize(communities(_links(spark, folder), NETWORK))
+    nodes = materialize(multilevel_communities(_links(spark, folder), NETWORK))
     links = simple_links(_edges(spark, folder), NETWORK)
     write_report(modularity(links, nodes, NETWORK), output)
     return nodes.selectExpr("network_id", "id AS node_id", "community")

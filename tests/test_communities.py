@@ -1,7 +1,7 @@
-"""Greedy modularity communities: known networks, brute force and the path for large graphs."""
+"""Communities: known networks, brute force and graphs too large for a task."""
 
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -10,8 +10,8 @@ from hypothesis import strategies as st
 from rxweave.operators.communities import communities, modularity, partition_agreement
 from rxweave.operators.components import connected_components
 from rxweave.operators.graphs import simple_links
-from rxweave.plans.archive import large_network_communities
-from rxweave.runtime import run_together
+from rxweave.operators.multilevel import multilevel_communities
+from rxweave.plans.archive import NETWORK, large_network_communities
 from rxweave.sources.tables import read_table
 from tests.compare import assert_rows, rows
 from tests.helpers import frame
@@ -102,43 +102,65 @@ def test_small_graphs_match_brute_force(spark, graphs):
     assert rows(communities(links, ["graph"])) == sorted(expected)
 
 
-def test_archived_networks_match_brute_force(spark, medium_data, tmp_path):
-    graphs = defaultdict(list)
-    edges = read_table(spark, medium_data, "network_edges")
-    for network, *link in rows(simple_links(edges, ["network_id"])):
-        graphs[network].append(link)
-    expected = {network: merge_by_brute_force(links) for network, links in graphs.items()}
+def archived_graphs(spark, folder: str) -> tuple:
+    links, graphs = simple_links(read_table(spark, folder, "network_edges"), NETWORK), {}
+    for network, *link in links.collect():
+        graphs.setdefault(network, []).append(link)
+    return links, graphs
+
+
+def test_archived_networks_match_brute_force(spark, medium_data):
+    links, graphs = archived_graphs(spark, medium_data)
+    expected = {network: merge_by_brute_force(edges) for network, edges in graphs.items()}
     assert_rows(
-        large_network_communities(spark, medium_data, str(tmp_path)),
+        communities(links, NETWORK),
         [(network, *member) for network, part in expected.items() for member in part.items()],
     )
-    report = rows(spark.read.parquet(f"{tmp_path}/report"), "network_id", "n_communities")
-    assert dict(report) == {network: len(set(part.values())) for network, part in expected.items()}
 
 
-def test_a_graph_too_large_for_a_task_is_clustered_about_as_well(spark):
+def test_multilevel_communities_of_every_archived_network_are_nearly_as_good(
+    spark, datasets, tmp_path
+):
+    links, graphs = archived_graphs(spark, f"{datasets}/sf0.1")
+    found, parts = large_network_communities(spark, f"{datasets}/sf0.1", str(tmp_path)), {}
+    for network, node, community in found.collect():
+        parts.setdefault(network, {})[node] = community
+    component = {row[:2]: row[2] for row in connected_components(links, NETWORK).collect()}
+    assert component.keys() == {(network, node) for network in parts for node in parts[network]}
+    greedy = modularity(links, communities(links, NETWORK), NETWORK)
+    greedy = dict(rows(greedy, "network_id", "modularity"))
+
+    report = spark.read.parquet(f"{tmp_path}/report").collect()
+    assert len(report) == len(graphs)
+    for network, n_edges, n_communities, score in report:
+        part = parts[network]
+        assert n_communities == len(set(part.values()))
+        assert all(own <= node and part[own] == own for node, own in part.items())
+        assert all(component[network, node] == component[network, part[node]] for node in part)
+        assert max(merge_gains(graphs[network], part).values(), default=0) <= 0
+        assert score >= greedy[network] - (0.05 if n_edges >= 1000 else 0.1)
+
+
+@pytest.fixture(scope="module")
+def tangled(spark):
+    """Planted clusters with noise and a hub, a long chain and a lone pair."""
     chance = random.Random(1)
     clusters = [(a, a // 20 * 20 + chance.randrange(20)) for a in range(400) for _ in range(3)]
     noise = [(chance.randrange(400), chance.randrange(400)) for _ in range(100)]
     hub = [(0, node) for node in range(1, 500, 3)]
-    chain = [(node, node + 1) for node in range(1000, 1100)]
+    chain = [(node, node + 1) for node in range(2**62, 2**62 + 100)]
     pairs = {tuple(sorted(pair)) for pair in clusters + noise + hub + chain + [(-2, -1)]}
-    edges = sorted((a, b) for a, b in pairs if a != b)
-    links = frame(spark, edges, "low_id BIGINT, high_id BIGINT")
+    return frame(spark, [(a, b) for a, b in pairs if a != b], "low_id BIGINT, high_id BIGINT")
 
-    coarsened, reshuffled = run_together(
-        spark,
-        lambda: communities(links, task_edges=150),
-        lambda: communities(links.repartition(3), task_edges=150),
-    )
-    part, component = dict(rows(coarsened)), dict(rows(connected_components(links)))
-    assert part.keys() == component.keys()
-    assert all(own <= node and part[own] == own for node, own in part.items())
-    assert all(component[node] == component[own] for node, own in part.items())
-    assert max(merge_gains(edges, part).values()) <= 0
-    greedy = modularity(links, communities(links)).first().modularity
-    assert modularity(links, coarsened).first().modularity > greedy - 0.02
-    assert dict(rows(reshuffled)) == part
+
+@pytest.mark.parametrize("method", [communities, multilevel_communities])
+def test_the_task_limit_changes_no_row(tangled, method):
+    assert rows(method(tangled.repartition(3), task_edges=150)) == rows(method(tangled))
+
+
+def test_a_component_too_large_to_merge_exactly_is_an_error(tangled):
+    with pytest.raises(ValueError, match="too many edges"):
+        communities(tangled, task_edges=150, component_edges=150)
 
 
 def test_agreement_is_one_for_renamed_groups_and_negative_for_crossed_ones(spark):
