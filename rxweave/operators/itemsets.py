@@ -1,17 +1,9 @@
-"""Frequent itemsets of any size, and the rules between them.
-
-Mining follows Savasere, Omiecinski and Navathe (VLDB 1995). A group's baskets are hashed into
-chunks of bounded size. A set that occurs T times in k chunks occurs T / k times in one of them, so
-mining each chunk at T / k finds every candidate, and a second pass counts the candidates exactly.
-Unlike FP-growth, which takes one threshold per fit and gives each item to one task, this mines
-all groups at once and stays balanced when one item or group dominates.
-"""
+"""Frequent itemsets of any size, and the rules between them."""
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -19,24 +11,13 @@ from pyspark.sql import functions as F
 
 from rxweave.functions.measures import Share, cross_difference, least_count
 from rxweave.operators.baskets import basket_totals
-from rxweave.operators.groups import (
-    across_tasks,
-    keyed_result,
-    keyed_schema,
-    per_group,
-    top_per_group,
-    with_group_values,
-)
+from rxweave.operators.chunked import common_items, frequent_patterns, item_bitmaps
+from rxweave.operators.groups import top_per_group
 from rxweave.operators.rules import DEFAULT_THRESHOLDS, Thresholds, filter_rules
 from rxweave.runtime import cached, materialize
 
 CHUNK_BASKETS = 20_000
 
-# At a very low support, chunks grow by up to this factor to keep their own threshold at the given
-# count; below it, chance co-occurrences would flood the candidates.
-_CHUNK_GROWTH = 50
-_STEADY_COUNT = 20
-
 # Where the search for the commonest sets starts, and how fast it lowers the support.
 _FIRST_TOP_SUPPORT = 0.004
 _TOP_SUPPORT_STEP = 4
@@ -51,41 +32,18 @@ def frequent_itemsets(
     min_count: int = 1,
 ) -> DataFrame:
     """Each group's frequent sets: sorted `items`, their `freq` and `num_transactions`."""
-    chunks = f"num_transactions / {chunk_baskets}"
-    n_chunks = f"""ceil(greatest(
-        least({chunks}, min_count / {_STEADY_COUNT}), {chunks} / {_CHUNK_GROWTH}))"""
-    with cached(baskets):
-        groups = materialize(
-            basket_totals(baskets, by)
-            .withColumn("min_count", F.greatest(least_count(min_support), F.lit(min_count)))
-            .selectExpr("*", f"{n_chunks} AS n_chunks")
-        )
-        dealt = with_group_values(baskets, groups, by).selectExpr(
-            *by,
-            "pmod(xxhash64(tid), n_chunks) AS chunk",
-            "ceil(min_count / n_chunks) AS chunk_count",
-            "items",
-        )
-        keys = [*by, "chunk"]
-        with cached(across_tasks(dealt, keys).sortWithinPartitions(keys)) as chunked:
-            counted = _count_candidates(chunked, _candidates(chunked, groups, by, max_size), by)
-            frequent = with_group_values(counted, groups, by).where("freq >= min_count")
-            return materialize(frequent.select(*by, "items", "freq", "num_transactions"))
-
-
-def _bitmaps(chunk: pa.Table, wanted: pa.Array) -> dict[str, int]:
-    """For each wanted item, an integer with one bit set per basket of the chunk that holds it."""
-    baskets = chunk["items"].combine_chunks()
-    codes = pc.index_in(baskets.flatten(), wanted).fill_null(-1).to_numpy()
-    order = np.argsort(codes, kind="stable")
-    holders = pc.list_parent_indices(baskets).to_numpy()[order]
-    bounds = np.searchsorted(codes[order], np.arange(len(wanted) + 1))
-    bitmaps = {}
-    for code, item in enumerate(wanted.to_pylist()):
-        held = np.zeros(len(baskets), dtype=bool)
-        held[holders[bounds[code] : bounds[code + 1]]] = True
-        bitmaps[item] = int.from_bytes(np.packbits(held).tobytes(), "big")
-    return bitmaps
+    mine = partial(_mine, max_size)
+    return frequent_patterns(baskets, mine, _count, min_support, by, chunk_baskets, min_count)
+
+
+def _bitmaps(baskets: pa.Array, wanted: pa.Array) -> dict[str, int]:
+    """For each wanted item, an integer with one bit set per basket that holds it."""
+    return item_bitmaps(baskets.flatten(), pc.list_parent_indices(baskets).to_numpy(), wanted)
+
+
+def _mine(max_size: int | None, baskets: pa.Array, min_count: int) -> Iterator[list]:
+    bitmaps = _bitmaps(baskets, common_items(baskets.flatten(), min_count))
+    return _grow([], sorted(bitmaps.items()), min_count, max_size)
 
 
 def _grow(prefix: list, options: list, min_count: int, max_size: int | None) -> Iterator[list]:
@@ -99,43 +57,9 @@ def _grow(prefix: list, options: list, min_count: int, max_size: int | None) ->
             yield from _grow(itemset, viable, min_count, max_size)
 
 
-def _candidates(
-    chunked: DataFrame, groups: DataFrame, by: Sequence[str], max_size: int | None
-) -> DataFrame:
-    """The sets that are frequent in some chunk, addressed to every chunk of their group.
-
-    The few tasks that hold them copy them to relays, and those to the chunks, so that no task
-    writes a copy for each of millions of chunks.
-    """
-
-    def mine(chunk: pa.Table) -> dict:
-        min_count = chunk["chunk_count"][0].as_py()
-        items, counts = pc.value_counts(pc.list_flatten(chunk["items"])).flatten()
-        bitmaps = _bitmaps(chunk, items.filter(pc.greater_equal(counts, min_count)))
-        return {"items": list(_grow([], sorted(bitmaps.items()), min_count, max_size))}
-
-    found = per_group(chunked, [*by, "chunk"], mine, f"items {dict(chunked.dtypes)['items']}")
-    n_relays = "ceil(sqrt(n_chunks))"
-    relayed = with_group_values(found.drop("chunk").distinct(), groups, by).selectExpr(
-        *by, "n_chunks", f"explode(sequence(0, {n_relays} - 1)) AS relay", "items"
-    )
-    return across_tasks(relayed, [*by, "relay"]).selectExpr(
-        *by, f"explode(sequence(relay, n_chunks - 1, {n_relays})) AS chunk", "items"
-    )
-
-
-def _count_candidates(chunked: DataFrame, candidates: DataFrame, by: Sequence[str]) -> DataFrame:
-    def count(chunk: pa.Table, sets: pa.Table) -> pa.Table:
-        bitmaps = _bitmaps(chunk, pc.unique(pc.list_flatten(sets["items"])))
-        holders = (reduce(and_, map(bitmaps.get, items)) for items in sets["items"].to_pylist())
-        freq = pa.array([bitmap.bit_count() for bitmap in holders], pa.int64())
-        return keyed_result(sets, by, pa.table({"items": sets["items"], "freq": freq}))
-
-    keys = [*by, "chunk"]
-    schema = keyed_schema(chunked, by, f"items {dict(chunked.dtypes)['items']}, freq BIGINT")
-    addressed = across_tasks(candidates, keys).groupBy(*keys)
-    counts = chunked.groupBy(*keys).cogroup(addressed).applyInArrow(count, schema)
-    return counts.groupBy(*by, "items").agg(F.expr("sum(freq) AS freq"))
+def _count(baskets: pa.Array, itemsets: pa.Array) -> Iterator[int]:
+    bitmaps = _bitmaps(baskets, pc.unique(itemsets.flatten()))
+    return (reduce(and_, map(bitmaps.get, items)).bit_count() for items in itemsets.to_pylist())
 
 
 def top_itemsets(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxweave.functions.measures import Share, reaches
@@ -10,22 +10,65 @@ from rxweave.operators.baskets import item_support, make_baskets, transactions
 from rxweave.operators.rules import rule_metrics
 from rxweave.runtime import cached, materialize, run_together
 
+# However absurd a supply is, it ends on a day that a date can hold.
+_LAST_DAY = "unix_date(DATE '9999-12-31')"
 
-def visit_steps(lines: DataFrame, max_days: int, by: Sequence[str] = ()) -> DataFrame:
-    """One row per visit followed by another within `max_days`: its `items` and those `added`.
 
-    Lines are merged per day first, so a patient has at most one row per date of the calendar.
-    """
+def patient_visits(lines: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:
+    """One basket per patient `tid` and `visit_date`, so the calendar bounds a patient's rows."""
     day = [*by, "visit_date"]
-    visits = make_baskets(transactions(lines, day, tid="patient_id"), day)
+    return make_baskets(transactions(lines, day, tid="patient_id"), day, **aggregates)
+
+
+def patient_histories(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per patient `tid`, whose `items` are the drug sets of all visits in date order."""
+    in_order = F.expr("sort_array(collect_list(struct(visit_date, items))).items AS items")
+    return patient_visits(lines, by).groupBy("tid", *by).agg(in_order)
+
+
+def visit_steps(lines: DataFrame, max_days: int, by: Sequence[str] = ()) -> DataFrame:
+    """One row per visit followed by another within `max_days`: its `items` and those `added`."""
     history = Window.partitionBy("tid", *by).orderBy("visit_date")
     return (
-        visits.withColumn("next", F.lead(F.struct("visit_date", "items")).over(history))
+        patient_visits(lines, by)
+        .withColumn("next", F.lead(F.struct("visit_date", "items")).over(history))
         .where(f"datediff(next.visit_date, visit_date) <= {max_days}")
         .selectExpr(*by, "items", "array_except(next.items, items) AS added")
     )
 
 
+def episodes(lines: DataFrame, max_gap_days: int, by: Sequence[str] = ()) -> DataFrame:
+    """Each patient's courses of treatment, by `episode_no` from 1, with the `kept_items` of all.
+
+    A visit covers its longest supply, one day at least. It continues the running episode unless it
+    comes more than `max_gap_days` after the last day covered so far.
+    """
+    history = Window.partitionBy("tid", *by).orderBy("first_day")
+    reached = F.max("last_day").over(history.rowsBetween(Window.unboundedPreceding, -1))
+    breaks = F.count_if(F.col("first_day") - F.col("reached") > max_gap_days).over(history)
+    new_days = "greatest(last_day - greatest(first_day - 1, reached), 0)"
+    return (
+        patient_visits(lines, by, supply=F.expr("greatest(max(supply_days), 1L)"))
+        .withColumn("first_day", F.unix_date("visit_date"))
+        .withColumn("last_day", F.expr("first_day + supply - 1"))
+        .withColumn("reached", reached)
+        .withColumn("episode_no", (breaks + 1).cast("int"))
+        .groupBy(*by, "tid", "episode_no")
+        .agg(
+            F.expr("min(visit_date) AS start_date"),
+            F.expr(f"date_from_unix_date(int(least(max(last_day), {_LAST_DAY}))) AS end_date"),
+            F.expr("count(*) AS n_visits"),
+            F.expr(f"sum({new_days}) AS covered_days"),
+            F.expr("collect_set(items) AS sets"),
+        )
+        .selectExpr(
+            "* EXCEPT (sets)",
+            "bigint(size(array_distinct(flatten(sets)))) AS n_items",
+            "filter(sets[0], item -> forall(sets, set -> array_contains(set, item))) AS kept_items",
+        )
+    )
+
+
 def addition_rules(steps: DataFrame, min_support: Share, by: Sequence[str] = ()) -> DataFrame:
     """Frequent patterns "`lhs` at one visit, `rhs` new at the next", measured over the steps."""
 
