@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from rxweave.runtime import cached
 
+_EVERY_ITEM = 2**31 - 1
+
 
 def fit_classifier(baskets: DataFrame) -> PipelineModel:
     """A multinomial naive Bayes model of `cohort`. Scoring needs only the `items` column."""
@@ -18,7 +20,7 @@ def fit_classifier(baskets: DataFrame) -> PipelineModel:
         if not labels.labels:
             raise ValueError("there are no baskets to learn from")
         stages = [
-            CountVectorizer(inputCol="items", outputCol="features"),
+            CountVectorizer(inputCol="items", outputCol="features", vocabSize=_EVERY_ITEM),
             NaiveBayes(probabilityCol="chances"),
             IndexToString(
                 inputCol="prediction", outputCol="predicted_cohort", labels=labels.labels

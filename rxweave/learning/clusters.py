@@ -18,23 +18,28 @@ _UNIT = 2**30
 
 
 def cluster_baskets(
-    baskets: DataFrame, by: Sequence[str], k: int, max_steps: int = 10, tolerance: float = 0.01
+    baskets: DataFrame, by: Sequence[str], k: int, tolerance: float = 0.01
 ) -> tuple[DataFrame, DataFrame]:
     """The baskets with `cluster_no` and squared `distance` to its mean, and the centres.
 
     A centre is one row per item that the cluster holds, with its `mean` and the cluster's `size`.
-    Fitting stops when a step lowers the summed distances by less than the share `tolerance`.
+    Each group is fitted until a step lowers its own summed distances by less than the share
+    `tolerance`, so it gets the clusters that it would get alone.
     """
+    by = list(by)
     with cached(baskets):
-        assigned = _seed(baskets, by, k)
-        centres = _centres(assigned, by)
-        cost = _cost(centres)
-        for _ in range(max_steps):
-            assigned = _assign(baskets, centres, by, k)
-            centres = _centres(assigned, by)
-            previous, cost = cost, _cost(centres)
-            if previous - cost <= tolerance * previous:
+        moving, active = _centres(_seed(baskets, by, k), by), baskets
+        settled = moving.limit(0)
+        while True:
+            moved = _centres(_assign(active, moving, by, k), by)
+            costs = _costs(moving, by, "before").join(_costs(moved, by, "after"), by)
+            improving = materialize(costs.where(f"before - after > {tolerance} * before"))
+            settled = settled.unionByName(moving.join(improving, by, "left_anti"))
+            if improving.isEmpty():
                 break
+            moving, active = (rows.join(improving, by, "left_semi") for rows in (moved, baskets))
+        assigned = _assign(baskets, settled, by, k)
+        centres = _centres(assigned, by)
         return materialize(_with_distances(assigned, centres, by)), centres
 
 
@@ -62,9 +67,9 @@ def _centres(assigned: DataFrame, by: Sequence[str]) -> DataFrame:
     return held.selectExpr(*cluster, "size", "item", "count / size AS mean")
 
 
-def _cost(centres: DataFrame) -> float:
-    """The summed squared distances, which for 0/1 vectors follow from the means alone."""
-    return centres.selectExpr("nvl(sum(size * mean * (1 - mean)), 0)").first()[0]
+def _costs(centres: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+    """Each group's summed squared distances, which for 0/1 vectors follow from the means alone."""
+    return centres.groupBy(*by).agg(F.expr(f"sum(size * mean * (1 - mean)) AS {name}"))
 
 
 def _assign(baskets: DataFrame, centres: DataFrame, by: Sequence[str], k: int) -> DataFrame:

@@ -1,64 +1,106 @@
-"""Overlapping treatment themes by latent Dirichlet allocation: prescriptions are the documents."""
+"""Overlapping treatment themes by latent Dirichlet allocation: prescriptions are the documents.
 
-from functools import partial, reduce
+The fit is batch variational inference (Blei, Ng and Jordan, 2003), so every basket takes part in
+every step, and all groups share the same passes. It starts from hashes of the items, works on
+chunks chosen by hash and adds up whole numbers, so partitioning never changes the result.
+"""
 
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxweave.runtime import cached, few_values, materialize, run_together
+from rxweave.operators.baskets import basket_totals, members
+from rxweave.operators.groups import across_tasks, per_cogroup, with_group_values
+from rxweave.runtime import cached, materialize
 
-_WEIGHTS = "cohort STRING, theme INT, item STRING, weight DOUBLE"
-_SHARES = "cohort STRING, tid BIGINT, shares ARRAY<DOUBLE>"
+CHUNK_BASKETS = 10_000
 
-# Online inference learns from a fresh random batch of about this many baskets in each step.
-_BATCH_BASKETS = 4_000
+_SHARE_ROUNDS = 10
+# Expected counts are added up in these units, and every item starts with a hundredth of a count.
+_UNIT = 2**20
+_SMOOTHING = _UNIT // 100
 
 
 def learn_themes(
-    baskets: DataFrame, k: int, steps: int = 20, seed: int = 1
-) -> tuple[DataFrame, DataFrame]:
-    """Each cohort's `k` themes: every item's `weight` per `theme`, and every basket's `shares`.
-
-    A theme's weights add up to 1, and so do a basket's shares.
-    """
-    spark = baskets.sparkSession
-
-    def fit(cohort: str) -> tuple[DataFrame, DataFrame]:
-        own = baskets.where(F.col("cohort") == cohort)
-        vectorizer = CountVectorizer(inputCol="items", outputCol="features").fit(own)
-        vectors = vectorizer.transform(own)
-        model = LDA(
-            k=k,
-            maxIter=steps,
-            seed=seed,
-            learningOffset=1.0,
-            subsamplingRate=min(1.0, _BATCH_BASKETS / own.count()),
-            docConcentration=[1 / k],
-            optimizeDocConcentration=False,
-        ).fit(vectors)
-        items = vectorizer.vocabulary
-        vocabulary = spark.createDataFrame(pa.table({"term": range(len(items)), "item": items}))
-        weights = (
-            model.describeTopics(model.vocabSize())
-            .selectExpr("topic", "inline(arrays_zip(termIndices, termWeights)) AS (term, weight)")
-            .join(vocabulary, "term")
-            .select(F.lit(cohort), "topic", "item", "weight")
-        )
-        shares = model.transform(vectors).select(
-            "cohort", "tid", vector_to_array("topicDistribution").alias("shares")
+    baskets: DataFrame, by: Sequence[str], k: int, steps: int = 12, seed: int = 1
+) -> DataFrame:
+    """Each group's `k` themes, as every `item`'s `weight` in every `theme`. They add up to 1."""
+
+    def as_weights(counts: DataFrame) -> DataFrame:
+        weight = F.col("count") / F.sum("count").over(Window.partitionBy(*by, "theme"))
+        return materialize(counts.select(*by, "theme", "item", weight.alias("weight")))
+
+    with _chunked(baskets, by) as (items, apply):
+        weights = as_weights(
+            items.select(*by, "item", F.explode(F.lit(list(range(k)))).alias("theme"))
+            .distinct()
+            .withColumn("count", F.expr(f"1000 + pmod(xxhash64({seed}, item, theme), 1000)"))
         )
-        return weights, materialize(shares)
+        for _ in range(steps):
+            counts = apply(weights, _expected_counts, "item STRING, theme INT, count BIGINT")
+            total = F.expr(f"sum(count) + {_SMOOTHING} AS count")
+            weights = as_weights(counts.groupBy(*by, "theme", "item").agg(total))
+    return weights
+
+
+def theme_shares(baskets: DataFrame, weights: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The `shares` of the themes in each basket whose group has any. Unknown items are ignored."""
+    modelled = baskets.join(materialize(weights.select(*by).distinct()), list(by), "left_semi")
+    with _chunked(modelled, by) as (_, apply):
+        schema = f"tid {dict(baskets.dtypes)['tid']}, shares ARRAY<DOUBLE>"
+        return materialize(apply(weights, _shares, schema).select(*by, "tid", "shares"))
+
+
+@contextmanager
+def _chunked(baskets: DataFrame, by: Sequence[str]) -> Iterator[tuple[DataFrame, Callable]]:
+    """Each chunk's items, and a function that gives a kernel each chunk with their weights."""
+    keys = [*by, "chunk"]
+    chunk = f"pmod(xxhash64(tid), ceil(num_transactions / {CHUNK_BASKETS})) AS chunk"
+    sized = with_group_values(baskets, materialize(basket_totals(baskets, by)), by)
+    dealt = across_tasks(sized.selectExpr(*by, chunk, "tid", "items"), keys)
+    with cached(dealt.sortWithinPartitions(keys)) as chunks:
+        items = materialize(members(chunks).select(*keys, "item").distinct())
+
+        def apply(weights: DataFrame, kernel: Callable, schema: str) -> DataFrame:
+            addressed = across_tasks(items.join(weights, [*by, "item"]), keys)
+            return per_cogroup(chunks, addressed, keys, kernel, schema)
+
+        yield items, apply
+
+
+def _infer(chunk: pa.Table, weights: pa.Table) -> tuple:
+    """Each basket's mass per theme, each listed item's part in the themes, and those items."""
+    baskets = chunk["items"].combine_chunks()
+    items, sizes = baskets.flatten().dictionary_encode(), baskets.value_lengths().to_numpy()
+    k = pc.max(weights["theme"]).as_py() + 1
+    table = np.zeros((len(items.dictionary), k))
+    table[pc.index_in(weights["item"], items.dictionary), weights["theme"]] = weights["weight"]
+    likelihood, mass = table[items.indices], np.ones((len(sizes), k))
+    for _ in range(_SHARE_ROUNDS):
+        parts = likelihood * np.repeat(_exp_digamma(mass), sizes, axis=0)
+        parts /= np.maximum(parts.sum(axis=1, keepdims=True), np.finfo(float).tiny)
+        mass = 1 / k + np.add.reduceat(parts, np.cumsum(sizes) - sizes)
+    return mass, parts, items
+
+
+def _exp_digamma(x: np.ndarray) -> np.ndarray:
+    """By two steps of the recurrence and the start of the asymptotic series."""
+    return (x + 1.5 + 1 / (24 * (x + 1.5))) * np.exp(-1 / x - 1 / (x + 1))
+
 
-    with cached(baskets):
-        cohorts = few_values(baskets, "cohort")
-        fitted = run_together(spark, *(partial(fit, cohort) for cohort in cohorts))
+def _expected_counts(chunk: pa.Table, weights: pa.Table) -> dict:
+    _, parts, items = _infer(chunk, weights)
+    codes = items.indices.to_numpy()
+    counts = np.array([np.bincount(codes, np.rint(part * _UNIT)) for part in parts.T], np.int64)
+    theme, item = np.indices(counts.shape).reshape(2, -1)
+    return {"item": items.dictionary.take(item), "theme": theme, "count": counts.ravel()}
 
-    def gathered(position: int, schema: str) -> DataFrame:
-        none = spark.createDataFrame([], schema).limit(0)
-        return reduce(DataFrame.union, (tables[position] for tables in fitted), none)
 
-    return gathered(0, _WEIGHTS), gathered(1, _SHARES)
+def _shares(chunk: pa.Table, weights: pa.Table) -> dict:
+    mass, _, _ = _infer(chunk, weights)
+    return {"tid": chunk["tid"], "shares": list(mass / mass.sum(axis=1, keepdims=True))}

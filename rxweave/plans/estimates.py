@@ -6,12 +6,8 @@ from pyspark.sql import functions as F
 from rxweave.functions.fields import valid_dose
 from rxweave.functions.names import without_spaces
 from rxweave.operators.baskets import transactions
-from rxweave.operators.estimates import (
-    bootstrap_rules,
-    distinct_reach,
-    overlapping_items,
-    sampled_itemsets,
-)
+from rxweave.operators.estimates import bootstrap_rules, distinct_reach, overlapping_items
+from rxweave.operators.itemsets import frequent_itemsets
 from rxweave.operators.rules import mine_rules
 from rxweave.plans.dataset import COHORT, STRONG, Dataset
 
@@ -47,9 +43,13 @@ def approx_dose_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
-    """A preview of the combinations in about 1% of a cohort's prescriptions, from a sample."""
-    itemsets = sampled_itemsets(Dataset(spark, folder).baskets(), STRONG.min_support, COHORT)
-    return itemsets.withColumnRenamed("items", "drugs")
+    """A preview of each cohort's combinations: those in 1% of all its prescriptions.
+
+    At so high a support the candidates are few, so every basket is counted and the error is zero.
+    """
+    itemsets = frequent_itemsets(Dataset(spark, folder).baskets(), STRONG.min_support, COHORT)
+    support = "freq / num_transactions AS support"
+    return itemsets.selectExpr("cohort", "items AS drugs", support, "num_transactions AS n_baskets")
 
 
 def approx_inseparable_drugs(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from rxweave.learning.clusters import cluster_baskets
 from rxweave.learning.completion import CompletionModel
 from rxweave.learning.evaluation import hide_one_item, is_held_out, success_rates
 from rxweave.learning.properties import known_qi, predict_qi
-from rxweave.learning.themes import learn_themes
+from rxweave.learning.themes import learn_themes, theme_shares
 from rxweave.operators.groups import top_per_group
 from rxweave.runtime import cached, materialize, run_together
 from rxweave.sources.tables import write_report, write_table
@@ -55,9 +55,10 @@ def train_themes(baskets: DataFrame, output: str, k: int) -> DataFrame:
 
     Returns each basket's `shares`, its main `theme` and that theme's `leading` drugs.
     """
-    weights, shares = learn_themes(baskets, k)
+    with cached(baskets):
+        stored = write_table(learn_themes(baskets, ["cohort"], k), f"{output}/model")
+        shares = theme_shares(baskets, stored, ["cohort"])
     theme = ["cohort", "theme"]
-    stored = write_table(weights, f"{output}/model")
     leading = (
         top_per_group(stored, theme, [F.desc("weight"), "item"], LEADING_DRUGS)
         .groupBy(*theme)

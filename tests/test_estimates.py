@@ -7,12 +7,7 @@ from bisect import bisect_left, bisect_right
 import numpy as np
 import pytest
 
-from rxweave.operators.estimates import (
-    bootstrap_rules,
-    distinct_reach,
-    overlapping_items,
-    sampled_itemsets,
-)
+from rxweave.operators.estimates import bootstrap_rules, distinct_reach, overlapping_items
 from rxweave.operators.rules import Thresholds, mine_rules
 from rxweave.plans import estimates
 from rxweave.plans.combinations import itemsets_sql
@@ -62,18 +57,15 @@ def test_small_cohorts_are_previewed_exactly(spark, odd_data):
     assert_matches_sql(estimates.approx_frequent_itemsets(spark, odd_data), exact, odd_data)
 
 
-def test_sampled_itemsets_are_close_and_repeatable(spark):
-    listed = random_baskets(1, 20_000)
-    baskets = baskets_of(spark, x=listed)
-    found = rows(sampled_itemsets(baskets, 0.05, sample_size=5_000))
-    assert found == rows(sampled_itemsets(baskets.repartition(3), 0.05, sample_size=5_000))
-    truth = {subset: count / len(listed) for subset, count in subset_counts(listed).items()}
-    errors = {tuple(items): support - truth[tuple(items)] for items, support, _ in found}
-    assert {subset for subset, support in truth.items() if support > 0.062} <= errors.keys()
-    assert any(errors.values())
-    for subset, error in errors.items():
-        assert abs(error) < 4 * math.sqrt(truth[subset] / 5_000)
-    assert {total for _, _, total in found} == {len(listed)}
+def test_every_basket_of_a_large_cohort_counts(spark, tmp_path):
+    spark.range(400_000).selectExpr(
+        "id AS prescription_id",
+        "explode(array('a', IF(id % 100 = 0, 'b', NULL), IF(id < 3999, 'c', NULL))) AS drug_name",
+        "'x' AS cohort",
+    ).write.parquet(f"{tmp_path}/prescription_lines.parquet")
+    supports = [(["a"], 1), (["b"], 0.01), (["a", "b"], 0.01)]
+    expected = [("x", drugs, support, 400_000) for drugs, support in supports]
+    assert_rows(estimates.approx_frequent_itemsets(spark, str(tmp_path)), expected)
 
 
 @pytest.mark.parametrize("dataset", ["odd_data", "medium_data"])

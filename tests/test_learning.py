@@ -2,19 +2,23 @@
 
 import random
 from collections import Counter, defaultdict
+from functools import partial
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
-from rxweave.learning.classifier import classify
+from rxweave.learning.classifier import classify, fit_classifier
 from rxweave.learning.clusters import cluster_baskets
 from rxweave.learning.completion import CompletionModel
+from rxweave.learning.evaluation import hide_one_item, is_held_out
 from rxweave.learning.properties import predict_qi
-from rxweave.learning.themes import learn_themes
+from rxweave.learning.themes import learn_themes, theme_shares
 from rxweave.plans import models
 from rxweave.plans.dataset import Dataset
-from tests.compare import rows
-from tests.helpers import baskets_of, frame
+from rxweave.runtime import materialize, run_together
+from tests.compare import assert_rows, rows
+from tests.helpers import baskets_of, frame, random_baskets
 
 BASKETS = "cohort STRING, tid BIGINT, items ARRAY<STRING>"
 
@@ -107,6 +111,16 @@ def test_clusters_have_exact_distances_and_explain_variance(spark, medium_data,
     assert sizes == {(*cluster, len(members)) for cluster, members in clusters.items()}
 
 
+def test_a_cohort_gets_the_clusters_that_it_would_get_alone(spark):
+    small, settled = random_baskets(1, 300), [[f"{n}"] for n in range(5000)]
+    both, alone = run_together(
+        spark,
+        lambda: cluster_baskets(baskets_of(spark, x=small, y=settled), ["cohort"], 5)[0],
+        lambda: cluster_baskets(baskets_of(spark, x=small), ["cohort"], 5)[0],
+    )
+    assert_rows(both.where("cohort = 'x'"), alone.collect())
+
+
 def test_clustering_fewer_baskets_than_clusters(spark):
     assigned, _ = cluster_baskets(baskets_of(spark, x=["ab", "ab", "c"], y=["a"]), ["cohort"], 12)
     assert rows(assigned, "distance") == [(0,)] * 4
@@ -115,7 +129,9 @@ def test_clustering_fewer_baskets_than_clusters(spark):
 def test_themes_recover_planted_patterns_that_share_a_drug(spark):
     chance, patterns = random.Random(1), ["abcdS", "efghS"]
     listed = [chance.sample(pattern, 4) for pattern in patterns * 300] + ["abcefg"]
-    weights, shares = learn_themes(baskets_of(spark, x=listed), k=2)
+    baskets = baskets_of(spark, x=listed)
+    weights = learn_themes(baskets, ["cohort"], k=2)
+    shares = theme_shares(baskets, weights, ["cohort"])
     themes = defaultdict(set)
     for theme, drug in rows(weights.where("weight > 0.1"), "theme", "item"):
         themes[theme].add(drug)
@@ -125,6 +141,33 @@ def test_themes_recover_planted_patterns_that_share_a_drug(spark):
     assert leading[-1] < 0.6
 
 
+def test_every_basket_and_every_item_takes_part_in_the_fits(spark):
+    size = 270_000
+    baskets = spark.range(size).selectExpr("'x' cohort", "id tid", "array('a', string(id)) items")
+    weights = learn_themes(baskets, ["cohort"], k=1, steps=1).groupBy("weight").count()
+    (rare, n_rare), (common, _) = rows(weights)
+    assert n_rare == size and common / rare == pytest.approx(size / 1.01, rel=1e-4)
+    assert len(fit_classifier(baskets).stages[0].vocabulary) == size + 1
+
+
+def test_themes_ignore_partitioning_and_predict_held_out_drugs(spark, medium_data):
+    baskets = materialize(Dataset(spark, medium_data).baskets())
+    training, tested = baskets.where(~is_held_out("tid")), hide_one_item(baskets)
+    weights, again = run_together(
+        spark, *(partial(learn_themes, training.repartition(n), ["cohort"], 10) for n in (2, 3))
+    )
+    assert rows(weights) == rows(again)
+
+    def mean_log_chance(model) -> float:
+        shares = theme_shares(tested, model, ["cohort"]).join(tested, ["cohort", "tid"])
+        chances = shares.join(model.withColumnRenamed("item", "hidden"), ["cohort", "hidden"])
+        summed = chances.groupBy("cohort", "tid").agg(F.expr("sum(shares[theme] * weight) AS p"))
+        return summed.selectExpr("avg(ln(p))").first()[0]
+
+    plain_frequencies = learn_themes(training, ["cohort"], k=1, steps=1)
+    assert mean_log_chance(weights) > mean_log_chance(plain_frequencies) + 0.3
+
+
 def test_every_prescription_gets_theme_shares(spark, odd_data, tmp_path):
     found = models.prescription_themes(spark, odd_data, str(tmp_path)).collect()
     baskets = Dataset(spark, odd_data).baskets()
