@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from rxweave.functions.measures import Share, exceeds, lift_exceeds, reaches, rule_measures
 from rxweave.operators.baskets import basket_totals, item_dictionary, item_support, members
-from rxweave.runtime import cached, materialize
+from rxweave.runtime import cached, fits_broadcast, materialize
 
 SUPPORT_DEFINITIONS = ("pair", "antecedent")
 
+LOT_BASKETS = 1_000_000
+# Every group beyond this many holds less than a thousandth of the baskets.
+_SALTED_GROUPS = 1_000
+
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -95,12 +99,12 @@ def co_occurrences(baskets: DataFrame, items: DataFrame, by: Sequence[str]) -> D
     Baskets are first cut down to frequent items, which bounds their width whatever they held.
     The tally is kept in the stage that walks them, so only partial counts are shuffled.
     """
-    narrowed = (
-        members(baskets)
-        .join(items.select(*by, "item", "item_id"), [*by, "item"])
-        .groupBy("tid", *by)
-        .agg(F.expr("sort_array(collect_list(item_id)) AS ids"))
-    )
+    numbered = items.select(*by, "item", "item_id")
+    if by and not fits_broadcast(numbered):
+        narrowed = _narrow_by_group(baskets, items, by)
+    else:
+        ids = F.expr("sort_array(collect_list(item_id)) AS ids")
+        narrowed = members(baskets).join(numbered, [*by, "item"]).groupBy("tid", *by).agg(ids)
     return (
         narrowed.selectExpr(*by, "ids", "posexplode(ids) AS (position, target_id)")
         .selectExpr(*by, "explode(slice(ids, 1, position)) AS source_id", "target_id")
@@ -109,6 +113,29 @@ def co_occurrences(baskets: DataFrame, items: DataFrame, by: Sequence[str]) -> D
     )
 
 
+def _narrow_by_group(baskets: DataFrame, items: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each basket's sorted `ids`, when there are too many groups to broadcast their items.
+
+    Whole baskets are shuffled once, to meet one list of items per group. The largest groups are
+    salted into lots, each with its own copy of the list.
+    """
+    group = F.xxhash64(*by)
+    lists = materialize(
+        items.groupBy(*by).agg(
+            F.expr("map_from_entries(collect_list(struct(item, item_id))) AS id_of"),
+            F.expr(f"ceil(max(num_transactions) / {LOT_BASKETS}) AS lots"),
+        )
+    )
+    largest = lists.where("lots > 1").groupBy(group.alias("key")).agg(F.max("lots").alias("lots"))
+    salted = materialize(largest.orderBy(F.desc("lots")).limit(_SALTED_GROUPS))
+    lots_of = salted.selectExpr("map_from_entries(collect_list(struct(key, lots)))").scalar()
+    lots = F.coalesce(F.try_element_at(lots_of, group), F.lit(1))
+    copies = lists.withColumn("lots", lots).selectExpr("*", "explode(sequence(0, lots - 1)) AS lot")
+    ids = "sort_array(array_compact(transform(items, item -> id_of[item]))) AS ids"
+    dealt = baskets.withColumn("lot", F.pmod(F.xxhash64("tid"), lots))
+    return dealt.join(copies, [*by, "lot"]).selectExpr(*by, ids)
+
+
 def attach_pair_counts(pairs: DataFrame, items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Look up the names and counts of `source_id` and `target_id`, and the basket total."""
     left = items.selectExpr(

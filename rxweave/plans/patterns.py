@@ -19,7 +19,7 @@ from rxweave.plans.shared_sql import (
     USUAL_RUNS,
     rules_sql,
 )
-from rxweave.runtime import materialize
+from rxweave.runtime import cached, materialize
 
 
 def community_core_drugs(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,9 +77,10 @@ FROM membership LEFT JOIN known_features ON item = node GROUP BY ALL"""
 
 def prescription_communities(spark: SparkSession, folder: str) -> DataFrame:
     """The community of its cohort that each prescription follows most closely."""
-    baskets = Dataset(spark, folder).baskets()
-    nodes = materialize(network.clustered_nodes(mine_rules(baskets, STRONG, COHORT), COHORT))
-    return network.assign_communities(baskets, nodes, COHORT).selectExpr(
+    with cached(Dataset(spark, folder).baskets()) as baskets:
+        nodes = materialize(network.clustered_nodes(mine_rules(baskets, STRONG, COHORT), COHORT))
+        assigned = materialize(network.assign_communities(baskets, nodes, COHORT))
+    return assigned.selectExpr(
         "cohort", "tid AS prescription_id", "community", "n_matched", "n_communities"
     )
 

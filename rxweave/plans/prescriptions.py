@@ -7,7 +7,6 @@ from rxweave.functions.fields import valid_dose
 from rxweave.functions.measures import percent
 from rxweave.functions.names import without_spaces
 from rxweave.operators.baskets import (
-    basket_totals,
     clean_item_names,
     input_counts,
     item_dictionary,
@@ -144,22 +143,26 @@ def top_drugs_with_dose(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     tx = transactions(data.lines(), COHORT)
     drug = ["cohort", "item"]
+    # A null item stands for the prescription as a whole, so the same pass counts the baskets.
     doses = materialize(
-        tx.groupBy("tid", *drug)
+        tx.withColumn("item", F.expr("explode(array(item, NULL))"))
+        .groupBy("tid", *drug)
         .agg(F.max(valid_dose("dose_grams")).alias("value"))
         .groupBy(*drug, "value")
         .agg(F.expr("count(*) AS weight"))
     )
+    counts = doses.groupBy(*drug).agg(F.expr("sum(weight) AS freq"))
+    totals = counts.where("item IS NULL").selectExpr("cohort", "freq AS num_transactions")
     typed = (
-        doses.groupBy(*drug)
-        .agg(F.expr("sum(weight) AS freq"))
+        counts.where("item IS NOT NULL")
         .join(data.names().select("item", "drug_type"), "item", "left")
         .fillna("unknown", ["drug_type"])
     )
-    top = top_per_group(typed, ["cohort", "drug_type"], [F.desc("freq"), "item"], TOP_DRUGS)
+    ranking = [F.desc("freq"), "item"]
+    top = materialize(top_per_group(typed, ["cohort", "drug_type"], ranking, TOP_DRUGS))
     return (
-        top.join(basket_totals(tx.select("tid", "cohort").distinct(), COHORT), "cohort")
-        .join(lower_median(doses, drug), drug, "left")
+        top.join(totals, "cohort")
+        .join(lower_median(doses.join(top, drug, "left_semi"), drug), drug, "left")
         .withColumns({"drug": F.col("item"), "support_pct": percent("freq")})
         .withColumnRenamed("median", "median_dose")
         .select("cohort", "drug_type", "place", "drug", "freq", "support_pct", "median_dose")

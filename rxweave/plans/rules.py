@@ -247,8 +247,9 @@ FROM cells"""
 
 def rule_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """The three usual companions that each prescription lacks, with the rule behind each."""
-    baskets = Dataset(spark, folder).baskets()
-    suggested = suggest_items(baskets, mine_rules(baskets, BROAD, COHORT), SUGGESTIONS, COHORT)
+    with cached(Dataset(spark, folder).baskets()) as baskets:
+        rules = mine_rules(baskets, BROAD, COHORT)
+        suggested = materialize(suggest_items(baskets, rules, SUGGESTIONS, COHORT))
     return suggested.selectExpr(
         "cohort", "tid AS prescription_id", "place", "rhs AS drug", "lhs", "confidence"
     )

@@ -1,5 +1,6 @@
 """Every analysis that SQL can state, against that SQL, on a dataset with odd rows."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import ContextVar
 from importlib import import_module
@@ -69,9 +70,10 @@ def test_baskets_read_three_columns_and_shuffle_once(spark, odd_data):
 @pytest.mark.parametrize(
     "name", ["prescription_property_profile", "prescription_communities", "rule_suggestions"]
 )
-def test_per_basket_work_reuses_the_basket_partitioning(spark, odd_data, name):
-    plan = physical_plan(analyses()[name](spark, odd_data))
-    assert plan.count("Exchange hashpartitioning(tid") == 1
+def test_per_basket_work_reuses_the_basket_partitioning(outcomes, name):
+    plans = "\n".join(outcomes[name].result()[2])
+    shuffled = re.findall(r"Exchange hashpartitioning\(tid.*\n(.*)", plans)
+    assert shuffled and all("partial_collect_set(item" in source for source in shuffled)
 
 
 def test_listing_files_leaves_their_text_unread(spark, odd_data):

@@ -1,5 +1,6 @@
 """Pair rules, sweeps and the whole analysis on inputs that can be checked by hand."""
 
+import re
 from math import nan
 
 import pytest
@@ -7,9 +8,9 @@ import pytest
 from rxweave.operators.analysis import analyze
 from rxweave.operators.baskets import make_baskets
 from rxweave.operators.enrich import Metadata
-from rxweave.operators.rules import Thresholds, count_pairs, mine_rules
+from rxweave.operators.rules import Thresholds, co_occurrences, count_pairs, mine_rules
 from rxweave.operators.sweep import concat_runs, dropped_thresholds, param_grid, threshold_sweep
-from tests.compare import assert_rows, rows
+from tests.compare import assert_rows, physical_plan, rows
 from tests.helpers import (
     TEN_BASKETS,
     baskets_of,
@@ -133,3 +134,17 @@ def test_dropped_threshold_values_are_reported(spark):
         ("confidences_pct", 140),
         ("supports_pct", 0),
     ]
+
+
+def test_many_groups_are_mined_without_shuffling_single_items(spark, monkeypatch):
+    listed = {"hot": random_baskets(1, 300), "mild": random_baskets(2, 40), "bare": ["a", "b"]}
+    expected = rows(mine_rules(baskets_of(spark, **listed), Thresholds(0.05, 0.2), COHORT))
+
+    monkeypatch.setattr("rxweave.operators.rules.LOT_BASKETS", 50)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    baskets = baskets_of(session, **listed)
+    assert rows(mine_rules(baskets, Thresholds(0.05, 0.2), COHORT)) == expected
+    plan = physical_plan(co_occurrences(baskets, count_pairs(baskets, 0.05, COHORT).items, COHORT))
+    assert re.search(r"hashpartitioning\(cohort#\d+, lot#", plan)
+    assert not re.search(r"hashpartitioning\(cohort#\d+, item#", plan)
