@@ -5,8 +5,6 @@ Only the files of attempts that Spark accepted reach the `manifest` table, which
 so a lost executor can leave stray files but never a wrong corpus.
 """
 
-import os
-import re
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -14,7 +12,6 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +20,7 @@ from rxweave.llm.arrays import binary_column, changes, runs
 from rxweave.llm.bitpack import TokenReader, TokenWriter
 from rxweave.llm.corpus import SHARD_BYTES, Corpus, arrow_schema, chunks
 from rxweave.llm.tokens import TASK_BYTES, Encoder
+from rxweave.sources.filesystem import Folder, task_storage
 
 _DOCUMENTS = "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids BINARY"
 _TOKENS_PER_READ = 1 << 20
@@ -46,7 +44,7 @@ def write_token_files(
     order = [F.asc_nulls_last("doc_id"), "text_hash", "copy"]
     in_order = corpus.every_copy().repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     bits = max(encoder.largest_id().bit_length(), 1)
-    write = partial(_write_range, encoder, _location(path), bits, file_tokens)
+    write = partial(_write_range, encoder, Folder(spark, path).address(), bits, file_tokens)
     files = in_order.select("doc_id", "text").mapInArrow(write, "file STRING, n_tokens BIGINT")
     manifest = files.selectExpr("*", "sum(n_tokens) OVER (ORDER BY file) - n_tokens AS start")
     manifest.write.parquet(f"{path}/manifest")
@@ -56,21 +54,14 @@ def write_token_files(
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Each stored `doc_id` with its `start` among all ids and its `n_tokens` 32-bit `ids`."""
     manifest = spark.read.parquet(f"{path}/manifest")
-    read = partial(_read_files, _location(path), arrow_schema(_DOCUMENTS))
+    read = partial(_read_files, Folder(spark, path).address(), arrow_schema(_DOCUMENTS))
     return manifest.repartition(max(manifest.count(), 1)).mapInArrow(read, _DOCUMENTS)
 
 
-def _location(path: str) -> str:
-    """A path of Spark's in the form that PyArrow takes."""
-    if re.match(r"(?!file:)\w+://", path):
-        return re.sub("^s3[an]:", "s3:", path)
-    return os.path.abspath(re.sub("^file:(//)?", "", path))
-
-
 def _write_range(
-    encoder: Encoder, location: str, bits: int, file_tokens: int, batches: Iterable[pa.RecordBatch]
+    encoder: Encoder, address: str, bits: int, file_tokens: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    storage, folder = FileSystem.from_uri(location)
+    storage, folder = task_storage(address)
     storage.create_dir(folder)
     remaining = chunks(batches, min(SHARD_BYTES, file_tokens))
     for number, first in enumerate(remaining):
@@ -86,9 +77,9 @@ def _write_range(
 
 
 def _read_files(
-    location: str, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
+    address: str, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    storage, folder = FileSystem.from_uri(location)
+    storage, folder = task_storage(address)
     for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
         with storage.open_input_file(f"{folder}/{entry['file']}") as stream:
             reader = TokenReader(stream)

@@ -17,5 +17,5 @@ def no_docs(odd_docs):
 
 
 @pytest.fixture(scope="session")
-def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def small_data(datasets):
+    return os.path.join(datasets, "sf0.001")

@@ -1,7 +1,6 @@
 import pytest
 
 import corpus_pipeline
-from rxweave.runtime import materialize
 from tests.compare import assert_rows
 from tests.llm.samples import assert_untouched, documents, edited, prose
 from tests.llm.test_packing import assert_holds_every_id_once
