@@ -1,6 +1,7 @@
 """What the corpus operators share: document keys, bounded shards and joining results back."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import reduce, wraps
 from operator import and_
 from typing import NamedTuple
@@ -8,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -68,6 +69,11 @@ class Corpus(NamedTuple):
         """Into how many parts of about `part_bytes` the corpus falls."""
         return self.size // part_bytes + 1
 
+    def tasks(self, task_bytes: int) -> int:
+        """How many tasks of about `task_bytes` it takes, rounded to keep all cores equally busy."""
+        cores = self.documents.sparkSession.sparkContext.defaultParallelism
+        return cores * max(round(self.size / task_bytes / cores), 1)
+
     def every_copy(self) -> DataFrame:
         """All rows again, with a `copy` number that tells repeated rows apart and spreads them."""
         if not self.has_copies:
@@ -131,6 +137,17 @@ def per_chunk(
     return rows.mapInArrow(apply, schema)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each action's shuffle files when it ends, rather than at some later time."""
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+
+
 def self_cleaning(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Run a job of many steps at once, and keep nothing on disk but a table of its result.
 
@@ -140,14 +157,10 @@ def self_cleaning(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     @wraps(job)
     def run(frame: DataFrame, *arguments, **options) -> DataFrame:
         spark = frame.sparkSession
-        path, earlier = scratch_folder(spark, job.__name__), spark.conf.get(_SHUFFLE_CLEANUP)
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
-        try:
-            with scratch_scope(spark):
-                result = job(frame, *arguments, **options)
-                result.write.parquet(path)
-        finally:
-            spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+        path = scratch_folder(spark, job.__name__)
+        with freeing_shuffles(spark), scratch_scope(spark):
+            result = job(frame, *arguments, **options)
+            result.write.parquet(path)
         return spark.read.schema(result.schema).parquet(path)
 
     return run

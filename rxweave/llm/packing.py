@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxweave.llm.arrays import binary_column, bounds_of
-from rxweave.llm.corpus import KEY, SHARD_BYTES, Corpus, hash_part
+from rxweave.llm.corpus import KEY, SHARD_BYTES, Corpus, freeing_shuffles, hash_part
 from rxweave.llm.tokens import TASK_BYTES, Encoder
 from rxweave.operators.groups import number_rows, per_group
 from rxweave.runtime import materialize
@@ -55,9 +55,9 @@ def pack_documents(
     if not tiers or tiers[0] < 1:
         raise ValueError("tiers must be positive, and there must be at least one")
     corpus = Corpus.of(docs)
-    tasks = max(corpus.parts(TASK_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
     pool = hash_part(corpus.parts(pool_bytes), *KEY, "copy")
-    pooled = corpus.every_copy().withColumn("pool", pool).repartition(tasks, "pool")
+    pooled = corpus.every_copy().withColumn("pool", pool)
+    pooled = pooled.repartition(corpus.tasks(TASK_BYTES), "pool")
     return per_group(pooled, ["pool"], partial(_pack_pool, encoder, tiers), _PIECES).drop("pool")
 
 
@@ -71,7 +71,8 @@ def assign_steps(pieces: DataFrame, ranks: int = 8, rank_tokens: int = TIERS[-1]
     """
     if ranks < 1:
         raise ValueError("there must be at least one rank")
-    stored = materialize(pieces.drop("step", "rank"))
+    with freeing_shuffles(pieces.sparkSession):
+        stored = materialize(pieces.drop("step", "rank"))
     costs = stored.groupBy("tier", "sequence_id").agg(F.expr("-sum(length * length) AS ease"))
     sequences = materialize(number_rows(costs, ["tier", "ease", "sequence_id"], "number"))
     tiers = (
