@@ -16,7 +16,7 @@ from rxweave.streaming.literature import LiteratureHits
 from rxweave.streaming.networks import FolderWatch, NetworkArrivals
 from rxweave.streaming.rules import CohortRules
 from tests.compare import assert_rows, rows
-from tests.helpers import frame, random_baskets, small_literature
+from tests.helpers import fill_folder, frame, random_baskets, small_literature
 
 VISIT = date(2022, 1, 10)
 ON_TIME, LATE = datetime(2022, 2, 9, 23), datetime(2022, 2, 10)
