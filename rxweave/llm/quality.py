@@ -5,7 +5,8 @@ trying another policy, or asking what each rule contributes, never touches a tex
 it runs on Spark's built-in functions, and writing the ledger needs no shuffle.
 """
 
-from collections.abc import Sequence
+import string
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxweave.llm.corpus import let, text_or_empty
-from rxweave.llm.words import BLANKS, WORD
+from rxweave.llm.words import WORD
 
 # When a document's measurements fail each rule. A rule's bit is its place in this table, which
 # stored ledgers rely on: a new or changed rule goes at the end.
@@ -33,6 +34,7 @@ RULES = {
 RULE_BITS = {name: 1 << place for place, name in enumerate(RULES)}
 
 _PHRASE_WORDS = 3
+_SYMBOLS = "#*$%&|<>"
 
 
 class Policy(NamedTuple):
@@ -135,45 +137,72 @@ def _failure_bits(measurements: Column) -> Column:
 def _measurements() -> Column:
     text = text_or_empty()
 
-    def measure(words: Column, lines: Column) -> Column:
-        def lines_like(pattern: str) -> Column:
-            return F.size(F.filter(lines, lambda line: line.rlike(pattern)))
+    def measure(parts: Column) -> Column:
+        words, lines, marks = parts.words, parts.lines, parts.marks
+
+        def lines_with(edge: Callable[[Column, Column], Column], pattern: str) -> Column:
+            def fits(line: Column) -> Column:
+                return edge(F.btrim(line, F.lit(string.whitespace)), F.lit(3)).rlike(pattern)
+
+            return F.size(F.filter(lines, fits))
+
+        def lacks_letters(word: Column) -> Column:
+            # Most words start with a small letter, which is much quicker to see than a pattern.
+            return ~word.between("a", "z") & ~word.rlike(r"\p{L}")
 
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
+            "n_symbols": F.regexp_count(marks, F.lit(f"[{_SYMBOLS}]")),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeat_words(words),
-            "n_letter_words": F.regexp_count(text, F.lit(rf"\p{{L}}[^{BLANKS}]*")),
-            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
+            "n_letter_words": F.size(words) - F.size(F.filter(words, lacks_letters)),
+            "n_capitals": F.regexp_count(marks, F.lit(r"\p{Lu}")),
             "n_lines": F.size(lines),
-            "n_bullet_lines": lines_like(r"^\s*+[-*•]"),
-            "n_ellipsis_lines": lines_like(r"(\.\.\.|…)\s*+$"),
-            "n_sentence_lines": lines_like(r"[.!?\"”。]\s*+$"),
+            "n_bullet_lines": lines_with(F.left, "^[-*•]"),
+            "n_ellipsis_lines": lines_with(F.right, r"\.\.\.|…$"),
+            "n_sentence_lines": lines_with(F.right, '[.!?"”。]$'),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
-    all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
-    all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(all_words, lambda words: let(all_lines, lambda lines: measure(words, lines)))
+    parts = F.struct(
+        F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+        F.regexp_replace(text, rf"[^{_SYMBOLS}\p{{Lu}}]+", "").alias("marks"),
+    )
+    return let(parts, measure)
 
 
 def _repeat_words(words: Column) -> Column:
-    """How many words lie in a phrase that occurs twice. Sorting brings equal phrases together."""
+    """How many words lie in a phrase that occurs twice.
+
+    Sorting brings equal phrases together. Numbers sort far faster than text, so all phrases are
+    sorted as a hash above their start, and only those that share a hash again by their words.
+    """
+
+    def phrase(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(_PHRASE_WORDS)]
+
+    def with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+        def among(in_order: Column) -> Column:
+            def has_twin(entry: Column, place: Column) -> Column:
+                before, after = (key(F.get(in_order, place + step)) for step in (-1, 1))
+                return (key(entry) == before) | (key(entry) == after)
+
+            return F.filter(in_order, has_twin)
 
-    def phrase(start: Column) -> Column:
-        spelled = F.concat_ws(" ", *(words[start + step] for step in range(_PHRASE_WORDS)))
-        return F.struct(spelled.alias("words"), start.alias("start"))
+        return let(F.sort_array(entries), among)
 
-    def covered(phrases: Column) -> Column:
-        def has_twin(this: Column, place: Column) -> Column:
-            return this.words.isin(F.get(phrases, place - 1).words, F.get(phrases, place + 1).words)
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*phrase(start)), 32).bitwiseOR(start)
 
-        starts = F.filter(phrases, has_twin).start
-        places = F.transform(starts, lambda start: F.sequence(start, start + _PHRASE_WORDS - 1))
-        return F.size(F.array_distinct(F.flatten(places)))
+    def spelled(entry: Column) -> Column:
+        start = entry.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *phrase(start)).alias("words"), start.alias("start"))
 
     last = F.size(words) - _PHRASE_WORDS
-    in_order = F.sort_array(F.transform(F.sequence(F.lit(0), last), phrase))
-    return F.when(last >= 0, let(in_order, covered)).otherwise(0)
+    numbers = F.transform(F.sequence(F.lit(0), last), hashed)
+    alike = with_twins(numbers, lambda entry: F.shiftright(entry, 32))
+    starts = with_twins(F.transform(alike, spelled), lambda entry: entry.words).start
+    places = F.transform(starts, lambda start: F.sequence(start, start + _PHRASE_WORDS - 1))
+    return F.when(last >= 0, F.size(F.array_distinct(F.flatten(places)))).otherwise(0)
