@@ -77,18 +77,20 @@ def duplicate_classes(
         )
         .withColumn("id", F.monotonically_increasing_id())
     )
-    members = _shared_buckets(nodes)
-    bags = _bags(nodes.join(members.select("id").distinct(), "id"), texts, shingle_words)
+    suspects = _in_shared_buckets(nodes)
+    bags = _bags(suspects, texts, shingle_words)
 
-    alone = bags.selectExpr("id", "id AS class")
-    classes = _unite(alone, _verify(_central_pairs(members, share), bags, share))
-    unsettled = bags.join(_in_mixed_buckets(members, classes), "id")
-    classes = _unite(classes, _verify(_pairs_between_classes(unsettled, share), bags, share))
+    stars = _components(_verify(_central_pairs(suspects, share), bags, share), "id", "other")
+    classed = suspects.join(stars, "id", "left").selectExpr("*", "nvl(component, id) AS class")
+    unsettled = bags.join(_in_mixed_buckets(materialize(classed)), "id")
+    links = _verify(_pairs_between_classes(unsettled, share), bags, share)
+    merged = _components(links, "class", "other_class").toDF("star", "merged")
 
     placed = materialize(
-        nodes.join(classes, "id", "left").selectExpr(
-            "digest", "first", "n_rows", "coalesce(class, id) AS class"
-        )
+        nodes.join(stars, "id", "left")
+        .withColumn("star", F.coalesce("component", "id"))
+        .join(merged, "star", "left")
+        .selectExpr("digest", "first", "n_rows", "nvl(merged, star) AS class")
     )
     named = with_aggregates(placed, ["class"], head="min(first)", class_size="sum(n_rows)")
     return signed.join(named, "digest").selectExpr(
@@ -131,11 +133,19 @@ def _sign(width: int, bands: int, band_rows: int, seed: int, chunk: pa.RecordBat
     }
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """The nodes of each `bucket` that has several, with their `count`."""
-    banded = nodes.select("id", "size", F.explode("buckets").alias("bucket"))
-    shared = banded.groupBy("bucket").count().where("count > 1")
-    return materialize(banded.join(materialize(shared), "bucket"))
+def _memberships(nodes: DataFrame, *columns: str) -> DataFrame:
+    return nodes.select("id", *columns, F.explode("buckets").alias("bucket"))
+
+
+def _in_shared_buckets(nodes: DataFrame) -> DataFrame:
+    """The nodes that share `buckets` with others. `centrality` adds up those buckets' sizes."""
+    members = _memberships(nodes, "size", "first")
+    shared = materialize(members.groupBy("bucket").count().where("count > 1"))
+    return materialize(
+        members.join(shared, "bucket")
+        .groupBy("id", "size", "first")
+        .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality"))
+    )
 
 
 def _bags(nodes: DataFrame, texts: DataFrame, width: int) -> DataFrame:
@@ -151,11 +161,10 @@ def _bags(nodes: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     return materialize(per_chunk(fetched.select("id", "text"), spell_out, schema, _CHUNK_BYTES))
 
 
-def _central_pairs(members: DataFrame, share: float) -> DataFrame:
+def _central_pairs(nodes: DataFrame, share: float) -> DataFrame:
     """Each node with the `other` node that is the most central one in most of its buckets."""
-    centrality = F.sum("count").over(Window.partitionBy("id"))
-    weighed = materialize(members.withColumn("centrality", centrality))
-    led = with_aggregates(weighed, ["bucket"], leader="max(struct(centrality, id, size))")
+    members = _memberships(nodes, "size", "centrality")
+    led = with_aggregates(members, ["bucket"], leader="max(struct(centrality, id, size))")
     return (
         led.where("id <> leader.id")
         .where(f"least(size, leader.size) >= {share}D * (size + leader.size)")
@@ -164,11 +173,11 @@ def _central_pairs(members: DataFrame, share: float) -> DataFrame:
     )
 
 
-def _in_mixed_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
+def _in_mixed_buckets(nodes: DataFrame) -> DataFrame:
     """The nodes, with their `class`, that share a bucket with a node of another class."""
-    placed = materialize(members.select("id", "bucket").join(classes, "id"))
-    judged = with_aggregates(placed, ["bucket"], mixed="min(class) <> max(class)")
-    return judged.where("mixed").select("id", "class").distinct()
+    members = _memberships(nodes, "class")
+    judged = with_aggregates(members, ["bucket"], mixed="min(class) <> max(class)")
+    return materialize(judged.where("mixed").select("id", "class").distinct())
 
 
 def _pairs_between_classes(nodes: DataFrame, share: float) -> DataFrame:
@@ -178,7 +187,8 @@ def _pairs_between_classes(nodes: DataFrame, share: float) -> DataFrame:
     `left` of either from their first common shingle. That shingle must therefore come early in
     both, where a passage that many documents share never does (Xiao et al., WWW 2008).
     """
-    shingles = nodes.selectExpr("id", "class", "size(bag) AS size", "explode(bag) AS shingle")
+    sized = nodes.withColumn("size", F.size("bag"))
+    shingles = sized.selectExpr("id", "class", "size", "explode(bag) AS shingle")
     crossing = (
         shingles.groupBy("shingle")
         .agg(F.count("*").alias("count"), F.expr("min(class) <> max(class) AS crosses"))
@@ -208,22 +218,18 @@ def _pairs_between_classes(nodes: DataFrame, share: float) -> DataFrame:
         f" AND least(a.left, b.left) >= {share}D * (a.size + b.size)"
     )
     pairs = viable.where("NOT in_largest").alias("a").join(viable.alias("b"), could_link)
-    return pairs.selectExpr("least(a.id, b.id) AS id", "greatest(a.id, b.id) AS other").distinct()
+    ends = pairs.select("a.id", "a.class", "b.id", "b.class")
+    return ends.toDF("id", "class", "other", "other_class").distinct()
 
 
 def _verify(pairs: DataFrame, bags: DataFrame, share: float) -> DataFrame:
     """The pairs (`id`, `other`) whose bags are similar enough."""
-    both = materialize(pairs).join(bags, "id").join(bags.toDF("other", "other_bag"), "other")
+    both = pairs.join(bags, "id").join(bags.toDF("other", "other_bag"), "other")
     similar = f"size(array_intersect(bag, other_bag)) >= {share}D * (size(bag) + size(other_bag))"
-    return both.where(similar).select("id", "other")
+    return both.where(similar).select(pairs.columns)
 
 
-def _unite(classes: DataFrame, links: DataFrame) -> DataFrame:
-    """Each node's `class` once the classes that `links` connect have been merged."""
-    ends = links.join(classes, "id").join(classes.toDF("other", "other_class"), "other")
-    between = ends.selectExpr(
-        "least(class, other_class) AS low_id", "greatest(class, other_class) AS high_id"
-    )
-    merged = connected_components(between, task_edges=_LINKS_PER_TASK).toDF("class", "component")
-    renamed = classes.join(materialize(merged), "class", "left")
-    return materialize(renamed.selectExpr("id", "coalesce(component, class) AS class"))
+def _components(links: DataFrame, *ends: str) -> DataFrame:
+    """The `component` of every `id` that occurs in one of the two columns of the links."""
+    ordered = links.select(F.least(*ends), F.greatest(*ends)).toDF("low_id", "high_id")
+    return materialize(connected_components(ordered, task_edges=_LINKS_PER_TASK))

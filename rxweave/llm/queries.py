@@ -12,7 +12,7 @@ from rxweave.llm.byte_repeats import remove_duplicate_bytes
 from rxweave.llm.contamination import mark_contamination
 from rxweave.llm.corpus import text_or_empty
 from rxweave.llm.interleaving import assign_shards
-from rxweave.llm.near_duplicates import mark_near_duplicates
+from rxweave.llm.near_duplicates import duplicate_classes
 from rxweave.llm.packing import assign_steps, pack_documents
 from rxweave.llm.pii import find_personal_data
 from rxweave.llm.token_files import read_token_files, write_token_files
@@ -170,8 +170,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of near copies, at a similarity of 0.8 on five-word shingles."""
-    marked = mark_near_duplicates(read_spread(spark, folder, "documents"), 0.8, shingle_words=5)
-    return marked.select("doc_id", "class_id", "class_size", "kept")
+    classes = duplicate_classes(read_spread(spark, folder, "documents"), 0.8, shingle_words=5)
+    return classes.select("doc_id", "class_id", "class_size", "kept")
 
 
 def mixture_shards(spark: SparkSession, folder: str) -> DataFrame:
