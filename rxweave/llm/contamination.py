@@ -13,7 +13,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxweave.llm import arrays
@@ -22,6 +22,7 @@ from rxweave.llm.corpus import (
     SHARD_BYTES,
     hash_part,
     keyed_texts,
+    let,
     per_chunk,
     self_cleaning,
     with_results,
@@ -63,10 +64,7 @@ def find_overlaps(
     )
     search = partial(_document_overlaps, window)
     found = _search(docs, benchmark, search, schema, shard_bytes, block_bytes)
-    united = [
-        F.sort_array(F.array_distinct(F.array_compact(F.flatten(F.collect_set(name))))).alias(name)
-        for name in ("matches", "item_ids")
-    ]
+    united = [_union_of(name).alias(name) for name in ("matches", "item_ids")]
     hit_words = "array_distinct(flatten(transform(matches, m -> sequence(m.start, m.end - 1))))"
     return (
         found.groupBy(*KEY, "n_words")
@@ -130,6 +128,15 @@ class _ShardIndex:
         return match_ranges(self._text, self.order, codes[items.codes], limits)
 
 
+def _union_of(name: str) -> Column:
+    """The distinct entries of a group's arrays. On structs, `array_distinct` is quadratic."""
+
+    def first_of_each(entries: Column) -> Column:
+        return F.filter(entries, lambda entry, place: ~entry.eqNullSafe(F.get(entries, place - 1)))
+
+    return let(F.sort_array(F.array_compact(F.flatten(F.collect_set(name)))), first_of_each)
+
+
 def _id_type(benchmark: DataFrame) -> str:
     return benchmark.select("item_id").dtypes[0][1]
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rxweave.llm import quality
 from rxweave.llm.byte_repeats import remove_duplicate_bytes
-from rxweave.llm.contamination import mark_contamination
+from rxweave.llm.contamination import find_overlaps
 from rxweave.llm.corpus import text_or_empty
 from rxweave.llm.interleaving import assign_shards
 from rxweave.llm.near_duplicates import duplicate_classes
@@ -255,9 +255,9 @@ FROM worded LEFT JOIN hits USING (doc_id) GROUP BY doc_id
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat 13 words of a benchmark item, and of which items."""
     docs = read_spread(spark, folder, "documents")
-    marked = mark_contamination(docs, read_table(spark, folder, "benchmark"), window=13)
+    overlaps = find_overlaps(docs, read_table(spark, folder, "benchmark"), window=13)
     items = "array_join(sort_array(CAST(item_ids AS ARRAY<STRING>)), ',')"
-    return marked.selectExpr(
+    return overlaps.selectExpr(
         "doc_id",
         "n_words",
         "n_hit",
