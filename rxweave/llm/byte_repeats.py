@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from rxweave.llm import arrays
-from rxweave.llm.corpus import KEY, Corpus, hash_part, per_chunk, self_cleaning, text_or_empty
+from rxweave.llm.corpus import (
+    KEY,
+    Corpus,
+    hash_part,
+    let,
+    per_chunk,
+    self_cleaning,
+    text_or_empty,
+)
 from rxweave.llm.spans import gaps_between, merge_spans, with_removed_spans
 from rxweave.llm.suffixes import BlockwiseSorter, fixed_strings
 from rxweave.operators.groups import per_group
@@ -65,12 +73,12 @@ def remove_duplicate_bytes(docs: DataFrame, length: int = 400, **options) -> Dat
     whose other bytes are then left out of `text` as well. A null text stays null.
     """
     marked = with_removed_spans(docs, find_duplicate_bytes(docs, length, **options))
-    raw = text_or_empty().cast("binary")
 
-    def cut(gap: Column) -> Column:
-        return F.substring(raw, gap.start + 1, gap.end - gap.start).cast("string")
+    def kept_pieces(raw: Column) -> Column:
+        gaps = gaps_between(F.col("removed_spans"), F.length(raw))
+        return F.transform(gaps, lambda gap: F.substring(raw, gap.start + 1, gap.end - gap.start))
 
-    pieces = F.transform(gaps_between(F.col("removed_spans"), F.length(raw)), cut)
+    pieces = let(text_or_empty().cast("binary"), kept_pieces).cast("array<string>")
     readable = F.transform(pieces, lambda piece: F.btrim(F.make_valid_utf8(piece), F.lit(_MARK)))
     shortened = F.when(F.col("n_removed") > 0, F.array_join(readable, ""))
     marked = marked.withColumn("kept_bytes", F.array_join(pieces, "").cast("binary"))
@@ -85,7 +93,7 @@ def _duplicate_spans(
     cut = partial(_cut_passages, length, width)
     places = materialize(per_chunk(texts, cut, _PLACES, _HASHED_BYTES))
     recurs = F.expr("sum(copies) > 1 OR any(periodic) AS recurs")
-    recurring = places.groupBy("minimizer").agg(recurs).where("recurs")
+    recurring = materialize(places.groupBy("minimizer").agg(recurs).where("recurs"))
     places = materialize(places.join(recurring, "minimizer", "left_semi"))
 
     # Any one place of a passage will do for fetching its bytes.
@@ -97,19 +105,17 @@ def _duplicate_spans(
     total, heaviest = loads.agg(F.sum("load"), F.max("load")).first()
     passages = _fetch(distinct, texts)
 
-    found = []
+    spans = texts.sparkSession.createDataFrame([], _SPANS).limit(0)
     if longer and (heaviest or 0) > shard_bytes:
         crowded = materialize(loads.where(f"load > {shard_bytes}"))
         passages = materialize(passages.join(crowded, "minimizer", "left"))
         rerouted = passages.where("load IS NOT NULL").select(*_DIGEST, "text", "copies")
         spans = _duplicate_spans(rerouted.toDF(*KEY, "text", "copies"), length, longer, shard_bytes)
-        found.append(spans.toDF(*_DIGEST, "start", "end"))
         passages = passages.where("load IS NULL")
     shard = hash_part((total or 0) // shard_bytes + 1, "minimizer").alias("shard")
     shards = passages.select(*_DIGEST, "text", "copies", shard)
-    spans = per_group(shards, ["shard"], partial(_compare_suffixes, length), _SPANS).drop("shard")
-    for more in found:
-        spans = spans.unionByName(more)
+    compared = per_group(shards, ["shard"], partial(_compare_suffixes, length), _SPANS)
+    spans = compared.drop("shard").union(spans)
     return places.join(materialize(spans), _DIGEST).selectExpr(
         *KEY, "offset + start AS start", "offset + end AS end"
     )
@@ -119,9 +125,15 @@ def _fetch(passages: DataFrame, texts: DataFrame) -> DataFrame:
     """Add each passage's `text`. A document is moved once, however many passages it supplies."""
     wanted = F.collect_list(F.struct(*_DIGEST, "minimizer", "copies", "offset", "size"))
     lists = passages.groupBy(F.struct(*KEY).alias("document")).agg(wanted.alias("wanted"))
-    cut = "p -> struct(p AS passage, substring(text, p.offset + 1, p.size) AS text)"
     joined = texts.select(F.struct(*KEY).alias("document"), "text").join(lists, "document")
-    return joined.selectExpr(f"inline(transform(wanted, {cut}))").select("passage.*", "text")
+
+    def cut_from(text: Column) -> Column:
+        def filled(passage: Column) -> Column:
+            return passage.withField("text", F.substring(text, passage.offset + 1, passage.size))
+
+        return F.transform("wanted", filled)
+
+    return joined.select(F.inline(let(F.col("text"), cut_from)))
 
 
 def _cut_passages(length: int, width: int, chunk: pa.RecordBatch) -> dict:
