@@ -4,7 +4,7 @@ With its labels reversed, a host's key `com.example.` begins the keys of all its
 the strings that begin alike form an interval in sort order. So addresses are sorted together with
 the ends of the rules' intervals, and a sweep along that order knows the rules open at each. One
 sweep finds the rule hosts above each host, and a second the rule paths under each of these.
-Neither side is broadcast, so the rules can be as many as the pages. It all runs on Spark's
+Nothing needs to be broadcast, so the rules can be as many as the pages. It all runs on Spark's
 built-in functions.
 """
 
@@ -39,7 +39,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     fitting = best_rules(located.select("host", "path").distinct(), rules)
     same = F.expr("pages.host = fitting.host AND pages.path = fitting.path")
     verdict = F.coalesce("fitting.verdict", F.lit(default)).alias("verdict")
-    joined = located.alias("pages").join(fitting.alias("fitting"), same, "left")
+    # Addresses compress so well that their stored size would pass for small enough to broadcast.
+    joined = located.alias("pages").join(fitting.hint("merge").alias("fitting"), same, "left")
     return joined.select("pages.*", "fitting.rule", verdict)
 
 
