@@ -127,7 +127,7 @@ def _tighten_cores(links: DataFrame, by: list[str], task_edges: int) -> DataFram
 
     This is the method of Montresor, De Pellegrini and Miorandi (2013). A change would crawl along
     a chain one node per step, so the nodes of a chain, which share a core number, share a bound.
-    After the first step, a node is looked at only when a neighbour has fallen below its bound.
+    After the first step, a node is looked at only when a neighbour's bound has fallen.
     """
     nodes = materialize(degrees(links, by))
     chain_links = materialize(with_end_values(links, nodes.where("degree <= 2"), "degree", by))
@@ -145,24 +145,26 @@ def _tighten_cores(links: DataFrame, by: list[str], task_edges: int) -> DataFram
     bounds = materialize(nodes.groupBy(*by, "unit").agg(F.expr("min(degree) AS bound")))
     stale = bounds
     with repeated_join(contacts, ["unit", *by], task_edges) as contacts_of:
-        while not stale.isEmpty():
-            lowered = materialize(
-                contacts_of(stale.withColumnRenamed("bound", "held"))
-                .join(bounds.withColumnRenamed("unit", "other"), [*by, "other"])
-                .groupBy(*by, "id", "unit", "held", "bound")
+        while True:
+            supported = (
+                contacts_of(stale.select(*by, "unit"))
+                .join(bounds.selectExpr(*by, "unit AS other", "bound"), [*by, "other"])
+                .groupBy(*by, "id", "unit", "bound")
                 .count()
                 .withColumn("reach", F.least("bound", at_or_above))
-                .groupBy(*by, "id", "unit", "held")
+                .groupBy(*by, "id", "unit")
                 .agg(F.expr("max(reach) AS h_index"))
-                .where("h_index < held")
-                .groupBy(*by, "unit")
-                .agg(F.expr("min(h_index) AS lower"))
+                .unionByName(bounds.select(*by, "unit", "bound"), allowMissingColumns=True)
             )
-            updated = bounds.join(lowered, [*by, "unit"], "left")
-            bounds = materialize(updated.selectExpr(*by, "unit", "nvl(lower, bound) AS bound"))
-            told = contacts_of(lowered).selectExpr(*by, "other AS unit", "lower")
-            affected = told.join(bounds, [*by, "unit"]).where("lower < bound")
-            stale = materialize(affected.drop("lower").distinct())
+            bounds = materialize(
+                supported.groupBy(*by, "unit").agg(
+                    F.expr("least(min(h_index), min(bound)) AS bound"),
+                    F.expr("min(h_index) < min(bound) AS fell"),
+                )
+            )
+            if (fallen := bounds.where("fell")).isEmpty():
+                break
+            stale = contacts_of(fallen).selectExpr(*by, "other AS unit").distinct()
     return nodes.join(bounds, [*by, "unit"]).selectExpr(*by, "id", "degree", "bound AS core_number")
 
 

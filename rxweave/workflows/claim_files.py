@@ -62,10 +62,14 @@ def analyze_claim_files(
         F.expr("count(*) AS n_lines"),
         F.expr("count_if(item IS NULL) AS n_skipped"),
     )
+    totals = [F.sum(name).alias(name) for name in ("n_lines", "n_skipped")]
+    filled = per_id.where("size(items) > 0").select("tid", *BY_FILE, "items")
     with cached(per_id):
-        totals = (F.sum(name).alias(name) for name in ("n_lines", "n_skipped"))
-        files = materialize(per_id.groupBy(BY_FILE).agg(*totals))
-        analysis = analyze(per_id.where("size(items) > 0"), thresholds, BY_FILE, metadata=metadata)
+        files, analysis = run_together(
+            spark,
+            lambda: materialize(per_id.groupBy(BY_FILE).agg(*totals)),
+            lambda: analyze(filled, thresholds, BY_FILE, metadata=metadata),
+        )
     runs = single_runs(files, F.col("file_name"), thresholds)
     baskets = analysis.runs.selectExpr("file_name", "num_transactions AS n_baskets")
     counted = runs.join(baskets, BY_FILE, "left").fillna(0, ["n_baskets"])

@@ -77,11 +77,19 @@ def sweep_cohorts(
     analysis = analyze(
         baskets, Thresholds(support_on=support_on), BY_COHORT, grid, Metadata(mechanisms=mechanisms)
     )
-    tables = {"nodes": analysis.nodes, "edges": analysis.edges, "runs": analysis.summary}
-    stored = write_tables(output, ["iteration"], **tables)["runs"]
-    runs = [f"{output}/runs/iteration={iteration}" for iteration in range(len(grid))]
-    summary = gather_runs(spark, runs) if stored.inputFiles() else stored
-    return write_table(summary, f"{output}/summary")
+
+    def summarise() -> DataFrame:
+        stored = write_table(analysis.summary, f"{output}/runs", ["iteration"])
+        runs = [f"{output}/runs/iteration={iteration}" for iteration in range(len(grid))]
+        gathered = gather_runs(spark, runs) if stored.inputFiles() else stored
+        return write_table(gathered.coalesce(1), f"{output}/summary")
+
+    summary, _ = run_together(
+        spark,
+        summarise,
+        lambda: write_tables(output, ["iteration"], nodes=analysis.nodes, edges=analysis.edges),
+    )
+    return summary
 
 
 def export_edge_files(
