@@ -1,7 +1,7 @@
 """What the corpus operators share: document keys, bounded shards and joining results back."""
 
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import reduce, wraps
 from operator import and_
 from typing import NamedTuple
@@ -26,7 +26,6 @@ SHARD_BYTES = 4 << 20
 # What a row counts for besides its text, so that a shard of empty texts is bounded too.
 _ROW_BYTES = 256
 _COPIES_PER_LOT = 1024
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -138,14 +137,23 @@ def per_chunk(
 
 
 @contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each action's shuffle files when it ends, rather than at some later time."""
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    earlier = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+        spark.conf.set(name, earlier)
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Have Spark free each action's shuffle files when it ends, rather than at some later time."""
+    return _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Have Spark hand Python a shard's worth of rows at a time, as both sides buffer a batch."""
+    return _setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(SHARD_BYTES))
 
 
 def self_cleaning(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rxweave.llm.arrays import binary_column, changes, runs
 from rxweave.llm.bitpack import TokenReader, TokenWriter
-from rxweave.llm.corpus import SHARD_BYTES, Corpus, arrow_schema, chunks
+from rxweave.llm.corpus import SHARD_BYTES, Corpus, arrow_schema, chunks, small_batches
 from rxweave.llm.tokens import TASK_BYTES, Encoder
 from rxweave.sources.filesystem import Folder, task_storage
 
@@ -40,14 +40,15 @@ def write_token_files(
     empty table gives a manifest without files.
     """
     spark, corpus = docs.sparkSession, Corpus.of(docs)
-    tasks = max(corpus.parts(TASK_BYTES), spark.sparkContext.defaultParallelism)
+    tasks = corpus.tasks(TASK_BYTES)
     order = [F.asc_nulls_last("doc_id"), "text_hash", "copy"]
     in_order = corpus.every_copy().repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     bits = max(encoder.largest_id().bit_length(), 1)
     write = partial(_write_range, encoder, Folder(spark, path).address(), bits, file_tokens)
     files = in_order.select("doc_id", "text").mapInArrow(write, "file STRING, n_tokens BIGINT")
     manifest = files.selectExpr("*", "sum(n_tokens) OVER (ORDER BY file) - n_tokens AS start")
-    manifest.write.parquet(f"{path}/manifest")
+    with small_batches(spark):
+        manifest.write.parquet(f"{path}/manifest")
     return spark.read.parquet(f"{path}/manifest")
 
 
@@ -63,7 +64,8 @@ def _write_range(
 ) -> Iterator[pa.RecordBatch]:
     storage, folder = task_storage(address)
     storage.create_dir(folder)
-    remaining = chunks(batches, min(SHARD_BYTES, file_tokens))
+    # Batches end just past a shard's size, and need cutting only where files are smaller.
+    remaining = chunks(batches, min(2 * SHARD_BYTES, file_tokens))
     for number, first in enumerate(remaining):
         name = f"{TaskContext.get().partitionId():09d}-{number:06d}-{uuid.uuid4().hex}.tokens"
         with storage.open_output_stream(f"{folder}/{name}") as stream:
