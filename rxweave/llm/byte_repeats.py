@@ -10,6 +10,7 @@ and one whose minimizer occurs nowhere else has nothing to meet. A minimizer tha
 a shard of different passages is split by routing them again on longer substrings.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -41,8 +42,8 @@ _PLACES = (
 )
 _SPANS = "digest_low BIGINT, digest_high BIGINT, start INT, end INT"
 
-# What stands in for the remains of a cut character.
-_MARK = "\N{REPLACEMENT CHARACTER}"
+# In UTF-8, up to three bytes of this range follow the first byte of a character.
+_CONTINUATION = b"\x80", b"\xbf"
 
 # Hashing takes eight bytes per byte of text, and is fastest while these stay in the CPU's cache.
 _HASHED_BYTES = 1 << 17
@@ -74,17 +75,31 @@ def remove_duplicate_bytes(docs: DataFrame, length: int = 400, **options) -> Dat
     """
     marked = with_removed_spans(docs, find_duplicate_bytes(docs, length, **options))
 
-    def kept_pieces(raw: Column) -> Column:
-        gaps = gaps_between(F.col("removed_spans"), F.length(raw))
-        return F.transform(gaps, lambda gap: F.substring(raw, gap.start + 1, gap.end - gap.start))
+    def kept(cut: Callable[[Column, Column, Column], Column]) -> Column:
+        def pieces(raw: Column) -> Column:
+            gaps = gaps_between(F.col("removed_spans"), F.length(raw))
+            return F.transform(gaps, lambda gap: cut(raw, gap.start, gap.end))
 
-    pieces = let(text_or_empty().cast("binary"), kept_pieces).cast("array<string>")
-    readable = F.transform(pieces, lambda piece: F.btrim(F.make_valid_utf8(piece), F.lit(_MARK)))
-    shortened = F.when(F.col("n_removed") > 0, F.array_join(readable, ""))
-    marked = marked.withColumn("kept_bytes", F.array_join(pieces, "").cast("binary"))
+        return F.array_join(let(text_or_empty().cast("binary"), pieces).cast("array<string>"), "")
+
+    shortened = F.when(F.col("n_removed") > 0, kept(_whole_characters))
+    marked = marked.withColumn("kept_bytes", kept(_bytes_between).cast("binary"))
     return marked.withColumn("text", F.coalesce(shortened, "text"))
 
 
+def _bytes_between(raw: Column, start: Column, end: Column) -> Column:
+    return F.substring(raw, start + 1, end - start)
+
+
+def _whole_characters(raw: Column, start: Column, end: Column) -> Column:
+    def is_boundary(place: Column) -> Column:
+        return ~_bytes_between(raw, place, place + 1).between(*map(F.lit, _CONTINUATION))
+
+    first = F.array_min(F.filter(F.sequence(start, start + 3), is_boundary))
+    last = F.array_max(F.filter(F.sequence(end - 3, end), is_boundary))
+    return _bytes_between(raw, first, F.greatest(first, last))
+
+
 def _duplicate_spans(
     texts: DataFrame, length: int, widths: list[int], shard_bytes: int
 ) -> DataFrame:

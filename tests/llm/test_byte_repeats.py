@@ -70,3 +70,12 @@ def test_query_matches_brute_force(spark, small_data):
         gone = sum(end - start for start, end in spans)
         expected.append((n, len(kept) + gone, gone, len(spans), hashlib.sha256(kept).hexdigest()))
     assert_rows(queries.duplicated_bytes(spark, small_data), expected)
+
+
+def test_only_cut_characters_are_left_out_of_the_text(spark):
+    mark, shared = "\N{REPLACEMENT CHARACTER}", "what both texts say"
+    # Around the shared words, the two texts have characters that differ in just one byte.
+    texts = [f"{mark}a{mark}é{shared}😀{mark}b{mark}", f"c©{shared}😁"]
+    docs = spark.createDataFrame(enumerate(texts), "doc_id BIGINT, text STRING")
+    cleaned = sorted(remove_duplicate_bytes(docs, length=12).select("doc_id", "text").collect())
+    assert [row.text for row in cleaned] == [f"{mark}a{mark}{mark}b{mark}", "c"]
