@@ -19,22 +19,31 @@ from rxweave.runtime import few_values, materialize
 VERDICTS = ("allow", "block")
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+# A user name before the host, and a final dot and a port after it.
+_AROUND_HOST = r"(?s)^.*@|\.?(:[0-9]*)?\z"
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, default: str = "allow", *, bare_hosts: bool = False
+) -> DataFrame:
     """Add the `host` and `path` of each page's `url`, the `rule` that fits it and the `verdict`.
 
     `rules` has a `host`, a `path` and a `verdict`. A rule fits its host and all subdomains if the
     URL's path starts with the rule's. The longest rule wins, then the longer host, then `block`.
     Where none fits, the rule is null and the verdict is `default`.
 
-    A null URL, or one without `://`, has an empty host and path. A port counts as part of the
-    host. A rule without a host or a known verdict is ignored, and one with a null path fits every
-    path. Repeated pages stay repeated, and the added columns replace those of the same name.
+    A user name, a final dot and a port count as part of the host. `bare_hosts` strips them, so
+    that `//me@example.com.:80` cannot slip past a rule for `example.com`.
+
+    A null URL, or one without `://`, has an empty host and path. A rule without a host or a known
+    verdict is ignored, and one with a null path fits every path. Repeated pages stay repeated, and
+    the added columns replace those of the same name.
     """
     if default not in VERDICTS:
         raise ValueError(f"the default verdict must be one of {VERDICTS}")
     host, path = (F.regexp_extract(text_or_empty("url"), _HOST_AND_PATH, part) for part in (1, 2))
+    if bare_hosts:
+        host = F.regexp_replace(host, _AROUND_HOST, "")
     located = pages.drop("rule", "verdict").withColumns({"host": _lower_ascii(host), "path": path})
     fitting = best_rules(located.select("host", "path").distinct(), rules)
     same = F.expr("pages.host = fitting.host AND pages.path = fitting.path")

@@ -82,3 +82,17 @@ def test_empty_tables(spark):
 def test_query_matches_its_sql(spark, medium_data):
     judged = queries.url_verdicts(spark, medium_data)
     assert_matches_sql(judged, queries.URL_VERDICTS_SQL, medium_data)
+
+
+def test_bare_hosts_leave_no_way_round_a_rule(spark):
+    # The addresses are made up for the test.
+    hosts = ["a.example.com:80", "example.com.", "me:a@b@Example.com.:", "example.com@example.org"]
+    pages = spark.createDataFrame([(n, f"http://{host}/") for n, host in enumerate(hosts)])
+    rules = spark.sql("SELECT 'example.com' AS host, '/' AS path, 'block' AS verdict")
+    judged = judge_urls(pages.toDF("page_id", "url"), rules, bare_hosts=True)
+    assert [(page.host, page.verdict) for page in sorted(judged.collect())] == [
+        ("a.example.com", "block"),
+        ("example.com", "block"),
+        ("example.com", "block"),
+        ("example.org", "allow"),
+    ]
