@@ -65,11 +65,15 @@ class Encoder:
 
     The vocabulary is read where the encoder is made and travels with the job. If the tokenizer
     is known to treat words one by one, a task sends each distinct word through it only once.
+
+    A text that spells out a special token gets that token's id, as the tokenizer has it. With
+    `specials_as_text` it is encoded like other text, so no document can forge a control token.
     """
 
-    def __init__(self, path: str, end_id: int):
+    def __init__(self, path: str, end_id: int, *, specials_as_text: bool = False):
         self._definition = Path(path).read_text(encoding="utf-8")
         self._end_id = end_id
+        self._specials_as_text = specials_as_text
         definition = json.loads(self._definition)
         self._wordwise = _is_wordwise(definition)
         if self._wordwise:
@@ -97,6 +101,7 @@ class Encoder:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        tokenizer.encode_special_tokens = self._specials_as_text
         return tokenizer
 
     def _forget(self) -> None:

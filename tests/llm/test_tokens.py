@@ -44,6 +44,16 @@ def test_encoding_by_word_changes_no_id(vocabulary, texts):
     assert_encodes_like_the_library(texts, tokenizer_file(vocabulary))
 
 
+@pytest.mark.parametrize("vocabulary", VOCABULARIES)
+def test_a_spelled_out_special_token_can_count_as_text(vocabulary):
+    path, text = tokenizer_file(vocabulary), "one <|endoftext|> two.<|endoftext|>three"
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    ids, _ = Encoder(path, queries.END_ID, specials_as_text=True).encode(pa.array([text]))
+    assert ids[:-1].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert tokenizer.token_to_id("<|endoftext|>") in set(ids_of(text, path)) - set(ids)
+
+
 def test_an_unknown_kind_of_tokenizer_gets_whole_texts(tmp_path):
     definition = json.loads(Path(tokenizer_file(VOCABULARIES[0])).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True
