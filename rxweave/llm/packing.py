@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rxweave.llm.arrays import binary_column, bounds_of
 from rxweave.llm.corpus import KEY, SHARD_BYTES, Corpus, freeing_shuffles, hash_part
-from rxweave.llm.tokens import TASK_BYTES, Encoder
+from rxweave.llm.tokens import ID_TYPE, TASK_BYTES, Encoder
 from rxweave.operators.groups import number_rows, per_group
 from rxweave.runtime import materialize
 
@@ -94,6 +94,26 @@ def assign_steps(pieces: DataFrame, ranks: int = 8, rank_tokens: int = TIERS[-1]
     return stored.join(steps, "sequence_id").select(*stored.columns, "step", "rank")
 
 
+def assemble_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
+    """One row per sequence, as a trainer reads it: `n_tokens` `ids`, then `pad_id` up to its tier.
+
+    `pieces` lists the `offset`, `length`, `doc_id` and `start` of its pieces in order, from which
+    a trainer masks attention and restarts positions. The `step` and `rank` of `assign_steps` are
+    carried along, and other columns are left out. No pieces give no sequences.
+    """
+    place = [name for name in ("step", "rank", "sequence_id", "tier") if name in pieces.columns]
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "start", "ids")))
+    gathered = pieces.groupBy(place).agg(in_order.alias("pieces"), F.expr("sum(length) n_tokens"))
+    ids = F.array_join(F.col("pieces.ids").cast("array<string>"), "").cast("binary")
+    padding = F.lit(np.array(pad_id, ID_TYPE).tobytes())
+    return gathered.select(
+        *place,
+        "n_tokens",
+        F.rpad(ids, F.col("tier") * ID_TYPE.itemsize, padding).alias("ids"),
+        F.transform("pieces", lambda piece: piece.dropFields("ids")).alias("pieces"),
+    )
+
+
 def plan_sequences(lengths: Sequence[int], tiers: Sequence[int]) -> Iterator[tuple[int, list]]:
     """The tier and the pieces of each sequence, for documents of the given lengths.
 

@@ -6,7 +6,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rxweave.llm import queries
-from rxweave.llm.packing import Piece, assign_steps, pack_documents, plan_sequences
+from rxweave.llm.packing import (
+    Piece,
+    assemble_sequences,
+    assign_steps,
+    pack_documents,
+    plan_sequences,
+)
 from rxweave.llm.tokens import ID_TYPE, Encoder, tokenizer_file
 from tests.compare import rows
 from tests.llm.samples import documents, in_corpus_order
@@ -71,6 +77,20 @@ def test_odd_rows_are_packed_whole_whatever_the_partitioning(odd_docs, no_docs):
     assert assign_steps(pack_documents(no_docs, new_encoder())).isEmpty()
 
 
+def test_sequences_hold_their_pieces_in_order_and_then_padding(odd_docs):
+    packed = assign_steps(pack_documents(odd_docs, new_encoder(), pool_bytes=100_000))
+    cut, padded = Counter(), []
+    for sequence in assemble_sequences(packed, pad_id=50_256).collect():
+        ids = np.frombuffer(sequence.ids, ID_TYPE)
+        assert len(ids) == sequence.tier
+        padded += ids[sequence.n_tokens :].tolist()
+        for offset, length, doc_id, start in sequence.pieces:
+            cut[sequence.step, doc_id, start, ids[offset : offset + length].tobytes()] += 1
+    assert cut == Counter((p.step, p.doc_id, p.start, bytes(p.ids)) for p in packed.collect())
+    assert set(padded) == {50_256}
+    assert assemble_sequences(packed.drop("step", "rank").where("false")).isEmpty()
+
+
 def test_a_much_repeated_row_is_spread_over_the_pools(spark):
     docs = documents(spark, [(1, "the same again")] * 3000)
     packed = pack_documents(docs, new_encoder(), pool_bytes=100_000).where("start = 0")
