@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rxweave.llm.contamination import drop_contaminated
 from rxweave.llm.near_duplicates import drop_near_duplicates
-from rxweave.llm.packing import assign_steps, pack_documents
+from rxweave.llm.packing import assemble_sequences, assign_steps, pack_documents
 from rxweave.llm.pii import redact_personal_data
 from rxweave.llm.quality import drop_low_quality
 from rxweave.llm.queries import END_ID, PACKING_VOCABULARY
@@ -70,13 +70,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def write_sequences(spark: SparkSession, sf_dir: str, output: str, pad_id: int = 0) -> DataFrame:
+    """Store the padded sequences of `run` by step and rank, and keep no intermediate table."""
+    order = ["step", "rank", "sequence_id"]
+    with scratch_scope(spark):
+        by_step = run(spark, sf_dir).repartitionByRange("step")
+        return write_table(assemble_sequences(by_step, pad_id).sortWithinPartitions(order), output)
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
     parser.add_argument("dataset", help="a folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="where to write the table of pieces")
+    parser.add_argument("output", help="where to write the table of sequences")
+    parser.add_argument("--pad-id", type=int, default=0, help="the id that fills a short sequence")
     arguments = parser.parse_args()
-    with build_session() as spark, scratch_scope(spark):
-        write_table(run(spark, arguments.dataset), arguments.output)
+    with build_session() as spark:
+        write_sequences(spark, arguments.dataset, arguments.output, arguments.pad_id)
 
 
 if __name__ == "__main__":
