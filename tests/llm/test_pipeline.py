@@ -1,7 +1,8 @@
 import pytest
 
 import corpus_pipeline
-from tests.compare import assert_rows
+from rxweave.llm.packing import assemble_sequences
+from tests.compare import assert_rows, rows
 from tests.llm.samples import assert_untouched, documents, edited, prose
 from tests.llm.test_packing import assert_holds_every_id_once
 
@@ -41,3 +42,12 @@ def test_odd_rows_and_empty_tables(spark, odd_docs, no_docs, small_data, name, s
         assert_untouched(result)
     nothing = stage(spark, no_docs, small_data)
     assert nothing.dtypes == result.dtypes and nothing.isEmpty()
+
+
+def test_stored_sequences_depend_on_neither_broadcasts_nor_partitions(spark, small_data, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    stored = corpus_pipeline.write_sequences(session, small_data, str(tmp_path / "sequences"))
+    expected = rows(assemble_sequences(corpus_pipeline.run(spark, small_data)))
+    assert expected and rows(stored) == expected
