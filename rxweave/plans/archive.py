@@ -7,6 +7,7 @@ from rxweave.operators.communities import modularity
 from rxweave.operators.graphs import ordered_ends, simple_links
 from rxweave.operators.groups import with_aggregates
 from rxweave.operators.multilevel import multilevel_communities
+from rxweave.operators.paths import path_centrality
 from rxweave.operators.styling import style_edges
 from rxweave.runtime import materialize, scratch_folder
 from rxweave.sources.tables import read_table, write_report
@@ -143,6 +144,11 @@ SELECT network_id, node_id, degree, coalesce(t, 0) AS triangles,
 FROM degrees LEFT JOIN closed USING (network_id, node_id)"""
 
 
+def node_path_centrality(spark: SparkSession, folder: str) -> DataFrame:
+    """Which drugs lie on the shortest paths between others, and which are near all the rest."""
+    return path_centrality(_links(spark, folder), NETWORK).withColumnRenamed("id", "node_id")
+
+
 def large_network_communities(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
