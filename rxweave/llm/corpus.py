@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rxweave.llm.arrays import bounds_of, changes, runs
-from rxweave.runtime import scratch_folder, scratch_scope
+from rxweave.runtime import materialize, scratch_folder, scratch_scope
 
 # Ids may be null or repeated, so a document is known by its id together with a hash of its text.
 KEY = ["doc_id", "text_hash"]
@@ -102,8 +102,11 @@ def with_results(docs: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows whose `KEY` is not in `unwanted`, with all their columns untouched."""
-    return _join_by_key(docs, unwanted.select(KEY), "left_anti")
+    """The rows whose `KEY` is not in `unwanted`, with all their columns untouched.
+
+    The keys are stored first, so no text is shuffled while their measured size allows a broadcast.
+    """
+    return _join_by_key(docs, materialize(unwanted.select(KEY)), "left_anti")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

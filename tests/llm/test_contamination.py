@@ -5,7 +5,8 @@ import pytest
 
 from rxweave.llm import queries
 from rxweave.llm.contamination import drop_contaminated, longest_matches, mark_contamination
-from tests.compare import assert_matches_sql, assert_rows, rows
+from rxweave.runtime import materialize
+from tests.compare import assert_matches_sql, assert_rows, physical_plan, rows
 from tests.llm.samples import assert_untouched, documents, in_corpus_order, prose
 
 ITEMS = "item_id STRING, text STRING"
@@ -78,6 +79,16 @@ def test_a_twentieth_is_enough_to_be_dropped(spark, odd_docs, no_docs):
     assert_untouched(untested)
 
 
+def test_dropping_a_few_documents_shuffles_no_text(spark):
+    session = spark.newSession()
+    # The overlaps of all documents exceed this limit; the keys of the contaminated ones do not.
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "4000")
+    docs = materialize(documents(session, [(n, prose(n, 20)) for n in range(3000)]))
+    kept = drop_contaminated(docs, session.createDataFrame([("a", prose(7, 20))], ITEMS))
+    assert "hashpartitioning" not in physical_plan(kept)
+    assert set(range(3000)) - {row.doc_id for row in kept.collect()} == {7}
+
+
 def test_longest_matches_are_located_across_shards(spark):
     texts = ["x b c d", "y y c d e f g", "c d e f g", "e f g h", "p q"]
     docs = documents(spark, list(enumerate(texts)))
