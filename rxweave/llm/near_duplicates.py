@@ -36,6 +36,7 @@ _SIGNED = (
 )
 _CHUNK_BYTES = 1 << 18
 _LINKS_PER_TASK = 100_000
+_PARTNERS_PER_LOT = 1000
 # Keeps a similarity of exactly the threshold from being lost to rounding.
 _ROUNDING = 1e-12
 
@@ -224,9 +225,30 @@ def _pairs_between_classes(nodes: DataFrame, share: float) -> DataFrame:
 
 def _verify(pairs: DataFrame, bags: DataFrame, share: float) -> DataFrame:
     """The pairs (`id`, `other`) whose bags are similar enough."""
-    both = pairs.join(bags, "id").join(bags.toDF("other", "other_bag"), "other")
     similar = f"size(array_intersect(bag, other_bag)) >= {share}D * (size(bag) + size(other_bag))"
-    return both.where(similar).select(pairs.columns)
+    return with_bags(materialize(pairs), bags).where(similar).select(pairs.columns)
+
+
+def with_bags(pairs: DataFrame, bags: DataFrame) -> DataFrame:
+    """Add the `bag` and the `other_bag` to stored pairs (`id`, `other`).
+
+    One node can be in a third of all pairs, which are too narrow for adaptive execution to notice.
+    The partners of such a hub are dealt into lots, and each lot gets its own copy of the hub's bag.
+    """
+    ends = pairs.selectExpr("explode(array(id, other)) AS id")
+    sized = ends.groupBy("id").agg(F.ceil(F.count("*") / _PARTNERS_PER_LOT).alias("lots"))
+    hubs, lots = materialize(sized.where("lots > 1")), F.coalesce("lots", F.lit(1))
+    every_lot = F.explode(F.sequence(F.lit(1), lots))
+    copies = bags.join(hubs, "id", "left").select("id", "bag", every_lot)
+    lot = F.pmod(F.xxhash64("id", "other"), lots) + 1
+    for end in ("id", "other"):
+        pairs = pairs.join(hubs.toDF(end, "lots"), end, "left")
+        pairs = pairs.withColumn(f"{end}_lot", lot).drop("lots")
+    return (
+        pairs.join(copies.toDF("id", "bag", "id_lot"), ["id", "id_lot"])
+        .join(copies.toDF("other", "other_bag", "other_lot"), ["other", "other_lot"])
+        .drop("id_lot", "other_lot")
+    )
 
 
 def _components(links: DataFrame, *ends: str) -> DataFrame:

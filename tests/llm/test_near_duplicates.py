@@ -7,7 +7,7 @@ import pytest
 
 from rxweave.llm import queries
 from rxweave.llm.bagminhash import Bags, signatures
-from rxweave.llm.near_duplicates import drop_near_duplicates, mark_near_duplicates
+from rxweave.llm.near_duplicates import drop_near_duplicates, mark_near_duplicates, with_bags
 from rxweave.llm.words import WORD
 from tests.compare import assert_rows
 from tests.llm.samples import assert_untouched, documents, edited, in_corpus_order, prose
@@ -84,3 +84,17 @@ def test_exactly_one_of_the_odd_rows_stays_per_class(odd_docs):
 def test_query_matches_brute_force(spark, small_data):
     expected = expected_classes(spark.read.parquet(f"{small_data}/documents.parquet"))
     assert_rows(queries.near_duplicate_classes(spark, small_data), expected)
+
+
+def test_the_partners_of_a_hub_are_spread_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    partners = session.range(1, 30_001)
+    bags = session.range(30_001).selectExpr("id", "array(id) AS bag")
+    for ends in (("id", "0L"), ("0L", "id")):
+        both = with_bags(partners.selectExpr(*ends).toDF("id", "other"), bags)
+        found = both.selectExpr("*", "spark_partition_id() AS task").toPandas()
+        assert sorted(found.id + found.other) == list(range(1, 30_001))
+        assert found.bag.str[0].equals(found.id) and found.other_bag.str[0].equals(found.other)
+        assert found.task.value_counts().max() < len(found) / 3
