@@ -6,8 +6,9 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from threading import Lock
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from rxweave.sources.filesystem import Folder
@@ -16,6 +17,10 @@ _CONCURRENT_ACTIONS = 8
 
 _scratch_name = ContextVar("scratch_name", default="rxweave")
 
+# One entry per open `cached` block. Spark keeps a single copy for all equal plans.
+_cache_users: list[DataFrame] = []
+_cache_lock = Lock()
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """A session with the web UI off. Without `master`, `spark-submit` decides where it runs."""
@@ -77,14 +82,24 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep `frame`, with its partitioning, for several passes. Lost blocks are recomputed."""
-    if frame.is_cached:
-        yield frame
-        return
+    """Keep `frame`, with its partitioning, for several passes. Lost blocks are recomputed.
+
+    Equal plans share one copy, which goes when the last block that uses it ends, in whichever
+    thread that is. A frame that the caller has persisted is left as it is.
+    """
+    with _cache_lock:
+        in_use = any(map(frame.sameSemantics, _cache_users))
+        is_ours = in_use or frame.storageLevel == StorageLevel.NONE
+        if is_ours:
+            _cache_users.append(frame if in_use else frame.persist())
     try:
-        yield frame.persist()
+        yield frame
     finally:
-        frame.unpersist()
+        if is_ours:
+            with _cache_lock:
+                _cache_users.remove(frame)
+                if not any(map(frame.sameSemantics, _cache_users)):
+                    frame.unpersist()
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
@@ -108,9 +123,13 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
         return [future.result() for future in futures]
 
 
-def few_values(frame: DataFrame, column: str, limit: int = 10_000) -> list:
-    """The sorted names of a job's steps, such as its input files; over `limit` is an error."""
-    rows = frame.select(column).distinct().take(limit + 1)
-    if len(rows) > limit:
-        raise ValueError(f"{column} has more than {limit} distinct values")
-    return sorted(row[0] for row in rows)
+def distinct_values(frame: DataFrame, column: str, page: int = 10_000) -> Iterator:
+    """The names of a job's steps, such as its input files, in order and a page at a time."""
+    values = frame.select(column).dropna().distinct()
+    rest = values
+    while True:
+        found = [row[0] for row in rest.orderBy(column).take(page)]
+        yield from found
+        if len(found) < page:
+            return
+        rest = values.where(values[column] > found[-1])

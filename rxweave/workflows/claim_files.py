@@ -15,7 +15,7 @@ from rxweave.operators.vectors import (
     item_columns,
     rename_columns_regex,
 )
-from rxweave.runtime import cached, few_values, materialize, run_together
+from rxweave.runtime import cached, distinct_values, materialize, run_together
 from rxweave.sources.claims import (
     FAULTY,
     UNPARSABLE,
@@ -176,5 +176,5 @@ def export_matrix(
         spark.read.parquet(f"{cache}/{table}").where(F.col("file_name") == file_name)
         for table in ("vectors", "numbering")
     )
-    matrix = incidence_matrix(vectors, few_values(numbering, "item"))
+    matrix = incidence_matrix(vectors, list(distinct_values(numbering, "item")))
     return write_table(rename_columns_regex(matrix, *rename), output)

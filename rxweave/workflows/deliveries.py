@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from rxweave.operators.baskets import USABLE, clean_item_names
 from rxweave.operators.groups import latest_per_key
-from rxweave.runtime import few_values, materialize, run_together
+from rxweave.runtime import distinct_values, materialize, run_together
 from rxweave.sources.store import StoredTable, combine, keep_latest
 from rxweave.sources.tables import SCHEMAS
 
@@ -58,7 +58,7 @@ class ClaimStore:
         )
 
         def changes(condition: str) -> list[str]:
-            return few_values(deliveries.where(condition), "change")
+            return list(distinct_values(deliveries.where(condition), "change"))
 
         run_together(
             spark,

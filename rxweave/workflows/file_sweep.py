@@ -1,6 +1,7 @@
 """The file analysis for every study and threshold pair, resumable after a stop."""
 
 import logging
+from itertools import batched
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,7 +12,7 @@ from rxweave.operators.analysis import analyze
 from rxweave.operators.baskets import make_baskets
 from rxweave.operators.enrich import Metadata
 from rxweave.operators.sweep import study_runs
-from rxweave.runtime import few_values, materialize, run_together
+from rxweave.runtime import distinct_values, materialize, run_together
 from rxweave.sources.claims import split_loose_lines
 from rxweave.sources.store import StoredTable, keep_latest
 from rxweave.workflows.claim_files import BY_FILE
@@ -65,9 +66,8 @@ def sweep_claim_files(
         recorded = outcome.selectExpr("*", f"{number} AS attempt", f"{item_index} AS item_index")
         states.upsert(recorded, f"attempt-{number}")
 
-    files = few_values(pending, "file_name")
-    for start in range(0, len(files), files_per_commit):
-        attempt(files[start : start + files_per_commit])
+    for files in batched(distinct_values(pending, "file_name"), files_per_commit):
+        attempt(list(files))
     return catalog.select("cohort", "iteration", *_RUN).join(states.read(), _RUN)
 
 
