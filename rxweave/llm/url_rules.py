@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxweave.llm.corpus import self_cleaning, text_or_empty
-from rxweave.runtime import few_values, materialize
+from rxweave.runtime import distinct_values, materialize
 
 VERDICTS = ("allow", "block")
 
@@ -87,7 +87,7 @@ def join_prefixes(points: DataFrame, prefixes: DataFrame) -> DataFrame:
     pushes its bit and its end pops it. The sorted events are swept in ranges side by side, each
     from the stack that the ranges before it leave, and a frequent key spans several ranges.
     """
-    lengths = few_values(prefixes.select(F.length("prefix").alias("length")), "length") or [0]
+    lengths = list(distinct_values(prefixes.selectExpr("length(prefix) AS n"), "n")) or [0]
     levels = F.lit(lengths)
     words = [f"stack_{word}" for word in range((len(lengths) + 63) // 64)]
 
