@@ -1,17 +1,19 @@
 """Per-group building blocks that stay parallel when one group holds much of the data."""
 
+import uuid
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rxweave.runtime import materialize, task_count
+from rxweave.runtime import fits_broadcast, materialize, task_count
 
 _BANDS_PER_DOUBLING = 4096
+_LOTS_PER_TASK = 4
 
 
 def with_group_values(frame: DataFrame, values: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -32,6 +34,38 @@ def with_aggregates(frame: DataFrame, by: Sequence[str], **aggregates: str) -> D
     return with_group_values(frame, materialize(frame.groupBy(*by).agg(*columns)), by)
 
 
+def join_by_lots(
+    rows: DataFrame,
+    values: DataFrame,
+    keys: Sequence[str],
+    weight: str,
+    salt: Column,
+    how: str = "inner",
+) -> DataFrame:
+    """Join `rows` to stored `values`, one per key, without giving a hot key to a single task.
+
+    The column `weight` of `values`, which is not returned, says about how many rows have that key.
+    Unless `values` is small enough to broadcast, a key with more than its share of the weight has
+    its rows dealt into lots by `salt`, and its value copied to each. There are fewer such keys
+    than lots, of which there are four per shuffle partition, so their list is safe to broadcast.
+    """
+    if fits_broadcast(values):
+        return rows.join(values.drop(weight), list(keys), how)
+    key, lots, lot = (f"{name}_{uuid.uuid4().hex}" for name in ("key", "lots", "lot"))
+    share = F.try_divide(weight, values.agg(F.sum(weight)).scalar())
+    due = F.ceil(share * _LOTS_PER_TASK * task_count(rows.sparkSession))
+    sized = values.select(F.xxhash64(*keys).alias(key), due.alias(lots)).where(F.col(lots) > 1)
+    hot = F.broadcast(materialize(sized.groupBy(key).agg(F.max(lots).alias(lots))))
+    n_lots = F.coalesce(lots, F.lit(1))
+
+    def dealt(frame: DataFrame, number: Column) -> DataFrame:
+        marked = frame.join(hot, F.xxhash64(*keys) == F.col(key), "left")
+        return marked.withColumn(lot, number).drop(key, lots)
+
+    copies = dealt(values.drop(weight), F.explode(F.sequence(F.lit(0), n_lots - 1)))
+    return dealt(rows, F.pmod(F.xxhash64(salt), n_lots)).join(copies, [*keys, lot], how).drop(lot)
+
+
 def for_each_group(frame: DataFrame, groups: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give each row of a report a cell for every group, so that empty cells can show as zero."""
     numbered = materialize(number_rows(groups, by, "group_no"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rxweave.operators.baskets import item_dictionary
 from rxweave.operators.groups import (
     for_each_group,
+    join_by_lots,
     latest_per_key,
     lower_median,
     number_rows,
@@ -25,6 +26,18 @@ def test_the_latest_row_wins_whole_with_its_nulls(spark):
     assert rows(latest_per_key(lines, ["k"], ["n"])) == [("a", 2, None), ("b", None, "only")]
 
 
+def test_a_hot_key_meets_its_value_in_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    lines = session.range(3000).selectExpr("id AS lot", "greatest(id - 2000, 0) AS key")
+    values = lines.where("key < 990").groupBy("key").count().selectExpr("*", "-key AS value")
+    joined = join_by_lots(lines, values, ["key"], "count", F.col("lot"), "left")
+    assert joined.columns == ["key", "lot", "value"]
+    assert rows(joined) == rows(lines.join(values.drop("count"), "key", "left"))
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1000
+
+
 def test_a_hot_group_is_split_when_its_aggregates_cannot_be_broadcast(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
