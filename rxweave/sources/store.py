@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from rxweave.operators.groups import latest_per_key
 from rxweave.runtime import materialize, run_together
+from rxweave.sources.buckets import open_table
 from rxweave.sources.filesystem import Folder
 from rxweave.sources.tables import write_table
 
@@ -202,24 +203,29 @@ def cached_tables(
     build: Callable[[], Sequence[DataFrame]],
     refresh: bool = False,
     settings: Sequence[str] = (),
+    bucket_by: Sequence[str] = (),
 ) -> list[DataFrame]:
     """Tables that belong together, rebuilt on `refresh` or unless complete for these `settings`.
 
     The marker of completeness is written last and lives in the table that is overwritten first,
-    so a build that stops halfway is never reused.
+    so a build that stops halfway is never reused. That table is kept in buckets of `bucket_by`.
     """
     first = Folder(spark, paths[0])
     marker = f"{_COMPLETE}-{zlib.crc32(json.dumps(settings).encode()):08x}"
     if not refresh and first.has(marker):
-        return [spark.read.parquet(path) for path in paths]
+        return [open_table(spark, path) for path in paths]
     writes = [partial(write_table, *table) for table in zip(build(), paths, strict=True)]
-    stored = [writes[0](), *run_together(spark, *writes[1:])]
+    stored = [writes[0](bucket_by=bucket_by), *run_together(spark, *writes[1:])]
     first.touch(marker)
     return stored
 
 
 def cached_table(
-    spark: SparkSession, path: str, build: Callable[[], DataFrame], refresh: bool = False
+    spark: SparkSession,
+    path: str,
+    build: Callable[[], DataFrame],
+    refresh: bool = False,
+    bucket_by: Sequence[str] = (),
 ) -> DataFrame:
     """The table at `path`, built only if `refresh` is set or it is not complete."""
-    return cached_tables(spark, [path], lambda: [build()], refresh)[0]
+    return cached_tables(spark, [path], lambda: [build()], refresh, bucket_by=bucket_by)[0]

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rxweave.functions.herbal import FEATURES
-from rxweave.runtime import materialize
+from rxweave.runtime import materialize, task_count
+from rxweave.sources.buckets import Buckets, open_table, save_buckets
 from rxweave.sources.filesystem import Folder
 
 log = logging.getLogger(__name__)
@@ -69,22 +70,33 @@ def read_stream(
     return reader.parquet(path)
 
 
-def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(
+    frame: DataFrame, path: str, partition_by: Sequence[str] = (), bucket_by: Sequence[str] = ()
+) -> DataFrame:
     """Store `frame` at `path` and return the stored table.
 
     It takes the place of an earlier table, though only once it has been computed in full. A folder
-    that holds anything but a table is refused.
+    that holds anything but a table is refused. With `bucket_by`, the table keeps its partitioning
+    by these columns for whoever reads it through `open_table`.
     """
+    if partition_by and bucket_by:
+        raise ValueError("a table has either partition folders or buckets")
     spark = frame.sparkSession
     earlier = Folder(spark, path).names(".")
     if not all(map(_TABLE_ENTRY.match, earlier)):
         raise FileExistsError(f"{path} is not a table and will not be replaced")
     if earlier:
         frame = materialize(frame)
-    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    if bucket_by:
+        buckets = Buckets(bucket_by, task_count(spark))
+        save_buckets(frame.repartition(buckets.count, *bucket_by), path, buckets, "overwrite")
+        stored = open_table(spark, path, frame.schema)
+    else:
+        writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*partition_by).parquet(path)
+        stored = spark.read.schema(frame.schema).parquet(path)
     log.info("wrote %s", path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return stored
 
 
 def write_report(frame: DataFrame, output: str) -> DataFrame:

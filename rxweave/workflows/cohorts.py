@@ -45,6 +45,19 @@ def analyze_cohorts(
     return analysis
 
 
+def stored_baskets(lines: DataFrame, path: str, refresh: bool = False) -> DataFrame:
+    """Every cohort's baskets, made from `lines` only on `refresh` or if `path` lacks them.
+
+    They are stored in the partitions that grouping the lines gave them and read back in the same,
+    so no later job, in this application or another, shuffles them by prescription again.
+    """
+
+    def build() -> DataFrame:
+        return make_baskets(transactions(lines, BY_COHORT), BY_COHORT)
+
+    return cached_table(lines.sparkSession, path, build, refresh, bucket_by=["tid", *BY_COHORT])
+
+
 def sweep_cohorts(
     lines: DataFrame,
     literature: Literature,
@@ -63,13 +76,9 @@ def sweep_cohorts(
     """
     spark = lines.sparkSession
     grid = param_grid(supports, confidences)
-
-    def build_baskets() -> DataFrame:
-        return make_baskets(transactions(lines, BY_COHORT), BY_COHORT)
-
     baskets, mechanisms = run_together(
         spark,
-        lambda: cached_table(spark, f"{output}/baskets", build_baskets, refresh_baskets),
+        lambda: stored_baskets(lines, f"{output}/baskets", refresh_baskets),
         lambda: literature.stored_mechanisms(f"{output}/evidence", refresh_evidence),
     )
     if cohorts is not None:

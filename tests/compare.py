@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB's over the same Parquet tables."""
 
 import math
+from collections.abc import Iterator
 from pathlib import Path
 
 import duckdb
@@ -20,6 +21,25 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def plan_steps(frame: DataFrame) -> Iterator:
+    """The operators of the physical plan, those inside adaptive and cached plans included."""
+    waiting = [frame._jdf.queryExecution().executedPlan()]
+    while waiting:
+        yield (step := waiting.pop())
+        if (name := step.getClass().getSimpleName()) == "AdaptiveSparkPlanExec":
+            waiting.append(step.initialPlan())
+        elif name == "InMemoryTableScanExec":
+            waiting.append(step.relation().cachedPlan())
+        else:
+            waiting += map(step.children().apply, range(step.children().size()))
+
+
+def exchanged_columns(frame: DataFrame) -> list[set[str]]:
+    """For each shuffle in the plan, the names of the columns that it moves."""
+    exchanges = (step for step in plan_steps(frame) if step.nodeName() == "Exchange")
+    return [set(step.schema().fieldNames()) for step in exchanges]
+
+
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, in a fixed order."""
     chosen = frame.select(*columns) if columns else frame

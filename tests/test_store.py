@@ -6,11 +6,19 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from rxweave.runtime import few_values, materialize, run_together, scratch_folder, scratch_scope
+from rxweave.runtime import (
+    cached,
+    distinct_values,
+    materialize,
+    run_together,
+    scratch_folder,
+    scratch_scope,
+)
+from rxweave.sources.buckets import open_table
 from rxweave.sources.filesystem import Folder
 from rxweave.sources.store import StoredTable, cached_tables, combine
 from rxweave.sources.tables import write_table
-from tests.compare import rows
+from tests.compare import physical_plan, rows
 from tests.helpers import frame
 
 COUNTS = "key BIGINT, n BIGINT"
@@ -120,7 +128,41 @@ def test_a_cluster_must_name_a_shared_folder():
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "table")
 
 
-def test_too_many_values_are_an_error_rather_than_cut_off(spark):
-    assert few_values(spark.range(3), "id", limit=3) == [0, 1, 2]
-    with pytest.raises(ValueError):
-        few_values(spark.range(4), "id", limit=3)
+@pytest.mark.parametrize(("count", "page"), [(0, 3), (6, 3), (7, 3), (25_000, 10_000)])
+def test_values_come_page_by_page_and_none_is_cut_off(spark, count, page):
+    values = spark.range(count).selectExpr("explode(array(id, id, NULL)) AS id")
+    assert list(distinct_values(values, "id", page)) == list(range(count))
+
+
+def test_equal_plans_do_not_evict_each_other(spark):
+    def plan():
+        return spark.range(9).where("id > 4")
+
+    first, second = cached(plan()), cached(plan())
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert plan().storageLevel.useMemory
+    assert not plan().storageLevel.useMemory
+
+    own = plan().persist()
+    with cached(plan()):
+        pass
+    assert plan().storageLevel.useMemory
+    own.unpersist()
+
+
+def test_buckets_outlast_their_session_and_leave_the_catalog_empty(spark, tmp_path):
+    path, numbers = str(tmp_path / "it's a table"), spark.range(100).selectExpr("id % 10 AS key")
+    write_table(numbers.limit(0), path, bucket_by=["key"])
+    assert open_table(spark, path).isEmpty()
+    write_table(numbers, path, bucket_by=["key"])
+    later = spark.newSession()
+    later.conf.set("spark.sql.shuffle.partitions", "3")
+    counted = open_table(later, path).groupBy("key").count()
+    assert rows(counted) == [(key, 10) for key in range(10)]
+    assert "Exchange" not in physical_plan(counted)
+    assert spark.catalog.listTables() == []
+
+    write_table(numbers, path)
+    assert rows(open_table(spark, path).groupBy("key").count()) == [(n, 10) for n in range(10)]
