@@ -1,9 +1,11 @@
 """What the corpus operators share: document keys, bounded shards and joining results back."""
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from functools import reduce, wraps
 from operator import and_
+from threading import Lock
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +29,10 @@ SHARD_BYTES = 4 << 20
 _ROW_BYTES = 256
 _COPIES_PER_LOT = 1024
 
+# For each session and setting that is overridden: its own value, and how many blocks override it.
+_overrides: dict[tuple[SparkSession, str], tuple[str, int]] = {}
+_overrides_lock = Lock()
+
 
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
@@ -139,14 +145,50 @@ def per_chunk(
     return rows.mapInArrow(apply, schema)
 
 
+def unused_name(label: str) -> str:
+    """A name for a passing column that none of the caller's columns has."""
+    return f"{label}_{uuid.uuid4().hex}"
+
+
+def with_computed(
+    rows: DataFrame,
+    inputs: dict[str, Column],
+    kernel: Callable[[pa.RecordBatch], dict],
+    schema: str,
+    chunk_bytes: int,
+) -> DataFrame:
+    """Add the columns of `schema`, which `kernel` computes row for row from chunks of `inputs`.
+
+    The other columns never leave the JVM, so they may be of any type.
+    """
+    columns, names, result = arrow_schema(schema), list(inputs), unused_name("result")
+
+    @F.arrow_udf(StructType.fromDDL(schema))
+    def compute(*values: pa.Array) -> pa.Array:
+        pieces = chunks([pa.record_batch(list(values), names)], chunk_bytes)
+        tables = [pa.table(kernel(piece), schema=columns) for piece in pieces]
+        return pa.concat_tables(tables).to_struct_array().combine_chunks()
+
+    computed = rows.withColumn(result, compute(*inputs.values()))
+    return computed.withColumns({name: F.col(result)[name] for name in columns.names}).drop(result)
+
+
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    earlier = spark.conf.get(name)
-    spark.conf.set(name, value)
+    """Override a setting until the last of the blocks that do so, in any thread, has ended."""
+    with _overrides_lock:
+        own, users = _overrides.get((spark, name)) or (spark.conf.get(name), 0)
+        _overrides[spark, name] = own, users + 1
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, earlier)
+        with _overrides_lock:
+            own, users = _overrides.pop((spark, name))
+            if users > 1:
+                _overrides[spark, name] = own, users - 1
+            else:
+                spark.conf.set(name, own)
 
 
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
