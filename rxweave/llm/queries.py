@@ -11,10 +11,12 @@ from rxweave.llm import quality
 from rxweave.llm.byte_repeats import remove_duplicate_bytes
 from rxweave.llm.contamination import find_overlaps
 from rxweave.llm.corpus import text_or_empty
+from rxweave.llm.infilling import fill_in_middle, restore_text
 from rxweave.llm.interleaving import assign_shards
 from rxweave.llm.near_duplicates import duplicate_classes
 from rxweave.llm.packing import assign_steps, pack_documents
 from rxweave.llm.pii import find_personal_data
+from rxweave.llm.site_templates import extract_main_text
 from rxweave.llm.token_files import read_token_files, write_token_files
 from rxweave.llm.tokens import Encoder, tokenizer_file
 from rxweave.llm.url_rules import judge_urls
@@ -265,3 +267,53 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         f"sha2({items}, 256) AS items_sha256",
         "contaminated",
     )
+
+
+def _draw_sql(group: int) -> str:
+    return f"('0x' || substr(sha256('1:' || doc_id), {8 * group + 1}, 8))::BIGINT"
+
+
+INFILLING_EXAMPLES_SQL = f"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS t, length(t) AS n,
+           least({_draw_sql(0)} % (n + 1), {_draw_sql(1)} % (n + 1)) AS low,
+           greatest({_draw_sql(0)} % (n + 1), {_draw_sql(1)} % (n + 1)) AS high,
+           CASE WHEN n = 0 OR regexp_matches(t, '<[PSM]>') OR {_draw_sql(2)} % 100 >= 90
+                THEN 'plain' WHEN {_draw_sql(3)} % 100 < 20 THEN 'spm' ELSE 'psm' END AS form,
+           '<P>' || substr(t, 1, low) AS p, '<S>' || substr(t, high + 1) AS s,
+           '<M>' || substr(t, low + 1, high - low) AS m
+    FROM documents
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, low) AS prefix_chars,
+       if(form = 'plain', NULL, high - low) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN p || s || m WHEN 'spm' THEN s || p || m ELSE t END)
+           AS output_sha256,
+       sha256(t) AS restored_sha256
+FROM drawn
+"""
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut and rearranged for infilling, and the text restored from that."""
+    examples = fill_in_middle(read_spread(spark, folder, "documents"), 90, 20, unit="char", seed=1)
+    return examples.withColumn("text", text_or_empty()).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        F.col("prefix_units").alias("prefix_chars"),
+        F.col("middle_units").alias("middle_chars"),
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restore_text(), 256).alias("restored_sha256"),
+    )
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page, and how much went as its site's template or by its own markup."""
+    return extract_main_text(read_spread(spark, folder, "pages")).selectExpr(
+        "page_id",
+        "url",
+        "text",
+        "bigint(length(text)) AS n_chars",
+        "n_template_chars",
+        "n_furniture_chars",
+    )
