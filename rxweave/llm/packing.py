@@ -20,10 +20,14 @@ from rxweave.llm.arrays import binary_column, bounds_of
 from rxweave.llm.corpus import KEY, SHARD_BYTES, Corpus, freeing_shuffles, hash_part
 from rxweave.llm.tokens import ID_TYPE, TASK_BYTES, Encoder
 from rxweave.operators.groups import number_rows, per_group
-from rxweave.runtime import materialize
+from rxweave.runtime import materialize, task_count
+from rxweave.sources.buckets import Buckets, materialize_in_buckets
 
 TIERS = (256, 512, 1024, 2048)
 
+# A sequence's id is its pool, above this many bits for its number within the pool.
+_NUMBER_BITS = 32
+
 _PIECES = (
     "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT,"
     " offset BIGINT, tier INT, ids BINARY"
@@ -56,9 +60,11 @@ def pack_documents(
         raise ValueError("tiers must be positive, and there must be at least one")
     corpus = Corpus.of(docs)
     pool = hash_part(corpus.parts(pool_bytes), *KEY, "copy")
-    pooled = corpus.every_copy().withColumn("pool", pool)
-    pooled = pooled.repartition(corpus.tasks(TASK_BYTES), "pool")
-    return per_group(pooled, ["pool"], partial(_pack_pool, encoder, tiers), _PIECES).drop("pool")
+    tasks = corpus.tasks(TASK_BYTES)
+    pooled = corpus.every_copy().withColumn("pool", pool).repartition(tasks, "pool")
+    pieces = per_group(pooled, ["pool"], partial(_pack_pool, encoder, tiers), _PIECES)
+    # With as many buckets as there are tasks, `assign_steps` stores one file per task.
+    return pieces.drop("pool").withMetadata("sequence_id", {"tasks": tasks})
 
 
 def assign_steps(pieces: DataFrame, ranks: int = 8, rank_tokens: int = TIERS[-1]) -> DataFrame:
@@ -68,12 +74,20 @@ def assign_steps(pieces: DataFrame, ranks: int = 8, rank_tokens: int = TIERS[-1]
     by attention cost, the sum of their pieces' squared lengths, and are dealt back and forth over
     the ranks. Only a tier's last step can be short. Steps are numbered by tier and cost, so a
     trainer should visit them in shuffled order.
+
+    The ids are not shuffled. The pieces are stored in buckets by pool, the steps are worked out
+    from their lengths alone, and each pool is sent the steps of its few hundred sequences.
     """
     if ranks < 1:
         raise ValueError("there must be at least one rank")
-    with freeing_shuffles(pieces.sparkSession):
-        stored = materialize(pieces.drop("step", "rank"))
-    costs = stored.groupBy("tier", "sequence_id").agg(F.expr("-sum(length * length) AS ease"))
+    spark = pieces.sparkSession
+    tasks = pieces.schema["sequence_id"].metadata.get("tasks", task_count(spark))
+    pool = F.shiftright("sequence_id", _NUMBER_BITS).cast("int").alias("pool")
+    pooled = pieces.drop("step", "rank").select(pool, F.struct("*").alias("piece"))
+    with freeing_shuffles(spark):
+        stored = materialize_in_buckets(pooled, Buckets(["pool"], tasks))
+    lengths = stored.select("piece.tier", "piece.sequence_id", "piece.length")
+    costs = lengths.groupBy("tier", "sequence_id").agg(F.expr("-sum(length * length) AS ease"))
     sequences = materialize(number_rows(costs, ["tier", "ease", "sequence_id"], "number"))
     tiers = (
         sequences.groupBy("tier")
@@ -91,7 +105,10 @@ def assign_steps(pieces: DataFrame, ranks: int = 8, rank_tokens: int = TIERS[-1]
             f"int(least(turn, {2 * ranks - 1} - turn)) AS rank",
         )
     )
-    return stored.join(steps, "sequence_id").select(*stored.columns, "step", "rank")
+    places = F.map_from_entries(F.collect_list(F.struct("sequence_id", F.struct("step", "rank"))))
+    by_pool = materialize(steps.groupBy(pool).agg(places.alias("places"))).hint("shuffle_hash")
+    placed = stored.join(by_pool, "pool").selectExpr("piece", "places[piece.sequence_id] AS place")
+    return placed.select("piece.*", "place.*")
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
@@ -163,7 +180,7 @@ def _pack_pool(encoder: Encoder, tiers: list[int], pool: pa.Table) -> dict:
         "start": start,
         "length": length,
         "doc_tokens": doc_tokens[document],
-        "sequence_id": (pool["pool"][0].as_py() << 32) + number,
+        "sequence_id": (pool["pool"][0].as_py() << _NUMBER_BITS) + number,
         "offset": offset,
         "tier": tier,
         "ids": binary_column(ids, bounds_of(length)),

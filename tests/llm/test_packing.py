@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rxweave.llm import queries
 from rxweave.llm.packing import (
@@ -14,8 +15,8 @@ from rxweave.llm.packing import (
     plan_sequences,
 )
 from rxweave.llm.tokens import ID_TYPE, Encoder, tokenizer_file
-from tests.compare import rows
-from tests.llm.samples import documents, in_corpus_order
+from tests.compare import exchanged_columns, rows
+from tests.llm.samples import documents, in_corpus_order, prose
 from tests.llm.test_tokens import ids_of
 
 
@@ -91,6 +92,18 @@ def test_sequences_hold_their_pieces_in_order_and_then_padding(odd_docs):
     assert assemble_sequences(packed.drop("step", "rank").where("false")).isEmpty()
 
 
+def test_adding_steps_moves_no_ids_even_without_broadcasts(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "13")
+    docs = documents(session, [(n, prose(n, 9 * n)) for n in range(90)])
+    pieces = pack_documents(docs, new_encoder(), pool_bytes=30_000).withColumn("pool", F.lit("mine"))
+    stepped = assign_steps(pieces)
+    assert rows(stepped, *pieces.columns) == rows(pieces)
+    moved = exchanged_columns(stepped)
+    assert moved and not any({"piece", "ids"} & columns for columns in moved)
+
+
 def test_a_much_repeated_row_is_spread_over_the_pools(spark):
     docs = documents(spark, [(1, "the same again")] * 3000)
     packed = pack_documents(docs, new_encoder(), pool_bytes=100_000).where("start = 0")
