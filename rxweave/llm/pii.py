@@ -9,6 +9,7 @@ Well-formed e-mail addresses, IP addresses, card numbers and international phone
 `certain`: they anchor the estimate, and are reported whatever the classifier says.
 """
 
+from collections.abc import Iterable
 from functools import partial
 from typing import NamedTuple
 
@@ -20,7 +21,15 @@ from pyspark.sql import functions as F
 
 from rxweave.llm import arrays
 from rxweave.llm.corpus import SHARD_BYTES, chunks, per_chunk, text_or_empty
-from rxweave.llm.pii_labelers import FEATURES, KIND_NAMES, KINDS, LABELERS, TRIGGER, candidates
+from rxweave.llm.pii_labelers import (
+    FEATURES,
+    GIVEN_NAMES,
+    KIND_NAMES,
+    KINDS,
+    LABELERS,
+    TRIGGER,
+    candidates,
+)
 from rxweave.llm.weak_labels import estimate_accuracies, fit_logistic, log_odds, sigmoid
 
 # There are only len(KINDS) * 2 * 3^4 * 2^6 patterns, so their counts always fit one process.
@@ -31,26 +40,38 @@ _SPANS = "ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT, score: DOUBLE,
 # classifier learn from plain features too, and so judge spans on which every labeler abstains.
 _BLIND_SHARE = 0.25
 
+# The gazetteer travels with every task.
+_MOST_GAZETTEER_CHARS = 32 << 20
+
 
 class SpanModel(NamedTuple):
-    """For each of `KINDS`, the `accuracies` of the labelers and the classifier's `weights`."""
+    """For each of `KINDS`, the `accuracies` of the labelers and the classifier's `weights`.
+
+    `names` is the gazetteer with which the labelers voted.
+    """
 
     accuracies: np.ndarray
     weights: np.ndarray
+    names: frozenset[str]
 
 
-def fit_span_model(docs: DataFrame) -> SpanModel:
+def fit_span_model(docs: DataFrame, names: Iterable[str] = GIVEN_NAMES) -> SpanModel:
     """Learn from every candidate in every row's `text`; repeated rows count each time.
 
-    For a kind that the corpus lacks, and so for an empty table, the model is a majority vote.
+    `names` is the gazetteer of given and family names. The default is a short list, so pass those
+    of the corpus's languages; more than 32 million characters of them are refused. For a kind that
+    the corpus lacks, and so for an empty table, the model is a majority vote.
     """
+    names = frozenset(names)
+    if sum(map(len, names)) > _MOST_GAZETTEER_CHARS:
+        raise ValueError("the gazetteer is too large to send to every task")
     schema = ", ".join(f"{name} TINYINT" for name in _PATTERN)
     texts = docs.select(text_or_empty().alias("text"))
-    voted = per_chunk(texts, lambda chunk: _propose(chunk["text"]), schema, SHARD_BYTES)
+    voted = per_chunk(texts, lambda chunk: _propose(chunk["text"], names), schema, SHARD_BYTES)
     counts = voted.groupBy(*_PATTERN).count().toArrow()
     counts = counts.sort_by([(name, "ascending") for name in _PATTERN])
     fits = [_fit_kind(counts.filter(pc.field("kind") == kind)) for kind in range(len(KINDS))]
-    return SpanModel(*map(np.array, zip(*fits, strict=True)))
+    return SpanModel(*map(np.array, zip(*fits, strict=True)), names)
 
 
 def find_personal_data(
@@ -99,7 +120,7 @@ def _in_chunks(texts: pa.Array) -> list[pa.RecordBatch]:
     return list(chunks([pa.record_batch({"text": texts})], SHARD_BYTES))
 
 
-def _propose(texts: pa.Array) -> dict[str, np.ndarray]:
+def _propose(texts: pa.Array, names: frozenset[str]) -> dict[str, np.ndarray]:
     """The `row`, `start` and `end` of every candidate in some texts, with its pattern."""
     split = pc.split_pattern(texts, "\n")
     lines, first_lines = split.flatten(), split.offsets.to_numpy()
@@ -107,7 +128,7 @@ def _propose(texts: pa.Array) -> dict[str, np.ndarray]:
     found = [
         (number, each.start, each.end, each.kind, each.certain, *each.votes, *each.features)
         for number, line in zip(suspects.to_pylist(), lines.take(suspects).to_pylist(), strict=True)
-        for each in candidates(line)
+        for each in candidates(line, names)
     ]
     line, start, end, *pattern = np.array(found, np.int64).reshape(-1, 3 + len(_PATTERN)).T
     line_starts = arrays.bounds_of(pc.utf8_length(lines).to_numpy() + 1)
@@ -135,7 +156,7 @@ def _fit_kind(patterns: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _find_spans(model: SpanModel, min_score: float, texts: pa.Array) -> pa.Array:
-    found = _propose(texts)
+    found = _propose(texts, model.names)
     certain = found["certain"] > 0
     score = sigmoid((_inputs(found) * model.weights[found["kind"]]).sum(axis=1))
     name = np.array([KIND_NAMES.index(kind.name) for kind in KINDS])[found["kind"]]

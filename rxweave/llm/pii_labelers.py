@@ -18,11 +18,11 @@ _CONTEXT_CHARS = 40
 _CONTEXT_WORDS = 3
 
 # Gazetteers: common given names, and capitalised words that begin or end other kinds of name.
-_GIVEN_NAMES = (
-    "Ahmed|Alice|Andrea|Barbara|Carlos|Carmen|Charles|Claire|Daniel|David|Elizabeth|Emily|Emma"
-    "|Fatima|François|Hans|Jacques|James|Jane|Javier|Jean|Jennifer|John|José|Juan|Julia|Klaus"
-    "|Laura|Linda|Luis|Maria|María|Marie|Mark|Mary|Michael|Mohammed|Olivia|Paul|Peter|Pierre"
-    "|Priya|Richard|Robert|Sarah|Sophie|Susan|Thomas|Wei|William|Wolfgang"
+GIVEN_NAMES = frozenset(
+    """Ahmed Alice Andrea Barbara Carlos Carmen Charles Claire Daniel David Elizabeth Emily Emma
+    Fatima François Hans Jacques James Jane Javier Jean Jennifer John José Juan Julia Klaus Laura
+    Linda Luis Maria María Marie Mark Mary Michael Mohammed Olivia Paul Peter Pierre Priya Richard
+    Robert Sarah Sophie Susan Thomas Wei William Wolfgang""".split()
 )
 _PLACE_OPENERS = "The|New|North|South|East|West|United|Saint|San|Los|Las|La|Le|Les|Der|Die|Das|El"
 _PLACE_CLOSERS = "Avenue|Bank|City|Company|County|Hospital|License|River|Street|University"
@@ -57,7 +57,8 @@ class Kind(NamedTuple):
 
     A match of `pattern` that is `plausible` is a candidate. Under a `decisive` kind, a `valid`
     candidate is personal data whatever the labelers say. `shapes` and `gazetteer` each hold a
-    pattern for and a pattern against, which must match the whole span.
+    pattern for and a pattern against, which must match the whole span. Under a kind of `people`,
+    the gazetteer is also in favour if a word of the span is a known name.
     """
 
     name: str
@@ -68,6 +69,7 @@ class Kind(NamedTuple):
     plausible: Callable[[str], bool] = bool
     valid: Callable[[str], bool | None] = lambda span: None
     decisive: bool = False
+    people: bool = False
 
 
 _PHONE_CUES = "call cell fax mobile phone tel telefon telephone teléfono téléphone"
@@ -148,7 +150,8 @@ KINDS = (
         "person",
         r"\b(?!(?:Dear|Dr|Frau|Herr|Mme|Mr|Mrs|Ms) )[A-ZÀ-Þ][a-zß-ÿ]++ [A-ZÀ-Þ][a-zß-ÿ]++\b",
         cues="dear dr frau herr mme mr mrs ms name patient signed",
-        gazetteer=(f"(?:{_GIVEN_NAMES}) .+", f"(?:{_PLACE_OPENERS}) .+|.+ (?:{_PLACE_CLOSERS})"),
+        gazetteer=(None, f"(?:{_PLACE_OPENERS}) .+|.+ (?:{_PLACE_CLOSERS})"),
+        people=True,
     ),
 )
 KIND_NAMES = tuple(dict.fromkeys(kind.name for kind in KINDS))
@@ -165,10 +168,10 @@ class Candidate(NamedTuple):
     features: tuple[bool, ...]
 
 
-def candidates(line: str) -> Iterator[Candidate]:
+def candidates(line: str, names: frozenset[str] = GIVEN_NAMES) -> Iterator[Candidate]:
     """The candidates of one line, except doubtful ones that lie inside a certain one."""
     found = [
-        _judge(number, line, *match.span())
+        _judge(number, line, *match.span(), names)
         for number, kind in enumerate(KINDS)
         for match in re.finditer(kind.pattern, line)
         if kind.plausible(match[0])
@@ -181,14 +184,14 @@ def candidates(line: str) -> Iterator[Candidate]:
             yield candidate
 
 
-def _judge(number: int, line: str, start: int, end: int) -> Candidate:
+def _judge(number: int, line: str, start: int, end: int, names: frozenset[str]) -> Candidate:
     kind, span = KINDS[number], line[start:end]
     before, after = line[max(start - _CONTEXT_CHARS, 0) : start], line[end : end + 1]
-    valid = kind.valid(span)
+    valid, is_known = kind.valid(span), kind.people and not names.isdisjoint(span.split())
     votes = (
         _pattern_vote(span, *kind.shapes),
         {True: 1, None: 0, False: -1}[valid],
-        _pattern_vote(span, *kind.gazetteer),
+        _pattern_vote(span, *kind.gazetteer) or int(is_known),
         _context_vote(before, kind.cues.split()),
     )
     features = (

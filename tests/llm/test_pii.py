@@ -102,6 +102,27 @@ def test_the_classifier_labels_held_out_spans_even_where_no_labeler_votes(spark)
     assert np.mean(right) > 0.98
 
 
+def test_unseen_names_in_unseen_sentences_are_found_with_the_callers_gazetteer(spark):
+    seen, unseen = ["Amara", "Bao", "Chidi", "Dalia"], ["Kwame", "Leilani", "Ngozi", "Oren"]
+
+    def sentences(names: list[str], frames: list[str], things: list[str]) -> dict[str, list[str]]:
+        people = [f"{name} {family}" for name in names for family in ("Mensah", "Okafor", "Tran")]
+        spans = [(frame, span) for frame in frames for span in people + things]
+        return {frame.format(span): [span] * (span in people) for frame, span in spans}
+
+    places = [f"{opener} Holt" for opener in ("New", "North", "The")] + ["Holt Street", "Holt Bank"]
+    training = sentences(seen, ["ask {} today", "{} came", "signed {}", "to: {}"], places)
+    held_out = sentences(
+        unseen,
+        ["we met {}", "({}) was there", "a visit by {}, at noon", "{} and others"],
+        ["East Marsh", "Marsh River", "United Mills", "Marsh Hospital"],
+    )
+    model = fit_span_model(documents(spark, list(enumerate(training))), seen + unseen)
+    found = find_personal_data(documents(spark, list(enumerate(held_out))), model).collect()
+    spans = {row.text: [row.text[span.start : span.end] for span in row.pii_spans] for row in found}
+    assert spans == held_out
+
+
 def test_redaction_counts_code_points_and_joins_overlaps(spark):
     long_runs = f"{'a' * 200_000} {'7' * 200_000}.1.1.1 @"
     cases = [
