@@ -42,20 +42,20 @@ def join_by_lots(
     salt: Column,
     how: str = "inner",
 ) -> DataFrame:
-    """Join `rows` to stored `values`, one per key, without giving a hot key to a single task.
+    """Join `rows` to stored `values` without giving a hot key to a single task.
 
-    The column `weight` of `values`, which is not returned, says about how many rows have that key.
+    The column `weight` of `values`, which is not returned, says about how many rows each meets.
     Unless `values` is small enough to broadcast, a key with more than its share of the weight has
-    its rows dealt into lots by `salt`, and its value copied to each. There are fewer such keys
+    its rows dealt into lots by `salt`, and its values copied to each. There are fewer such keys
     than lots, of which there are four per shuffle partition, so their list is safe to broadcast.
     """
     if fits_broadcast(values):
         return rows.join(values.drop(weight), list(keys), how)
     key, lots, lot = (f"{name}_{uuid.uuid4().hex}" for name in ("key", "lots", "lot"))
-    share = F.try_divide(weight, values.agg(F.sum(weight)).scalar())
-    due = F.ceil(share * _LOTS_PER_TASK * task_count(rows.sparkSession))
-    sized = values.select(F.xxhash64(*keys).alias(key), due.alias(lots)).where(F.col(lots) > 1)
-    hot = F.broadcast(materialize(sized.groupBy(key).agg(F.max(lots).alias(lots))))
+    loads = values.groupBy(F.xxhash64(*keys).alias(key)).agg(F.sum(weight).alias("load"))
+    share = F.try_divide("load", values.agg(F.sum(weight)).scalar())
+    due = F.ceil(share * _LOTS_PER_TASK * task_count(rows.sparkSession)).alias(lots)
+    hot = F.broadcast(materialize(loads.select(key, due).where(F.col(lots) > 1)))
     n_lots = F.coalesce(lots, F.lit(1))
 
     def dealt(frame: DataFrame, number: Column) -> DataFrame:
