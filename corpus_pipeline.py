@@ -29,17 +29,26 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each class of repeated rows, copies and near copies: the least id's."""
+    """Keep one row of each class of repeated rows, copies and near copies: the least id's.
+
+    Null and blank texts form one class, a null id comes last, and long texts are compared whole.
+    """
     return drop_near_duplicates(docs, 0.8, shingle_words=5)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows of which a twentieth or more repeats the dataset's benchmark."""
+    """Drop the rows of which a twentieth or more repeats the dataset's benchmark.
+
+    Null and empty texts stay, long ones are searched to their end, and repeated rows fare alike.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window=13)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by markers, and keep `n_chars` true. Every row stays."""
+    """Replace personal data by markers, and keep `n_chars` true. Every row stays.
+
+    Null and empty texts stay as they are, and long ones are searched to their end.
+    """
     redacted = redact_personal_data(docs)
     if "n_chars" not in docs.columns:
         return redacted
@@ -48,7 +57,11 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all rows with their token ids, placed in sequences and balanced steps."""
+    """The pieces of all rows with their token ids, placed in sequences and balanced steps.
+
+    A null or empty text is just the end id, a long one fills several sequences, and repeated rows
+    are each packed.
+    """
     pieces = pack_documents(docs, Encoder(tokenizer_file(PACKING_VOCABULARY), END_ID))
     return assign_steps(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
