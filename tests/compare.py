@@ -2,10 +2,13 @@
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 
 def run_sql(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
@@ -40,6 +43,40 @@ def exchanged_columns(frame: DataFrame) -> list[set[str]]:
     return [set(step.schema().fieldNames()) for step in exchanges]
 
 
+class Step(NamedTuple):
+    """The plan of a DataFrame as text and, for each shuffle, the columns that it moves.
+
+    `sources` has each shuffle's partitioning and the operator that feeds it.
+    """
+
+    plan: str
+    exchanges: list[set[str]]
+    sources: list[tuple[str, str]]
+
+    @classmethod
+    def of(cls, frame: DataFrame) -> "Step":
+        sources = [
+            (step.outputPartitioning().toString(), step.child().simpleString(100))
+            for step in plan_steps(frame)
+            if step.nodeName() == "Exchange"
+        ]
+        return cls(physical_plan(frame), exchanged_columns(frame), sources)
+
+
+@contextmanager
+def stored_steps() -> Iterator[list[Step]]:
+    """A list that receives the plan of every table that the block writes."""
+    written, write = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **options):
+        written.append(Step.of(writer._df))
+        write(writer, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record)
+        yield written
+
+
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, in a fixed order."""
     chosen = frame.select(*columns) if columns else frame

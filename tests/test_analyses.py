@@ -1,6 +1,5 @@
 """Every analysis that SQL can state, against that SQL, on a dataset with odd rows."""
 
-import re
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import ContextVar
 from importlib import import_module
@@ -9,7 +8,15 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from rxweave.plans.registry import analyses
-from tests.compare import assert_matches_sql, assert_same_rows, physical_plan, rows, run_sql
+from tests.compare import (
+    Step,
+    assert_matches_sql,
+    assert_same_rows,
+    physical_plan,
+    rows,
+    run_sql,
+    stored_steps,
+)
 
 STATED_IN_SQL = {
     name: sql
@@ -70,9 +77,11 @@ def test_baskets_read_three_columns_and_shuffle_once(spark, odd_data):
 @pytest.mark.parametrize(
     "name", ["prescription_property_profile", "prescription_communities", "rule_suggestions"]
 )
-def test_per_basket_work_reuses_the_basket_partitioning(outcomes, name):
-    plans = "\n".join(outcomes[name].result()[2])
-    shuffled = re.findall(r"Exchange hashpartitioning\(tid.*\n(.*)", plans)
+def test_per_basket_work_reuses_the_basket_partitioning(spark, odd_data, name):
+    with stored_steps() as steps:
+        steps.append(Step.of(analyses()[name](spark, odd_data)))
+    sources = (source for step in steps for source in step.sources)
+    shuffled = [source for keys, source in sources if keys.startswith("hashpartitioning(tid")]
     assert shuffled and all("partial_collect_set(item" in source for source in shuffled)
 
 
