@@ -10,7 +10,7 @@ from rxweave.operators.baskets import item_dictionary
 from rxweave.operators.enrich import NO_METADATA, Metadata
 from rxweave.operators.network import clustered_nodes, network_summary, number_rules, rule_edges
 from rxweave.operators.rules import DEFAULT_THRESHOLDS, Thresholds
-from rxweave.operators.sweep import Grid, count_for_grid, per_run, rules_per_run
+from rxweave.operators.sweep import Baskets, Grid, count_for_grid, per_run, rules_per_run
 from rxweave.runtime import materialize
 
 
@@ -40,7 +40,7 @@ class Analysis:
 
 
 def analyze(
-    baskets: DataFrame,
+    baskets: Baskets,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     by: Sequence[str] = (),
     grid: Grid | None = None,

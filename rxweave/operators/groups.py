@@ -48,7 +48,10 @@ def join_by_lots(
     Unless `values` is small enough to broadcast, a key with more than its share of the weight has
     its rows dealt into lots by `salt`, and its values copied to each. There are fewer such keys
     than lots, of which there are four per shuffle partition, so their list is safe to broadcast.
+    Without keys, `values` is a single row.
     """
+    if not keys:
+        return with_group_values(rows, values.drop(weight), keys)
     if fits_broadcast(values):
         return rows.join(values.drop(weight), list(keys), how)
     key, lots, lot = (f"{name}_{uuid.uuid4().hex}" for name in ("key", "lots", "lot"))

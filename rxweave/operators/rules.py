@@ -86,11 +86,21 @@ def count_pairs(
         frequent = item_dictionary(item_support(baskets, min_support, by, min_count), by)
         totals = basket_totals(baskets, by)
         margins = materialize(frequent.unionByName(totals, allowMissingColumns=True))
-        items = margins.where("item IS NOT NULL")
-        together = co_occurrences(baskets, items, by).where(f"num_both >= {min_count}")
-        pairs = attach_pair_counts(together, items, by).where(reaches("num_both", min_support))
-        pairs = materialize(_both_directions(pairs, by))
-    return PairCounts(margins.where("item IS NULL").select(*by, "num_transactions"), items, pairs)
+        together = co_occurrences(baskets, margins.where("item IS NOT NULL"), by)
+        return pair_counts(margins, together, min_support, by, min_count)
+
+
+def pair_counts(
+    margins: DataFrame, together: DataFrame, min_support: Share, by: Sequence[str], min_count: int
+) -> PairCounts:
+    """Store the frequent ones among the pairs that occur `together`.
+
+    `margins` holds the frequent items, and each group's total in a row without an item.
+    """
+    items, totals = margins.where("item IS NOT NULL"), margins.where("item IS NULL")
+    counted = attach_pair_counts(together.where(f"num_both >= {min_count}"), items, by)
+    pairs = materialize(_both_directions(counted.where(reaches("num_both", min_support)), by))
+    return PairCounts(totals.select(*by, "num_transactions"), items, pairs)
 
 
 def co_occurrences(baskets: DataFrame, items: DataFrame, by: Sequence[str]) -> DataFrame:

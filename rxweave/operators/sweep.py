@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxweave.functions.runs import as_share, network_metadata, run_tag
+from rxweave.operators.packed import PackedBaskets, count_packed_pairs
 from rxweave.operators.rules import (
     DEFAULT_THRESHOLDS,
     PairCounts,
@@ -21,6 +22,8 @@ from rxweave.operators.rules import (
 # runs: the `by` columns, `iteration`, `min_support` and `min_confidence`.
 Grid = Sequence[tuple[float, float]] | DataFrame
 
+Baskets = DataFrame | PackedBaskets
+
 _VALID_PERCENT = "value > 0 AND value <= 100"
 
 
@@ -43,7 +46,7 @@ def per_run(frame: DataFrame, grid: Grid, by: Sequence[str] = ()) -> DataFrame:
 
 
 def count_for_grid(
-    baskets: DataFrame, grid: Grid, thresholds: Thresholds, by: Sequence[str] = ()
+    baskets: Baskets, grid: Grid, thresholds: Thresholds, by: Sequence[str] = ()
 ) -> PairCounts:
     """Pair counts that are complete for the most lenient run, and so for all of them."""
     if isinstance(grid, DataFrame):
@@ -52,7 +55,8 @@ def count_for_grid(
     if not grid:
         raise ValueError("the grid has no runs")
     runs = [replace(thresholds, min_support=s, min_confidence=c) for s, c in grid]
-    return count_pairs(baskets, min(run.pair_support for run in runs), by, thresholds.min_count)
+    count = count_packed_pairs if isinstance(baskets, PackedBaskets) else count_pairs
+    return count(baskets, min(run.pair_support for run in runs), by, thresholds.min_count)
 
 
 def rules_per_run(
@@ -63,7 +67,7 @@ def rules_per_run(
 
 
 def threshold_sweep(
-    baskets: DataFrame,
+    baskets: Baskets,
     grid: Grid,
     by: Sequence[str] = (),
     thresholds: Thresholds = DEFAULT_THRESHOLDS,

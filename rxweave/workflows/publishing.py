@@ -11,7 +11,7 @@ from rxweave.operators.enrich import Metadata
 from rxweave.operators.network import undirected_edges
 from rxweave.operators.rules import Thresholds
 from rxweave.operators.styling import style_edges, style_nodes, style_sheets
-from rxweave.operators.sweep import study_runs
+from rxweave.operators.sweep import Baskets, study_runs
 from rxweave.runtime import materialize, run_together
 from rxweave.sources.documents import assemble_documents
 from rxweave.sources.textfiles import write_files
@@ -55,7 +55,7 @@ def write_styled_networks(
 
 
 def publish_networks(
-    baskets: DataFrame,
+    baskets: Baskets,
     studies: DataFrame,
     output: str,
     metadata: Metadata,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxweave.operators.enrich import Metadata
-from rxweave.operators.vectors import vector_baskets
+from rxweave.operators.packed import PackedBaskets
 from rxweave.runtime import run_together
 from rxweave.sources.claims import USUAL_COLUMNS
 from rxweave.sources.tables import write_report
@@ -42,7 +42,8 @@ def analyze_study_files(
     error = F.expr("nvl2(n_lines, error, 'the input file has no lines')")
     write_report(inputs.join(cache.files, BY_FILE, "left").withColumn("error", error), output)
 
-    baskets = vector_baskets(cache.vectors, cache.numbering, BY_FILE).join(inputs, BY_FILE)
+    vectors, numbering = (table.join(inputs, BY_FILE) for table in (cache.vectors, cache.numbering))
+    baskets = PackedBaskets(vectors, numbering)
     metadata = Metadata(features, mechanisms=mechanisms)
     index, analysis = publish_networks(
         baskets, studies, f"{output}/networks", metadata, support_on="antecedent"
