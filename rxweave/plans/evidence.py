@@ -12,8 +12,17 @@ from rxweave.operators.literature import literature_hits, pair_evidence
 from rxweave.operators.network import linked_pairs
 from rxweave.operators.rules import mine_rules
 from rxweave.plans.dataset import COHORT, STRONG, Dataset
-from rxweave.plans.shared_sql import DRUG_FEATURES, STRONG_RULES, hits_sql, mentions_sql, phrase_sql
+from rxweave.plans.shared_sql import (
+    DRUG_FEATURES,
+    DRUG_NAMES,
+    STRONG_RULES,
+    hits_sql,
+    mentions_sql,
+    phrase_sql,
+)
 from rxweave.runtime import scratch_folder
+from rxweave.search.drugs import drug_keyword_matches
+from rxweave.search.index import index_articles
 
 _EVERY_DRUG = """
 every_drug AS (
@@ -43,6 +52,32 @@ BUILD_LITERATURE_CACHE_SQL = f"""WITH {hits_sql()}
 SELECT cohort, item AS drug, keyword, count(DISTINCT doc_id) AS n_docs FROM hits GROUP BY ALL"""
 
 
+def search_article_index(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Index the articles, then find where they name each drug together with each keyword."""
+    data = Dataset(spark, folder)
+    index = index_articles(data.table("abstracts"), output or scratch_folder(spark, "index"))
+    matches = drug_keyword_matches(index, data.names(), data.table("mechanism_keywords"))
+    return matches.withColumnRenamed("item", "drug")
+
+
+SEARCH_ARTICLE_INDEX_SQL = f"""WITH {DRUG_NAMES},
+texts AS (SELECT DISTINCT doc_id, fetched_at, {phrase_sql("doc_text")} AS words FROM abstracts),
+wanted AS (
+    SELECT item, {phrase_sql("name")} AS phrase
+    FROM known_names, unnest([latin, pinyin, kampo]) t(name)
+    UNION SELECT NULL, {phrase_sql("keyword")} FROM mechanism_keywords),
+found AS (
+    SELECT *, [p FOR p IN range(len(tokens)) IF tokens[p + 1:p + len(sought)] = sought] AS starts
+    FROM (SELECT *, string_split(words, ' ') AS tokens, string_split(phrase, ' ') AS sought
+          FROM texts JOIN wanted
+          ON phrase <> '' AND contains(' ' || words || ' ', ' ' || phrase || ' ')))
+SELECT n.item AS drug, k.phrase AS keyword, doc_id, fetched_at,
+       list_sort(list_distinct(flatten(list(n.starts))))::INT[] AS name_positions,
+       list_sort(list_distinct(flatten(list(k.starts))))::INT[] AS keyword_positions
+FROM found n JOIN found k USING (doc_id, fetched_at, words)
+WHERE n.item IS NOT NULL AND k.item IS NULL GROUP BY ALL"""
+
+
 def drug_mechanisms(spark: SparkSession, folder: str) -> DataFrame:
     """For every translated drug and cohort, its mechanisms and the articles behind them."""
     data = Dataset(spark, folder)

@@ -5,18 +5,26 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from rxweave.operators.literature import item_mechanisms, literature_hits, literature_links
+from rxweave.search.drugs import indexed_links
+from rxweave.search.index import ArticleIndex
 from rxweave.sources.store import cached_table
 
 
 @dataclass(frozen=True)
 class Literature:
-    """Articles, a catalogue of the items to find (`item_names` or `item_catalog`) and keywords."""
+    """Articles, a catalogue of the items to find (`item_names` or `item_catalog`) and keywords.
+
+    With an `index` of the articles, the evidence for new names or keywords reads none of them.
+    """
 
     articles: DataFrame
     catalog: DataFrame
     keywords: DataFrame
+    index: ArticleIndex | None = None
 
     def links(self, contexts: DataFrame | None = None) -> DataFrame:
+        if self.index and contexts is None:
+            return indexed_links(self.index, self.catalog, self.keywords)
         return literature_links(self.articles, self.catalog, self.keywords, contexts)
 
     def mechanisms(self) -> DataFrame:
