@@ -61,6 +61,11 @@ class Folder:
         self._system.delete(self._path(subfolder), True)
 
 
+def is_mounted(address: str) -> bool:
+    """Whether a `Folder.address` is on a local or network disk, reached through the system."""
+    return address.startswith("file:")
+
+
 def task_storage(address: str) -> tuple[FileSystem, str]:
     """The PyArrow file system and the path through which a task reaches a `Folder.address`."""
     scheme, authority, path = re.fullmatch(r"(?s)(\w+):(?://([^/]*))?(.*)", address).groups("")

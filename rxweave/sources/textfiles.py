@@ -8,27 +8,29 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import batched, groupby
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxweave.functions.runs import base_name
-from rxweave.runtime import scratch_folder, task_count
+from rxweave.runtime import materialize, task_count
 from rxweave.sources.filesystem import Folder, task_storage
+from rxweave.sources.listing import scan_folder
 
 FILE_COLUMN = "file"
 
-_LISTING_PAGE = 50_000
 _FILES_PER_TASK = 256
-# Hadoop keeps such a checksum beside each file that it writes to a local disk.
-_CHECKSUM_FILE = r"^\..+\.crc\z"
 # What a name cannot hold or would be taken for a pattern, and a first character that hides a file.
 _UNSAFE = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?[\\\]^{]|^[._]""")
 
 
+def escaped(name: str) -> str:
+    return _UNSAFE.sub(lambda unsafe: f"%{ord(unsafe[0]):02X}", name)
+
+
 def unescaped(name: Column) -> Column:
     """Undo percent-escapes, leaving plus signs as they are."""
     decoded = F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
@@ -57,22 +59,27 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return rows.select("file_name", file_position().alias("line_id"), text.alias("line_text"))
 
 
-def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_path` and `modified_at` of every file directly in a folder.
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like `read_lines`, but `line_id` is the line's number in its file, from 1.
 
-    Spark's own listing would descend into subfolders and skip empty files and those that start
-    with `_` or `.`. This one goes through the file system, a page at a time, into a table.
+    Each split of a file is counted where it is read, and only those counts are added up in order.
     """
-    schema, listing = "name STRING, millis BIGINT", scratch_folder(spark, "listing")
-    Folder(spark, listing).create()
-    for page in batched(Folder(spark, folder).files(), _LISTING_PAGE):
-        columns = pa.table(list(zip(*page, strict=True)), ["name", "millis"])
-        spark.createDataFrame(columns).coalesce(1).write.mode("append").parquet(listing)
-    files = spark.read.schema(schema).parquet(listing).where(~F.col("name").rlike(_CHECKSUM_FILE))
-    return files.select(
-        F.concat(F.lit(f"{folder.rstrip('/')}/"), "name").alias("file_path"),
-        F.timestamp_millis("millis").cast("timestamp_ntz").alias("modified_at"),
+    split = "struct(line_id.file_name AS part, line_id.file_block_start AS start) AS split"
+    lines = read_lines(spark, path).selectExpr("file_name", split, "line_id.row", "line_text")
+    lines = materialize(lines)
+    through = F.sum("count").over(Window.partitionBy("file_name").orderBy("split"))
+    shifts = (
+        lines.groupBy("file_name", "split")
+        .agg(F.count("*").alias("count"), F.max("row").alias("last_row"))
+        .select("file_name", "split", (through - F.col("last_row")).alias("shift"))
     )
+    numbered = lines.join(materialize(shifts), ["file_name", "split"])
+    return numbered.selectExpr("file_name", "row + shift AS line_id", "line_text")
+
+
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_path` and `modified_at` of every file that is directly in a folder right now."""
+    return materialize(scan_folder(spark, folder).drop("size"))
 
 
 def with_file_text(files: DataFrame, folder: str) -> DataFrame:
@@ -124,6 +131,5 @@ def _commit_files(address: str, batches: Iterable[pa.RecordBatch]) -> Iterator[p
         unfinished = f"{folder}/.{uuid.uuid4().hex}.tmp"
         with storage.open_output_stream(unfinished, buffer_size=1 << 16) as stream:
             stream.writelines(f"{text or ''}\n".encode() for _, text in own)
-        escaped = _UNSAFE.sub(lambda unsafe: f"%{ord(unsafe[0]):02X}", name)
-        storage.move(unfinished, f"{folder}/{escaped}")
+        storage.move(unfinished, f"{folder}/{escaped(name)}")
         yield pa.record_batch({"file_name": [name]})

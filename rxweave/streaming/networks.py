@@ -13,8 +13,9 @@ from rxweave.sources.documents import (
     parse_documents,
     unreadable,
 )
+from rxweave.sources.listing import watch_folder
 from rxweave.sources.tables import SCHEMAS
-from rxweave.sources.textfiles import list_folder, with_file_text
+from rxweave.sources.textfiles import with_file_text
 from rxweave.streaming.job import StreamJob, batch_name
 
 
@@ -67,7 +68,7 @@ class NetworkArrivals(StreamJob):
 
 
 class FolderWatch(NetworkArrivals):
-    """`NetworkArrivals` for a real folder, which it lists at each of its `ticks`.
+    """`NetworkArrivals` for a real folder, fed by the stream of its `arrivals`.
 
     Spark's file source would never deliver an empty or hidden file. Each file is read once, so
     writers should rename it into place when it is complete.
@@ -77,14 +78,13 @@ class FolderWatch(NetworkArrivals):
         super().__init__(spark, folder, watched)
         self._noticed = self.table("noticed", "file_path STRING, batch_id BIGINT")
 
-    def ticks(self) -> DataFrame:
-        """A stream with one row per trigger."""
-        return self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    def arrivals(self) -> DataFrame:
+        return watch_folder(self.spark, self.watched, ".json")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # A batch's files are fixed before any is read, so a repeated batch gets the same ones.
         if not self._noticed.has(batch_name(batch_id)):
-            listed = list_results(list_folder(self.spark, self.watched), self.watched)
+            listed = list_results(batch, self.watched)
             new = materialize(listed.join(self._noticed.read(), "file_path", "left_anti"))
             if new.isEmpty():
                 return

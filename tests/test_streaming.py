@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from rxweave.operators.baskets import make_baskets, transactions
 from rxweave.operators.rules import Thresholds, mine_rules
+from rxweave.sources.listing import scan_folder
 from rxweave.sources.store import StoredTable
 from rxweave.sources.tables import read_stream
 from rxweave.streaming.claims import BasketUpserts, ClaimIngest, MonthlyDrugCounts
@@ -148,12 +149,12 @@ def test_a_real_folder_is_registered_once_and_like_a_table(spark, tmp_path, proc
     watched = tmp_path / "incoming"
     files = fill_folder(watched)
     job = FolderWatch(spark, f"{tmp_path}/job", str(watched))
-    process_with_stops(job, spark.range(1), 0)
-    assert job.catch_up(job.ticks()).count() == 5
+    process_with_stops(job, scan_folder(spark, str(watched)), 0)
+    assert job.catch_up(job.arrivals()).count() == 5
 
     (watched / "late.json").touch()
     job = FolderWatch(spark, f"{tmp_path}/job", str(watched))
-    registry = job.catch_up(job.ticks())
+    registry = job.catch_up(job.arrivals())
     readable = [("ok", None, 0, 0), ("ok", "run", 1, 0)]
     figures = rows(registry, "status", "run_tag", "n_nodes", "n_rules")
     assert figures == readable + [("unreadable", None, None, None)] * 4
