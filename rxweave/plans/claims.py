@@ -7,6 +7,7 @@ from rxweave.plans.shared_sql import CLAIM_VERDICTS, FILE_COUNTS, STUDY_RUNS
 from rxweave.runtime import scratch_folder
 from rxweave.workflows.claim_files import validate_claims
 from rxweave.workflows.file_sweep import sweep_claim_files
+from rxweave.workflows.typed_files import load_typed_files
 
 
 def validate_claim_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -27,6 +28,43 @@ SELECT file_name, verdict, count(*) AS n_lines, min(line_id) AS first_line_id
 FROM marked GROUP BY ALL"""
 
 
+def infer_csv_types(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store every file as a table of the types that all its values fit, and report the types."""
+    output = output or scratch_folder(spark, "typed")
+    report = load_typed_files(Dataset(spark, folder).table("claim_file_lines"), output)
+    column = ["file_name", "column_pos", "column_name", "column_type"]
+    return report.select(*column, "n_records", "n_missing", "deciding_line_id")
+
+
+INFER_CSV_TYPES_SQL = r"""WITH
+split AS (
+    SELECT *, [CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END
+               FOR field IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1)]
+              AS fields
+    FROM claim_file_lines
+    WHERE trim(line_text, ' ' || chr(9)) <> '' AND NOT starts_with(line_text, '#')
+      AND regexp_full_match(line_text || ',', '(?:(?:"(?:[^"]|"")*"|[^",]*),)*')),
+headers AS (FROM split QUALIFY line_id = min(line_id) OVER (PARTITION BY file_name)),
+cells AS (
+    SELECT file_name, s.line_id, generate_subscripts(s.fields, 1) AS place,
+           trim(unnest(s.fields), ' ') AS cell
+    FROM split s JOIN headers h USING (file_name)
+    WHERE s.line_text <> h.line_text AND len(s.fields) = len(h.fields)),
+graded AS (
+    SELECT *, CASE WHEN cell = '' THEN NULL
+        WHEN NOT regexp_full_match(cell, '-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN 4
+        WHEN regexp_matches(cell, '[.eE]') OR try_cast(cell AS BIGINT) IS NULL THEN 3
+        WHEN try_cast(cell AS INT) IS NULL THEN 2 ELSE 1 END AS grade
+    FROM cells)
+SELECT file_name, (place - 1)::INT AS column_pos, column_name,
+       ['int', 'bigint', 'double', 'string'][coalesce(max(grade), 4)] AS column_type,
+       count(cell) AS n_records, count(cell) - count(grade) AS n_missing,
+       first(line_id ORDER BY grade DESC, line_id) FILTER (grade > 0) AS deciding_line_id
+FROM (SELECT file_name, generate_subscripts(fields, 1) AS place, unnest(fields) AS column_name
+      FROM headers)
+LEFT JOIN graded USING (file_name, place) GROUP BY file_name, place, column_name"""
+
+
 def resumable_file_sweep(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the result files of every study's runs and return the state and size of each run."""
     output = output or scratch_folder(spark, "sweep")
