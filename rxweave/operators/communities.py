@@ -1,7 +1,8 @@
 """Communities by greedy modularity merging (Clauset, Newman and Moore, 2004), and their scores.
 
 Every merge depends on the one before, but only within a connected component. A component too
-large for one task needs another method, such as that of `rxweave.operators.multilevel`.
+large for one task needs the rounds of `rxweave.operators.matching`, or the node moves of
+`rxweave.operators.multilevel`. That choice is the caller's, since the partitions differ.
 """
 
 import heapq

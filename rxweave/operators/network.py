@@ -10,6 +10,14 @@ from rxweave.functions.measures import percent
 from rxweave.operators.baskets import members
 from rxweave.operators.communities import communities, community_labels, inner_degrees, modularity
 from rxweave.operators.graphs import arcs, ordered_ends, simple_links
+from rxweave.operators.matching import matched_communities
+from rxweave.operators.multilevel import multilevel_communities
+
+COMMUNITY_METHODS = {
+    "exact": communities,
+    "rounds": matched_communities,
+    "multilevel": multilevel_communities,
+}
 
 
 def number_rules(rules: DataFrame, dictionary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -50,9 +58,9 @@ def rule_nodes(rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def drug_communities(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def drug_communities(edges: DataFrame, by: Sequence[str] = (), method: str = "exact") -> DataFrame:
     """The communities G0, G1, ... of the undirected, unweighted network of directed edges."""
-    return community_labels(communities(ordered_ends(edges), by), by)
+    return community_labels(COMMUNITY_METHODS[method](ordered_ends(edges), by), by)
 
 
 def clustered_nodes(rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:
