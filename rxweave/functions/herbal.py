@@ -1,4 +1,10 @@
-"""The properties by which Chinese medicine describes a drug."""
+"""The properties by which Chinese medicine describes a drug.
+
+A property file may have fewer or more of them than the usual ones. Tables hold them in a `features`
+array, whose column carries the file's width with it.
+"""
+
+from pyspark.sql import Column, DataFrame
 
 # Popup section -> property -> popup label, in the column order of the property file.
 SECTIONS = {
@@ -40,6 +46,23 @@ QI_KINDS = [feature.removeprefix("qi_") for feature in SECTIONS["氣"]]
 TRANSLATIONS = ["latin", "pinyin", "kampo"]
 
 
-def feature_columns() -> list[str]:
+def feature_names(width: int) -> list[str]:
+    """The usual names as far as they go, and then `feature_23` and so on."""
+    return [*FEATURES[:width], *(f"feature_{n + 1}" for n in range(len(FEATURES), width))]
+
+
+def as_features(values: Column, width: int) -> Column:
+    """Name an array `features`, and note on the column that it is from a file of this width."""
+    return values.alias("features", metadata={"width": width})
+
+
+def feature_width(table: DataFrame) -> int:
+    """The width noted on a table's `features`, or else that of the longest of them."""
+    noted = table.schema["features"].metadata.get("width")
+    longest = "nvl(max(array_size(features)), 0)"
+    return table.selectExpr(longest).first()[0] if noted is None else noted
+
+
+def feature_columns(width: int) -> list[str]:
     """Expressions that spread the `features` array over one column per property."""
-    return [f"features[{index}] AS {feature}" for index, feature in enumerate(FEATURES)]
+    return [f"get(features, {index}) AS {name}" for index, name in enumerate(feature_names(width))]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxweave.functions.fields import plain_decimal
-from rxweave.functions.herbal import FEATURES, TRANSLATIONS
+from rxweave.functions.herbal import TRANSLATIONS, as_features, feature_width
 from rxweave.functions.names import normalize_name, search_terms, trim_blanks
 from rxweave.operators.groups import latest_per_key
 
@@ -15,16 +15,23 @@ UNKNOWN_FEATURE = -1.0
 NAME_COLUMNS = [*TRANSLATIONS, "search_term1", "search_term2"]
 
 
-def item_features(lines: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
+def item_features(lines: DataFrame) -> DataFrame:
     """One row per `item` of the property file, from its last line, with a `features` array.
 
-    Header lines are skipped wherever they stand; a cell that is no plain decimal is null.
+    `lines` has `line_no`, `drug_name` and either an array of `cells` or a column for each. Lines
+    without a name and header lines are skipped wherever they stand. No line is cut or padded, and
+    a cell that is no plain decimal is null. The `feature_width` of the result is that of the
+    longest line, even if a later one replaces it.
     """
-    cells = lines.where(r"drug_name NOT RLIKE r'(?i)^DRUGNAME\z'").selectExpr(
-        "drug_name AS item", "line_no", f"array({', '.join(columns)}) AS features"
-    )
-    latest = latest_per_key(cells, ["item"], ["line_no"])
-    return latest.withColumn("features", F.transform("features", plain_decimal))
+    named = lines.where(r"drug_name NOT RLIKE r'(?i)^(DRUGNAME)?\z'")
+    columns = lines.drop("line_no", "drug_name").columns
+    if columns == ["cells"]:
+        cells = named.withColumnRenamed("cells", "features")
+    else:
+        cells = named.select("*", as_features(F.array(*columns), len(columns)))
+    latest = latest_per_key(cells.drop(*columns), ["drug_name"], ["line_no"])
+    features = as_features(F.transform("features", plain_decimal), feature_width(cells))
+    return latest.select(F.col("drug_name").alias("item"), "line_no", features)
 
 
 def item_names(lines: DataFrame) -> DataFrame:
@@ -50,13 +57,14 @@ def item_catalog(names: DataFrame, features: DataFrame, how: str = "left") -> Da
     return names.join(features.select("item", "features"), "item", how)
 
 
-def attach_features(nodes: DataFrame, features: DataFrame, width: int = len(FEATURES)) -> DataFrame:
-    """Add `features` and `has_features` by label; an unknown item gets -1 throughout."""
-    known = features.selectExpr("item AS label", "features")
-    return nodes.join(known, "label", "left").selectExpr(
+def attach_features(nodes: DataFrame, features: DataFrame) -> DataFrame:
+    """Add `features` and `has_features` by label. An unknown item gets -1, as wide as the file."""
+    known, width = features.selectExpr("item AS label", "features"), feature_width(features)
+    unknown = F.array_repeat(F.lit(UNKNOWN_FEATURE), width)
+    return nodes.join(known, "label", "left").select(
         *nodes.columns,
-        "features IS NOT NULL AS has_features",
-        f"nvl(features, array_repeat({UNKNOWN_FEATURE}D, {width})) AS features",
+        F.isnotnull("features").alias("has_features"),
+        as_features(F.coalesce("features", unknown), width),
     )
 
 
@@ -101,12 +109,10 @@ class Metadata:
 NO_METADATA = Metadata()
 
 
-def feature_profile(
-    items: DataFrame, features: DataFrame, by: Sequence[str], width: int = len(FEATURES)
-) -> DataFrame:
+def feature_profile(items: DataFrame, features: DataFrame, by: Sequence[str]) -> DataFrame:
     """For each group of items: `n_items`, `n_known` and, per feature, how many have it set."""
     flags = features.selectExpr("item", "transform(features, value -> value > 0) AS flags")
-    counts = ", ".join(f"count_if(flags[{index}])" for index in range(width))
+    counts = ", ".join(f"count_if(get(flags, {index}))" for index in range(feature_width(features)))
     return (
         items.join(flags, "item", "left")
         .groupBy(*by)

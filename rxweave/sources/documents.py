@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxweave.functions.fields import once
-from rxweave.functions.herbal import FEATURES
+from rxweave.functions.herbal import FEATURES, as_features, feature_names, feature_width
 from rxweave.functions.runs import base_name, tagged_file_parts
-from rxweave.sources.results import EDGE_FIELDS, NODE_FIELDS, Field, flat_nodes
+from rxweave.sources.results import EDGE_FIELDS, Field, flat_nodes, node_fields
 
 # Misspelt keys that older documents use in place of the right ones.
 OLD_SPELLINGS = {
@@ -65,20 +65,23 @@ def parse_documents(
     files: DataFrame,
     node_columns: Collection[str] | None = None,
     edge_columns: Collection[str] | None = None,
+    width: int = len(FEATURES),
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Each file's `readable` flag, `run_tag`, `collection` and nested `nodes` and `edges`.
 
     An unreadable file keeps its `file_text` and has nulls in the rest. Naming the columns that
-    will be needed lets the parser skip the others.
+    will be needed lets the parser skip the others. The nodes are read for `width` properties.
     """
     schema = f"""data STRUCT<name: STRING, collection: STRING>, elements STRUCT<
-        nodes: {_entry_schema(NODE_FIELDS, node_columns)},
+        nodes: {_entry_schema(node_fields(width), node_columns)},
         edges: {_entry_schema(EDGE_FIELDS, edge_columns)}>"""
     return (
         _with_readable(files)
         .withColumn("document", F.when(F.col("readable"), F.from_json("file_text", schema)))
         .selectExpr(
             "file_path",
+            *keep,
             "readable",
             "IF(readable, NULL, file_text) AS file_text",
             "document.data.name AS run_tag",
@@ -93,10 +96,14 @@ def unreadable(documents: DataFrame) -> DataFrame:
     return documents.where("NOT readable").select("file_path", "file_text")
 
 
+def _parsed_keys(documents: DataFrame, part: str) -> list[str]:
+    return documents.schema[f"{part}s"].dataType.elementType["data"].dataType.names
+
+
 def _entries(
     documents: DataFrame, part: str, fields: Sequence[Field], keep: Sequence[str]
 ) -> DataFrame:
-    parsed = documents.schema[f"{part}s"].dataType.elementType["data"].dataType.names
+    parsed = _parsed_keys(documents, part)
 
     def value(field: Field) -> str:
         text = f"coalesce({', '.join(f'entry.data.{key}' for key in _keys(field))})"
@@ -120,10 +127,11 @@ def _entries(
 
 def document_nodes(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One typed row per node entry, at `node_pos`, with its properties as a `features` array."""
-    nodes = _entries(documents, "node", NODE_FIELDS, keep)
-    if not set(FEATURES) <= set(nodes.columns):
+    most = len(FEATURES) + len(_parsed_keys(documents, "node"))
+    nodes = _entries(documents, "node", node_fields(most), keep)
+    if not (names := [name for name in feature_names(most) if name in nodes.columns]):
         return nodes
-    return nodes.selectExpr("*", f"array({', '.join(FEATURES)}) AS features").drop(*FEATURES)
+    return nodes.select("*", as_features(F.array(*names), len(names))).drop(*names)
 
 
 def document_edges(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -160,7 +168,8 @@ def network_documents(
     runs: DataFrame, nodes: DataFrame, edges: DataFrame, by: Sequence[str]
 ) -> DataFrame:
     """The full document of each run (`stem`, `run_tag`, `collection`), for `write_files`."""
-    node_id, *node_values = (f"{field.column} AS {field.stored}" for field in NODE_FIELDS)
+    fields = node_fields(feature_width(nodes))
+    node_id, *node_values = (f"{field.column} AS {field.stored}" for field in fields)
     edge_values = (f"{field.column} AS {field.stored}" for field in EDGE_FIELDS)
     node_data = f"struct({node_id}, id AS name, {', '.join(node_values)}) AS data"
     return assemble_documents(

@@ -3,11 +3,17 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rxweave.functions.fields import csv_options
-from rxweave.functions.herbal import FEATURES, TRANSLATIONS
+from rxweave.functions.fields import csv_options, unquote
+from rxweave.functions.herbal import TRANSLATIONS
 from rxweave.sources.textfiles import file_position
 
+# A field is wholly quoted, and may then hold commas and line breaks, or else is taken as it stands.
+_QUOTED = '"(?:[^"]++|"")*+"'
+_FIELD = rf"(?>{_QUOTED}(?![^,\r\n])|[^,\r\n]*+)"
+_RECORD = rf"(?:\A\uFEFF)?((?:{_FIELD},)*+{_FIELD})(?:\r\n?|\n|\z)"
+
 
 def _read_fields(spark: SparkSession, path: str, names: Sequence[str], **options: str) -> DataFrame:
     schema = ", ".join(f"{name} STRING" for name in names)
@@ -15,15 +21,32 @@ def _read_fields(spark: SparkSession, path: str, names: Sequence[str], **options
     return rows.select(file_position().alias("line_no"), *names)
 
 
-def read_item_features(
-    spark: SparkSession, path: str, features: Sequence[str] = FEATURES
-) -> DataFrame:
-    """The lines of the comma-separated property file, headers too, with a sortable `line_no`."""
-    return _read_fields(spark, path, ["drug_name", *features], multiLine="true", **csv_options(","))
+def read_item_features(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the comma-separated property file, headers too, with a sortable `line_no`.
+
+    A line has its `drug_name`, null if that is empty, and exactly as many `cells` as follow it.
+    Spark's CSV reader would need their number beforehand, and cannot tell an empty cell from one
+    that is not there. Since quotes may hide line breaks, each file or part file is split by one
+    task; its size follows the stock of drugs and not the prescriptions.
+    """
+    texts = spark.read.text(path, wholetext=True)
+    records = F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD))).alias("row", "record")
+    fields = F.transform(
+        F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(f"({_FIELD}),")),
+        lambda field: F.when(field.rlike(rf"^{_QUOTED}\z"), unquote(field)).otherwise(field),
+    )
+    return (
+        texts.select("_metadata.file_name", records)
+        .where("record <> ''")
+        .select(F.struct("file_name", "row").alias("line_no"), fields.alias("fields"))
+        .selectExpr(
+            "line_no", "nullif(fields[0], '') AS drug_name", "slice(fields, 2, size(fields)) cells"
+        )
+    )
 
 
 def read_item_names(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the tab-separated translation file, likewise."""
+    """The lines of the tab-separated translation file, headers too."""
     names = ["drug_type", "drug_name", *TRANSLATIONS]
     return _read_fields(spark, path, names, multiLine="true", **csv_options("\t"))
 

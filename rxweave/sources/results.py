@@ -15,7 +15,13 @@ from rxweave.functions.fields import (
     signed_integer,
     unquoted,
 )
-from rxweave.functions.herbal import FEATURES, TRANSLATIONS, feature_columns
+from rxweave.functions.herbal import (
+    FEATURES,
+    TRANSLATIONS,
+    feature_columns,
+    feature_names,
+    feature_width,
+)
 from rxweave.operators.groups import with_group_values
 from rxweave.sources.textfiles import scan_files, unescaped, write_files
 
@@ -58,17 +64,21 @@ EDGE_FIELDS = [
     Field("itemsetLift", "lift", "DOUBLE"),
 ]
 FEATURE_FIELDS = [_feature_field(feature) for feature in FEATURES]
-NODE_FIELDS = [
-    Field("id", "id", "BIGINT"),
-    Field("nodeLabel", "label", "STRING"),
-    Field("nodeSupport", "freq", "BIGINT"),
-    Field("nodeSupportPercent", "support_pct", "DOUBLE"),
-    Field("myGroup", "community", "STRING"),
-    *FEATURE_FIELDS,
-    *(Field(name, name, "STRING") for name in TRANSLATIONS),
-    Field("theSearchTerm1", "search_term1", "STRING"),
-    Field("theSearchTerm2", "search_term2", "STRING"),
-]
+
+
+def node_fields(width: int = len(FEATURES)) -> list[Field]:
+    """The fields of a node that has `width` properties."""
+    return [
+        Field("id", "id", "BIGINT"),
+        Field("nodeLabel", "label", "STRING"),
+        Field("nodeSupport", "freq", "BIGINT"),
+        Field("nodeSupportPercent", "support_pct", "DOUBLE"),
+        Field("myGroup", "community", "STRING"),
+        *map(_feature_field, feature_names(width)),
+        *(Field(name, name, "STRING") for name in TRANSLATIONS),
+        Field("theSearchTerm1", "search_term1", "STRING"),
+        Field("theSearchTerm2", "search_term2", "STRING"),
+    ]
 
 
 @dataclass(frozen=True)
@@ -110,9 +120,13 @@ class FileFormat:
         return rows.drop("file_name").fillna("")
 
 
+def node_file(width: int = len(FEATURES)) -> FileFormat:
+    return FileFormat(".snanode", "\t", node_fields(width))
+
+
 RULE_FILE = FileFormat(".rul", "\t", RULE_FIELDS)
 EDGE_FILE = FileFormat(".snaedge", " ", EDGE_FIELDS)
-NODE_FILE = FileFormat(".snanode", "\t", NODE_FIELDS)
+NODE_FILE = node_file()
 
 
 def flat_rules(rules: DataFrame) -> DataFrame:
@@ -127,7 +141,12 @@ def flat_rules(rules: DataFrame) -> DataFrame:
 
 def flat_nodes(nodes: DataFrame) -> DataFrame:
     """Enriched nodes as files hold them, with one column per property."""
-    return nodes.selectExpr("*", *feature_columns())
+    return nodes.selectExpr("*", *feature_columns(feature_width(nodes)))
+
+
+def node_file_lines(nodes: DataFrame, runs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The lines of each run's node file, which is as wide as the nodes' property file needs."""
+    return node_file(feature_width(nodes)).lines(flat_nodes(nodes), runs, by)
 
 
 def edge_file_lines(files: DataFrame) -> DataFrame:

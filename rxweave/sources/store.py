@@ -134,6 +134,11 @@ class StoredTable:
         live = self._live()
         return self._merged(self._rows(live)) if len(live) > 1 else self._rows(live)
 
+    def stored_columns(self) -> list[str]:
+        """The columns that the last commit was written with; none if there is no commit."""
+        last = [f"{self._path}/{commit.folder}" for commit in self._live()[-1:]]
+        return self._spark.read.parquet(*last).columns if last else []
+
     def unmerged(self) -> DataFrame:
         """The rows that `read` merges. A query of a few columns then leaves the others unread."""
         return self._rows(self._live())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxweave.functions.herbal import feature_columns
+from rxweave.functions.herbal import FEATURES, feature_columns, feature_width
 from rxweave.operators.enrich import NAME_COLUMNS, item_features, item_names, with_search_terms
 from rxweave.operators.literature import cohort_keywords
 from rxweave.runtime import materialize
@@ -12,9 +12,14 @@ from rxweave.sources.store import StoredTable, keep_latest
 
 
 def load_drug_features(spark: SparkSession, input_path: str, table_path: str) -> DataFrame:
-    """Upsert the property file, one column per property, and return the stored table."""
-    features = item_features(read_item_features(spark, input_path)).where("item <> ''")
-    return _upsert_drugs(features.selectExpr("item AS drug", *feature_columns()), table_path)
+    """Upsert the property file, one column per property, and return the stored table.
+
+    The table has the usual properties, and grows to the width of the widest file that it is given.
+    """
+    features = item_features(read_item_features(spark, input_path))
+    stored = set(StoredTable(spark, table_path, "drug STRING").stored_columns())
+    width = max(len(FEATURES), feature_width(features), len(stored - {"drug", "load_no"}))
+    return _upsert_drugs(features.selectExpr("item AS drug", *feature_columns(width)), table_path)
 
 
 def load_drug_names(spark: SparkSession, input_path: str, table_path: str) -> DataFrame:

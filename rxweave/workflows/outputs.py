@@ -12,14 +12,7 @@ from rxweave.operators.rules import Thresholds
 from rxweave.operators.sweep import concat_runs, per_run
 from rxweave.runtime import run_together
 from rxweave.sources.documents import network_documents
-from rxweave.sources.results import (
-    EDGE_FILE,
-    NODE_FILE,
-    RULE_FILE,
-    FileFormat,
-    flat_nodes,
-    flat_rules,
-)
+from rxweave.sources.results import EDGE_FILE, RULE_FILE, FileFormat, flat_rules, node_file_lines
 from rxweave.sources.tables import write_table
 from rxweave.sources.textfiles import write_files
 
@@ -53,7 +46,7 @@ def write_run_files(analysis: Analysis, runs: DataFrame, folder: str) -> None:
     files = [
         RULE_FILE.lines(flat_rules(analysis.rules), runs, keys),
         EDGE_FILE.lines(analysis.edges, runs, keys),
-        NODE_FILE.lines(flat_nodes(analysis.nodes), runs, keys),
+        node_file_lines(analysis.nodes, runs, keys),
         network_documents(runs, analysis.nodes, analysis.edges, keys),
     ]
     write_files(reduce(DataFrame.unionByName, files), folder)

@@ -1,5 +1,8 @@
 """Jobs over the result files that other sites and earlier runs have left in a shared folder."""
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +14,7 @@ from rxweave.functions.runs import (
     tag_thresholds,
 )
 from rxweave.operators.communities import modularity
-from rxweave.operators.enrich import Metadata, attach_mechanisms
+from rxweave.operators.enrich import Metadata, attach_features, attach_mechanisms, item_features
 from rxweave.operators.graphs import simple_links, with_end_values
 from rxweave.operators.groups import number_rows, top_per_group
 from rxweave.operators.network import drug_communities, undirected_edges
@@ -23,7 +26,8 @@ from rxweave.sources.documents import (
     parse_documents,
     unreadable,
 )
-from rxweave.sources.results import EDGE_FILE, NODE_FILE, flat_nodes, read_labelled_edges
+from rxweave.sources.metadata import read_item_features
+from rxweave.sources.results import EDGE_FILE, node_file_lines, read_labelled_edges
 from rxweave.sources.store import StoredTable, keep_latest
 from rxweave.sources.tables import SCHEMAS, write_table
 from rxweave.sources.textfiles import write_files
@@ -43,6 +47,25 @@ def load_documents(files: DataFrame, folder: str, output: str, **columns: list[s
     return documents.where("readable")
 
 
+def attach_property_files(
+    files: DataFrame, folder: str, property_files: Mapping[str, str], output: str
+) -> dict[str, DataFrame]:
+    """Give the nodes of a folder's documents their properties from files of any width.
+
+    `property_files` maps a name to a path. The documents are parsed once, and each name gets the
+    table `nodes/<name>`, with the columns of `attach_features`. Those tables are returned.
+    """
+    documents = load_documents(files, folder, output, node_columns=["id", "label"], edge_columns=[])
+    nodes, spark = document_nodes(documents), files.sparkSession
+
+    def store(name: str, path: str) -> DataFrame:
+        features = item_features(read_item_features(spark, path))
+        return write_table(attach_features(nodes, features), f"{output}/nodes/{name}")
+
+    tables = run_together(spark, *(partial(store, *file) for file in property_files.items()))
+    return dict(zip(property_files, tables, strict=True))
+
+
 def _with_evidence(
     files: DataFrame, folder: str, literature: Literature, output: str, refresh: bool
 ) -> list[DataFrame]:
@@ -131,11 +154,13 @@ def publish_collected_networks(
     return index.read().drop("edition")
 
 
-def cluster_edge_files(files: DataFrame, output: str, metadata: Metadata) -> DataFrame:
+def cluster_edge_files(
+    files: DataFrame, output: str, metadata: Metadata, method: str = "exact"
+) -> DataFrame:
     """Finish runs that stopped after their edge file: cluster it and write its node file.
 
     Returns the nodes with their file's `modularity`. Edge files do not hold a drug's prevalence,
-    so that is left empty.
+    so that is left empty. `method` is one of the `COMMUNITY_METHODS`.
     """
     by = ["file_path"]
     edges = materialize(read_labelled_edges(files))
@@ -146,11 +171,12 @@ def cluster_edge_files(files: DataFrame, output: str, metadata: Metadata) -> Dat
         .agg(F.expr("min(label) AS label"))
         .selectExpr("*", "bigint(NULL) AS freq", "double(NULL) AS support_pct")
     )
-    nodes = materialize(metadata.enrich(labelled.join(drug_communities(edges, by), [*by, "id"])))
+    clustered = labelled.join(drug_communities(edges, by, method), [*by, "id"])
+    nodes = materialize(metadata.enrich(clustered))
     runs = files.where(F.col("file_path").endswith(EDGE_FILE.extension)).selectExpr(
         *by, f"left(file_path, length(file_path) - {len(EDGE_FILE.extension)}) AS stem"
     )
-    write_files(NODE_FILE.lines(flat_nodes(nodes), runs, by), output)
+    write_files(node_file_lines(nodes, runs, by), output)
     return nodes.join(modularity(simple_links(edges, by), nodes, by), by)
 
 
