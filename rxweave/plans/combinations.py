@@ -1,18 +1,22 @@
 """Drug combinations of any size."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rxweave.functions.measures import percent
+from rxweave.functions.measures import percent, reaches
 from rxweave.operators import itemsets
+from rxweave.operators.projected import projected_itemsets
 from rxweave.plans.dataset import BROAD, COHORT, Dataset
 from rxweave.plans.shared_sql import COHORT_COUNTS
 from rxweave.runtime import scratch_folder
 from rxweave.workflows.cohorts import export_combination_rules
 
 TOP_COMBINATIONS = 10
+# A tenth of the most lenient usual support, and enough prescriptions to speak of a habit.
+NICHE_SUPPORT, NICHE_COUNT = 0.0005, 5
 
 
-def itemsets_sql(support: float) -> str:
+def itemsets_sql(support: float, min_count: int = 1) -> str:
     """`itemsets`, grown one drug at a time, and their `splits` into one member and the rest."""
     return f"""{COHORT_COUNTS},
 growing(grp, tid, n, drugs) AS (
@@ -20,7 +24,7 @@ growing(grp, tid, n, drugs) AS (
     UNION ALL
     SELECT grp, tid, n, list_append(drugs, item)
     FROM growing JOIN held USING (grp, tid) WHERE item > drugs[-1]
-    QUALIFY count(*) OVER (PARTITION BY grp, drugs, item) >= {support} * n),
+    QUALIFY count(*) OVER (PARTITION BY grp, drugs, item) >= greatest({support} * n, {min_count})),
 itemsets AS (SELECT grp, n, drugs, count(*) AS freq FROM growing GROUP BY ALL),
 splits AS (
     SELECT s.grp, s.n, s.freq AS f, member, rest, a.freq AS member_freq, b.freq AS rest_freq
@@ -115,3 +119,29 @@ SELECT grp AS cohort, len(drugs)::INT AS n_drugs,
        row_number() OVER (PARTITION BY grp, n_drugs ORDER BY freq DESC, drugs)::INT AS place,
        drugs, freq, 100 * freq / n AS support_pct
 FROM counted JOIN totals USING (grp) QUALIFY place <= 10"""
+
+
+def niche_combinations(spark: SparkSession, folder: str) -> DataFrame:
+    """Drug combinations that recur but are too rare for any usual run, and how tightly they bind.
+
+    `all_confidence` is the share of the commonest member's prescriptions that hold the whole set,
+    and `max_confidence` that of the rarest member's.
+    """
+    baskets = Dataset(spark, folder).baskets()
+    sets = projected_itemsets(baskets, NICHE_SUPPORT, COHORT, min_count=NICHE_COUNT)
+    return sets.where(~reaches("freq", BROAD.min_support) & (F.size("items") > 1)).selectExpr(
+        "cohort",
+        "items AS drugs",
+        "size(items) AS n_drugs",
+        "freq",
+        "freq / num_transactions AS support",
+        "freq / array_max(item_freqs) AS all_confidence",
+        "freq / array_min(item_freqs) AS max_confidence",
+    )
+
+
+NICHE_COMBINATIONS_SQL = f"""WITH RECURSIVE {itemsets_sql(NICHE_SUPPORT, NICHE_COUNT)}
+SELECT grp AS cohort, drugs, len(drugs)::INT AS n_drugs, s.freq, s.freq / s.n AS support,
+       s.freq / max(a.freq) AS all_confidence, s.freq / min(a.freq) AS max_confidence
+FROM (SELECT *, unnest(drugs) AS item FROM itemsets) s JOIN singles a USING (grp, item)
+WHERE len(drugs) > 1 AND s.freq < {BROAD.min_support} * s.n GROUP BY grp, drugs, s.freq, s.n"""

@@ -5,7 +5,9 @@ import string
 import pytest
 from pyspark.ml.fpm import FPGrowth
 
+from rxweave.operators import projected
 from rxweave.operators.itemsets import frequent_itemsets, top_itemsets
+from rxweave.operators.projected import projected_itemsets
 from tests.compare import assert_rows, rows
 from tests.helpers import TEN_BASKETS, baskets_of, random_baskets, subset_counts
 
@@ -30,6 +32,48 @@ def test_any_chunking_gives_the_exact_sets(spark, chunk_baskets):
     )
 
 
+@pytest.mark.parametrize(("task_items", "max_size"), [(1, None), (40, None), (40, 3), (9999, None)])
+def test_any_splitting_of_prefixes_gives_the_exact_sets(spark, task_items, max_size):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1" if max_size else "10m")
+    large = [*random_baskets(1, 2000), *["abcdj"] * 1000]
+    cohorts = {"large": large, "small": random_baskets(2, 50), "single": ["a"]}
+    baskets = baskets_of(session, **cohorts)
+    found = projected_itemsets(baskets, 0.001, ["cohort"], max_size, 2, task_items=task_items)
+    sizes = range(1, (max_size or 8) + 1)
+    counts = {name: subset_counts(own, sizes) for name, own in cohorts.items()}
+    assert_rows(
+        found,
+        [
+            (name, subset, count, len(cohorts[name]), [counts[name][item,] for item in subset])
+            for name in cohorts
+            for subset, count in counts[name].items()
+            if 1000 * count >= len(cohorts[name]) and count >= 2
+        ],
+    )
+
+
+@pytest.mark.parametrize(("baskets", "support"), [(TEN_BASKETS, 0), (TEN_BASKETS, 0.9), ([], 0.1)])
+def test_both_methods_agree_without_groups(spark, baskets, support):
+    baskets = baskets_of(spark, x=baskets)
+    found = projected_itemsets(baskets, support).drop("item_freqs")
+    assert_rows(found, rows(frequent_itemsets(baskets, support)))
+
+
+def test_projected_databases_do_not_grow_with_the_number_of_sets(spark, monkeypatch):
+    shuffled, project = [], projected._databases
+
+    def counting(*arguments):
+        databases = project(*arguments)
+        shuffled.append(databases.count())
+        return databases
+
+    monkeypatch.setattr(projected, "_databases", counting)
+    baskets = baskets_of(spark, x=[string.ascii_lowercase[:18]] * 3000)
+    assert projected_itemsets(baskets, 0.001).count() == 2**18 - 1
+    assert shuffled == [17]
+
+
 def test_sets_agree_with_fp_growth(spark):
     baskets = baskets_of(spark, x=random_baskets(3, 512))
     expected = FPGrowth(minSupport=1 / 64).fit(baskets).freqItemsets
