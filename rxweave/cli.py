@@ -4,26 +4,33 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rxweave.functions.runs import base_name
-from rxweave.operators.enrich import Metadata, item_features, item_names
+from rxweave.operators.enrich import Metadata, item_catalog, item_features, item_names
+from rxweave.operators.network import COMMUNITY_METHODS
+from rxweave.operators.projected import projected_itemsets
 from rxweave.operators.rules import DEFAULT_THRESHOLDS, SUPPORT_DEFINITIONS, Thresholds
-from rxweave.plans.dataset import CONFIDENCES, SUPPORTS, Dataset
+from rxweave.plans.dataset import COHORT, CONFIDENCES, SUPPORTS, Dataset
 from rxweave.plans.registry import analyses
 from rxweave.runtime import build_session, scratch_scope
+from rxweave.search.evaluation import search_articles
+from rxweave.search.index import index_articles, open_index
 from rxweave.sources.claims import USUAL_COLUMNS
 from rxweave.sources.metadata import read_item_features, read_item_names
 from rxweave.sources.tables import read_stream, write_report, write_table
-from rxweave.sources.textfiles import read_folder, read_lines
+from rxweave.sources.textfiles import read_folder, read_lines, read_numbered_lines
 from rxweave.streaming.claims import BasketUpserts, ClaimIngest, MonthlyDrugCounts
 from rxweave.streaming.job import StreamJob
 from rxweave.streaming.literature import LiteratureHits
 from rxweave.streaming.networks import FolderWatch
 from rxweave.streaming.rules import CohortRules
 from rxweave.workflows import claim_files, cohorts, file_sweep, metadata, result_files, studies
+from rxweave.workflows.archive import export_networks, import_networks
 from rxweave.workflows.outputs import gather_runs
+from rxweave.workflows.typed_files import load_typed_files
 
 # Streaming jobs that need nothing but their input, and the table whose rows arrive there.
 _STREAMS = {
@@ -67,6 +74,11 @@ def load_claims(spark: SparkSession, args: Namespace) -> None:
     claim_files.load_claims(spark, args.input, args.output, args.strict)
 
 
+def load_csv(spark: SparkSession, args: Namespace) -> None:
+    """Store CSV files of any layout as tables, with the types that all their values fit."""
+    load_typed_files(read_numbered_lines(spark, args.input), args.output)
+
+
 def load_drugs(spark: SparkSession, args: Namespace) -> None:
     """Upsert the property or the translation file into a table keyed by drug."""
     _LOADERS[args.kind](spark, args.input, args.output)
@@ -123,6 +135,31 @@ def sweep_files(spark: SparkSession, args: Namespace) -> None:
     write_report(states, args.output)
 
 
+def combinations(spark: SparkSession, args: Namespace) -> None:
+    """Store the frequent drug combinations of a dataset's cohorts, down to a very low support."""
+    baskets = Dataset(spark, args.dataset).baskets()
+    found = projected_itemsets(baskets, args.support, COHORT, args.max_size, args.min_count)
+    write_table(found, args.output)
+
+
+def index(spark: SparkSession, args: Namespace) -> None:
+    """Store an index of all the words in a dataset's articles."""
+    index_articles(Dataset(spark, args.dataset).table("abstracts"), args.output, args.refresh)
+
+
+def search(spark: SparkSession, args: Namespace) -> None:
+    """Store the articles of an index that satisfy each search, with where they match."""
+    write_table(search_articles(open_index(spark, args.input), args.searches), args.output)
+
+
+def evidence(spark: SparkSession, args: Namespace) -> None:
+    """Store the evidence for a dataset's current drugs and keywords, from an index alone."""
+    data = Dataset(spark, args.dataset)
+    catalog = item_catalog(data.names(), data.features())
+    literature = replace(data.literature(), catalog=catalog, index=open_index(spark, args.input))
+    literature.stored_evidence(args.output, refresh=True)
+
+
 def stage(spark: SparkSession, args: Namespace) -> None:
     """Merge a folder's files into a store that keeps the newest file of each name."""
     result_files.FileStore(spark, args.output).deliver(read_folder(spark, args.input))
@@ -131,7 +168,23 @@ def stage(spark: SparkSession, args: Namespace) -> None:
 def cluster(spark: SparkSession, args: Namespace) -> None:
     """Write the node file of every edge file in a folder."""
     files = read_folder(spark, args.input).withColumn("file_path", base_name("file_path"))
-    result_files.cluster_edge_files(files, args.output, _metadata(spark, args))
+    result_files.cluster_edge_files(files, args.output, _metadata(spark, args), args.method)
+
+
+def attach(spark: SparkSession, args: Namespace) -> None:
+    """Give the nodes of a folder's network documents their properties from a file of any width."""
+    files, properties = read_folder(spark, args.input), {"properties": args.features}
+    result_files.attach_property_files(files, args.input, properties, args.output)
+
+
+def export_documents(spark: SparkSession, args: Namespace) -> None:
+    """Write each network of a dataset's archive, however large, as one document."""
+    export_networks(Dataset(spark, args.dataset).table("network_edges"), args.output)
+
+
+def import_documents(spark: SparkSession, args: Namespace) -> None:
+    """Store the nodes and edges of a folder's network documents, however large, as tables."""
+    import_networks(spark, args.input, args.output)
 
 
 def collect(spark: SparkSession, args: Namespace) -> None:
@@ -177,7 +230,7 @@ def stream_articles(spark: SparkSession, args: Namespace) -> None:
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Register the network documents that arrive in a folder."""
     job = FolderWatch(spark, args.output, args.input)
-    _stream(job, job.ticks(), args)
+    _stream(job, job.arrivals(), args)
 
 
 def run(spark: SparkSession, args: Namespace) -> None:
@@ -194,6 +247,7 @@ _ARGUMENTS = {
     "output": {"help": "the folder to write"},
     "file": {"help": "the name of a prepared file"},
     "tables": {"nargs": "+", "help": "the Parquet tables of the runs, in order"},
+    "searches": {"nargs": "+", "help": "quoted phrases joined by AND and OR, with parentheses"},
     "kind": {"choices": _LOADERS},
     "job": {"choices": _STREAMS},
     "analysis": {"choices": sorted(analyses()), "metavar": "analysis", "help": "see `list`"},
@@ -206,6 +260,9 @@ _ARGUMENTS = {
     "--support-on": {"choices": SUPPORT_DEFINITIONS, "default": DEFAULT_THRESHOLDS.support_on},
     "--supports": {"type": float, "nargs": "+", "default": SUPPORTS},
     "--confidences": {"type": float, "nargs": "+", "default": CONFIDENCES},
+    "--min-count": {"type": int, "default": 1, "help": "the fewest prescriptions that count"},
+    "--max-size": {"type": int, "help": "the most drugs in a combination"},
+    "--method": {"choices": COMMUNITY_METHODS, "default": "exact", "help": "how to cluster"},
     "--cohorts": {"nargs": "+", "help": "only these cohorts"},
     "--columns": {"nargs": 2, "metavar": ("ID", "DRUG"), "help": "find these by their headings"},
     "--rename": {"nargs": 2, "metavar": ("PATTERN", "REPLACEMENT"), "default": ("", "")},
@@ -221,6 +278,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     mine_rules: f"input output {_MINING}",
     validate: "input output",
     load_claims: "input output --strict",
+    load_csv: "input output",
     load_drugs: "kind input output",
     prepare: "input output --refresh --columns",
     export_matrix: "input file output --rename",
@@ -228,8 +286,15 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     sweep: "dataset output --supports --confidences --cohorts --support-on"
     " --refresh-baskets --refresh-evidence",
     sweep_files: "input dataset output --drug-field",
+    combinations: "dataset output --support --min-count --max-size",
+    index: "dataset output --refresh",
+    search: "input output searches",
+    evidence: "input dataset output",
     stage: "input output",
-    cluster: "input output --features --names",
+    cluster: "input output --features --names --method",
+    attach: "input output --features",
+    export_documents: "dataset output",
+    import_documents: "input output",
     collect: "input dataset output --refresh-evidence",
     publish: "input dataset output --refresh-evidence",
     gather: "tables output",

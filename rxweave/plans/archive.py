@@ -1,16 +1,22 @@
 """Graph measures over the archive of earlier networks, most of them tiny and some huge."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rxweave.functions.fields import finite
 from rxweave.operators import centrality, components, network
+from rxweave.operators.cliques import maximal_cliques
 from rxweave.operators.communities import modularity
 from rxweave.operators.graphs import ordered_ends, simple_links
-from rxweave.operators.groups import with_aggregates
+from rxweave.operators.groups import join_by_lots, with_aggregates
+from rxweave.operators.matching import matched_communities
 from rxweave.operators.multilevel import multilevel_communities
 from rxweave.operators.paths import path_centrality
 from rxweave.operators.styling import style_edges
 from rxweave.runtime import materialize, scratch_folder
+from rxweave.sources.large_documents import read_large_documents
 from rxweave.sources.tables import read_table, write_report
+from rxweave.workflows.archive import export_networks
 
 NETWORK = ["network_id"]
 
@@ -144,6 +150,63 @@ SELECT network_id, node_id, degree, coalesce(t, 0) AS triangles,
 FROM degrees LEFT JOIN closed USING (network_id, node_id)"""
 
 
+def network_cliques(spark: SparkSession, folder: str) -> DataFrame:
+    """The fully interlinked groups of three or more drugs: candidates for fixed combinations."""
+    links = _links(spark, folder).withColumn("lift", finite("lift"))
+    return maximal_cliques(links, NETWORK, "lift").selectExpr(
+        "network_id", "members", "size(members) AS n_members", "min_weight AS min_lift"
+    )
+
+
+NETWORK_CLIQUES_SQL = f"""WITH RECURSIVE {_GRAPHS},
+around AS (SELECT network_id, node_id, list(other) AS neighbours FROM arcs GROUP BY ALL),
+cliques AS (
+    SELECT network_id, [node_id] AS members, neighbours AS common FROM around
+    UNION ALL
+    SELECT network_id, list_append(members, node_id), list_intersect(common, neighbours)
+    FROM (SELECT *, unnest(common) AS node_id FROM cliques) JOIN around USING (network_id, node_id)
+    WHERE node_id > members[-1])
+SELECT network_id, members, len(members)::INT AS n_members, min(lift) AS min_lift
+FROM (FROM cliques, unnest(members) a(low_id), unnest(members) b(high_id)
+      WHERE len(members) > 2 AND len(common) = 0)
+JOIN links USING (network_id, low_id, high_id) GROUP BY network_id, members"""
+
+
+def export_archived_networks(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Write every network, however large, as one document, and read its nodes and edges back."""
+    output = output or scratch_folder(spark, "documents")
+    files = export_networks(_edges(spark, folder), output)
+    stored = read_large_documents(spark, output, files, node_columns=["id", "label"])
+    edges = stored.edges.drop("edge_pos").selectExpr("'edge' AS element", "*")
+    nodes = stored.nodes.selectExpr(
+        "'node' AS element", "file_path", "id AS source_id", "label AS source_label"
+    )
+    names = stored.documents.selectExpr("file_path", "bigint(run_tag) AS network_id", "size")
+    entries = edges.unionByName(nodes, allowMissingColumns=True)
+    named = join_by_lots(entries, names, ["file_path"], "size", F.array("source_id", "target_id"))
+    return named.select("network_id", *entries.drop("file_path").columns)
+
+
+EXPORT_ARCHIVED_NETWORKS_SQL = """WITH
+kept AS (FROM network_edges WHERE source_id <> target_id),
+nodes AS (
+    SELECT network_id, id, min(label) AS label
+    FROM (SELECT network_id, unnest([source_id, target_id]) AS id,
+                 unnest([source_label, target_label]) AS label FROM kept)
+    GROUP BY ALL)
+SELECT k.network_id, 'edge' AS element, source_id, target_id, s.label AS source_label,
+       t.label AS target_label, max(freq) AS freq,
+       max(support_pct) FILTER (isfinite(support_pct)) AS support_pct,
+       max(lift) FILTER (isfinite(lift)) AS lift
+FROM kept k
+JOIN nodes s ON s.network_id = k.network_id AND s.id = source_id
+JOIN nodes t ON t.network_id = k.network_id AND t.id = target_id
+GROUP BY ALL
+UNION ALL SELECT network_id, 'node', id, NULL, label, NULL, NULL, NULL, NULL FROM nodes"""
+
+
 def node_path_centrality(spark: SparkSession, folder: str) -> DataFrame:
     """Which drugs lie on the shortest paths between others, and which are near all the rest."""
     return path_centrality(_links(spark, folder), NETWORK).withColumnRenamed("id", "node_id")
@@ -158,3 +221,8 @@ def large_network_communities(
     links = simple_links(_edges(spark, folder), NETWORK)
     write_report(modularity(links, nodes, NETWORK), output)
     return nodes.selectExpr("network_id", "id AS node_id", "community")
+
+
+def community_merge_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """How each network's communities form from pairs: who merges into whom, and in which round."""
+    return matched_communities(_links(spark, folder), NETWORK).withColumnRenamed("id", "node_id")

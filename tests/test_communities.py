@@ -10,8 +10,9 @@ from hypothesis import strategies as st
 from rxweave.operators.communities import communities, modularity, partition_agreement
 from rxweave.operators.components import connected_components
 from rxweave.operators.graphs import simple_links
+from rxweave.operators.matching import matched_communities
 from rxweave.operators.multilevel import multilevel_communities
-from rxweave.plans.archive import NETWORK, large_network_communities
+from rxweave.plans.archive import NETWORK, community_merge_tree, large_network_communities
 from rxweave.sources.tables import read_table
 from tests.compare import assert_rows, rows
 from tests.helpers import frame
@@ -141,6 +142,38 @@ def test_multilevel_communities_of_every_archived_network_are_nearly_as_good(
         assert score >= greedy[network] - (0.05 if n_edges >= 1000 else 0.1)
 
 
+def test_merging_in_rounds_is_nearly_as_good_and_its_tree_gives_its_communities(spark, datasets):
+    links, graphs = archived_graphs(spark, f"{datasets}/sf0.1")
+    found = community_merge_tree(spark, f"{datasets}/sf0.1").withColumnRenamed("node_id", "id")
+    trees = {}
+    for node in found.collect():
+        trees.setdefault(node.network_id, {})[node.id] = node
+    greedy = modularity(links, communities(links, NETWORK), NETWORK)
+    greedy = dict(rows(greedy, "network_id", "modularity"))
+    scores = dict(rows(modularity(links, found, NETWORK), "network_id", "modularity"))
+    assert sum(scores.values()) > sum(greedy.values()) - 0.005 * len(graphs)
+    for network, edges in graphs.items():
+        tree = trees[network]
+        part = {node.id: node.community for node in tree.values()}
+        assert max(merge_gains(edges, part).values(), default=0) <= 0
+        assert scores[network] >= greedy[network] - (0.05 if len(edges) >= 100 else 0.1)
+        roots = [node.community for node in tree.values() if node.merged_into is None]
+        assert sorted(roots) == sorted(set(part.values()))
+        for node in tree.values():
+            parent = tree.get(node.merged_into, node)
+            assert parent.community == node.community <= node.id
+            assert parent.merge_round is None or parent.merge_round > node.merge_round
+
+
+def test_chains_and_hubs_take_few_rounds(spark):
+    chain = [("chain", node, node + 1) for node in range(20_000)]
+    star = [("star", 0, leaf) for leaf in range(1, 20_000)]
+    twins = [("twins", hub, leaf) for hub in (0, 1) for leaf in range(2, 20_000)]
+    found = matched_communities(frame(spark, chain + star + twins, LINKS), ["graph"])
+    assert all(last < 50 for _, last in rows(found.groupBy("graph").max("merge_round")))
+    assert rows(found.where("graph = 'star'").select("community").distinct()) == [(0,)]
+
+
 @pytest.fixture(scope="module")
 def tangled(spark):
     """Planted clusters with noise and a hub, a long chain and a lone pair."""
@@ -153,7 +186,7 @@ def tangled(spark):
     return frame(spark, [(a, b) for a, b in pairs if a != b], "low_id BIGINT, high_id BIGINT")
 
 
-@pytest.mark.parametrize("method", [communities, multilevel_communities])
+@pytest.mark.parametrize("method", [communities, matched_communities, multilevel_communities])
 def test_the_task_limit_changes_no_row(tangled, method):
     assert rows(method(tangled.repartition(3), task_edges=150)) == rows(method(tangled))
 

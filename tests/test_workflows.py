@@ -387,3 +387,27 @@ def test_the_command_line_lists_and_runs_analyses(spark, odd_data, tmp_path, cap
     run_command(spark, "run", "run_catalog", odd_data, tmp_path)
     assert "run_tag" in spark.read.parquet(f"{tmp_path}/result").columns
     assert not spark.read.parquet(f"{tmp_path}/files/report").isEmpty()
+
+
+def test_the_command_line_indexes_and_searches_articles(spark, odd_data, tmp_path):
+    run_command(spark, "index", odd_data, tmp_path / "index")
+    run_command(spark, "evidence", tmp_path / "index", odd_data, tmp_path / "evidence")
+    keyword = spark.read.parquet(f"{tmp_path}/evidence").first().keyword
+    run_command(spark, "search", tmp_path / "index", tmp_path / "found", f'"{keyword}"', '"qqqq"')
+    found = spark.read.parquet(f"{tmp_path}/found")
+    assert rows(found.select("phrases").distinct()) == [([keyword],)]
+
+
+def test_the_command_line_exports_imports_and_enriches_documents(spark, odd_data, tmp_path):
+    documents, properties = tmp_path / "documents", tmp_path / "properties.csv"
+    properties.write_text("DRUGNAME,first,second\nunused,1,2.5\n")
+    run_command(spark, "export-documents", odd_data, documents)
+    run_command(spark, "import-documents", documents, tmp_path / "imported")
+    run_command(spark, "attach", documents, tmp_path / "attached", "--features", properties)
+    run_command(spark, "load-csv", properties, tmp_path / "typed")
+    imported = rows(spark.read.parquet(f"{tmp_path}/imported/nodes"), "file_path", "node_pos", "id")
+    attached = spark.read.parquet(f"{tmp_path}/attached/nodes/properties")
+    assert imported and rows(attached, "file_path", "node_pos", "id") == imported
+    assert rows(attached.select("features").distinct()) == [([-1, -1],)]
+    report = spark.read.parquet(f"{tmp_path}/typed/report")
+    assert rows(report, "column_pos", "column_type") == [(0, "string"), (1, "int"), (2, "double")]
