@@ -29,6 +29,11 @@ SHARD_BYTES = 4 << 20
 _ROW_BYTES = 256
 _COPIES_PER_LOT = 1024
 
+# The Bloom filter of `fetch`: a key sets four bits in one of at most two million 64-bit words.
+_FILTER_WORDS = 1 << 21
+_KEYS_PER_WORD = 6
+_BITS_PER_KEY = 4
+
 # For each session and setting that is overridden: its own value, and how many blocks override it.
 _overrides: dict[tuple[SparkSession, str], tuple[str, int]] = {}
 _overrides_lock = Lock()
@@ -115,6 +120,26 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return _join_by_key(docs, materialize(unwanted.select(KEY)), "left_anti")
 
 
+def fetch(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join keyed texts to a stored table of `KEY`s, and shuffle few texts but the wanted ones.
+
+    A broadcast Bloom filter of the keys sifts the texts first. Its size is bounded, so beyond some
+    tens of millions of keys it lets more and more others through, which the join then removes.
+    """
+    n_words = min(wanted.count() // _KEYS_PER_WORD + 1, _FILTER_WORDS)
+    hashed = f"xxhash64({', '.join(KEY)})"
+    word = F.expr(f"pmod(shiftright({hashed}, {6 * _BITS_PER_KEY}), {n_words})")
+    bits = (f"shiftleft(1L, int(shiftright({hashed}, {6 * n}) & 63))" for n in range(_BITS_PER_KEY))
+    mask = F.expr(" | ".join(bits))
+    sieve = F.broadcast(wanted.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits")))
+    may_be_wanted = (word == F.col("word")) & (F.col("bits").bitwiseAND(mask) == mask)
+    sifted, keyed = (
+        rows.withColumn("document", F.struct(*KEY)).drop(*KEY)
+        for rows in (texts.join(sieve, may_be_wanted, "left_semi"), wanted)
+    )
+    return sifted.join(keyed, "document").select("document.*", "*").drop("document")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` computed once however often `body` and its lambdas use it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

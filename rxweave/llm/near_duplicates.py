@@ -21,6 +21,7 @@ from rxweave.llm.bagminhash import band_keys, shingle_bags, signatures
 from rxweave.llm.corpus import (
     KEY,
     Corpus,
+    fetch,
     key_columns,
     per_chunk,
     self_cleaning,
@@ -156,8 +157,7 @@ def _bags(nodes: DataFrame, texts: DataFrame, width: int) -> DataFrame:
         members, bounds = shingle_bags(chunk["text"], width).occurrences()
         return {"id": chunk["id"], "bag": list_column(members, bounds)}
 
-    wanted = nodes.selectExpr("id", "struct(first.doc_id, first.text_hash) AS document")
-    fetched = texts.select(F.struct(*KEY).alias("document"), "text").join(wanted, "document")
+    fetched = fetch(texts, nodes.select("id", "first.doc_id", "first.text_hash"))
     schema = "id BIGINT, bag ARRAY<BIGINT>"
     return materialize(per_chunk(fetched.select("id", "text"), spell_out, schema, _CHUNK_BYTES))
 
