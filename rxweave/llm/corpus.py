@@ -1,7 +1,7 @@
 """What the corpus operators share: document keys, bounded shards and joining results back."""
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from functools import reduce, wraps
 from operator import and_
@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rxweave.llm.arrays import bounds_of, changes, runs
-from rxweave.runtime import materialize, scratch_folder, scratch_scope
+from rxweave.runtime import fits_broadcast, materialize, scratch_folder, scratch_scope
 
 # Ids may be null or repeated, so a document is known by its id together with a hash of its text.
 KEY = ["doc_id", "text_hash"]
@@ -29,7 +29,7 @@ SHARD_BYTES = 4 << 20
 _ROW_BYTES = 256
 _COPIES_PER_LOT = 1024
 
-# The Bloom filter of `fetch`: a key sets four bits in one of at most two million 64-bit words.
+# In a Bloom filter, a key sets four bits in one of at most two million 64-bit words.
 _FILTER_WORDS = 1 << 21
 _KEYS_PER_WORD = 6
 _BITS_PER_KEY = 4
@@ -115,29 +115,56 @@ def with_results(docs: DataFrame, results: DataFrame) -> DataFrame:
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows whose `KEY` is not in `unwanted`, with all their columns untouched.
 
-    The keys are stored first, so no text is shuffled while their measured size allows a broadcast.
+    No text is shuffled while the keys' measured size allows a broadcast. Beyond that, only the rows
+    that a Bloom filter of the keys cannot clear are.
     """
-    return _join_by_key(docs, materialize(unwanted.select(KEY)), "left_anti")
+    unwanted = materialize(unwanted.select(KEY))
+    if fits_broadcast(unwanted):
+        return _join_by_key(docs, unwanted, "left_anti")
+    sieve, passes = _sieve(unwanted, F.xxhash64(*KEY), F.xxhash64(*key_columns()))
+    doubtful = _join_by_key(docs.join(sieve, passes, "left_semi"), unwanted, "left_anti")
+    return docs.join(sieve, passes, "left_anti").union(doubtful)
 
 
-def fetch(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Join keyed texts to a stored table of `KEY`s, and shuffle few texts but the wanted ones.
+def sifted(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in the stored table `wanted`, and a few others, without a shuffle.
+
+    This spares a selective join from shuffling the rows that it would discard.
+    """
+    hashed, name = F.xxhash64(*keys), unused_name("key")
+    if fits_broadcast(hashes := wanted.select(hashed.alias(name))):
+        return rows.join(hashes, hashed == F.col(name), "left_semi")
+    return rows.join(*_sieve(wanted, hashed, hashed), "left_semi")
 
-    A broadcast Bloom filter of the keys sifts the texts first. Its size is bounded, so beyond some
-    tens of millions of keys it lets more and more others through, which the join then removes.
+
+def _sieve(keys: DataFrame, held: Column, probed: Column) -> tuple[DataFrame, Column]:
+    """A Bloom filter of the hashes `held` by a stored table, and the join condition of a probe.
+
+    Its size is bounded for the broadcast, so beyond tens of millions of keys more and more passes.
     """
-    n_words = min(wanted.count() // _KEYS_PER_WORD + 1, _FILTER_WORDS)
-    hashed = f"xxhash64({', '.join(KEY)})"
-    word = F.expr(f"pmod(shiftright({hashed}, {6 * _BITS_PER_KEY}), {n_words})")
-    bits = (f"shiftleft(1L, int(shiftright({hashed}, {6 * n}) & 63))" for n in range(_BITS_PER_KEY))
-    mask = F.expr(" | ".join(bits))
-    sieve = F.broadcast(wanted.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits")))
-    may_be_wanted = (word == F.col("word")) & (F.col("bits").bitwiseAND(mask) == mask)
-    sifted, keyed = (
+    n_words = min(keys.count() // _KEYS_PER_WORD + 1, _FILTER_WORDS)
+    number, bits = unused_name("word"), unused_name("bits")
+
+    def word(hashed: Column) -> Column:
+        return F.pmod(F.shiftright(hashed, 6 * _BITS_PER_KEY), F.lit(n_words))
+
+    def mask(hashed: Column) -> Column:
+        places = (F.shiftright(hashed, 6 * n).bitwiseAND(63) for n in range(_BITS_PER_KEY))
+        ones = (F.call_function("shiftleft", F.expr("1L"), place.cast("int")) for place in places)
+        return reduce(lambda some, more: some.bitwiseOR(more), ones)
+
+    words = keys.groupBy(word(held).alias(number)).agg(F.bit_or(mask(held)).alias(bits))
+    has_all_bits = F.col(bits).bitwiseAND(mask(probed)) == mask(probed)
+    return F.broadcast(words), (word(probed) == F.col(number)) & has_all_bits
+
+
+def fetch(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join keyed texts to a stored table of `KEY`s, and shuffle few texts but the wanted ones."""
+    likely, keyed = (
         rows.withColumn("document", F.struct(*KEY)).drop(*KEY)
-        for rows in (texts.join(sieve, may_be_wanted, "left_semi"), wanted)
+        for rows in (sifted(texts, wanted, KEY), wanted)
     )
-    return sifted.join(keyed, "document").select("document.*", "*").drop("document")
+    return likely.join(keyed, "document").select("document.*", "*").drop("document")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -5,10 +5,14 @@ similar nodes in shared buckets, and a link counts only once the two bags have b
 
 No bucket is ever expanded into its pairs. Each node is first compared with the most central node
 of its buckets, which settles most of them. Where a bucket still holds several classes, an exact
-prefix filter picks the few pairs between classes that could reach the threshold.
+prefix filter picks the pairs between classes that could reach the threshold. If those are many, as
+in a family of filled-in templates, each node tries a few partners, the linked classes merge, and
+only what is still apart goes on to the next round.
 """
 
-from functools import partial
+import math
+from functools import partial, reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +29,13 @@ from rxweave.llm.corpus import (
     key_columns,
     per_chunk,
     self_cleaning,
+    sifted,
     with_results,
     without,
 )
 from rxweave.operators.components import connected_components
-from rxweave.operators.groups import top_per_group, with_aggregates
-from rxweave.runtime import materialize
+from rxweave.operators.groups import join_by_lots, top_per_group
+from rxweave.runtime import fits_broadcast, materialize
 
 _SIGNED = (
     "doc_id BIGINT, text_hash BIGINT, copies BIGINT, digest BINARY, size INT, buckets ARRAY<BIGINT>"
@@ -38,6 +43,10 @@ _SIGNED = (
 _CHUNK_BYTES = 1 << 18
 _LINKS_PER_TASK = 100_000
 _PARTNERS_PER_LOT = 1000
+# How many partners a node tries per shingle in the first round. That number grows by the factor
+# when a round fails to halve the pairs, and all pairs are tried once they are within the factor.
+_FIRST_PARTNERS = 2
+_PARTNER_GROWTH = 4
 # Keeps a similarity of exactly the threshold from being lost to rounding.
 _ROUNDING = 1e-12
 
@@ -84,18 +93,19 @@ def duplicate_classes(
 
     stars = _components(_verify(_central_pairs(suspects, share), bags, share), "id", "other")
     classed = suspects.join(stars, "id", "left").selectExpr("*", "nvl(component, id) AS class")
-    unsettled = bags.join(_in_mixed_buckets(materialize(classed)), "id")
-    links = _verify(_pairs_between_classes(unsettled, share), bags, share)
+    mixed = _in_mixed_buckets(materialize(classed))
+    unsettled = sifted(bags, mixed, ["id"]).join(mixed, "id")
+    links = _links_between_classes(_prefixes(unsettled, share), bags, share)
     merged = _components(links, "class", "other_class").toDF("star", "merged")
 
     placed = materialize(
         nodes.join(stars, "id", "left")
         .withColumn("star", F.coalesce("component", "id"))
         .join(merged, "star", "left")
-        .selectExpr("digest", "first", "n_rows", "nvl(merged, star) AS class")
+        .selectExpr("id", "digest", "first", "n_rows", "nvl(merged, star) AS class")
     )
-    named = with_aggregates(placed, ["class"], head="min(first)", class_size="sum(n_rows)")
-    return signed.join(named, "digest").selectExpr(
+    named = materialize(_with_figures(placed, "class", head="min(first)", class_size="sum(n_rows)"))
+    return join_by_lots(signed, named, ["digest"], "n_rows", F.struct(*KEY)).selectExpr(
         *KEY,
         "copies",
         "head.doc_id AS class_id",
@@ -135,6 +145,19 @@ def _sign(width: int, bands: int, band_rows: int, seed: int, chunk: pa.RecordBat
     }
 
 
+def _with_figures(rows: DataFrame, key: str, having: str = "", **figures: str) -> DataFrame:
+    """Add aggregates over each row's `key`, and keep the keys that meet a condition on them.
+
+    The rows of a hot key are spread over tasks by their `id`.
+    """
+    columns = [F.expr(f"{figure} AS {name}") for name, figure in figures.items()]
+    values = rows.groupBy(key).agg(*columns, F.count("*").alias("weight"))
+    values = materialize(values.where(having or "true"))
+    if having and not fits_broadcast(values):
+        rows = sifted(rows, values, [key])
+    return join_by_lots(rows, values, [key], "weight", F.col("id"))
+
+
 def _memberships(nodes: DataFrame, *columns: str) -> DataFrame:
     return nodes.select("id", *columns, F.explode("buckets").alias("bucket"))
 
@@ -142,9 +165,8 @@ def _memberships(nodes: DataFrame, *columns: str) -> DataFrame:
 def _in_shared_buckets(nodes: DataFrame) -> DataFrame:
     """The nodes that share `buckets` with others. `centrality` adds up those buckets' sizes."""
     members = _memberships(nodes, "size", "first")
-    shared = materialize(members.groupBy("bucket").count().where("count > 1"))
     return materialize(
-        members.join(shared, "bucket")
+        _with_figures(members, "bucket", "count > 1", count="count(*)")
         .groupBy("id", "size", "first")
         .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality"))
     )
@@ -163,26 +185,35 @@ def _bags(nodes: DataFrame, texts: DataFrame, width: int) -> DataFrame:
 
 
 def _central_pairs(nodes: DataFrame, share: float) -> DataFrame:
-    """Each node with the `other` node that is the most central one in most of its buckets."""
+    """Each node with the `other` node that is the most central one in most of its buckets.
+
+    The two nodes of a bucket that has no more are a pair as well, which settles that bucket.
+    """
     members = _memberships(nodes, "size", "centrality")
-    led = with_aggregates(members, ["bucket"], leader="max(struct(centrality, id, size))")
+    figures = {"leader": "max(struct(centrality, id, size))", "is_pair": "count(*) = 2"}
     return (
-        led.where("id <> leader.id")
+        _with_figures(members, "bucket", **figures)
+        .where("id <> leader.id")
         .where(f"least(size, leader.size) >= {share}D * (size + leader.size)")
         .groupBy("id")
-        .agg(F.mode("leader.id", deterministic=True).alias("other"))
+        .agg(
+            F.mode("leader.id", deterministic=True).alias("usual"),
+            F.expr("collect_set(IF(is_pair, leader.id, NULL)) AS paired"),
+        )
+        .selectExpr("id", "explode(array_union(paired, array(usual))) AS other")
     )
 
 
 def _in_mixed_buckets(nodes: DataFrame) -> DataFrame:
-    """The nodes, with their `class`, that share a bucket with a node of another class."""
+    """The nodes, with their `class`, in a bucket that has several classes and over two nodes."""
     members = _memberships(nodes, "class")
-    judged = with_aggregates(members, ["bucket"], mixed="min(class) <> max(class)")
-    return materialize(judged.where("mixed").select("id", "class").distinct())
+    is_mixed = "count(*) > 2 AND min(class) <> max(class)"
+    mixed = _with_figures(members, "bucket", "is_mixed", is_mixed=is_mixed)
+    return materialize(mixed.select("id", "class").distinct())
 
 
-def _pairs_between_classes(nodes: DataFrame, share: float) -> DataFrame:
-    """The pairs of nodes in different classes that a prefix filter cannot rule out.
+def _prefixes(nodes: DataFrame, share: float) -> DataFrame:
+    """The shingles of each node through which it could be linked to a node of another class.
 
     With every bag ordered from its rarest shingle on, the overlap of two bags is at most what is
     `left` of either from their first common shingle. That shingle must therefore come early in
@@ -190,37 +221,86 @@ def _pairs_between_classes(nodes: DataFrame, share: float) -> DataFrame:
     """
     sized = nodes.withColumn("size", F.size("bag"))
     shingles = sized.selectExpr("id", "class", "size", "explode(bag) AS shingle")
-    crossing = (
-        shingles.groupBy("shingle")
-        .agg(F.count("*").alias("count"), F.expr("min(class) <> max(class) AS crosses"))
-        .where("crosses")
-        .drop("crosses")
-    )
+    figures = {"count": "count(*)", "crosses": "min(class) <> max(class)"}
     left = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("count"), "shingle"))
-    early = materialize(
-        shingles.join(materialize(crossing), "shingle")
+    return materialize(
+        _with_figures(shingles, "shingle", "crosses", **figures)
         .select(*shingles.columns, left.alias("left"))
         .where(f"left >= {share}D * (size + left)")
     )
-    # Pairs within a shingle's largest class are never walked: one side comes from outside it.
+
+
+def _links_between_classes(prefixes: DataFrame, bags: DataFrame, share: float) -> DataFrame:
+    """Links (`class`, `other_class`) that connect all the classes that any link connects.
+
+    A round deals the holders of each shingle into cells, anew each time, and compares within the
+    cells. A shingle is finished when it has had a single cell, or when a single class holds it.
+    """
+    found, partners, pairs_before = [], _FIRST_PARTNERS, math.inf
+    for turn in count():
+        holders = _contested(prefixes, share)
+        n_holders, pairs = holders.selectExpr("count(*)", "nvl(sum(double(outsiders)), 0)").first()
+        if 2 * pairs > pairs_before:
+            partners *= _PARTNER_GROWTH
+        is_last, pairs_before = pairs <= _PARTNER_GROWTH * partners * n_holders, pairs
+        cells = F.lit(1) if is_last else F.ceil(F.col("outsiders") / partners)
+        dealt = holders.withColumn("cell", F.pmod(F.xxhash64("id", "shingle", F.lit(turn)), cells))
+        candidates = _pairs_in_cells(dealt.withColumn("count", F.col("count") / cells), share)
+        links = materialize(_verify(candidates, bags, share).select("class", "other_class"))
+        found.append(links)
+        if is_last:
+            return reduce(DataFrame.unionByName, found)
+        merged = _components(links, "class", "other_class").toDF("class", "merged")
+        unfinished = holders.where(cells > 1)
+        moved = materialize(unfinished.select("id", "class").distinct().join(merged, "class"))
+        renamed = unfinished.join(moved.drop("class"), "id", "left")
+        prefixes = materialize(
+            renamed.withColumn("class", F.coalesce("merged", "class")).select(prefixes.columns)
+        )
+
+
+def _contested(prefixes: DataFrame, share: float) -> DataFrame:
+    """The holders of the shingles that several classes hold.
+
+    Each has its shingle's `count` of holders, the number of `outsiders` that are not in the
+    largest class among them, and whether it is `in_largest` itself.
+    """
     per_shingle = (
-        early.groupBy("shingle", "class")
+        prefixes.groupBy("shingle", "class")
         .agg(F.count("*").alias("count"), F.min("size").alias("size"))
         .groupBy("shingle")
-        .agg(F.expr("max_by(class, count) AS largest"), F.min("size").alias("least_size"))
+        .agg(
+            F.expr("max(struct(count, class)).class AS largest"),
+            F.expr("min(size) AS least_size"),
+            F.expr("sum(count) AS count"),
+            F.expr("sum(count) - max(count) AS outsiders"),
+        )
+        .where("outsiders > 0")
+        .withColumn("weight", F.col("count"))
     )
-    viable = materialize(
-        early.join(materialize(per_shingle), "shingle")
+    return materialize(
+        join_by_lots(prefixes, materialize(per_shingle), ["shingle"], "weight", F.col("id"))
         .where(f"left >= {share}D * (size + least_size)")
-        .selectExpr(*early.columns, "class = largest AS in_largest")
+        .selectExpr(*prefixes.columns, "count", "outsiders", "class = largest AS in_largest")
     )
-    could_link = F.expr(
-        "a.shingle = b.shingle AND (b.in_largest OR a.class < b.class)"
-        f" AND least(a.left, b.left) >= {share}D * (a.size + b.size)"
+
+
+def _pairs_in_cells(holders: DataFrame, share: float) -> DataFrame:
+    """The pairs of different classes in a cell, of `count` holders, that could be linked.
+
+    Pairs within a shingle's largest class are never walked: one side comes from outside it.
+    """
+    cell, sides = ["shingle", "cell"], ("class", "size", "left")
+    outsiders = holders.where("NOT in_largest").selectExpr(
+        *cell, "count", "id AS other", *(f"{name} AS other_{name}" for name in sides)
+    )
+    return (
+        join_by_lots(holders.drop("count"), outsiders, cell, "count", F.col("id"))
+        .where("in_largest OR other_class < class")
+        .where(f"least(left, other_left) >= {share}D * (size + other_size)")
+        .select("id", "class", "other", "other_class")
+        .distinct()
     )
-    pairs = viable.where("NOT in_largest").alias("a").join(viable.alias("b"), could_link)
-    ends = pairs.select("a.id", "a.class", "b.id", "b.class")
-    return ends.toDF("id", "class", "other", "other_class").distinct()
 
 
 def _verify(pairs: DataFrame, bags: DataFrame, share: float) -> DataFrame:
@@ -239,16 +319,14 @@ def with_bags(pairs: DataFrame, bags: DataFrame) -> DataFrame:
     sized = ends.groupBy("id").agg(F.ceil(F.count("*") / _PARTNERS_PER_LOT).alias("lots"))
     hubs, lots = materialize(sized.where("lots > 1")), F.coalesce("lots", F.lit(1))
     every_lot = F.explode(F.sequence(F.lit(1), lots))
-    copies = bags.join(hubs, "id", "left").select("id", "bag", every_lot)
-    lot = F.pmod(F.xxhash64("id", "other"), lots) + 1
-    for end in ("id", "other"):
-        pairs = pairs.join(hubs.toDF(end, "lots"), end, "left")
-        pairs = pairs.withColumn(f"{end}_lot", lot).drop("lots")
-    return (
-        pairs.join(copies.toDF("id", "bag", "id_lot"), ["id", "id_lot"])
-        .join(copies.toDF("other", "other_bag", "other_lot"), ["other", "other_lot"])
-        .drop("id_lot", "other_lot")
-    )
+    dealt, lot, copies = pairs, F.pmod(F.xxhash64("id", "other"), lots) + 1, {}
+    for end, bag in (("id", "bag"), ("other", "other_bag")):
+        own_hubs, needed = hubs.toDF(end, "lots"), sifted(bags.toDF(end, bag), pairs, [end])
+        dealt = dealt.join(own_hubs, end, "left").withColumn(f"{end}_lot", lot).drop("lots")
+        copies[end] = needed.join(own_hubs, end, "left").withColumn(f"{end}_lot", every_lot)
+    for end, own in copies.items():
+        dealt = dealt.join(own.drop("lots"), [end, f"{end}_lot"]).drop(f"{end}_lot")
+    return dealt
 
 
 def _components(links: DataFrame, *ends: str) -> DataFrame:

@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 from itertools import combinations
@@ -5,12 +6,22 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from rxweave.llm import queries
+from rxweave.llm import corpus, near_duplicates, queries
 from rxweave.llm.bagminhash import Bags, signatures
+from rxweave.llm.corpus import KEY, fetch, keyed_texts, without
 from rxweave.llm.near_duplicates import drop_near_duplicates, mark_near_duplicates, with_bags
 from rxweave.llm.words import WORD
-from tests.compare import assert_rows
-from tests.llm.samples import assert_untouched, documents, edited, in_corpus_order, prose
+from rxweave.runtime import materialize
+from tests.compare import assert_rows, rows
+from tests.llm.samples import (
+    assert_untouched,
+    documents,
+    edited,
+    in_corpus_order,
+    odd_rows,
+    prose,
+    with_clashing_columns,
+)
 
 
 def bag_of(text: str) -> Counter:
@@ -66,6 +77,51 @@ def test_classes_equal_those_of_comparing_all_pairs(spark):
     assert_rows(mark_near_duplicates(docs).drop("text"), expected_classes(docs))
 
 
+def filled_templates(count: int) -> list[tuple]:
+    """A text of 240 words with twelve slots of four values. About one pair in 70 is linked."""
+    draw, template = random.Random(count), prose(1, 240).split()
+    texts = [
+        [f"{word}{draw.randrange(4)}" if at % 20 == 9 else word for at, word in enumerate(template)]
+        for _ in range(count)
+    ]
+    return list(enumerate(map(" ".join, texts)))
+
+
+def test_a_template_family_loses_no_link_when_every_join_is_salted(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = documents(session, filled_templates(250))
+    assert_rows(mark_near_duplicates(docs).drop("text"), expected_classes(docs))
+
+
+def test_comparisons_grow_in_proportion_to_a_template_family(spark, monkeypatch):
+    compared = []
+
+    def counting(pairs, bags):
+        compared[-1] += pairs.count()
+        return with_bags(pairs, bags)
+
+    monkeypatch.setattr(near_duplicates, "with_bags", counting)
+    for count in (800, 3200):
+        compared.append(0)
+        marked = mark_near_duplicates(documents(spark, filled_templates(count)))
+        assert_rows(marked.select("class_id", "class_size").distinct(), [(0, count)])
+    assert compared[1] < 6 * compared[0] and compared[1] < 3200 * 150, compared
+
+
+@pytest.mark.parametrize(("broadcast_limit", "words"), [("10m", 9), ("-1", 9), ("-1", 1)])
+def test_a_sieve_of_any_size_changes_no_join(spark, monkeypatch, broadcast_limit, words):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    monkeypatch.setattr(corpus, "_FILTER_WORDS", words)
+    given = odd_rows() + [(number, "short") for number in range(100, 200)]
+    docs = with_clashing_columns(documents(session, given))
+    chosen = "doc_id IS NULL OR doc_id % 3 = 0"
+    keys = materialize(keyed_texts(docs.where(chosen)).select(KEY).distinct())
+    assert_rows(fetch(keyed_texts(docs), keys), rows(keyed_texts(docs.where(chosen))))
+    assert_rows(without(docs, keys), rows(docs.where(f"NOT ({chosen})")))
+
+
 def test_the_threshold_is_inclusive_and_counts_repeats(spark):
     refrain = prose(3, 10) + " "
     texts = [prose(1, 104), prose(1, 84), prose(2, 104), prose(2, 83), refrain * 5, refrain * 20]
