@@ -214,6 +214,8 @@ def duplicated_bytes(spark: SparkSession, folder: str) -> DataFrame:
         "n_removed",
         "bigint(size(removed_spans)) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
+        "removed_spans",
+        "text",
     )
 
 

@@ -68,7 +68,8 @@ def test_query_matches_brute_force(spark, small_data):
     expected = []
     for n, spans, kept in brute_force(spark.read.parquet(f"{small_data}/documents.parquet"), 400):
         gone = sum(end - start for start, end in spans)
-        expected.append((n, len(kept) + gone, gone, len(spans), hashlib.sha256(kept).hexdigest()))
+        figures = len(kept) + gone, gone, len(spans), hashlib.sha256(kept).hexdigest()
+        expected.append((n, *figures, spans, kept.decode(errors="ignore")))
     assert_rows(queries.duplicated_bytes(spark, small_data), expected)
 
 
