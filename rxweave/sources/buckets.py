@@ -30,22 +30,31 @@ class Buckets(NamedTuple):
 
 
 @contextmanager
-def _passing_name(spark: SparkSession) -> Iterator[str]:
-    """A table name for the block. The table has its own path, so dropping it leaves its files."""
+def _passing_table(
+    spark: SparkSession, folder: Folder, schema: StructType, buckets: Buckets
+) -> Iterator[str]:
+    """A folder's table name for the block. It has its own path, so dropping it leaves the files."""
     name = f"rxweave_{uuid.uuid4().hex}"
+    location = folder.address().replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(
+        f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet LOCATION '{location}'"
+        f" CLUSTERED BY ({', '.join(buckets.keys)}) INTO {buckets.count} BUCKETS"
+    )
     try:
         yield name
     finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"DROP TABLE {name}")
 
 
-def save_buckets(frame: DataFrame, path: str, buckets: Buckets, mode: str = "error") -> None:
-    """Store `frame` in buckets, as many of them as the session allows."""
+def save_buckets(frame: DataFrame, path: str, buckets: Buckets, overwrite: bool = False) -> None:
+    """Store `frame` in buckets, as many as the session allows, in a new or overwritten folder."""
     spark = frame.sparkSession
     count = min(buckets.count, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-    folder, writer = Folder(spark, path), frame.write.bucketBy(count, *buckets.keys)
-    with _passing_name(spark) as name:
-        writer.saveAsTable(name, "parquet", mode, path=folder.address())
+    folder = Folder(spark, path)
+    folder.create()
+    with _passing_table(spark, folder, frame.schema, Buckets(buckets.keys, count)) as name:
+        # Spark can free the shuffle files of an insert when it ends, but not those of saveAsTable.
+        frame.write.insertInto(name, overwrite)
     if any(name.startswith("part-") for name in folder.names(".")):
         folder.touch("-".join([_MARKER, str(count), *buckets.keys]))
     else:
@@ -61,12 +70,7 @@ def open_table(spark: SparkSession, path: str, schema: StructType | None = None)
     if marker is None:
         return plain
     _, count, *keys = marker.split("-")
-    location = folder.address().replace("\\", "\\\\").replace("'", "\\'")
-    with _passing_name(spark) as name:
-        spark.sql(
-            f"CREATE TABLE {name} ({plain.schema.toDDL()}) USING parquet"
-            f" CLUSTERED BY ({', '.join(keys)}) INTO {count} BUCKETS LOCATION '{location}'"
-        )
+    with _passing_table(spark, folder, plain.schema, Buckets(keys, int(count))) as name:
         return spark.table(name)
 
 

@@ -89,7 +89,7 @@ def write_table(
         frame = materialize(frame)
     if bucket_by:
         buckets = Buckets(bucket_by, task_count(spark))
-        save_buckets(frame.repartition(buckets.count, *bucket_by), path, buckets, "overwrite")
+        save_buckets(frame.repartition(buckets.count, *bucket_by), path, buckets, overwrite=True)
         stored = open_table(spark, path, frame.schema)
     else:
         writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")

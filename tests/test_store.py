@@ -14,7 +14,7 @@ from rxweave.runtime import (
     scratch_folder,
     scratch_scope,
 )
-from rxweave.sources.buckets import open_table
+from rxweave.sources.buckets import Buckets, materialize_in_buckets, open_table
 from rxweave.sources.filesystem import Folder
 from rxweave.sources.store import StoredTable, cached_tables, combine
 from rxweave.sources.tables import write_table
@@ -166,3 +166,17 @@ def test_buckets_outlast_their_session_and_leave_the_catalog_empty(spark, tmp_pa
 
     write_table(numbers, path)
     assert rows(open_table(spark, path).groupBy("key").count()) == [(n, 10) for n in range(10)]
+
+
+def test_storing_buckets_lets_spark_free_their_shuffle(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_blocks() -> set[str]:
+        return {name for name in disk.getAllBlocks().mkString(" ").split() if "shuffle" in name}
+
+    before = shuffle_blocks()
+    stored = materialize_in_buckets(session.range(100).repartition(3, "id"), Buckets(["id"], 3))
+    assert shuffle_blocks() <= before
+    assert len(stored.inputFiles()) == 3 and len(rows(stored)) == 100

@@ -17,7 +17,7 @@ from rxweave.workflows import claim_files, cohorts, file_sweep, result_files
 from rxweave.workflows.deliveries import ClaimStore
 from rxweave.workflows.publishing import publish_networks
 from rxweave.workflows.studies import analyze_study_files
-from tests.compare import assert_rows, rows
+from tests.compare import assert_rows, rows, stored_steps
 from tests.helpers import (
     TEN_BASKETS,
     baskets_of,
@@ -182,6 +182,19 @@ def test_a_cohort_sweep_reuses_its_baskets_and_evidence(spark, tmp_path):
     assert nodes == [(0, "a", []), (0, "b", ["itch"])]
 
 
+def test_a_second_sweep_does_not_shuffle_its_stored_baskets(spark, tmp_path):
+    def sweep(session):
+        # With very few baskets, Spark would broadcast those instead of the frequent drugs.
+        lines = prescription_lines(session, x=TEN_BASKETS * 200, y=["ab", "c"])
+        literature = small_literature(session, "beta itch")
+        return rows(cohorts.sweep_cohorts(lines, literature, str(tmp_path), [0.2], [0.4]))
+
+    first = sweep(spark)
+    with stored_steps() as steps:
+        assert sweep(spark.newSession()) == first
+    assert steps and not any("tid" in moved for step in steps for moved in step.exchanges)
+
+
 def file_sweep_inputs(spark, *files):
     studies = [(name, name, None, None, name, [20.0], [40.0]) for name in (*files, "missing")]
     lines = [(0, name, text) for name in files for text in TEN_BASKET_LINES]
