@@ -1,35 +1,69 @@
-"""Telling from its drugs which disease a prescription treats."""
+"""Telling from its drugs which disease a prescription treats, by multinomial naive Bayes.
+
+The model is a table with a row per drug, so free-text names of any number never meet in one place.
+"""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxweave.runtime import cached
+from rxweave.operators.groups import join_by_lots
+from rxweave.runtime import materialize
+
+# Logarithms are added up as whole numbers of this fraction, so their order cannot matter.
+_UNIT = 2**32
+
+
+def _with_prior(baskets: DataFrame) -> DataFrame:
+    """A row per basket and `item`, and one with the empty item, which stands for the basket."""
+    return baskets.selectExpr("*", "explode(array_union(items, array(''))) AS item")
+
 
-_EVERY_ITEM = 2**31 - 1
+def fit_classifier(baskets: DataFrame) -> DataFrame:
+    """Each `item` with its `n_baskets` and its `log_chances`, in the order of the `cohorts`.
 
+    Counts are smoothed by adding 1. The row of the empty item holds the cohorts' own chances.
+    """
+    counts = materialize(_with_prior(baskets).groupBy("item", "cohort").count())
+    totals = counts.groupBy("cohort").agg(
+        F.expr("sum(IF(item = '', count, 0))"), F.expr("sum(IF(item = '', 0, count))")
+    )
+    cohorts, n_baskets, n_listed = totals.orderBy("cohort").toArrow().to_pydict().values()
+    if not cohorts:
+        raise ValueError("there are no baskets to learn from")
+    n_items = counts.select("item").distinct().count() - 1
+    is_prior = F.col("item") == ""
+    total = F.when(is_prior, F.lit([sum(n_baskets) + len(cohorts)] * len(cohorts)))
+    total = total.otherwise(F.lit([listed + n_items for listed in n_listed]))
+    log_chances = F.zip_with(
+        F.lit(cohorts),
+        total,
+        lambda cohort, n: F.log((F.coalesce(F.col("counts")[cohort], F.lit(0)) + 1) / n),
+    )
+    per_item = counts.groupBy("item").agg(
+        F.expr("map_from_entries(collect_list(struct(cohort, count))) AS counts"),
+        F.expr("sum(count) AS n_baskets"),
+    )
+    model = {"log_chances": log_chances, "cohorts": F.when(is_prior, F.lit(cohorts))}
+    return materialize(per_item.withColumns(model).drop("counts"))
 
-def fit_classifier(baskets: DataFrame) -> PipelineModel:
-    """A multinomial naive Bayes model of `cohort`. Scoring needs only the `items` column."""
-    with cached(baskets):
-        cohorts = StringIndexer(inputCol="cohort", outputCol="label", stringOrderType="alphabetAsc")
-        labels = cohorts.fit(baskets)
-        if not labels.labels:
-            raise ValueError("there are no baskets to learn from")
-        stages = [
-            CountVectorizer(inputCol="items", outputCol="features", vocabSize=_EVERY_ITEM),
-            NaiveBayes(probabilityCol="chances"),
-            IndexToString(
-                inputCol="prediction", outputCol="predicted_cohort", labels=labels.labels
-            ),
-        ]
-        return Pipeline(stages=stages).fit(labels.transform(baskets))
 
+def classify(model: DataFrame, baskets: DataFrame) -> DataFrame:
+    """The distinct baskets with their `predicted_cohort` and its `probability`.
 
-def classify(model: PipelineModel, baskets: DataFrame) -> DataFrame:
-    """Add `predicted_cohort` and its `probability`. Unseen drugs carry no weight."""
-    probability = F.array_max(vector_to_array("chances")).alias("probability")
-    return model.transform(baskets).select(*baskets.columns, "predicted_cohort", probability)
+    Only their `items` count, and unseen drugs carry no weight. A tie goes to the first cohort.
+    """
+    cohorts = model.where("item = ''").first().cohorts
+    weights = model.select("item", "n_baskets", "log_chances")
+    sums = (f"sum(bigint(log_chances[{place}] * {_UNIT}))" for place in range(len(cohorts)))
+    scores = ", ".join(f"{total} / count_if(item = '') / {_UNIT}" for total in sums)
+    odds = "aggregate(scores, 0D, (total, score) -> total + exp(score - array_max(scores)))"
+    best = F.array_position("scores", F.array_max("scores")).cast("int")
+    basket = F.struct(baskets.columns)
+    return (
+        join_by_lots(_with_prior(baskets), weights, ["item"], "n_baskets", basket)
+        .groupBy(baskets.columns)
+        .agg(F.expr(f"array({scores}) AS scores"))
+        .withColumn("predicted_cohort", F.element_at(F.lit(cohorts), best))
+        .withColumn("probability", 1 / F.expr(odds))
+        .drop("scores")
+    )

@@ -10,7 +10,7 @@ from rxweave.learning.evaluation import hide_one_item, is_held_out, success_rate
 from rxweave.learning.properties import known_qi, predict_qi
 from rxweave.learning.themes import learn_themes, theme_shares
 from rxweave.operators.groups import top_per_group
-from rxweave.runtime import cached, materialize, run_together
+from rxweave.runtime import cached, materialize
 from rxweave.sources.tables import write_report, write_table
 
 LEADING_DRUGS = 5
@@ -19,13 +19,9 @@ LEADING_DRUGS = 5
 def train_classifier(baskets: DataFrame, output: str) -> DataFrame:
     """Fit the cohort classifier, report its test accuracy per cohort and score every basket."""
     with cached(baskets):
-        model = fit_classifier(baskets.where(~is_held_out("tid")))
+        model = write_table(fit_classifier(baskets.where(~is_held_out("tid"))), f"{output}/model")
         predicted = classify(model, baskets.withColumn("is_test", is_held_out("tid")))
-        scored, _ = run_together(
-            baskets.sparkSession,
-            lambda: materialize(predicted.drop("items")),
-            lambda: model.write().overwrite().save(f"{output}/model"),
-        )
+        scored = materialize(predicted.drop("items"))
     tested = scored.where("is_test")
     report = success_rates(tested, ["cohort"], accuracy="predicted_cohort = cohort")
     write_report(report, output)

@@ -5,7 +5,9 @@ from collections import Counter, defaultdict
 from functools import partial
 
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import functions as F
 
 from rxweave.learning.classifier import classify, fit_classifier
@@ -49,11 +51,26 @@ def test_classifier_beats_the_largest_cohort_and_can_be_reloaded(
     assert sum(row.n_tested * row.accuracy for row in report) == pytest.approx(right)
 
     new = frame(spark, [(drugs_of[scored[0][:2]],), (["unseen"],)], "items ARRAY<STRING>")
-    seen, unseen = classify(PipelineModel.load(f"{tmp_path}/model"), new).collect()
+    classified = classify(spark.read.parquet(f"{tmp_path}/model"), new)
+    seen, unseen = classified.orderBy(F.expr("items = array('unseen')")).collect()
     assert seen.probability == pytest.approx(scored[0].probability)
     assert unseen.predicted_cohort == Counter(row.cohort for row in scored).most_common(1)[0][0]
 
 
+def test_classifier_agrees_with_mllib(spark):
+    cohorts = {"x": random_baskets(1, 200), "y": random_baskets(2, 90, "jihgfedk"), "z": ["k"]}
+    baskets = materialize(baskets_of(spark, **cohorts))
+    labelled = baskets.selectExpr("*", "double(ascii(cohort) - ascii('x')) AS label")
+    stages = [CountVectorizer(inputCol="items", outputCol="features"), NaiveBayes()]
+    expected = [
+        (row.cohort, row.tid, "xyz"[int(row.prediction)], float(max(row.probability)))
+        for row in Pipeline(stages=stages).fit(labelled).transform(labelled).collect()
+    ]
+    found = classify(fit_classifier(baskets), baskets.union(baskets))
+    found = rows(found, "cohort", "tid", "predicted_cohort", "probability")
+    assert found == [pytest.approx(row) for row in sorted(expected)]
+
+
 def test_completion_beats_the_commonest_drugs(spark, medium_data, drugs_of, tmp_path):
     training = defaultdict(Counter)
     for (cohort, tid), drugs in drugs_of.items():
@@ -147,7 +164,7 @@ def test_every_basket_and_every_item_takes_part_in_the_fits(spark):
     weights = learn_themes(baskets, ["cohort"], k=1, steps=1).groupBy("weight").count()
     (rare, n_rare), (common, _) = rows(weights)
     assert n_rare == size and common / rare == pytest.approx(size / 1.01, rel=1e-4)
-    assert len(fit_classifier(baskets).stages[0].vocabulary) == size + 1
+    assert fit_classifier(baskets).where("item <> ''").count() == size + 1
 
 
 def test_themes_ignore_partitioning_and_predict_held_out_drugs(spark, medium_data):
