@@ -30,30 +30,32 @@ def learn_themes(
     baskets: DataFrame, by: Sequence[str], k: int, steps: int = 12, seed: int = 1
 ) -> DataFrame:
     """Each group's `k` themes, as every `item`'s `weight` in every `theme`. They add up to 1."""
+    themes = range(k)
 
     def as_weights(counts: DataFrame) -> DataFrame:
-        weight = F.col("count") / F.sum("count").over(Window.partitionBy(*by, "theme"))
-        return materialize(counts.select(*by, "theme", "item", weight.alias("weight")))
+        """An item's weights travel in one row; its counts are the columns `n0`, `n1` and so on."""
+        shares = (F.col(f"n{t}") / F.sum(f"n{t}").over(Window.partitionBy(*by)) for t in themes)
+        return materialize(counts.select(*by, "item", F.array(*shares).alias("weights")))
 
+    drawn = [f"1000 + pmod(xxhash64({seed}, item, {t}), 1000) AS n{t}" for t in themes]
+    totals = [F.expr(f"sum(counts[{t}]) + {_SMOOTHING} AS n{t}") for t in themes]
     with _chunked(baskets, by) as (items, apply):
-        weights = as_weights(
-            items.select(*by, "item", F.explode(F.lit(list(range(k)))).alias("theme"))
-            .distinct()
-            .withColumn("count", F.expr(f"1000 + pmod(xxhash64({seed}, item, theme), 1000)"))
-        )
+        weights = as_weights(items.select(*by, "item").distinct().selectExpr("*", *drawn))
         for _ in range(steps):
-            counts = apply(weights, _expected_counts, "item STRING, theme INT, count BIGINT")
-            total = F.expr(f"sum(count) + {_SMOOTHING} AS count")
-            weights = as_weights(counts.groupBy(*by, "theme", "item").agg(total))
-    return weights
+            counts = apply(weights, _expected_counts, "item STRING, counts ARRAY<BIGINT>")
+            weights = as_weights(counts.groupBy(*by, "item").agg(*totals))
+    spread = weights.selectExpr("*", "posexplode(weights) AS (theme, weight)")
+    return spread.select(*by, "theme", "item", "weight")
 
 
 def theme_shares(baskets: DataFrame, weights: DataFrame, by: Sequence[str]) -> DataFrame:
     """The `shares` of the themes in each basket whose group has any. Unknown items are ignored."""
+    listed = F.expr("sort_array(collect_list(struct(theme, weight))).weight AS weights")
     modelled = baskets.join(materialize(weights.select(*by).distinct()), list(by), "left_semi")
     with _chunked(modelled, by) as (_, apply):
         schema = f"tid {dict(baskets.dtypes)['tid']}, shares ARRAY<DOUBLE>"
-        return materialize(apply(weights, _shares, schema).select(*by, "tid", "shares"))
+        shares = apply(weights.groupBy(*by, "item").agg(listed), _shares, schema)
+        return materialize(shares.select(*by, "tid", "shares"))
 
 
 @contextmanager
@@ -77,9 +79,9 @@ def _infer(chunk: pa.Table, weights: pa.Table) -> tuple:
     """Each basket's mass per theme, each listed item's part in the themes, and those items."""
     baskets = chunk["items"].combine_chunks()
     items, sizes = baskets.flatten().dictionary_encode(), baskets.value_lengths().to_numpy()
-    k = pc.max(weights["theme"]).as_py() + 1
-    table = np.zeros((len(items.dictionary), k))
-    table[pc.index_in(weights["item"], items.dictionary), weights["theme"]] = weights["weight"]
+    known = pc.list_flatten(weights["weights"]).to_numpy().reshape(len(weights), -1)
+    table = np.zeros((len(items.dictionary), k := known.shape[1]))
+    table[pc.index_in(weights["item"], items.dictionary)] = known
     likelihood, mass = table[items.indices], np.ones((len(sizes), k))
     for _ in range(_SHARE_ROUNDS):
         parts = likelihood * np.repeat(_exp_digamma(mass), sizes, axis=0)
@@ -97,8 +99,7 @@ def _expected_counts(chunk: pa.Table, weights: pa.Table) -> dict:
     _, parts, items = _infer(chunk, weights)
     codes = items.indices.to_numpy()
     counts = np.array([np.bincount(codes, np.rint(part * _UNIT)) for part in parts.T], np.int64)
-    theme, item = np.indices(counts.shape).reshape(2, -1)
-    return {"item": items.dictionary.take(item), "theme": theme, "count": counts.ravel()}
+    return {"item": items.dictionary, "counts": counts.T.tolist()}
 
 
 def _shares(chunk: pa.Table, weights: pa.Table) -> dict:
