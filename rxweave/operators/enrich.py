@@ -19,11 +19,11 @@ def item_features(lines: DataFrame) -> DataFrame:
     """One row per `item` of the property file, from its last line, with a `features` array.
 
     `lines` has `line_no`, `drug_name` and either an array of `cells` or a column for each. Lines
-    without a name and header lines are skipped wherever they stand. No line is cut or padded, and
+    with a null name and header lines are skipped wherever they stand. No line is cut or padded, and
     a cell that is no plain decimal is null. The `feature_width` of the result is that of the
     longest line, even if a later one replaces it.
     """
-    named = lines.where(r"drug_name NOT RLIKE r'(?i)^(DRUGNAME)?\z'")
+    named = lines.where(r"drug_name NOT RLIKE r'(?i)^DRUGNAME\z'")
     columns = lines.drop("line_no", "drug_name").columns
     if columns == ["cells"]:
         cells = named.withColumnRenamed("cells", "features")

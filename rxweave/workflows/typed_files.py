@@ -7,6 +7,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxweave.operators.groups import with_group_values
 from rxweave.runtime import distinct_values, materialize, run_together, scratch_folder
 from rxweave.sources.inference import column_types, find_headers, profile_columns, split_records
 from rxweave.sources.tables import write_report, write_table
@@ -86,34 +87,26 @@ def _store_layout(records: DataFrame, files: DataFrame, layout: str, output: str
     filled, fields = own.select("filled", "fields").first()
     names = stored_names([field.column_name for field in fields])
     casts = [f"CAST(values[{field.column_pos}] AS {field.column_type})" for field in fields]
-    typed = records.join(own, FILE_COLUMN, "left_semi").selectExpr(*casts, FILE_COLUMN)
-    typed = typed.toDF(*names, FILE_COLUMN)
-    if filled:
-        write_table(typed, f"{output}/{table}", [FILE_COLUMN])
-        path = F.concat(F.lit(f"{table}/{FILE_COLUMN}="), FILE_COLUMN)
-    else:
-        # Files without records would get no partitions, so they share one empty table.
-        write_table(typed.drop(FILE_COLUMN), f"{output}/{table}")
-        path = F.lit(table)
+    # Files without records would get no partitions, so they share one empty table.
+    by = [FILE_COLUMN] if filled else []
+    typed = records.join(own, FILE_COLUMN, "left_semi").selectExpr(*casts, *by)
+    write_table(typed.toDF(*names, *by), f"{output}/{table}", by)
 
     stored = records.sparkSession.read.parquet(f"{output}/{table}")
-    if not filled:
-        stored = stored.withColumn(FILE_COLUMN, F.lit(""))
-    stored_name, stored_type = map(list, zip(*stored.drop(FILE_COLUMN).dtypes, strict=True))
+    stored_name, stored_type = map(list, zip(*stored.dtypes, strict=True))
     plain = [f"c{position}" for position in range(len(names))]
     missing = ", ".join(f"count_if({name} IS NULL)" for name in plain)
     figures = F.count("*").alias("n_records"), F.expr(f"array({missing}) AS missing")
-    counted = stored.toDF(*plain, FILE_COLUMN).groupBy(FILE_COLUMN).agg(*figures)
     return (
-        own.join(counted, FILE_COLUMN, "left")
-        .withColumn("column_pos", F.explode("fields.column_pos"))
+        with_group_values(own, stored.toDF(*plain, *by).groupBy(*by).agg(*figures), by)
+        .selectExpr("*", "posexplode(missing) AS (column_pos, n_missing)")
         .select(
             FILE_COLUMN,
-            path.alias("table"),
-            F.expr("nvl(n_records, 0) AS n_records"),
+            F.concat_ws(f"/{FILE_COLUMN}=", F.lit(table), *by).alias("table"),
+            "n_records",
             "column_pos",
             F.get(F.lit(stored_name), "column_pos").alias("stored_name"),
             F.get(F.lit(stored_type), "column_pos").alias("column_type"),
-            F.expr("nvl(missing[column_pos], 0) AS n_missing"),
+            "n_missing",
         )
     )
