@@ -108,8 +108,10 @@ def _copy_extents(address: str, in_place: bool, extents: Iterable[dict]) -> None
     for draft, own in groupby(extents, itemgetter("draft")):
         with open_draft(f"{folder}/{draft}") as stream:
             for extent in own:
-                if in_place:
+                if in_place and extent["start"] < extent["end"]:
                     stream.seek(extent["offset"])
+                    # Without a lock, a network file system may write back whole shared pages.
+                    os.lockf(stream.fileno(), os.F_LOCK, extent["end"] - extent["start"])
                 spools, path = task_storage(extent["spool"])
                 with spools.open_input_file(path) as spool:
                     for at in range(extent["start"], extent["end"], _BUFFER_BYTES):

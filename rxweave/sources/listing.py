@@ -99,11 +99,11 @@ class Slice(InputPartition):
                 if not self._takes(entry.name):
                     continue
                 try:
-                    details = entry.stat()
+                    details, link = entry.stat(), entry.stat(follow_symlinks=False)
                 except FileNotFoundError:
                     # A dangling link, or a file that was renamed while the folder was read.
                     continue
-                if stat.S_ISREG(details.st_mode) and details.st_ctime_ns >= self.since_ns:
+                if stat.S_ISREG(details.st_mode) and link.st_ctime_ns >= self.since_ns:
                     yield entry.name, details.st_size, details.st_mtime_ns // 10**6
 
     def _remote(self) -> Iterator[tuple]:
