@@ -1,7 +1,6 @@
 """Drug combinations of any size."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rxweave.functions.measures import percent, reaches
 from rxweave.operators import itemsets
@@ -121,15 +120,16 @@ SELECT grp AS cohort, len(drugs)::INT AS n_drugs,
 FROM counted JOIN totals USING (grp) QUALIFY place <= 10"""
 
 
-def niche_combinations(spark: SparkSession, folder: str) -> DataFrame:
-    """Drug combinations that recur but are too rare for any usual run, and how tightly they bind.
+def recurring_combinations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every drug combination that recurs, far below the usual support, and how tightly it binds.
 
     `all_confidence` is the share of the commonest member's prescriptions that hold the whole set,
-    and `max_confidence` that of the rarest member's.
+    and `max_confidence` that of the rarest member's. A `niche` set is too rare for any usual run.
     """
     baskets = Dataset(spark, folder).baskets()
     sets = projected_itemsets(baskets, NICHE_SUPPORT, COHORT, min_count=NICHE_COUNT)
-    return sets.where(~reaches("freq", BROAD.min_support) & (F.size("items") > 1)).selectExpr(
+    marked = sets.where("size(items) > 1").withColumn("niche", ~reaches("freq", BROAD.min_support))
+    return marked.selectExpr(
         "cohort",
         "items AS drugs",
         "size(items) AS n_drugs",
@@ -137,11 +137,13 @@ def niche_combinations(spark: SparkSession, folder: str) -> DataFrame:
         "freq / num_transactions AS support",
         "freq / array_max(item_freqs) AS all_confidence",
         "freq / array_min(item_freqs) AS max_confidence",
+        "niche",
     )
 
 
-NICHE_COMBINATIONS_SQL = f"""WITH RECURSIVE {itemsets_sql(NICHE_SUPPORT, NICHE_COUNT)}
+RECURRING_COMBINATIONS_SQL = f"""WITH RECURSIVE {itemsets_sql(NICHE_SUPPORT, NICHE_COUNT)}
 SELECT grp AS cohort, drugs, len(drugs)::INT AS n_drugs, s.freq, s.freq / s.n AS support,
-       s.freq / max(a.freq) AS all_confidence, s.freq / min(a.freq) AS max_confidence
+       s.freq / max(a.freq) AS all_confidence, s.freq / min(a.freq) AS max_confidence,
+       s.freq < {BROAD.min_support} * s.n AS niche
 FROM (SELECT *, unnest(drugs) AS item FROM itemsets) s JOIN singles a USING (grp, item)
-WHERE len(drugs) > 1 AND s.freq < {BROAD.min_support} * s.n GROUP BY grp, drugs, s.freq, s.n"""
+WHERE len(drugs) > 1 GROUP BY grp, drugs, s.freq, s.n"""
