@@ -1,28 +1,27 @@
 """Finding benchmark text in training documents, with suffix arrays of the training shards.
 
 Each task sorts the word suffixes of the shards that it reads, and binary-searches every suffix of
-every benchmark item in them. Training text is not shuffled for that. The benchmark goes to the
-tasks in blocks of a measured size, and a benchmark of several blocks takes a pass for each.
+every benchmark item in them. The corpus is scanned once and its text is not shuffled. The benchmark
+lies in shared storage, in blocks of a measured size, and a task holds one block at a time.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case.
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxweave.llm import arrays
 from rxweave.llm.corpus import (
     KEY,
     SHARD_BYTES,
-    hash_part,
     keyed_texts,
-    let,
     per_chunk,
     self_cleaning,
     with_results,
@@ -31,7 +30,8 @@ from rxweave.llm.corpus import (
 from rxweave.llm.spans import SPANS
 from rxweave.llm.suffixes import match_ranges, suffix_ranks
 from rxweave.llm.words import LETTERS_AND_DIGITS, Words, split_words
-from rxweave.runtime import materialize
+from rxweave.runtime import materialize, scratch_folder
+from rxweave.sources.filesystem import Folder, task_storage
 
 BLOCK_BYTES = 8 << 20
 
@@ -60,16 +60,13 @@ def find_overlaps(
         raise ValueError("a window must hold at least one word")
     schema = (
         f"doc_id BIGINT, text_hash BIGINT, n_words BIGINT, matches {SPANS},"
-        f" item_ids ARRAY<{_id_type(benchmark)}>"
+        f" item_ids ARRAY<{_id_type(benchmark)}>, n_hit BIGINT"
     )
     search = partial(_document_overlaps, window)
-    found = _search(docs, benchmark, search, schema, shard_bytes, block_bytes)
-    united = [_union_of(name).alias(name) for name in ("matches", "item_ids")]
-    hit_words = "array_distinct(flatten(transform(matches, m -> sequence(m.start, m.end - 1))))"
     return (
-        found.groupBy(*KEY, "n_words")
-        .agg(*united)
-        .selectExpr("*", f"bigint(size({hit_words})) AS n_hit")
+        _search(docs, benchmark, search, schema, shard_bytes, block_bytes)
+        .withColumn("item_ids", F.sort_array(F.array_distinct(F.array_compact("item_ids"))))
+        .distinct()
         .selectExpr("*", f"n_hit > 0 AND 100 * n_hit >= {min_percent} * n_words AS contaminated")
     )
 
@@ -128,13 +125,22 @@ class _ShardIndex:
         return match_ranges(self._text, self.order, codes[items.codes], limits)
 
 
-def _union_of(name: str) -> Column:
-    """The distinct entries of a group's arrays. On structs, `array_distinct` is quadratic."""
+class _Blocks:
+    """The stored blocks of the benchmark. A task keeps the last, so a single one is read once."""
 
-    def first_of_each(entries: Column) -> Column:
-        return F.filter(entries, lambda entry, place: ~entry.eqNullSafe(F.get(entries, place - 1)))
+    def __init__(self, addresses: list[str]):
+        self._addresses, self._kept = addresses, {}
 
-    return let(F.sort_array(F.array_compact(F.flatten(F.collect_set(name)))), first_of_each)
+    def __iter__(self) -> Iterator[tuple[pa.Array, Words]]:
+        """The ids and the words of each block's items."""
+        for address in self._addresses:
+            if address not in self._kept:
+                storage, path = task_storage(address)
+                with storage.open_input_file(path) as source:
+                    block = pq.ParquetFile(source).read(use_threads=False)
+                words = split_words(block["text"], LETTERS_AND_DIGITS)
+                self._kept = {address: (block["item_id"].combine_chunks(), words)}
+            yield self._kept[address]
 
 
 def _id_type(benchmark: DataFrame) -> str:
@@ -144,41 +150,50 @@ def _id_type(benchmark: DataFrame) -> str:
 def _search(
     docs: DataFrame,
     benchmark: DataFrame,
-    report: Callable[[pa.Array, Words, pa.RecordBatch], dict],
+    report: Callable[[_Blocks, pa.RecordBatch], dict],
     schema: str,
     shard_bytes: int,
     block_bytes: int,
 ) -> DataFrame:
-    """What `report` finds for each block of items in each shard of documents."""
+    """What `report` finds in each shard of documents with all the blocks of items."""
+    spark = docs.sparkSession
     items = materialize(benchmark.select("item_id", "text").where("text IS NOT NULL").distinct())
-    blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
-    found = []
-    for number in range(blocks):
-        block = items.where(hash_part(blocks, "item_id", "text") == number).toArrow()
-        words = split_words(block["text"], LETTERS_AND_DIGITS)
-        kernel = partial(report, block["item_id"].combine_chunks(), words)
-        found.append(materialize(per_chunk(keyed_texts(docs), kernel, schema, shard_bytes)))
-    return reduce(lambda first, second: first.unionByName(second), found)
-
-
-def _document_overlaps(
-    window: int, item_ids: pa.Array, items: Words, shard: pa.RecordBatch
-) -> dict:
-    index, sizes = _ShardIndex(shard), np.diff(items.bounds)
+    n_blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
+    path = scratch_folder(spark, "benchmark")
+    items.repartition(n_blocks).write.parquet(path)
+    folder = Folder(spark, path)
+    blocks = [f"{folder.address()}/{name}" for name in folder.names(".") if name[:5] == "part-"]
+    return per_chunk(keyed_texts(docs), partial(report, _Blocks(blocks)), schema, shard_bytes)
+
+
+def _mark_matches(index: _ShardIndex, items: Words, window: int, longest: np.ndarray) -> tuple:
+    """Raise `longest` to the length of the match at each word; return the texts and their items."""
+    sizes = np.diff(items.bounds)
     item = np.repeat(np.arange(len(sizes)), sizes)
-    needed = np.minimum(sizes, window)[item]
-    longest, pairs = np.zeros(len(index.order), np.int64), [np.zeros(0, np.int64)]
+    needed, pairs = np.minimum(sizes, window)[item], [np.zeros(0, np.int64)]
     for length, suffix, low, high in index.search(items):
         # Ranges of one length are equal or apart, so each is visited once however many reach it.
         counting = np.flatnonzero(needed[suffix] <= length)
         distinct = counting[np.unique(low[counting], return_index=True)[1]]
-        longest[index.order[arrays.ranges(low[distinct], (high - low)[distinct])]] = length
+        starts = index.order[arrays.ranges(low[distinct], (high - low)[distinct])]
+        longest[starts] = np.maximum(longest[starts], length)
 
         arriving = np.flatnonzero(needed[suffix] == length)
         distinct = arriving[np.unique((low << 32 | item[suffix])[arriving], return_index=True)[1]]
         counts = (high - low)[distinct]
         text = arrays.owner_of(index.bounds, index.order[arrays.ranges(low[distinct], counts)])
         pairs.append(np.unique(text << 32 | np.repeat(item[suffix[distinct]], counts)))
+    return np.divmod(np.unique(np.concatenate(pairs)), 1 << 32)
+
+
+def _document_overlaps(window: int, blocks: _Blocks, shard: pa.RecordBatch) -> dict:
+    index = _ShardIndex(shard)
+    longest, pairs = np.zeros(len(index.order), np.int64), []
+    for item_ids, items in blocks:
+        text, item = _mark_matches(index, items, window, longest)
+        pairs.append(pa.table({"text": text, "item_id": item_ids.take(item)}))
+    matched = pa.concat_tables(pairs).sort_by("text")
+    item_bounds = np.searchsorted(matched["text"].to_numpy(), np.arange(len(shard) + 1))
 
     starts = np.flatnonzero(longest)
     ends = starts + longest[starts]
@@ -186,18 +201,26 @@ def _document_overlaps(
     starts, ends = starts[maximal], ends[maximal]
     origin = index.bounds[arrays.owner_of(index.bounds, starts)]
     matches = pa.StructArray.from_arrays([starts - origin, ends - origin], ["start", "end"])
-    text, matched = np.divmod(np.unique(np.concatenate(pairs)), 1 << 32)
-    item_bounds = np.searchsorted(text, np.arange(len(shard) + 1))
+    match_bounds = np.searchsorted(starts, index.bounds)
+    # A match adds only the words beyond the end of the match before it.
+    added = np.minimum(ends - starts, np.diff(ends, prepend=0))
     return {
         **{name: index.documents[name] for name in KEY},
         "n_words": np.diff(index.bounds) - 1,
-        "matches": arrays.list_column(matches, np.searchsorted(starts, index.bounds)),
-        "item_ids": arrays.list_column(item_ids.take(matched), item_bounds),
+        "matches": arrays.list_column(matches, match_bounds),
+        "item_ids": arrays.list_column(matched["item_id"].combine_chunks(), item_bounds),
+        "n_hit": np.diff(arrays.bounds_of(added)[match_bounds]),
     }
 
 
-def _item_matches(min_words: int, item_ids: pa.Array, items: Words, shard: pa.RecordBatch) -> dict:
-    index, best = _ShardIndex(shard), np.zeros((4, len(item_ids)), np.int64)
+def _item_matches(min_words: int, blocks: _Blocks, shard: pa.RecordBatch) -> dict:
+    index = _ShardIndex(shard)
+    found = pa.concat_tables(_longest_of(index, min_words, *block) for block in blocks)
+    return dict(zip(found.column_names, found.columns, strict=True))
+
+
+def _longest_of(index: _ShardIndex, min_words: int, item_ids: pa.Array, items: Words) -> pa.Table:
+    best = np.zeros((4, len(item_ids)), np.int64)
     for length, suffix, low, high in index.search(items):
         item, firsts = np.unique(arrays.owner_of(items.bounds, suffix), return_index=True)
         best[:, item] = np.full_like(item, length), suffix[firsts], low[firsts], high[firsts]
@@ -205,10 +228,12 @@ def _item_matches(min_words: int, item_ids: pa.Array, items: Words, shard: pa.Re
     length, suffix, low, high = best[:, item]
     place = np.array([index.order[a:b].min() for a, b in zip(low, high, strict=True)], np.int64)
     text = arrays.owner_of(index.bounds, place)
-    return {
-        "item_id": item_ids.take(item),
-        "length": length,
-        "item_start": suffix - items.bounds[item],
-        **{name: index.documents[name].take(text) for name in KEY},
-        "doc_start": place - index.bounds[text],
-    }
+    return pa.table(
+        {
+            "item_id": item_ids.take(item),
+            "length": length,
+            "item_start": suffix - items.bounds[item],
+            **{name: index.documents[name].take(text) for name in KEY},
+            "doc_start": place - index.bounds[text],
+        }
+    )

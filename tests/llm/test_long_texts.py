@@ -4,6 +4,7 @@ import pytest
 
 from rxweave.llm.byte_repeats import remove_duplicate_bytes
 from rxweave.llm.contamination import find_overlaps
+from rxweave.llm.near_duplicates import mark_near_duplicates
 from rxweave.llm.pii import find_personal_data
 from rxweave.llm.quality import quality_ledger
 from rxweave.llm.word_repeats import remove_repeats
@@ -44,3 +45,16 @@ def test_benchmark_overlap(spark, long_doc):
 
 def test_personal_data(long_doc):
     assert_rows(find_personal_data(long_doc).selectExpr("size(pii_spans)"), [(TIMES,)])
+
+
+def test_benchmark_overlap_of_a_periodic_text(spark):
+    docs = documents(spark, [(1, "0 " * 1_000_000)])
+    found = find_overlaps(docs, documents(spark, [(1, "0 " * 300)]).toDF("item_id", "text"))
+    assert_rows(found.select("n_words", "n_hit"), [(1_000_000, 1_000_000)])
+
+
+def test_near_duplicates(long_doc):
+    longer = long_doc.selectExpr("2L", "text || ' and three more'")
+    halved = long_doc.selectExpr("3L", "left(text, length(text) DIV 2)")
+    marked = mark_near_duplicates(long_doc.union(longer).union(halved))
+    assert_rows(marked.select("doc_id", "class_id"), [(1, 1), (2, 1), (3, 3)])
