@@ -9,6 +9,9 @@ are then extended over the words themselves, so hashes decide only where to look
 3. Each shard cuts out the passage around every hit, once for all its copies in the shard.
 4. The passages of a block meet and are extended together, so no pairs of them are ever formed.
 5. Matches that continue each other are chained into maximal repeats.
+
+The shards are stored once and stay where they are. Probes and answers travel through the relays of
+`rxweave.llm.routing`, so that their rows grow in proportion to the corpus.
 """
 
 from functools import partial, reduce
@@ -22,13 +25,15 @@ from pyspark.sql import functions as F
 
 from rxweave.llm import arrays
 from rxweave.llm.corpus import KEY, SHARD_BYTES, Corpus, arrow_schema, hash_part, let, self_cleaning
+from rxweave.llm.routing import FAN_OUT, PACKETS, Network, Records
 from rxweave.llm.spans import gaps_between, merge_spans, with_removed_spans
 from rxweave.llm.words import BLANKS, WORD, Words, split_words
 from rxweave.operators.groups import per_group
 from rxweave.runtime import materialize
+from rxweave.sources.buckets import Buckets, materialize_in_buckets
+
+_TASK_BYTES = 32 << 20
 
-_LOOKUPS = "bucket INT, blocks BINARY, probes BINARY, counts BINARY"
-_HITS = "shard INT, probes BINARY, crowded BINARY"
 _MATCHES = (
     "doc_id BIGINT, text_hash BIGINT, start INT, end INT,"
     " source_id BIGINT, source_hash BIGINT, source_start INT"
@@ -43,15 +48,25 @@ class _Layout(NamedTuple):
     window: int
     buckets: int
     crowd: int
+    fan_out: int
 
     @property
     def block(self) -> int:
         return (self.window + 1) // 2
 
+    @property
+    def network(self) -> Network:
+        return Network(self.buckets, self.fan_out)
+
 
 @self_cleaning
 def find_repeats(
-    docs: DataFrame, window: int = 20, *, shard_bytes: int = SHARD_BYTES, crowd: int = 20_000
+    docs: DataFrame,
+    window: int = 20,
+    *,
+    shard_bytes: int = SHARD_BYTES,
+    crowd: int = 20_000,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Every run of `window` or more words that repeats words which start earlier.
 
@@ -61,15 +76,21 @@ def find_repeats(
     of anything but ASCII white space. Odd rows are treated as the package describes.
 
     A block with more than `crowd` hits is extended in many tasks, one window at a time. Neither
-    that nor `shard_bytes` changes which words are covered.
+    that nor `shard_bytes` or `fan_out` changes which words are covered.
     """
     if window < 1:
         raise ValueError("a window must hold at least one word")
+    if fan_out < 2:
+        raise ValueError("a relay must reach at least two places")
     corpus = Corpus.of(docs)
-    layout = _Layout(window, corpus.parts(shard_bytes), crowd)
-    shards = corpus.documents.select(*KEY, "text", hash_part(layout.buckets, *KEY).alias("shard"))
-    lookups = per_group(shards, ["shard"], partial(_index_and_probe, layout), _LOOKUPS)
-    hits = materialize(per_group(lookups, ["bucket"], partial(_answer_probes, layout), _HITS))
+    layout = _Layout(window, corpus.parts(shard_bytes), crowd, fan_out)
+    dealt = corpus.documents.select(*KEY, "text", hash_part(layout.buckets, *KEY).alias("shard"))
+    stored = Buckets(["shard"], corpus.tasks(_TASK_BYTES))
+    shards = materialize_in_buckets(dealt.repartition(stored.count, "shard"), stored)
+    sent = per_group(shards, ["shard"], partial(_index_and_probe, layout), PACKETS)
+    lookups = layout.network.deliver(sent, "shard", "bucket")
+    answered = per_group(lookups, ["bucket"], partial(_answer_probes, layout), PACKETS)
+    hits = materialize(layout.network.deliver(answered, "bucket", "shard"))
 
     columns = arrow_schema(_FINDINGS)
     with_hits = shards.groupBy("shard").cogroup(hits.groupBy("shard"))
@@ -113,41 +134,27 @@ def _rolling_keys(words: Words, hashes: np.ndarray, width: int, buckets: int) ->
 
 
 def _index_and_probe(layout: _Layout, shard: pa.Table) -> dict:
+    """A record per distinct probe. Its value is twice its count, plus 1 if it is a block too."""
     words = split_words(shard["text"])
     starts, keys = _rolling_keys(words, words.hashes(), layout.block, layout.buckets)
     in_text = arrays.ranges(0, np.diff(words.bounds))[starts]
-    blocks = np.sort(keys[in_text % layout.block == 0])
-    blocks = blocks[arrays.changes(blocks)]
     probes, counts = np.unique(keys, return_counts=True)
-    firsts, _ = arrays.runs(arrays.changes(probes >> 32))
-    bounds = np.append(firsts, len(probes))
-    block_bounds = np.append(np.searchsorted(blocks, probes[firsts]), len(blocks))
-    return {
-        "bucket": probes[firsts] >> 32,
-        "blocks": arrays.binary_column(blocks.astype(np.uint32), block_bounds),
-        "probes": arrays.binary_column(probes.astype(np.uint32), bounds),
-        "counts": arrays.binary_column(counts.astype(np.uint32), bounds),
-    }
-
-
-def _unpack(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    data, bounds = arrays.bytes_of(column)
-    return data.view(np.uint32), bounds // 4
+    values = 2 * counts
+    values[np.searchsorted(probes, np.sort(keys[in_text % layout.block == 0]))] |= 1
+    sender = np.full(len(probes), shard["shard"][0].as_py())
+    return layout.network.send(Records(probes >> 32, sender, probes, values))
 
 
 def _answer_probes(layout: _Layout, lookups: pa.Table) -> dict:
-    index = np.sort(_unpack(lookups["blocks"])[0])
-    probes, bounds = _unpack(lookups["probes"])
-    hits, slots = arrays.look_up(index, probes)
-    totals = np.bincount(slots, _unpack(lookups["counts"])[0][hits])[slots]
+    """A record per probe that hits a repeated block. Its value says whether that is crowded."""
+    probes = Records.of(lookups)
+    hits, slots = arrays.look_up(np.sort(probes.key[probes.value % 2 == 1]), probes.key)
+    totals = np.bincount(slots, probes.value[hits] // 2)[slots]
     # Every block is hit once by its own words.
     hits, totals = hits[totals > 1], totals[totals > 1]
-    senders, sizes = np.unique(arrays.owner_of(bounds, hits), return_counts=True)
-    return {
-        "shard": lookups["shard"].take(senders),
-        "probes": arrays.binary_column(probes[hits], arrays.bounds_of(sizes)),
-        "crowded": arrays.binary_column(totals > layout.crowd, arrays.bounds_of(sizes)),
-    }
+    sender = np.full(len(hits), lookups["bucket"][0].as_py())
+    answers = Records(probes.sender[hits], sender, probes.key[hits], totals > layout.crowd)
+    return layout.network.send(answers)
 
 
 def _anchor_windows(layout: _Layout, words: Words, answers: pa.Table) -> tuple:
@@ -156,9 +163,8 @@ def _anchor_windows(layout: _Layout, words: Words, answers: pa.Table) -> tuple:
     A window with several hits takes the one with the least key. That choice depends on its words
     alone, so all its occurrences meet at the same block.
     """
-    probes, bounds = _unpack(answers["probes"])
-    buckets = np.repeat(answers["bucket"].to_numpy(), np.diff(bounds)).astype(np.uint64)
-    hit_keys = buckets << 32 | probes
+    hits = Records.of(answers)
+    hit_keys = hits.sender.astype(np.uint64) << 32 | hits.key
     in_order = np.argsort(hit_keys)
     hashes = words.hashes()
     starts, keys = _rolling_keys(words, hashes, layout.block, layout.buckets)
@@ -171,7 +177,7 @@ def _anchor_windows(layout: _Layout, words: Words, answers: pa.Table) -> tuple:
     anchored = chosen != _NO_HIT
     windows, hit = windows[anchored], chosen[anchored].astype(np.uint32)
 
-    crowded = arrays.bytes_of(answers["crowded"])[0].view(bool)[in_order[slots[hit]]]
+    crowded = hits.value[in_order[slots[hit]]] == 1
     bucket = np.where(crowded, window_keys[anchored], keys[found[hit]]) >> 32
     firsts, counts = arrays.runs(arrays.changes(hit) | crowded)
     ends = windows[firsts] + counts - 1 + layout.window

@@ -1,11 +1,14 @@
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from rxweave.llm import queries
+from rxweave.llm.routing import FAN_OUT, Network, Records
 from rxweave.llm.word_repeats import find_repeats, remove_repeats
 from rxweave.llm.words import WORD
-from tests.compare import assert_matches_sql, assert_rows, rows
+from tests.compare import assert_matches_sql, assert_rows, rows, stored_steps
 from tests.llm.samples import assert_untouched, documents, edited, in_corpus_order, prose
 
 
@@ -24,7 +27,7 @@ def assert_matches_brute_force(docs, window: int, **options) -> None:
     assert_rows(cleaned.selectExpr("doc_id", "n_removed", kept), map(results.get, given))
 
 
-@pytest.mark.parametrize("options", [{}, {"shard_bytes": 20_000, "crowd": 2}])
+@pytest.mark.parametrize("options", [{}, {"shard_bytes": 20_000, "crowd": 2, "fan_out": 3}])
 def test_odd_rows(odd_docs, options):
     assert_matches_brute_force(odd_docs, 20, **options)
 
@@ -42,7 +45,7 @@ def test_a_passage_in_every_document_and_a_family_of_copies(spark):
     texts = [f"{prose(100 + n, n % 23, 4)} {passage} {prose(300 + n, 9, 4)}" for n in range(150)]
     texts += [edited(original, n, n % 12) for n in range(100)]
     docs = documents(spark, list(enumerate(texts)))
-    assert_matches_brute_force(docs, 20, shard_bytes=30_000, crowd=120)
+    assert_matches_brute_force(docs, 20, shard_bytes=30_000, crowd=120, fan_out=4)
 
 
 def test_a_repeat_is_reported_whole_with_its_source(spark):
@@ -62,6 +65,21 @@ def test_other_columns_null_texts_and_empty_tables(odd_docs, no_docs):
     assert find_repeats(odd_docs.where("text IS NULL")).isEmpty()
 
 
+@pytest.mark.parametrize(("buckets", "hops"), [(220, 1), (10**6, 2), (25 * 10**6, 3)])
+def test_a_shard_sends_few_packets_however_many_buckets_there_are(buckets, hops):
+    network = Network(buckets)
+    records = Records(*np.random.default_rng(0).integers(0, buckets, (4, 500_000)))
+    packets = pa.table(network.send(records))
+    assert len(packets) <= FAN_OUT and len(network.spans()) == hops
+    assert sorted(zip(*Records.of(packets), strict=True)) == sorted(zip(*records, strict=True))
+
+
+def test_stored_shards_are_not_shuffled_again(odd_docs):
+    with stored_steps() as steps:
+        find_repeats(odd_docs, shard_bytes=20_000)
+    assert steps and not any("text" in moved for step in steps for moved in step.exchanges)
+
+
 def test_query_matches_its_sql(spark, medium_data):
     cleaned = queries.repeated_words(spark, medium_data)
     assert_matches_sql(cleaned, queries.REPEATED_WORDS_SQL, medium_data)
