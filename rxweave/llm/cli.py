@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from rxweave.llm import quality
 from rxweave.llm.byte_repeats import remove_duplicate_bytes
 from rxweave.llm.contamination import drop_contaminated, longest_matches
+from rxweave.llm.infilling import fill_in_middle
 from rxweave.llm.interleaving import assign_shards, write_shards
 from rxweave.llm.near_duplicates import drop_near_duplicates
 from rxweave.llm.packing import TIERS, assemble_sequences, assign_steps, pack_documents
 from rxweave.llm.pii import redact_personal_data
+from rxweave.llm.site_templates import extract_main_text, learn_templates
+from rxweave.llm.spelling import count_words, group_variants, word_occurrences
+from rxweave.llm.swar import UNITS
 from rxweave.llm.token_files import write_token_files
 from rxweave.llm.tokens import Encoder
 from rxweave.llm.url_rules import VERDICTS, judge_urls
@@ -33,6 +37,14 @@ def filter_urls(pages: DataFrame, args: Namespace) -> None:
     judged.where("verdict = 'allow'").write.parquet(args.output)
 
 
+def extract_text(pages: DataFrame, args: Namespace) -> None:
+    """Store each site's template in `templates`, and the `pages` with main text instead of html."""
+    path = f"{args.output}/templates"
+    learn_templates(pages).write.parquet(path)
+    extracted = extract_main_text(pages, pages.sparkSession.read.parquet(path))
+    extracted.drop("html").write.parquet(f"{args.output}/pages")
+
+
 def filter_quality(docs: DataFrame, args: Namespace) -> None:
     """Keep the documents that pass every rule of a policy."""
     quality.drop_low_quality(docs, _POLICIES[args.policy]).write.parquet(args.output)
@@ -79,6 +91,18 @@ def redact(docs: DataFrame, args: Namespace) -> None:
     redact_personal_data(docs).write.parquet(args.output)
 
 
+def group_spellings(docs: DataFrame, args: Namespace) -> None:
+    """Store the corpus's words, each with the commoner spelling of which it may be a variant."""
+    vocabulary = count_words(word_occurrences(docs), args.min_length, args.min_count)
+    group_variants(vocabulary, args.ratio).write.parquet(args.output)
+
+
+def infill(docs: DataFrame, args: Namespace) -> None:
+    """Move a middle part of most texts to their end, for a model to learn to fill it in."""
+    examples = fill_in_middle(docs, args.rate, args.suffix_first, unit=args.unit, seed=args.seed)
+    examples.write.parquet(args.output)
+
+
 def shard(docs: DataFrame, args: Namespace) -> None:
     """Write shuffled shards that each hold the corpus's mixture of sources."""
     write_shards(assign_shards(docs, args.shards, source=args.source, seed=args.seed), args.output)
@@ -109,9 +133,15 @@ _ARGUMENTS = {
     "--benchmark": dict(required=True, help="a Parquet table of item_id and text"),
     "--window": dict(type=int, default=13, help="how many words in a row make a match"),
     "--percent": dict(type=float, default=5, help="the share of matched words that is too much"),
+    "--min-length": dict(type=int, default=5, help="the letters of the shortest word"),
+    "--min-count": dict(type=int, default=3, help="the occurrences of the rarest word"),
+    "--ratio": dict(type=float, default=2, help="how much commoner a form is than its variants"),
+    "--rate": dict(type=int, default=90, help="the percentage of texts to rearrange"),
+    "--suffix-first": dict(type=int, default=20, help="the percentage of those led by the suffix"),
+    "--unit": dict(choices=UNITS, default="char", help="what a cut may not split"),
     "--shards": dict(type=int, required=True, help="how many shards to write"),
     "--source": dict(default="source", help="the column whose mixture each shard keeps"),
-    "--seed": dict(type=int, default=0, help="which shuffle to use"),
+    "--seed": dict(type=int, default=0, help="which draws to use"),
     "--vocabulary": dict(required=True, help="a file of the tokenizers library"),
     "--end-id": dict(type=int, required=True, help="the id that ends each document"),
     "--pad-id": dict(type=int, default=0, help="the id that fills a short sequence"),
@@ -121,6 +151,7 @@ _ARGUMENTS = {
 
 _COMMANDS = {
     filter_urls: "--rules --default",
+    extract_text: "",
     filter_quality: "--policy",
     audit_quality: "",
     dedup_documents: "--similarity",
@@ -129,6 +160,8 @@ _COMMANDS = {
     decontaminate: "--benchmark --window --percent",
     audit_benchmark: "--benchmark --window",
     redact: "",
+    group_spellings: "--min-length --min-count --ratio",
+    infill: "--rate --suffix-first --unit --seed",
     shard: "--shards --source --seed",
     pack: "--vocabulary --end-id --pad-id --tiers --ranks",
     tokenize: "--vocabulary --end-id",

@@ -2,6 +2,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from rxweave.llm import cli
+from rxweave.llm.infilling import restore_text
 from rxweave.llm.token_files import read_token_files
 from rxweave.llm.tokens import tokenizer_file
 from tests.compare import assert_rows, rows
@@ -19,8 +20,11 @@ def tables(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("tables")
     urls = ["http://a.org/", "http://me@Example.com:80/x", "http://example.com/", "?", None]
     docs = [(n, text, "web", url) for n, (text, url) in enumerate(zip(TEXTS, urls, strict=True))]
+    pages = [(f"http://example.com/{n}", f"<div>Shop now</div><p>{prose(n, 30)}") for n in range(5)]
     for name, content, schema in [
         ("docs", docs, "doc_id BIGINT, text STRING, source STRING, url STRING"),
+        ("pages", pages, "url STRING, html STRING"),
+        ("typos", [(1, "Colour colour color")], "doc_id BIGINT, text STRING"),
         ("items", [(9, ITEM)], "item_id BIGINT, text STRING"),
         ("rules", [("example.com", "/", "block")], "host STRING, path STRING, verdict STRING"),
     ]:
@@ -30,8 +34,8 @@ def tables(spark, tmp_path_factory):
 
 @pytest.fixture
 def run(spark, tables, tmp_path):
-    def run(command: str, *options, table: str = ""):
-        arguments = [command, tables / "docs", tmp_path / "out", *options]
+    def run(command: str, *options, table: str = "", given: str = "docs"):
+        arguments = [command, tables / given, tmp_path / "out", *options]
         cli.run(spark, cli.parse_arguments([*map(str, arguments)]))
         return spark.read.parquet(f"{tmp_path}/out/{table}")
 
@@ -102,3 +106,19 @@ def test_an_earlier_output_is_refused(run, tmp_path):
     with pytest.raises(FileExistsError):
         run("redact")
     assert (tmp_path / "out" / "mine").read_text() == "kept"
+
+
+def test_pages_lose_their_template(run):
+    extracted = run("extract-text", table="pages", given="pages")
+    assert_rows(extracted.select("text"), [(prose(n, 30),) for n in range(5)])
+
+
+def test_spellings_are_grouped(run):
+    grouped = run("group-spellings", "--min-count", 1, given="typos")
+    assert rows(grouped, "word", "root") == [("color", "colour"), ("colour", "colour")]
+
+
+def test_infilling_can_be_undone(run):
+    examples = run("infill", "--rate", 100, "--unit", "word")
+    assert examples.where("form <> 'plain'").count() == 4
+    assert_rows(examples.select("doc_id", restore_text()), enumerate(TEXTS))
