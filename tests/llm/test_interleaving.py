@@ -1,12 +1,14 @@
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pyarrow.parquet as pq
+import pytest
 
 from rxweave.llm import queries
 from rxweave.llm.interleaving import assign_shards, write_shards
-from tests.compare import rows
-from tests.llm.samples import assert_untouched, odd_rows
+from tests.compare import assert_rows, rows
+from tests.llm.samples import assert_untouched, documents, odd_rows, prose
 
 
 def assert_even_and_gapless(placed: list, shards: int) -> None:
@@ -34,6 +36,33 @@ def test_every_shard_has_the_mixture_whatever_the_partitioning(spark, tmp_path):
     assert [n for file in files for n in pq.read_table(file)["slot"].to_pylist()] == [*range(144)]
 
 
+@pytest.mark.parametrize("shards", [1, 7, 16])
+def test_places_equal_those_of_sorting_all_rows_by_exact_fractions(spark, shards):
+    sources = list(Counter({"hot": 300, "tied": 100, "twin": 100, "": 33, "one": 1}).elements())
+    docs = spark.createDataFrame(list(enumerate(sources)), "doc_id BIGINT, source STRING")
+    shuffled = defaultdict(list)
+    for _, doc_id, source in rows(docs.selectExpr("xxhash64(5, doc_id)", "*")):
+        shuffled[source].append(doc_id)
+    interleaved = sorted(
+        (Fraction(2 * rank + 1, 2 * len(own)), source, doc_id)
+        for source, own in shuffled.items()
+        for rank, doc_id in enumerate(own)
+    )
+    expected, filled = [], Counter()
+    for place, (_, source, doc_id) in enumerate(interleaved):
+        shard = place * shards // len(sources)
+        expected.append((doc_id, source, shard, filled[shard]))
+        filled[shard] += 1
+    assert_rows(assign_shards(docs, shards, identity=["doc_id"], seed=5), expected)
+
+
+def test_texts_of_megabytes_reach_their_shards_whole(spark, tmp_path):
+    given = [(number, prose(number, 1000) * 300) for number in range(4)]
+    docs = documents(spark, given).selectExpr("*", "doc_id % 2 AS source")
+    write_shards(assign_shards(docs, 2), f"{tmp_path}/shards")
+    assert rows(spark.read.parquet(f"{tmp_path}/shards"), "doc_id", "text") == given
+
+
 def test_odd_rows_each_get_a_slot(odd_docs, no_docs):
     assigned = assign_shards(odd_docs.selectExpr("*", "doc_id % 2 AS source", "'x' AS slot"), 30)
     placed = assigned.collect()

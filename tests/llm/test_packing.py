@@ -1,5 +1,6 @@
 import zlib
 from collections import Counter, defaultdict
+from itertools import count
 
 import numpy as np
 from hypothesis import given, settings
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rxweave.llm import queries
 from rxweave.llm.packing import (
+    TIERS,
     Piece,
     assemble_sequences,
     assign_steps,
@@ -68,6 +70,43 @@ def test_only_the_last_sequence_of_a_plan_has_a_gap(lengths):
     assert sorted(places) == [(d, n) for d, length in enumerate(lengths) for n in range(length)]
 
 
+def placed_by_brute_force(lengths: list[int], tiers: list[int]) -> list[tuple]:
+    """Each piece's document, start, length, sequence, offset and tier, from one unsorted list."""
+    longest, placed = tiers[-1], []
+    waiting = [
+        (min(longest, length - start), document, start)
+        for document, length in enumerate(lengths)
+        for start in range(0, length, longest)
+    ]
+    for sequence in count():
+        if not waiting:
+            return placed
+        tier, offset = min(tier for tier in tiers if tier >= max(waiting)[0]), 0
+        while waiting and (gap := tier - offset):
+            whole = max((piece for piece in waiting if piece[0] <= gap), default=min(waiting))
+            waiting.remove(whole)
+            length, document, start = whole
+            if length > gap:
+                waiting.append((length - gap, document, start + gap))
+            placed.append((document, start, min(length, gap), sequence, offset, tier))
+            offset += min(length, gap)
+
+
+def test_the_query_places_every_piece_like_brute_force(spark, small_data):
+    given = encoded(spark.read.parquet(f"{small_data}/documents.parquet"))
+    placed = placed_by_brute_force([len(ids) for _, ids in given], list(TIERS))
+    columns = ["doc_id", "start", "length", "sequence_id", "offset", "tier"]
+    found = rows(queries.packed_pieces(spark, small_data), *columns)
+    assert found == sorted((given[document][0], *rest) for document, *rest in placed)
+
+
+def test_a_text_of_megabytes_is_packed_whole(spark):
+    docs = documents(spark, [(1, prose(1, 200_000)), (2, "short")])
+    pieces = rows(assign_steps(pack_documents(docs, new_encoder())), "doc_id", "start", "ids")
+    packed = np.frombuffer(b"".join(ids for *_, ids in pieces), ID_TYPE)
+    assert packed.tolist() == [each for _, ids in encoded(docs) for each in ids]
+
+
 def test_odd_rows_are_packed_whole_whatever_the_partitioning(odd_docs, no_docs):
     packed = pack_documents(odd_docs, new_encoder(), pool_bytes=100_000)
     pieces = packed.collect()

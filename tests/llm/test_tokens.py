@@ -17,7 +17,7 @@ from rxweave.llm.bitpack import BLOCK_TOKENS, TokenReader, TokenWriter, pack_ids
 from rxweave.llm.token_files import read_token_files, write_token_files
 from rxweave.llm.tokens import ID_TYPE, Encoder, tokenizer_file
 from tests.compare import assert_rows
-from tests.llm.samples import in_corpus_order
+from tests.llm.samples import documents, in_corpus_order, prose
 
 VOCABULARIES = [queries.PACKING_VOCABULARY, queries.FILE_VOCABULARY]
 FRAGMENTS = [
@@ -120,3 +120,12 @@ def test_query_returns_what_the_library_encodes(spark, small_data):
     expected = expected_documents(docs, tokenizer_file(queries.FILE_VOCABULARY))
     stored = queries.stored_token_ids(spark, small_data)
     assert_rows(stored, [(*row[:3], zlib.crc32(row[3])) for row in expected])
+
+
+def test_a_text_of_megabytes_comes_back_whole(spark, tmp_path):
+    vocabulary, texts = tokenizer_file(queries.FILE_VOCABULARY), ["a", prose(1, 200_000), "z"]
+    encoder, path = encoder_at(vocabulary, queries.END_ID), f"{tmp_path}/tokens"
+    write_token_files(documents(spark, list(enumerate(texts))), encoder, path)
+    stored = read_token_files(spark, path).orderBy("doc_id").collect()
+    found = [np.frombuffer(row.ids, ID_TYPE).tolist() for row in stored]
+    assert found == [ids_of(text, vocabulary) for text in texts]

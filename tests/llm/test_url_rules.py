@@ -1,10 +1,12 @@
 import random
+import re
+from itertools import product
 
 import pytest
 
 from rxweave.llm import queries
 from rxweave.llm.url_rules import join_prefixes, judge_urls
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, rows
 from tests.llm.samples import assert_untouched, with_clashing_columns
 
 RULES = "host STRING, path STRING, verdict STRING"
@@ -73,6 +75,40 @@ def test_the_sweep_carries_deep_stacks_across_ranges(spark, many_ranges):
     assert_rows(found, [(n, key, p) for n, key in points for p in prefixes if key.startswith(p)])
 
 
+def judged_by_brute_force(url: str | None, rules: list[tuple]) -> tuple:
+    """An address's host, path, rule and verdict, from trying every rule."""
+    address = re.split("[?#]", (url or "").partition("://")[2])[0]
+    host, slash, path = address.partition("/")
+    host, path = re.sub("[A-Z]", lambda letter: letter[0].lower(), host), slash + path
+    fitting = [
+        (len(own_host + own_path), own_host + own_path, verdict)
+        for own_host, own_path, verdict in rules
+        if f".{host}".endswith(f".{own_host}") and path.startswith(own_path)
+    ]
+    return host, path, *max(fitting, default=(0, None, "allow"))[1:]
+
+
+def test_nested_rules_match_brute_force(spark, many_ranges):
+    # The addresses are made up, and no two rules that fit one are equally long.
+    draw, labels = random.Random(0), ["a" * 8, "a" * 7 + "-", "b" * 8]
+    hosts = [".".join(parts) for depth in (1, 2, 3) for parts in product(labels, repeat=depth)]
+    paths = ["/" + "".join(parts) for depth in range(4) for parts in product("x/é", repeat=depth)]
+    places = draw.sample(list(product(hosts, paths)), 150)
+    rules = [(*place, draw.choice(["allow", "block"])) for place in places]
+    starts, ends = ["s://", "s://a", "s://B.", ""], ["", "x", "?/x", "#x"]
+    urls = ["".join(map(draw.choice, (starts, hosts, paths, ends))) for _ in range(3000)]
+    pages = spark.createDataFrame([(url,) for url in urls], "url STRING")
+    judged = judge_urls(pages, spark.createDataFrame(rules, RULES))
+    assert_rows(judged, [(url, *judged_by_brute_force(url, rules)) for url in urls])
+
+
+def test_query_matches_brute_force(spark, small_data):
+    pages = rows(spark.read.parquet(f"{small_data}/pages.parquet"), "page_id", "url")
+    rules = rows(spark.sql(queries.URL_RULES))
+    expected = [(page_id, *judged_by_brute_force(url, rules)) for page_id, url in pages]
+    assert_rows(queries.url_verdicts(spark, small_data), expected)
+
+
 def test_empty_tables(spark):
     pages, rules = spark.sql("SELECT 'x://a.com/' AS url"), spark.sql(queries.URL_RULES)
     assert judge_urls(pages.limit(0), rules).isEmpty()
