@@ -83,6 +83,21 @@ def test_fewer_sources_keep_the_stated_error_whatever_the_partitioning(spark):
     assert not found[truth == 0].any()
 
 
+def test_a_graph_too_large_for_all_sources_keeps_the_default_error(spark):
+    # Two linked hubs, -1 and -2, each with its own leaves.
+    n, sizes = 42_002, {-1: 30_000, -2: 12_000}
+    leaves = spark.range(n - 2).selectExpr("IF(id < 30000, -1L, -2L) AS low_id", "id AS high_id")
+    found = np.array(rows(path_centrality(leaves.union(frame(spark, [(-2, -1)], LINKS)))))[:, 1:]
+    truth = []
+    for own in (sizes[-2], sizes[-1]):
+        through, far = own * (own - 1) / 2 + own * (n - 1 - own), n - 2 - own
+        truth.append((through / ((n - 1) * (n - 2) / 2), (own + 1 + far / 2) / (n - 1)))
+    for own in sizes.values():
+        truth += [(0, (1 + own / 2 + (n - 2 - own) / 3) / (n - 1))] * own
+    assert not np.allclose(found, truth, rtol=1e-9)
+    assert (np.abs(found - truth) <= np.maximum(0.01, 0.1 * np.array(truth))).all()
+
+
 def test_every_archived_network(spark, odd_data):
     sql = "SELECT network_id, source_id, target_id FROM network_edges WHERE source_id <> target_id"
     networks = defaultdict(list)
