@@ -142,7 +142,7 @@ def _by_length(chunk: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 def _placed(letters: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """A hash of each letter at its place. A word's hash is their sum, which an edit only adjusts."""
+    """A hash of each letter at its place. A word's hash is their sum, which an edit adjusts."""
     return mix(letters + (places + 2).astype(np.uint64) * GOLDEN_GAMMA)
 
 

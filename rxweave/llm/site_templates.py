@@ -9,7 +9,7 @@
 
 Text that recurs is not always template: articles quote each other. So within the article, prose
 goes only if nearly every page of the host has it. A host with too few pages has no template, and no
-template covers a part that one page alone has; there the page's own markup is all there is to go by.
+template covers a part that one page alone has; there only the page's own markup can tell.
 """
 
 from collections import Counter
@@ -173,7 +173,9 @@ class _Remainder:
     def prose_sizes(self) -> Callable[[Element], int]:
         """A function that counts the characters left in an element outside links."""
         both = zip(self.page.pieces, self._kept, strict=True)
-        sizes = (len(text.strip()) * (kept and not owner.in_link) for (text, owner, _), kept in both)
+        sizes = (
+            len(text.strip()) * (kept and not owner.in_link) for (text, owner, _), kept in both
+        )
         running = list(accumulate(sizes, initial=0))
         return lambda element: running[element.end] - running[element.first]
 

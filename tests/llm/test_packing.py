@@ -136,7 +136,8 @@ def test_adding_steps_moves_no_ids_even_without_broadcasts(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "13")
     docs = documents(session, [(n, prose(n, 9 * n)) for n in range(90)])
-    pieces = pack_documents(docs, new_encoder(), pool_bytes=30_000).withColumn("pool", F.lit("mine"))
+    pieces = pack_documents(docs, new_encoder(), pool_bytes=30_000)
+    pieces = pieces.withColumn("pool", F.lit("mine"))
     stepped = assign_steps(pieces)
     assert rows(stepped, *pieces.columns) == rows(pieces)
     moved = exchanged_columns(stepped)

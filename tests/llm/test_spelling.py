@@ -105,4 +105,5 @@ def test_words_are_counted_over_whole_texts(spark):
 
 def test_an_empty_table_has_no_variants(no_docs):
     nothing = group_variants(count_words(word_occurrences(no_docs)))
-    assert nothing.isEmpty() and nothing.columns == ["word", "form", "root", "n", "n_near", "form_n"]
+    assert nothing.isEmpty()
+    assert nothing.columns == ["word", "form", "root", "n", "n_near", "form_n"]
