@@ -29,6 +29,7 @@ from rxweave.streaming.networks import FolderWatch
 from rxweave.streaming.rules import CohortRules
 from rxweave.workflows import claim_files, cohorts, file_sweep, metadata, result_files, studies
 from rxweave.workflows.archive import export_networks, import_networks
+from rxweave.workflows.inventory import take_inventory
 from rxweave.workflows.outputs import gather_runs
 from rxweave.workflows.typed_files import load_typed_files
 
@@ -165,6 +166,11 @@ def stage(spark: SparkSession, args: Namespace) -> None:
     result_files.FileStore(spark, args.output).deliver(read_folder(spark, args.input))
 
 
+def inventory(spark: SparkSession, args: Namespace) -> None:
+    """Record which files below a folder are new, changed, gone or copies of others."""
+    take_inventory(spark, args.input, args.output)
+
+
 def cluster(spark: SparkSession, args: Namespace) -> None:
     """Write the node file of every edge file in a folder."""
     files = read_folder(spark, args.input).withColumn("file_path", base_name("file_path"))
@@ -291,6 +297,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     search: "input output searches",
     evidence: "input dataset output",
     stage: "input output",
+    inventory: "input output",
     cluster: "input output --features --names --method",
     attach: "input output --features",
     export_documents: "dataset output",

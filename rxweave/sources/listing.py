@@ -7,6 +7,8 @@ file is opened.
 On a mounted file system reading names is cheap, and asking for a file's size and times is not. So
 all tasks read the names, and each asks only about the share that hashes to it. Other stores send
 these details with the names, in pages that cannot be fetched side by side; one task lists those.
+
+A whole tree is walked a level at a time, and on any store the folders of a level side by side.
 """
 
 import os
@@ -14,12 +16,13 @@ import re
 import stat
 import time
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import batched
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
@@ -29,8 +32,10 @@ from pyspark.sql.datasource import (
     InputPartition,
 )
 
+from rxweave.runtime import materialize, task_count
 from rxweave.sources.filesystem import Folder, is_mounted, task_storage
 
+_COLUMNS = "file_name STRING, size BIGINT, millis BIGINT"
 _SCHEMA = pa.schema({"file_name": pa.string(), "size": pa.int64(), "millis": pa.int64()})
 _PAGE_FILES = 10_000
 # Every slice reads all the names, so more of them would gain nothing.
@@ -60,11 +65,56 @@ def watch_folder(spark: SparkSession, folder: str, suffix: str = "") -> DataFram
     return _load(spark, spark.readStream, folder, suffix)
 
 
+def walk_folder(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
+    """The rows of `scan_folder` for a folder and all its subfolders, as they are right now.
+
+    The subfolders that one level finds stay in a table, from which tasks list the next. Links to
+    folders are not followed, and a subfolder that vanishes before its turn has no files.
+    """
+    address, tasks = Folder(spark, folder).address().rstrip("/"), task_count(spark)
+    is_folder = F.col("file_name").endswith("/")
+    waiting, n_waiting, levels = spark.sql("SELECT '' AS file_name"), 1, []
+    while n_waiting:
+        # Folders are cut into slices only while there are too few of them to occupy the tasks.
+        count = min(max(tasks // n_waiting, 1), _MOST_SLICES) if is_mounted(address) else 1
+        slices = waiting.selectExpr("file_name", f"explode(sequence(0, {count - 1})) AS number")
+        list_slices = partial(_list_slices, address, suffix, count)
+        spread = slices.repartition(tasks, "file_name", "number")
+        level = materialize(spread.mapInArrow(list_slices, _COLUMNS))
+        levels.append(level.where(~is_folder))
+        n_waiting = (waiting := level.where(is_folder)).count()
+    return _as_files(reduce(DataFrame.unionByName, levels), folder)
+
+
+def _list_slices(
+    address: str, suffix: str, count: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def entries(parent: str, number: int) -> Iterator[tuple]:
+        part = Slice(f"{address}/{parent}", suffix, number, count, with_folders=True)
+        try:
+            yield from ((parent + name, *details) for name, *details in part.entries())
+        except FileNotFoundError:
+            if not parent:
+                raise
+
+    slices = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+    return _pages(entry for parent, number in slices for entry in entries(parent, number))
+
+
+def _pages(entries: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+    for page in batched(entries, _PAGE_FILES):
+        yield pa.record_batch(list(zip(*page, strict=True)), schema=_SCHEMA)
+
+
 def _load(spark: SparkSession, reader, folder: str, suffix: str) -> DataFrame:
     spark.dataSource.register(FolderListing)
     slices = min(spark.sparkContext.defaultParallelism, _MOST_SLICES)
     options = {"address": Folder(spark, folder).address(), "suffix": suffix, "slices": slices}
-    return reader.load(format=FolderListing.name(), **options).select(
+    return _as_files(reader.load(format=FolderListing.name(), **options), folder)
+
+
+def _as_files(listed: DataFrame, folder: str) -> DataFrame:
+    return listed.select(
         F.concat(F.lit(f"{folder.rstrip('/')}/"), "file_name").alias("file_path"),
         F.timestamp_millis("millis").cast("timestamp_ntz").alias("modified_at"),
         "size",
@@ -73,22 +123,31 @@ def _load(spark: SparkSession, reader, folder: str, suffix: str) -> DataFrame:
 
 @dataclass
 class Slice(InputPartition):
-    """The files whose names hash to `number` of `count`, if they arrived `since_ns` or later."""
+    """The files whose names hash to `number` of `count`, if they arrived `since_ns` or later.
+
+    `with_folders` adds the subfolders, each with a slash after its name and no size or time.
+    """
 
     address: str
     suffix: str = ""
     number: int = 0
     count: int = 1
     since_ns: int = 0
+    with_folders: bool = False
 
     def batches(self) -> Iterator[pa.RecordBatch]:
+        return _pages(self.entries())
+
+    def entries(self) -> Iterator[tuple]:
         mounted = _mount_path(self.address)
-        for page in batched(self._mounted(mounted) if mounted else self._remote(), _PAGE_FILES):
-            yield pa.record_batch(list(zip(*page, strict=True)), schema=_SCHEMA)
+        return self._mounted(mounted) if mounted else self._remote()
+
+    def _owns(self, name: str) -> bool:
+        return zlib.crc32(os.fsencode(name)) % self.count == self.number
 
     def _takes(self, name: str) -> bool:
         return (
-            zlib.crc32(os.fsencode(name)) % self.count == self.number
+            self._owns(name)
             and name.lower().endswith(self.suffix.lower())
             and not _CHECKSUM_FILE.fullmatch(name)
         )
@@ -96,6 +155,10 @@ class Slice(InputPartition):
     def _mounted(self, path: str) -> Iterator[tuple]:
         with os.scandir(path) as entries:
             for entry in entries:
+                if self.with_folders and entry.is_dir(follow_symlinks=False):
+                    if self._owns(entry.name):
+                        yield f"{entry.name}/", None, None
+                    continue
                 if not self._takes(entry.name):
                     continue
                 try:
@@ -111,6 +174,8 @@ class Slice(InputPartition):
         for entry in storage.get_file_info(FileSelector(path)):
             if entry.is_file and self._takes(entry.base_name):
                 yield entry.base_name, entry.size, entry.mtime_ns and entry.mtime_ns // 10**6
+            elif self.with_folders and entry.type == FileType.Directory:
+                yield f"{entry.base_name}/", None, None
 
 
 def _mount_path(address: str) -> str | None:
@@ -166,7 +231,7 @@ class FolderListing(DataSource):
         return "rxweave_folder"
 
     def schema(self) -> str:
-        return "file_name STRING, size BIGINT, millis BIGINT"
+        return _COLUMNS
 
     def reader(self, schema) -> FolderReader:
         suffix, slices = self.options.get("suffix", ""), int(self.options.get("slices", 1))
