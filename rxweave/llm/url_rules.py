@@ -4,8 +4,9 @@ With its labels reversed, a host's key `com.example.` begins the keys of all its
 the strings that begin alike form an interval in sort order. So addresses are sorted together with
 the ends of the rules' intervals, and a sweep along that order knows the rules open at each. One
 sweep finds the rule hosts above each host, and a second the rule paths under each of these.
-Nothing needs to be broadcast, so the rules can be as many as the pages. It all runs on Spark's
-built-in functions.
+The second also carries the verdicts, so nothing is joined by rule and no rule's pages meet in one
+task. Nothing needs to be broadcast, so the rules can be as many as the pages. It all runs on
+Spark's built-in functions.
 """
 
 import string
@@ -13,18 +14,24 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxweave.llm.corpus import self_cleaning, text_or_empty
-from rxweave.runtime import distinct_values, materialize
+from rxweave.llm.corpus import self_cleaning, text_or_empty, unused_name
+from rxweave.runtime import distinct_values, materialize, task_count
 
 VERDICTS = ("allow", "block")
 
+_LOTS_PER_TASK = 4
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 # A user name before the host, and a final dot and a port after it.
 _AROUND_HOST = r"(?s)^.*@|\.?(:[0-9]*)?\z"
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, default: str = "allow", *, bare_hosts: bool = False
+    pages: DataFrame,
+    rules: DataFrame,
+    default: str = "allow",
+    *,
+    bare_hosts: bool = False,
+    id_column: str = "page_id",
 ) -> DataFrame:
     """Add the `host` and `path` of each page's `url`, the `rule` that fits it and the `verdict`.
 
@@ -35,6 +42,9 @@ def judge_urls(
     A user name, a final dot and a port count as part of the host. `bare_hosts` strips them, so
     that `//me@example.com.:80` cannot slip past a rule for `example.com`.
 
+    The pages of one address are dealt into lots by their `id_column`, so that it may hold any share
+    of them. A table without that column gets the same rows, from one lot per address.
+
     A null URL, or one without `://`, has an empty host and path. A rule without a host or a known
     verdict is ignored, and one with a null path fits every path. Repeated pages stay repeated, and
     the added columns replace those of the same name.
@@ -45,56 +55,69 @@ def judge_urls(
     if bare_hosts:
         host = F.regexp_replace(host, _AROUND_HOST, "")
     located = pages.drop("rule", "verdict").withColumns({"host": _lower_ascii(host), "path": path})
-    fitting = best_rules(located.select("host", "path").distinct(), rules)
+    lot, n_lots = unused_name("lot"), _LOTS_PER_TASK * task_count(pages.sparkSession)
+    salt = F.col(id_column).cast("string") if id_column in located.columns else F.lit("")
+    located = located.withColumn(lot, F.pmod(F.hash(salt), F.lit(n_lots)))
+    fitting = best_rules(located.select("host", "path", F.col(lot).alias("lot")).distinct(), rules)
     same = F.expr("pages.host = fitting.host AND pages.path = fitting.path")
+    same &= F.col(lot) == F.col("fitting.lot")
     verdict = F.coalesce("fitting.verdict", F.lit(default)).alias("verdict")
     # Addresses compress so well that their stored size would pass for small enough to broadcast.
     joined = located.alias("pages").join(fitting.hint("merge").alias("fitting"), same, "left")
-    return joined.select("pages.*", "fitting.rule", verdict)
+    return joined.select("pages.*", "fitting.rule", verdict).drop(lot)
 
 
 @self_cleaning
 def best_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
-    """The winning `rule` and its `verdict` for each distinct `host` and `path` that has one."""
+    """The winning `rule` and its `verdict` for each of the distinct `addresses` that has one.
+
+    They have a `host` and a `path`, and their other columns are kept.
+    """
     full_key = F.concat("site", F.lit("/"), "path")
     known = materialize(
-        rules.where((F.col("host") != "") & F.col("verdict").isin(*VERDICTS))
+        rules.where(F.col("host").rlike(r"^[^/]+\z") & F.col("verdict").isin(*VERDICTS))
         .select(_lower_ascii(F.col("host")), text_or_empty("path"), "verdict")
         .toDF("host", "path", "verdict")
         .groupBy("host", "path")
-        .agg(F.max("verdict").alias("verdict"))
+        .agg(F.expr("bool_or(verdict = 'block') AS blocks"))
         .withColumn("site", _reversed_host())
-        .select("site", full_key.alias("prefix"), F.concat("host", "path").alias("rule"), "verdict")
+        .select("site", full_key.alias("prefix"), "blocks")
     )
     by_host = addresses.withColumn("key", _reversed_host())
     in_sites = join_prefixes(by_host, known.selectExpr("site AS prefix").distinct())
     by_path = in_sites.withColumnRenamed("prefix", "site").withColumn("key", full_key)
+    # A prefix is the rule's host reversed, a dot, a slash and the rule's path.
+    rule = F.expr("right(host, length(site) - 1) || substr(prefix, length(site) + 2)")
     winner = F.max_by(F.struct("rule", "verdict"), F.struct(F.length("rule"), F.length("site")))
     return (
-        join_prefixes(by_path, known.select("prefix").distinct())
-        .join(known, ["site", "prefix"])
-        .groupBy("host", "path")
+        join_prefixes(by_path, known, flag="blocks")
+        .withColumns({"rule": rule, "verdict": F.expr("IF(blocks, 'block', 'allow')")})
+        .groupBy(addresses.columns)
         .agg(winner.alias("winner"))
-        .select("host", "path", "winner.*")
+        .select(*addresses.columns, "winner.*")
     )
 
 
-def join_prefixes(points: DataFrame, prefixes: DataFrame) -> DataFrame:
+def join_prefixes(points: DataFrame, prefixes: DataFrame, flag: str | None = None) -> DataFrame:
     """Pair each of the distinct `points` with every distinct `prefix` that its `key` starts with.
 
     Intervals of prefixes nest, so those open at any place form a stack in which each is longer
     than the one below. The sweep holds that stack as one bit per length: an interval's start
     pushes its bit and its end pops it. The sorted events are swept in ranges side by side, each
     from the stack that the ranges before it leave, and a frequent key spans several ranges.
+
+    `flag` names a Boolean column of the prefixes to pass on. A length then has a bit for either
+    value, so the stack itself tells which.
     """
-    lengths = list(distinct_values(prefixes.selectExpr("length(prefix) AS n"), "n")) or [0]
-    levels = F.lit(lengths)
-    words = [f"stack_{word}" for word in range((len(lengths) + 63) // 64)]
+    kind = 2 * F.length("prefix") + (F.col(flag).cast("int") if flag else 0)
+    kinds = list(distinct_values(prefixes.select(kind.alias("kind")), "kind")) or [0]
+    levels = F.lit(kinds)
+    words = [f"stack_{word}" for word in range((len(kinds) + 63) // 64)]
 
     # No UTF-8 text holds the byte FF, so it closes an interval after every longer key.
     ends = prefixes.select(
         F.expr("explode(array(binary(prefix), binary(prefix) || X'FF')) AS place"),
-        (F.array_position(levels, F.length("prefix")) - 1).cast("int").alias("level"),
+        (F.array_position(levels, kind) - 1).cast("int").alias("level"),
     )
     flips = [
         f"if(level DIV 64 = {word}, shiftleft(1L, level % 64), 0L) AS {name}"
@@ -121,8 +144,9 @@ def join_prefixes(points: DataFrame, prefixes: DataFrame) -> DataFrame:
     def is_open(_: Column, level: Column) -> Column:
         return F.getbit(F.array(*words)[F.shiftright(level, 6)], level % 64) == 1
 
-    stacked = swept.where("is_point").withColumn("length", F.explode(F.filter(levels, is_open)))
-    return stacked.select(*points.columns, F.left("key", "length").alias("prefix"))
+    stacked = swept.where("is_point").withColumn("kind", F.explode(F.filter(levels, is_open)))
+    passed = [F.expr("kind % 2 = 1").alias(flag)] if flag else []
+    return stacked.select(*points.columns, F.expr("left(key, kind DIV 2) AS prefix"), *passed)
 
 
 def _lower_ascii(text: Column) -> Column:

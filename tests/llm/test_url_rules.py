@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from itertools import product
 
 import pytest
@@ -102,6 +103,27 @@ def test_nested_rules_match_brute_force(spark, many_ranges):
     assert_rows(judged, [(url, *judged_by_brute_force(url, rules)) for url in urls])
 
 
+@pytest.mark.parametrize("hot_url", [None, "x://example.com/en/"])
+def test_an_address_with_half_of_all_pages_is_shared_between_tasks(spark, hot_url):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    urls = [hot_url if number % 2 else f"x://a.com/{number}" for number in range(4000)]
+    pages = session.createDataFrame(list(enumerate(urls)), "page_id BIGINT, url STRING")
+    rules = session.sql(queries.URL_RULES)
+    judged = rows(judge_urls(pages, rules).selectExpr("*", "spark_partition_id()"))
+    known = rows(rules)
+    expected = [(n, url, *judged_by_brute_force(url, known)) for n, url in enumerate(urls)]
+    assert [row[:-1] for row in judged] == expected
+    assert max(Counter(row[-1] for row in judged).values()) < len(urls) / 4
+
+
+def test_a_rule_whose_host_holds_a_slash_fits_no_path(spark):
+    rules = spark.createDataFrame([("com", "/", "allow"), ("//x.com", "", "block")], RULES)
+    judged = judge_urls(spark.sql("SELECT 's://a.com/x./' AS url"), rules)
+    assert rows(judged, "rule", "verdict") == [("com/", "allow")]
+
+
 def test_query_matches_brute_force(spark, small_data):
     pages = rows(spark.read.parquet(f"{small_data}/pages.parquet"), "page_id", "url")
     rules = rows(spark.sql(queries.URL_RULES))
