@@ -68,15 +68,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         shared.remove(name)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, group_rows: int | None = None) -> DataFrame:
     """Compute `frame` once into a scratch table and read it from there.
 
     The table outlives any executor. It also gives the planner a measured size, so it is
     broadcast only while it is under `spark.sql.autoBroadcastJoinThreshold` and shuffled beyond.
+
+    A task holds a whole row group while it writes or reads one. For tables of large rows,
+    `group_rows` limits how many that is.
     """
     spark = frame.sparkSession
     path = scratch_folder(spark, "table")
-    frame.write.parquet(path)
+    options = {"parquet.block.row.count.limit": group_rows} if group_rows else {}
+    frame.write.options(**options).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

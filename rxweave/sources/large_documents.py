@@ -29,8 +29,9 @@ SPLIT_BYTES = 8 << 20
 # An outline becomes one value. That of a network has some 40 bytes for each split.
 LONGEST_OUTLINE = 64 << 20
 
-# Spark reads 4,096 stored rows at a time, so that many batches must fit in memory.
+# A task holds one row group of stored batches at a time, which these two keep to about 4 MB.
 _BATCH_BYTES = 8 << 10
+_GROUP_BATCHES = 512
 _OUTPUT_BYTES = 4 << 20
 _SUMMARIES = "quotes BIGINT, rise_outside BIGINT, rise_inside BIGINT"
 # A batch of entries has a `run` and the number of its `first` entry in that; an outline has none.
@@ -91,12 +92,14 @@ def read_large_documents(
     splits = files.selectExpr("file_path", "size", starts, f"{split_bytes} AS length")
     # Nothing follows a file's last split, so a small file is read only once.
     summaries = _per_split(splits.where("start + length < size"), address, _summarise, _SUMMARIES)
-    fragments = materialize(_per_split(_with_state(splits, summaries), address, _cut, _FRAGMENTS))
+    cut = _per_split(_with_state(splits, summaries), address, _cut, _FRAGMENTS)
+    fragments = materialize(cut, _GROUP_BATCHES)
 
     outlines = _parse_outlines(fragments.where("run IS NULL"))
     small = _small_documents(fragments.where("run IS NOT NULL"), outlines)
     parsed = parse_documents(small, keep=["before"], **parsing)
-    batches = materialize(parsed.select("file_path", "before", "readable", "nodes", "edges"))
+    entries = parsed.select("file_path", "before", "readable", "nodes", "edges")
+    batches = materialize(entries, _GROUP_BATCHES)
 
     checked = batches.groupBy("file_path").agg(F.bool_and("readable").alias("sound"))
     documents = materialize(
