@@ -13,6 +13,7 @@ from rxweave.llm.interleaving import assign_shards, write_shards
 from rxweave.llm.near_duplicates import drop_near_duplicates
 from rxweave.llm.packing import TIERS, assemble_sequences, assign_steps, pack_documents
 from rxweave.llm.pii import redact_personal_data
+from rxweave.llm.respelling import respell
 from rxweave.llm.site_templates import extract_main_text, learn_templates
 from rxweave.llm.spelling import count_words, group_variants, word_occurrences
 from rxweave.llm.swar import UNITS
@@ -97,6 +98,11 @@ def group_spellings(docs: DataFrame, args: Namespace) -> None:
     group_variants(vocabulary, args.ratio).write.parquet(args.output)
 
 
+def correct_spellings(docs: DataFrame, args: Namespace) -> None:
+    """Replace each variant in the texts by the root of its group."""
+    respell(docs, docs.sparkSession.read.parquet(args.variants)).write.parquet(args.output)
+
+
 def infill(docs: DataFrame, args: Namespace) -> None:
     """Move a middle part of most texts to their end, for a model to learn to fill it in."""
     examples = fill_in_middle(docs, args.rate, args.suffix_first, unit=args.unit, seed=args.seed)
@@ -136,6 +142,7 @@ _ARGUMENTS = {
     "--min-length": dict(type=int, default=5, help="the letters of the shortest word"),
     "--min-count": dict(type=int, default=3, help="the occurrences of the rarest word"),
     "--ratio": dict(type=float, default=2, help="how much commoner a form is than its variants"),
+    "--variants": dict(required=True, help="a table that group-spellings has written"),
     "--rate": dict(type=int, default=90, help="the percentage of texts to rearrange"),
     "--suffix-first": dict(type=int, default=20, help="the percentage of those led by the suffix"),
     "--unit": dict(choices=UNITS, default="char", help="what a cut may not split"),
@@ -161,6 +168,7 @@ _COMMANDS = {
     audit_benchmark: "--benchmark --window",
     redact: "",
     group_spellings: "--min-length --min-count --ratio",
+    correct_spellings: "--variants",
     infill: "--rate --suffix-first --unit --seed",
     shard: "--shards --source --seed",
     pack: "--vocabulary --end-id --pad-id --tiers --ranks",
