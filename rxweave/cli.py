@@ -17,12 +17,13 @@ from rxweave.plans.dataset import COHORT, CONFIDENCES, SUPPORTS, Dataset
 from rxweave.plans.registry import analyses
 from rxweave.runtime import build_session, scratch_scope
 from rxweave.search.evaluation import search_articles
-from rxweave.search.index import index_articles, open_index
+from rxweave.search.index import add_articles, index_articles, open_index
 from rxweave.sources.claims import USUAL_COLUMNS
 from rxweave.sources.metadata import read_item_features, read_item_names
 from rxweave.sources.tables import read_stream, write_report, write_table
 from rxweave.sources.textfiles import read_folder, read_lines, read_numbered_lines
 from rxweave.streaming.claims import BasketUpserts, ClaimIngest, MonthlyDrugCounts
+from rxweave.streaming.indexing import ArticleIndexing
 from rxweave.streaming.job import StreamJob
 from rxweave.streaming.literature import LiteratureHits
 from rxweave.streaming.networks import FolderWatch
@@ -39,6 +40,7 @@ _STREAMS = {
     "baskets": (BasketUpserts, "prescription_lines"),
     "rules": (CohortRules, "prescription_lines"),
     "months": (MonthlyDrugCounts, "prescription_lines"),
+    "index": (ArticleIndexing, "abstracts"),
 }
 _LOADERS = {"features": metadata.load_drug_features, "names": metadata.load_drug_names}
 
@@ -148,6 +150,11 @@ def index(spark: SparkSession, args: Namespace) -> None:
     index_articles(Dataset(spark, args.dataset).table("abstracts"), args.output, args.refresh)
 
 
+def extend_index(spark: SparkSession, args: Namespace) -> None:
+    """Add to an index those of a dataset's articles that it lacks."""
+    add_articles(Dataset(spark, args.dataset).table("abstracts"), args.output)
+
+
 def search(spark: SparkSession, args: Namespace) -> None:
     """Store the articles of an index that satisfy each search, with where they match."""
     write_table(search_articles(open_index(spark, args.input), args.searches), args.output)
@@ -221,7 +228,7 @@ def _stream(job: StreamJob, source: DataFrame, args: Namespace) -> None:
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
-    """Keep a table current from the Parquet files of claim or prescription lines in a folder."""
+    """Keep a table current from the Parquet files of lines or articles that arrive in a folder."""
     job, table = _STREAMS[args.job]
     _stream(job(spark, args.output), read_stream(spark, args.input, table), args)
 
@@ -294,6 +301,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     sweep_files: "input dataset output --drug-field",
     combinations: "dataset output --support --min-count --max-size",
     index: "dataset output --refresh",
+    extend_index: "dataset output",
     search: "input output searches",
     evidence: "input dataset output",
     stage: "input output",

@@ -3,16 +3,20 @@
 The postings lie in shard folders by the hash of their term, and within a file in term order. A
 lookup opens only the shards of its terms, and Parquet's statistics and dictionaries skip the row
 groups that lack them. Words are those of `as_phrase`, numbered from 0.
+
+Articles that arrive later form further segments of the same layout, which are read together.
 """
 
 import math
+import uuid
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxweave.functions.names import as_phrase
-from rxweave.runtime import distinct_values, task_count
+from rxweave.runtime import distinct_values, materialize, task_count
 from rxweave.sources.filesystem import Folder
 from rxweave.sources.tables import write_table
 
@@ -20,6 +24,7 @@ from rxweave.sources.tables import write_table
 TEXT = ["doc_id", "fetched_at", "pub_year", "version"]
 
 _COMPLETE = "_INDEX_COMPLETE"
+_BUILD = "_BUILD_"
 # Up to this many terms are named in the filter of a scan. Any more are left to a join.
 _PUSHED_TERMS = 5_000
 _FILES_PER_TASK = 4
@@ -50,11 +55,14 @@ class ArticleIndex(NamedTuple):
 
 def open_index(spark: SparkSession, path: str) -> ArticleIndex:
     """The index stored at `path`. It is an error if there is none or its build did not finish."""
-    if not Folder(spark, f"{path}/postings").has(_COMPLETE):
+    if not _is_complete(spark, path):
         raise FileNotFoundError(f"{path} holds no complete article index")
-    layout = spark.read.parquet(f"{path}/layout").schema
-    postings = spark.read.schema(layout).parquet(f"{path}/postings")
-    return ArticleIndex(postings, spark.read.parquet(f"{path}/lexicon"))
+    layout, segments = spark.read.parquet(f"{path}/layout").schema, _segments(spark, path)
+    postings = (spark.read.schema(layout).parquet(f"{segment}/postings") for segment in segments)
+    lexicon = spark.read.parquet(*(f"{segment}/lexicon" for segment in segments))
+    if len(segments) > 1:
+        lexicon = lexicon.groupBy("term", "shard").agg(F.sum("n_texts").alias("n_texts"))
+    return ArticleIndex(reduce(DataFrame.unionByName, postings), lexicon)
 
 
 def index_articles(articles: DataFrame, path: str, refresh: bool = False) -> ArticleIndex:
@@ -65,12 +73,64 @@ def index_articles(articles: DataFrame, path: str, refresh: bool = False) -> Art
     article weighs on none of them.
     """
     spark = articles.sparkSession
-    folder = Folder(spark, f"{path}/postings")
-    if not refresh and folder.has(_COMPLETE):
+    if not refresh and _is_complete(spark, path):
         return open_index(spark, path)
+    return _write_segment(articles, path, math.isqrt(_FILES_PER_TASK * task_count(spark)))
+
+
+def add_articles(articles: DataFrame, path: str) -> ArticleIndex:
+    """Add the texts that the index at `path` lacks as a new segment, or start an index with them.
+
+    Nothing stored is rewritten, and a segment counts only once it is complete, so a delivery may
+    be repeated after a failure. Every segment adds a scan to a search; a refresh leaves just one.
+    An index takes one writer at a time.
+    """
+    spark = articles.sparkSession
+    if not _is_complete(spark, path):
+        return index_articles(articles, path)
+    known = spark.read.parquet(*(_text_list(spark, segment) for segment in _segments(spark, path)))
+    offered = _versioned(articles).withColumn("text", F.struct(*TEXT))
+    unknown = offered.join(known.select(F.struct(*TEXT).alias("text")), "text", "left_anti")
+    new = materialize(unknown.drop("text").where(as_phrase("doc_text") != ""))
+    if not new.isEmpty():
+        build, n_shards = _build(spark, path)
+        _write_segment(new, f"{path}/additions/{build}/{uuid.uuid4().hex}", n_shards)
+    return open_index(spark, path)
+
+
+def _is_complete(spark: SparkSession, segment: str) -> bool:
+    return Folder(spark, f"{segment}/postings").has(_COMPLETE)
+
+
+def _build(spark: SparkSession, path: str) -> tuple[str, int]:
+    """The name of the latest full build, and the number of shards that its additions must keep."""
+    marker = next(name for name in Folder(spark, path).names("postings") if name.startswith(_BUILD))
+    build, n_shards = marker.removeprefix(_BUILD).split("_")
+    return build, int(n_shards)
+
+
+def _segments(spark: SparkSession, path: str) -> list[str]:
+    """The folders of the latest full build and of the complete additions to it."""
+    additions = f"{path}/additions/{_build(spark, path)[0]}"
+    added = (f"{additions}/{name}" for name in Folder(spark, additions).names("."))
+    return [path, *(segment for segment in added if _is_complete(spark, segment))]
+
+
+def _text_list(spark: SparkSession, segment: str) -> str:
+    """The table of a segment's texts. It is made when first needed, from their first words."""
+    name = f"texts/{_build(spark, segment)[0]}"
+    if not (folder := Folder(spark, f"{segment}/{name}")).has(_COMPLETE):
+        layout = spark.read.parquet(f"{segment}/layout").schema
+        postings = spark.read.schema(layout).parquet(f"{segment}/postings")
+        write_table(postings.where("positions[0] = 0").select(TEXT), f"{segment}/{name}")
+        folder.touch(_COMPLETE)
+    return f"{segment}/{name}"
+
+
+def _write_segment(articles: DataFrame, path: str, n_shards: int) -> ArticleIndex:
     # There are as many shards as lots, and a file for each combination.
-    side = math.isqrt(_FILES_PER_TASK * task_count(spark))
-    shard, lot = (F.pmod(F.xxhash64(*key), F.lit(side)).cast("int") for key in (["term"], TEXT))
+    side = F.lit(n_shards)
+    shard, lot = (F.pmod(F.xxhash64(*key), side).cast("int") for key in (["term"], TEXT))
     placed = _postings(articles).withColumn("shard", shard).repartition("shard", lot)
     ordered = placed.sortWithinPartitions("shard", "term", "doc_id")
     postings = write_table(ordered, f"{path}/postings", ["shard"])
@@ -78,14 +138,20 @@ def index_articles(articles: DataFrame, path: str, refresh: bool = False) -> Art
     lexicon = write_table(counted, f"{path}/lexicon")
     # Without a posting there are no shards, so the types of the columns are kept beside them.
     write_table(postings.limit(0), f"{path}/layout")
+    folder = Folder(articles.sparkSession, f"{path}/postings")
+    folder.touch(f"{_BUILD}{uuid.uuid4().hex}_{n_shards}")
     folder.touch(_COMPLETE)
     return ArticleIndex(postings, lexicon)
 
 
+def _versioned(articles: DataFrame) -> DataFrame:
+    return articles.withColumn("version", F.xxhash64("doc_text"))
+
+
 def _postings(articles: DataFrame) -> DataFrame:
     """Texts are shuffled once, to drop their repeats. Their words are then grouped in place."""
     return (
-        articles.withColumn("version", F.xxhash64("doc_text"))
+        _versioned(articles)
         .where("doc_text IS NOT NULL")
         .groupBy(TEXT)
         .agg(F.split(as_phrase(F.first("doc_text")), " ").alias("words"))

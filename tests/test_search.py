@@ -14,7 +14,7 @@ from rxweave.plans.dataset import Dataset
 from rxweave.search import index as index_module
 from rxweave.search.drugs import drug_keyword_matches
 from rxweave.search.evaluation import search_articles
-from rxweave.search.index import index_articles, open_index
+from rxweave.search.index import add_articles, index_articles, open_index
 from rxweave.search.syntax import ACCEPT, compile_search
 from tests.compare import assert_rows, exchanged_columns, physical_plan, rows, stored_steps
 from tests.helpers import frame
@@ -168,3 +168,33 @@ def test_a_search_reads_one_shard_and_shuffles_its_postings_once(spark, index_pa
     assert "EqualTo(term,itch)" in plan
     assert len(exchanged_columns(found)) == 1
     assert not any("positions" in step.plan for step in steps)
+
+
+def test_an_index_grown_by_overlapping_deliveries_equals_one_built_at_once(
+    spark, texts, index_path, tmp_path
+):
+    path, wider = str(tmp_path), spark.newSession()
+    wider.conf.set("spark.sql.shuffle.partitions", "13")
+    for session, count in ((spark, 20), (wider, 45), (spark, 60), (spark, 60)):
+        grown = add_articles(articles_of(session, *texts[:count], None, "?!"), path)
+    whole = open_index(spark, index_path)
+    assert len(list(tmp_path.glob("additions/*/*"))) == 2
+    assert rows(grown.postings) == rows(whole.postings)
+    assert rows(grown.lexicon) == rows(whole.lexicon)
+    searches = ['("radix tang" OR "藥") AND "mast cell"']
+    assert rows(search_articles(grown, searches)) == rows(search_articles(whole, searches)) != []
+
+
+def test_a_grown_index_ignores_broken_off_and_superseded_additions(spark, tmp_path):
+    def terms(index):
+        return rows(index.lexicon, "term", "n_texts")
+
+    path, undated = str(tmp_path), frame(spark, [(7, None, "itch", FETCHED)], "abstracts")
+    index_articles(articles_of(spark), path)
+    add_articles(undated, path)
+    assert terms(add_articles(undated, path)) == [("itch", 1)]
+    next(tmp_path.glob("additions/*/*/postings/_INDEX_COMPLETE")).unlink()
+    assert terms(open_index(spark, path)) == []
+    assert terms(add_articles(undated, path)) == [("itch", 1)]
+    index_articles(articles_of(spark, "tang"), path, refresh=True)
+    assert terms(add_articles(articles_of(spark, "tang"), path)) == [("tang", 1)]
