@@ -4,10 +4,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rxweave.llm import queries
-from rxweave.llm.routing import FAN_OUT, Network, Records
+from rxweave.llm import queries, routing
+from rxweave.llm.routing import FAN_OUT, PACKETS, Network, Records
 from rxweave.llm.word_repeats import find_repeats, remove_repeats
 from rxweave.llm.words import WORD
+from rxweave.operators.groups import per_group
 from tests.compare import assert_matches_sql, assert_rows, rows, stored_steps
 from tests.llm.samples import assert_untouched, documents, edited, in_corpus_order, prose
 
@@ -74,6 +75,28 @@ def test_a_shard_sends_few_packets_however_many_buckets_there_are(buckets, hops)
     assert sorted(zip(*Records.of(packets), strict=True)) == sorted(zip(*records, strict=True))
 
 
+@pytest.mark.parametrize(("size", "fan_out"), [(33, 32), (80, 32), (70, 8)])
+def test_a_relay_holds_no_more_than_one_sender_sent(spark, monkeypatch, size, fan_out):
+    network, places, loads = Network(size, fan_out), np.arange(size), []
+
+    def to_everyone(own: pa.Table) -> dict:
+        return network.send(Records(places, np.full(size, own["id"][0].as_py()), places, places))
+
+    def measured(relays, by, *rest):
+        loads.extend(rows(relays.selectExpr(*by, "length(key) / 4 AS n").groupBy(by).sum("n")))
+        return per_group(relays, by, *rest)
+
+    monkeypatch.setattr(routing, "per_group", measured)
+    sent = per_group(spark.range(size), ["id"], to_everyone, PACKETS)
+    arrived = [
+        (place, sender)
+        for place, senders in rows(network.deliver(sent, "id", "place"), "place", "sender")
+        for sender in np.frombuffer(senders, np.uint32)
+    ]
+    assert sorted(arrived) == [(place, sender) for place in places for sender in places]
+    assert max(load for *_, load in loads) <= size
+
+
 def test_stored_shards_are_not_shuffled_again(odd_docs):
     with stored_steps() as steps:
         find_repeats(odd_docs, shard_bytes=20_000)
