@@ -6,6 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from rxweave.operators.graphs import TASK_EDGES
 from rxweave.operators.paths import path_centrality
 from rxweave.plans.archive import node_path_centrality
 from tests.compare import assert_rows, rows, run_sql
@@ -98,6 +99,19 @@ def test_a_graph_too_large_for_all_sources_keeps_the_default_error(spark):
     assert (np.abs(found - truth) <= np.maximum(0.01, 0.1 * np.array(truth))).all()
 
 
+def test_a_large_component_needs_no_row_per_source_and_node(spark, monkeypatch):
+    monkeypatch.delattr("rxweave.operators.paths._search_by_joins")
+    # Each of 100 hubs is linked to every leaf.
+    hubs, leaves = 100, TASK_EDGES // 100 + 1
+    links = spark.range(hubs * leaves).selectExpr("-1 - id % 100 low_id", "id DIV 100 high_id")
+    found, n = np.array(rows(path_centrality(links, error=0.1, relative_error=1))), hubs + leaves
+    truth = []
+    for own, other in ((hubs, leaves), (leaves, hubs)):
+        through = other * (other - 1) / own / (n - 1) / (n - 2)
+        truth += [(through, (other + (own - 1) / 2) / (n - 1))] * own
+    assert found[:, 1:] == pytest.approx(np.array(truth), rel=0.25, abs=0.001)
+
+
 def test_every_archived_network(spark, odd_data):
     sql = "SELECT network_id, source_id, target_id FROM network_edges WHERE source_id <> target_id"
     networks = defaultdict(list)
