@@ -17,6 +17,7 @@ from rxweave.operators.graphs import (
     ordered_ends,
     per_graph,
     repeated_join,
+    shuffled,
     split_by_size,
     with_end_values,
 )
@@ -130,16 +131,18 @@ def _tighten_cores(links: DataFrame, by: list[str], task_edges: int) -> DataFram
     After the first step, a node is looked at only when a neighbour's bound has fallen.
     """
     nodes = materialize(degrees(links, by))
-    chain_links = materialize(with_end_values(links, nodes.where("degree <= 2"), "degree", by))
+    chain_nodes = shuffled(nodes.where("degree <= 2"))
+    chain_links = materialize(with_end_values(links, chain_nodes, "degree", by))
     chains = connected_components(chain_links, by, task_edges=task_edges)
     nodes = materialize(
-        nodes.join(chains, [*by, "id"], "left").selectExpr(
+        nodes.join(shuffled(chains), [*by, "id"], "left").selectExpr(
             *by, "id", "degree", "coalesce(component, id) AS unit"
         )
     )
     both_ways = """stack(2, low_id, low_unit, high_unit, high_id, high_unit, low_unit)
         AS (id, unit, other)"""
-    contacts = materialize(with_end_values(links, nodes, "unit", by).selectExpr(*by, both_ways))
+    between_units = with_end_values(links, shuffled(nodes), "unit", by)
+    contacts = materialize(between_units.selectExpr(*by, both_ways))
     at_or_above = F.sum("count").over(Window.partitionBy("id", *by).orderBy(F.desc("bound")))
 
     bounds = materialize(nodes.groupBy(*by, "unit").agg(F.expr("min(degree) AS bound")))
@@ -148,7 +151,7 @@ def _tighten_cores(links: DataFrame, by: list[str], task_edges: int) -> DataFram
         while True:
             supported = (
                 contacts_of(stale.select(*by, "unit"))
-                .join(bounds.selectExpr(*by, "unit AS other", "bound"), [*by, "other"])
+                .join(shuffled(bounds).selectExpr(*by, "unit AS other", "bound"), ["other", *by])
                 .groupBy(*by, "id", "unit", "bound")
                 .count()
                 .withColumn("reach", F.least("bound", at_or_above))
@@ -165,7 +168,8 @@ def _tighten_cores(links: DataFrame, by: list[str], task_edges: int) -> DataFram
             if (fallen := bounds.where("fell")).isEmpty():
                 break
             stale = contacts_of(fallen).selectExpr(*by, "other AS unit").distinct()
-    return nodes.join(bounds, [*by, "unit"]).selectExpr(*by, "id", "degree", "bound AS core_number")
+    cores = nodes.join(shuffled(bounds), [*by, "unit"])
+    return cores.selectExpr(*by, "id", "degree", "bound AS core_number")
 
 
 def triangle_counts(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:

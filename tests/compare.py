@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB's over the same Parquet tables."""
 
 import math
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -77,6 +78,12 @@ def stored_steps() -> Iterator[list[Step]]:
         yield written
 
 
+def broadcast_keys(steps: list[Step]) -> list[set[str]]:
+    """For each broadcast join in the steps, the names of the columns that it joins on."""
+    joins = (line for step in steps for line in re.findall("BroadcastHashJoin .*", step.plan))
+    return [set(re.findall(r"(\w+)#\d+", join)) for join in joins]
+
+
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, in a fixed order."""
     chosen = frame.select(*columns) if columns else frame

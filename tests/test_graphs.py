@@ -8,7 +8,8 @@ import pytest
 from rxweave.operators.centrality import core_numbers, page_rank, triangle_counts
 from rxweave.operators.components import connected_components
 from rxweave.operators.graphs import simple_links, split_by_size
-from tests.compare import assert_rows, rows
+from rxweave.runtime import materialize
+from tests.compare import assert_rows, broadcast_keys, rows, stored_steps
 from tests.helpers import frame
 
 GRAPH = ["graph"]
@@ -50,6 +51,14 @@ def test_core_numbers_by_joins(edges):
     assert (core[0], core[1000], core[-1]) == (5, 1, 2)
 
 
+def test_core_bounds_are_never_broadcast(edges):
+    with stored_steps() as steps:
+        links = simple_links(edges, GRAPH).where("high_id BETWEEN 0 AND 6")
+        materialize(core_numbers(links, GRAPH, task_edges=10))
+    # Only the list of hubs is broadcast, and that is joined by unit alone.
+    assert set().union(*broadcast_keys(steps)) <= {"graph", "unit"}
+
+
 def test_page_rank_by_joins(edges):
     found = page_rank(edges, GRAPH, steps=4, task_edges=TASK_EDGES)
     assert_rows(found, page_rank(edges, GRAPH, steps=4).collect())
