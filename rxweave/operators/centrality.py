@@ -87,7 +87,7 @@ def _rank_by_joins(
                 .agg(F.expr("sum(share) AS inflow"))
             )
             stranded = flows.where("id IS NULL").selectExpr(*by, "inflow AS stranded")
-            received = nodes.join(flows, [*by, "id"], "left").join(stranded, by, "left")
+            received = nodes.join(shuffled(flows), ["id", *by], "left").join(stranded, by, "left")
             scores = received.selectExpr(*nodes.columns, f"{update} AS score")
     return scores.drop("n")
 

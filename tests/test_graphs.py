@@ -65,6 +65,13 @@ def test_page_rank_by_joins(edges):
     assert_rows(found.groupBy("graph").sum("score"), [("large", 1), ("tiny", 1)])
 
 
+def test_scores_are_never_broadcast(edges):
+    with stored_steps() as steps:
+        materialize(page_rank(edges, GRAPH, steps=2, task_edges=TASK_EDGES))
+    # Only the list of hubs is broadcast, and that is joined by source alone.
+    assert set().union(*broadcast_keys(steps)) <= {"graph", "source_id"}
+
+
 def test_triangles_of_a_wheel(spark):
     spokes = [(0, node) for node in range(1, 2001)]
     rim = [(1, 2000), *((node, node + 1) for node in range(1, 2000))]
