@@ -29,6 +29,7 @@ from rxweave.operators.graphs import (
     one_graph_by_default,
     per_graph,
     repeated_join,
+    shuffled,
     split_by_size,
     with_end_values,
 )
@@ -83,14 +84,14 @@ def _cluster_by_joins(
         .agg(F.expr("sum(weight) AS weight"))
     )
     ends = materialize(groups.select(*by, "ends").distinct())
-    between = materialize(with_end_values(between, groups, "degree", by).join(ends, by))
+    between = materialize(with_end_values(between, shuffled(groups), "degree", by).join(ends, by))
     improvable = between.where("double(ends) * weight > double(low_degree) * high_degree")
     unfinished = between.join(materialize(improvable.select(*by).distinct()), by, "left_semi")
 
     small, large = split_by_size(unfinished, by, task_edges)
     merged = per_graph(small, by, _cluster_coarse_graph, _PARTS)
     if large is not None:
-        linked = materialize(groups.join(degrees(large, by), [*by, "id"], "left_semi"))
+        linked = materialize(groups.join(shuffled(degrees(large, by)), [*by, "id"], "left_semi"))
         merged = merged.unionByName(_cluster_by_joins(large, linked, by, task_edges))
     return follow_parts(parts, materialize(merged), by)
 
@@ -114,8 +115,8 @@ def _sweep_by_joins(
     onward = f"array({scrambled('choice')}, choice) {way} array({scrambled('part')}, part)"
     # In this order neither join feeds an aggregate on its own key, so both can split a hub.
     choices = materialize(
-        offered.join(parts, [*by, "id"])
-        .join(volumes.hint("rebalance"), [*by, "option"])
+        offered.join(shuffled(parts), ["id", *by])
+        .join(shuffled(volumes.hint("rebalance")), ["option", *by])
         .groupBy("id", *by, "degree", "ends", "part")
         .agg(
             F.expr(f"max_by(option, struct({gain}, option = part, option)) AS choice"),
@@ -128,7 +129,7 @@ def _sweep_by_joins(
         .agg(F.expr("sum(degree) AS crowd"), F.expr(f"min({scrambled('id')}) AS foremost"))
     )
     admitted = f"{scrambled('id')} = foremost OR advantage > double(degree) * (crowd - degree)"
-    return choices.join(crowds.hint("rebalance"), [*by, "choice"], "left").selectExpr(
+    return choices.join(shuffled(crowds.hint("rebalance")), ["choice", *by], "left").selectExpr(
         *by, "id", "degree", "ends", f"IF({onward} AND ({admitted}), choice, part) AS part"
     )
 

@@ -8,6 +8,7 @@ import pytest
 from rxweave.operators.centrality import core_numbers, page_rank, triangle_counts
 from rxweave.operators.components import connected_components
 from rxweave.operators.graphs import simple_links, split_by_size
+from rxweave.operators.multilevel import multilevel_communities
 from rxweave.runtime import materialize
 from tests.compare import assert_rows, broadcast_keys, rows, stored_steps
 from tests.helpers import frame
@@ -72,6 +73,14 @@ def test_scores_are_never_broadcast(edges):
     assert set().union(*broadcast_keys(steps)) <= {"graph", "source_id"}
 
 
+def test_the_parts_of_nodes_are_never_broadcast(edges):
+    with stored_steps() as steps:
+        ring = simple_links(edges, GRAPH).where("high_id < 0")
+        multilevel_communities(ring, GRAPH, task_edges=TASK_EDGES)
+    # Only the list of hubs is broadcast, and that is joined by neighbour alone.
+    assert set().union(*broadcast_keys(steps)) <= {"graph", "other"}
+
+
 def test_triangles_of_a_wheel(spark):
     spokes = [(0, node) for node in range(1, 2001)]
     rim = [(1, 2000), *((node, node + 1) for node in range(1, 2000))]
