@@ -3,6 +3,7 @@
 The fit is batch variational inference (Blei, Ng and Jordan, 2003), so every basket takes part in
 every step, and all groups share the same passes. It starts from hashes of the items, works on
 chunks chosen by hash and adds up whole numbers, so partitioning never changes the result.
+A chunk is packed into arrays of item codes once, so a step handles no basket as a row.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -14,12 +15,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxweave.operators.baskets import basket_totals, members
-from rxweave.operators.groups import across_tasks, per_cogroup, with_group_values
-from rxweave.runtime import cached, materialize
+from rxweave.operators.baskets import basket_totals
+from rxweave.operators.groups import per_cogroup, per_group, with_group_values
+from rxweave.runtime import cached, materialize, task_count
 
 CHUNK_BASKETS = 10_000
 
+_CHUNKS_PER_TASK = 64
+# Baskets of one size are worked on together, this many items at a time to stay in the CPU's cache.
+_ITEMS_AT_ONCE = 4096
 _SHARE_ROUNDS = 10
 # Expected counts are added up in these units, and every item starts with a hundredth of a count.
 _UNIT = 2**20
@@ -54,40 +58,68 @@ def theme_shares(baskets: DataFrame, weights: DataFrame, by: Sequence[str]) -> D
     modelled = baskets.join(materialize(weights.select(*by).distinct()), list(by), "left_semi")
     with _chunked(modelled, by) as (_, apply):
         schema = f"tid {dict(baskets.dtypes)['tid']}, shares ARRAY<DOUBLE>"
-        shares = apply(weights.groupBy(*by, "item").agg(listed), _shares, schema)
+        shares = apply(weights.groupBy(*by, "item").agg(listed), _shares, schema, "tids")
         return materialize(shares.select(*by, "tid", "shares"))
 
 
 @contextmanager
 def _chunked(baskets: DataFrame, by: Sequence[str]) -> Iterator[tuple[DataFrame, Callable]]:
     """Each chunk's items, and a function that gives a kernel each chunk with their weights."""
-    keys = [*by, "chunk"]
+    keys = ["chunk", *by]
     chunk = f"pmod(xxhash64(tid), ceil(num_transactions / {CHUNK_BASKETS})) AS chunk"
-    sized = with_group_values(baskets, materialize(basket_totals(baskets, by)), by)
-    dealt = across_tasks(sized.selectExpr(*by, chunk, "tid", "items"), keys)
-    with cached(dealt.sortWithinPartitions(keys)) as chunks:
-        items = materialize(members(chunks).select(*keys, "item").distinct())
-
-        def apply(weights: DataFrame, kernel: Callable, schema: str) -> DataFrame:
-            addressed = across_tasks(items.join(weights, [*by, "item"]), keys)
-            return per_cogroup(chunks, addressed, keys, kernel, schema)
+    totals = materialize(basket_totals(baskets, by))
+    n_chunks = (totals.agg(F.sum("num_transactions")).first()[0] or 0) // CHUNK_BASKETS
+    tasks = max(task_count(baskets.sparkSession), n_chunks // _CHUNKS_PER_TASK)
+    dealt = with_group_values(baskets, totals, by).selectExpr(*by, chunk, "tid", "items")
+    layout = f"""vocabulary ARRAY<STRING>, sizes BINARY, codes BINARY,
+        tids ARRAY<{dict(baskets.dtypes)["tid"]}>"""
+    packed = per_group(dealt.repartition(tasks, *keys), keys, _pack, layout)
+    with cached(packed.repartition(tasks, *keys).sortWithinPartitions(keys)) as chunks:
+        items = materialize(chunks.selectExpr(*keys, "posexplode(vocabulary) AS (code, item)"))
+
+        def apply(weights: DataFrame, kernel: Callable, schema: str, *more: str) -> DataFrame:
+            addressed = items.join(weights, [*by, "item"]).select(*keys, "code", "weights")
+            needed = chunks.select(*keys, "vocabulary", "sizes", "codes", *more)
+            return per_cogroup(needed, addressed.repartition(tasks, *keys), keys, kernel, schema)
 
         yield items, apply
 
 
-def _infer(chunk: pa.Table, weights: pa.Table) -> tuple:
-    """Each basket's mass per theme, each listed item's part in the themes, and those items."""
-    baskets = chunk["items"].combine_chunks()
-    items, sizes = baskets.flatten().dictionary_encode(), baskets.value_lengths().to_numpy()
+def _pack(chunk: pa.Table) -> dict:
+    """One row with the baskets in order of size, and their items' codes end to end."""
+    sized = chunk.append_column("size", pc.list_value_length(chunk["items"]))
+    chunk = sized.sort_by([("size", "ascending"), ("tid", "ascending")])
+    items = chunk["items"].combine_chunks().flatten().dictionary_encode()
+    return {
+        "vocabulary": pa.ListArray.from_arrays([0, len(items.dictionary)], items.dictionary),
+        "sizes": [chunk["size"].to_numpy().astype(np.int32).tobytes()],
+        "codes": [items.indices.to_numpy().astype(np.int32).tobytes()],
+        "tids": pa.ListArray.from_arrays([0, len(chunk)], chunk["tid"].combine_chunks()),
+    }
+
+
+def _slabs(chunk: pa.Table) -> Iterator[np.ndarray]:
+    """The codes of a packed chunk's baskets in order, as matrices with a column per basket."""
+    sizes, codes = (np.frombuffer(chunk[name][0].as_py(), np.int32) for name in ("sizes", "codes"))
+    for size, count in zip(*np.unique(sizes, return_counts=True), strict=True):
+        equal, codes = codes[: size * count].reshape(count, size), codes[size * count :]
+        at_once = _ITEMS_AT_ONCE // (size + 1) + 1
+        for first in range(0, count, at_once):
+            yield np.ascontiguousarray(equal[first : first + at_once].T, np.intp)
+
+
+def _infer(chunk: pa.Table, weights: pa.Table) -> Iterator[tuple]:
+    """Slab by slab: each theme's mass in each basket, its part in each item, and their codes."""
     known = pc.list_flatten(weights["weights"]).to_numpy().reshape(len(weights), -1)
-    table = np.zeros((len(items.dictionary), k := known.shape[1]))
-    table[pc.index_in(weights["item"], items.dictionary)] = known
-    likelihood, mass = table[items.indices], np.ones((len(sizes), k))
-    for _ in range(_SHARE_ROUNDS):
-        parts = likelihood * np.repeat(_exp_digamma(mass), sizes, axis=0)
-        parts /= np.maximum(parts.sum(axis=1, keepdims=True), np.finfo(float).tiny)
-        mass = 1 / k + np.add.reduceat(parts, np.cumsum(sizes) - sizes)
-    return mass, parts, items
+    table = np.zeros((k := known.shape[1], len(chunk["vocabulary"][0])))
+    table[:, weights["code"].to_numpy()] = known.T
+    for codes in _slabs(chunk):
+        likelihood, mass = table.take(codes, axis=1), np.ones((k, codes.shape[1]))
+        for _ in range(_SHARE_ROUNDS):
+            pull = _exp_digamma(mass)
+            scale = 1 / np.maximum(np.einsum("tib,tb->ib", likelihood, pull), np.finfo(float).tiny)
+            mass = 1 / k + pull * np.einsum("tib,ib->tb", likelihood, scale)
+        yield mass, likelihood * pull[:, None] * scale, codes
 
 
 def _exp_digamma(x: np.ndarray) -> np.ndarray:
@@ -95,13 +127,20 @@ def _exp_digamma(x: np.ndarray) -> np.ndarray:
     return (x + 1.5 + 1 / (24 * (x + 1.5))) * np.exp(-1 / x - 1 / (x + 1))
 
 
+def _as_lists(columns: np.ndarray) -> pa.Array:
+    """A list for each column of a matrix."""
+    return pa.ListArray.from_arrays(np.arange(0, columns.size + 1, len(columns)), columns.T.ravel())
+
+
 def _expected_counts(chunk: pa.Table, weights: pa.Table) -> dict:
-    _, parts, items = _infer(chunk, weights)
-    codes = items.indices.to_numpy()
-    counts = np.array([np.bincount(codes, np.rint(part * _UNIT)) for part in parts.T], np.int64)
-    return {"item": items.dictionary, "counts": counts.T.tolist()}
+    items = chunk["vocabulary"][0].values
+    counts = np.zeros((len(weights["weights"][0]), len(items)))
+    for _, parts, codes in _infer(chunk, weights):
+        for count, part in zip(counts, np.rint(parts * _UNIT), strict=True):
+            np.add.at(count, codes.ravel(), part.ravel())
+    return {"item": items, "counts": _as_lists(counts.astype(np.int64))}
 
 
 def _shares(chunk: pa.Table, weights: pa.Table) -> dict:
-    mass, _, _ = _infer(chunk, weights)
-    return {"tid": chunk["tid"], "shares": list(mass / mass.sum(axis=1, keepdims=True))}
+    mass = np.hstack([mass for mass, _, _ in _infer(chunk, weights)])
+    return {"tid": chunk["tids"][0].values, "shares": _as_lists(mass / mass.sum(axis=0))}

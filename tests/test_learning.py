@@ -16,6 +16,7 @@ from rxweave.learning.completion import CompletionModel
 from rxweave.learning.evaluation import hide_one_item, is_held_out
 from rxweave.learning.properties import predict_qi
 from rxweave.learning.themes import learn_themes, theme_shares
+from rxweave.operators.groups import per_cogroup
 from rxweave.plans import models
 from rxweave.plans.dataset import Dataset
 from rxweave.runtime import materialize, run_together
@@ -158,6 +159,20 @@ def test_themes_recover_planted_patterns_that_share_a_drug(spark):
     assert leading[-1] < 0.6
 
 
+def test_a_theme_step_gets_one_packed_row_per_chunk(spark, monkeypatch):
+    handed = []
+
+    def counted(chunks, *rest):
+        handed.append(chunks.count())
+        return per_cogroup(chunks, *rest)
+
+    monkeypatch.setattr("rxweave.learning.themes.per_cogroup", counted)
+    baskets = baskets_of(spark, x=["a", "ab", "abc", "bc"] * 3000)
+    weights = dict(rows(learn_themes(baskets, ["cohort"], k=1, steps=2), "item", "weight"))
+    assert weights == pytest.approx({"a": 3 / 8, "b": 3 / 8, "c": 2 / 8}, rel=1e-5)
+    assert handed == [2, 2]
+
+
 def test_every_basket_and_every_item_takes_part_in_the_fits(spark):
     size = 270_000
     baskets = spark.range(size).selectExpr("'x' cohort", "id tid", "array('a', string(id)) items")
