@@ -5,7 +5,9 @@ rendered from its item ids by repeating `,0`, so Spark never handles thousands o
 cost grows with the items of a basket, and no list of items leaves the cluster.
 """
 
+import io
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ from rxweave.sources.textfiles import unescaped
 PART_LINES = 1_000_000
 
 _TOTALS_SCHEMA = "item STRING, n_ones BIGINT, n_zeros BIGINT, first_id BIGINT, last_id BIGINT"
-_BLOCK_BYTES = 16 << 20
+_BLOCK_BYTES = 4 << 20
 
 # How Spark names the folder of an empty group value.
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -99,25 +101,44 @@ def matrix_totals(spark: SparkSession, folder: str, group: str) -> DataFrame:
     )
 
 
-def _blocks(address: str) -> Iterator[pa.RecordBatch]:
-    storage, path = task_storage(address)
-    with storage.open_input_stream(path, compression="gzip") as stream:
-        yield from csv.open_csv(
-            stream,
-            read_options=csv.ReadOptions(block_size=_BLOCK_BYTES, use_threads=False),
-            parse_options=csv.ParseOptions(newlines_in_values=True),
-        )
+class _Block(NamedTuple):
+    """Consecutive rows of a part: their ascending `ids`, and which `items` each has `held`."""
+
+    items: pa.Array
+    ids: np.ndarray
+    held: np.ndarray
 
 
-def _block_totals(block: pa.RecordBatch) -> pa.RecordBatch:
-    """The totals of consecutive rows of a part, whose ids ascend."""
-    ids, *cells = (column.to_numpy() for column in block.columns)
-    held = np.stack([cell == 1 for cell in cells])
-    ones = held.sum(axis=1)
-    first, last = ids[held.argmax(axis=1)], ids[::-1][held[:, ::-1].argmax(axis=1)]
+def _blocks(address: str) -> Iterator[_Block]:
+    """A part's rows, one block at a time. Arrow's streaming reader would unpack dozens in advance.
+
+    Every cell is a comma and a digit, so the cells are found by their distance from the line's end.
+    """
+    storage, path = task_storage(address)
+    with io.BufferedReader(storage.open_input_stream(path, compression="gzip"), 1 << 16) as stream:
+        header = stream.readline()
+        # A quoted name may hold line breaks.
+        while header.count(b'"') % 2 and (more := stream.readline()):
+            header += more
+        _, *names = csv.read_csv(
+            pa.BufferReader(header),
+            read_options=csv.ReadOptions(block_size=len(header) + 1, use_threads=False),
+            parse_options=csv.ParseOptions(newlines_in_values=True),
+        ).schema.names
+        items, width = pa.array(names, pa.string()), 2 * len(names) + 1
+        while lines := stream.readlines(_BLOCK_BYTES):
+            ids = np.array([int(line[:-width]) for line in lines], np.int64)
+            cells = np.frombuffer(b"".join(line[-width:] for line in lines), np.uint8)
+            yield _Block(items, ids, cells.reshape(len(lines), width)[:, 1::2] == ord("1"))
+
+
+def _block_totals(block: _Block) -> pa.RecordBatch:
+    items, ids, held = block
+    ones = held.sum(axis=0)
+    first, last = ids[held.argmax(axis=0)], ids[::-1][held[::-1].argmax(axis=0)]
     return pa.record_batch(
         {
-            "item": block.schema.names[1:],
+            "item": items,
             "n_ones": ones,
             "n_zeros": len(ids) - ones,
             "first_id": pa.array(first, mask=ones == 0),
