@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rxweave.runtime import scratch_scope
+from rxweave.runtime import scratch_scope, small_tasks
 from rxweave.sources.store import Merge, StoredTable
 
 
@@ -47,8 +47,12 @@ class StreamJob(ABC):
         return writer.foreachBatch(on_batch).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process what has arrived, stop, and return the result."""
-        self.start(stream, availableNow=True).awaitTermination()
+        """Process what has arrived, stop, and return the result.
+
+        A backlog makes for large batches, so these are grouped in many small tasks.
+        """
+        with small_tasks(self.spark):
+            self.start(stream, availableNow=True).awaitTermination()
         return self.current()
 
 

@@ -84,6 +84,22 @@ def test_a_stream_resumes_from_its_checkpoint_without_doubling(spark, tmp_path):
     assert rows(reasons) == [("malformed", 3), ("no_drug", 3)]
 
 
+def test_a_backlog_is_processed_in_small_tasks(spark, tmp_path):
+    session, arrivals, tasks = spark.newSession(), f"{tmp_path}/arrivals", []
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    lines = session.range(0, 2_500_000, 1, 1).selectExpr("xxhash64(id) AS prescription_id")
+    lines.write.parquet(arrivals)
+
+    class CountsTasks(MonthlyDrugCounts):
+        def process(self, batch, batch_id):
+            tasks.append(batch.rdd.getNumPartitions())
+
+    job = CountsTasks(session, f"{tmp_path}/job")
+    job.catch_up(read_stream(session, arrivals, "prescription_lines"))
+    assert tasks == [2]
+    assert session.read.parquet(arrivals).rdd.getNumPartitions() == 1
+
+
 def test_late_and_repeated_lines_join_their_basket(spark, tmp_path, process_with_stops):
     job = BasketUpserts(spark, str(tmp_path))
     job.process(prescriptions(spark, (1, "b", LATE), (2, "c"), (None, "c")), 0)
