@@ -15,10 +15,10 @@ from rxweave.functions.runs import (
 )
 from rxweave.operators.communities import modularity
 from rxweave.operators.enrich import Metadata, attach_features, attach_mechanisms, item_features
-from rxweave.operators.graphs import simple_links, with_end_values
+from rxweave.operators.graphs import shuffled, simple_links, with_end_values
 from rxweave.operators.groups import number_rows, top_per_group
 from rxweave.operators.network import drug_communities, undirected_edges
-from rxweave.runtime import materialize, run_together
+from rxweave.runtime import materialize, run_together, small_tasks
 from rxweave.sources.documents import (
     document_edges,
     document_nodes,
@@ -129,18 +129,20 @@ def publish_collected_networks(
 
     entries = document_nodes(accepted, ["cohort"]).where("id IS NOT NULL")
     firsts = top_per_group(entries, ["id", *by], ["node_pos"], 1)
-    nodes, _ = run_together(
-        spark,
-        lambda: materialize(attach_mechanisms(firsts, mechanisms)),
-        lambda: write_table(rejected, f"{output}/quarantine"),
-    )
     pairs = undirected_edges(document_edges(accepted), by)
-    links = materialize(with_end_values(pairs, nodes, "node_pos", by))
     titles = network_metadata(
         "collection_name", "title", "support_pct", "confidence_pct", COLLECTED_NAME_FORMAT
     )
     networks = accepted.withColumns({"stem": base_name("file_path"), **titles})
-    written = write_styled_networks(networks, nodes, links, by, f"{output}/networks")
+    # Every node and edge repeats its document's path, which takes no room until it is read.
+    with small_tasks(spark):
+        nodes, _ = run_together(
+            spark,
+            lambda: materialize(attach_mechanisms(firsts, mechanisms)),
+            lambda: write_table(rejected, f"{output}/quarantine"),
+        )
+        links = materialize(with_end_values(pairs, shuffled(nodes), "node_pos", by))
+        written = write_styled_networks(networks, nodes, links, by, f"{output}/networks")
     node_counts = F.expr("count(*) AS n_nodes"), F.expr("count(DISTINCT community) n_communities")
     described = (
         written.join(accepted.select(*by, "cohort"), by)
